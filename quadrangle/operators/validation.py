@@ -14,16 +14,16 @@ from quadrangle.functions.cells import cell_value, is_missing
 from quadrangle.schema import YEAR, ColumnSpec, FeedSpec, TableSpec
 
 
-def rule_breaches(column: ColumnSpec, value: str, text: str) -> dict[str, str]:
+def rule_breaches(column: ColumnSpec, value: str, text: str | None = None) -> dict[str, str]:
     """For each declared rule of a column, the SQL condition under which it is broken.
 
-    Lengths are judged on ``text`` and everything else on the typed ``value``.
+    Rules are judged on the typed ``value``, but its length on the delivered ``text`` if given.
     """
     breaches = {}
     if column.required:
         breaches["required"] = f"{value} IS NULL"
     if column.max_length:
-        breaches["length"] = f"length(rtrim({text})) > {column.max_length}"
+        breaches["length"] = f"length(rtrim({text or value})) > {column.max_length}"
     if column.bounds:
         low, high = column.bounds
         breaches["range"] = f"{value} < {low} OR {value} > {high}"
@@ -49,7 +49,7 @@ def _delivered(name: str) -> str:
 def _violation(column: ColumnSpec, is_text: bool, feed: FeedSpec) -> str | None:
     """SQL for ``'column:rule'`` with the first rule that the cell breaks, if it can break any."""
     value, cell = column.name, _delivered(column.name)
-    breaches = rule_breaches(column, value, cell)
+    breaches = rule_breaches(column, value, f"IF({value} IS NULL, NULL, {cell})")
     if is_text and column.data_type != "string":
         unreadable = f"{value} IS NULL AND NOT {is_missing(cell, feed.missing_markers)}"
         if column.data_type == "float":

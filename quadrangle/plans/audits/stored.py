@@ -57,7 +57,7 @@ def check_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     checks = [
         (c.name, rule, "count(*)" if rule == "required" else f"count({c.name})", f"count_if({breach})")
         for c in spec.columns
-        for rule, breach in rule_breaches(c, c.name, c.name).items()
+        for rule, breach in rule_breaches(c, c.name).items()
     ]
     return _findings(rows, spec, checks)
 

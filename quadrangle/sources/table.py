@@ -101,6 +101,10 @@ class Table:
         number = previous.number if previous else 0
         self._commit(Version(schema, self._by_year, constraints, source, number=number))
 
+    def create_if_absent(self, schema: str) -> None:
+        if not self.exists():
+            self.create(schema, {})
+
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace all rows."""
         version, written = self._write(rows)
