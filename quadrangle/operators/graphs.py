@@ -40,7 +40,7 @@ def follow_links(links: DataFrame, scratch: Scratch) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, other: str, roots: DataFrame) -> DataFrame:
     """Replace the ids in ``column`` that have a root by that root."""
     found = lookup(rows, roots.selectExpr(f"node AS {column}", "root AS _root"), column, other, "left")
-    return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
+    return found.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -73,9 +73,7 @@ def located_facts(
     )
 
 
-def tuition_and_default_rates(
-    spark: SparkSession, location: str, year: int | None = None
-) -> DataFrame:
+def tuition_and_default_rates(spark: SparkSession, location: str, year: int | None) -> DataFrame:
     """The part of the financial table that four of the reports share."""
     return located_facts(spark, FINANCIAL, location, year).drop(
         "tuitionfee_prog", "tuitfte", "avgfacsal", "cdr2"
@@ -136,7 +134,7 @@ def trend_measures() -> list[Column]:
 
 def tuition_repayment_trend(spark: SparkSession, location: str) -> DataFrame:
     """Mean loan repayment and tuition per Carnegie class and year. Null classes and means stay."""
-    facts = tuition_and_default_rates(spark, location)
+    facts = tuition_and_default_rates(spark, location, year=None)
     means = facts.groupBy("carnegie_class", "year").agg(*trend_measures())
     return sort_report(means, "year", "carnegie_class")
 

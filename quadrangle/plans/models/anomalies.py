@@ -48,7 +48,7 @@ def _per_figure(template: str) -> str:
     return f"array({', '.join(template.format(name) for name in FIGURES)})"
 
 
-def institution_ranges(spark: SparkSession, location: str) -> DataFrame:
+def _institution_ranges(spark: SparkSession, location: str) -> DataFrame:
     """Per listed institution: its class and, per figure, its ``lows``, ``highs`` and ``years``."""
     ranges = read_table(spark, DIRECTORY, location).selectExpr("unitid", "ccbasic AS carnegie_class")
     for spec in FIGURE_TABLES:
@@ -65,7 +65,7 @@ def institution_ranges(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def learn_norms(ranges: DataFrame) -> DataFrame:
+def _learn_norms(ranges: DataFrame) -> DataFrame:
     """Per figure and class: the usual spread of one history, and the class's quartiles."""
     histories = (
         ranges.selectExpr("carnegie_class", "highs", "years", "posexplode(lows) AS (figure, low)")
@@ -82,7 +82,7 @@ def learn_norms(ranges: DataFrame) -> DataFrame:
     )
 
 
-def score_figures(rows: DataFrame, ranges: DataFrame, norms: DataFrame) -> DataFrame:
+def _score_figures(rows: DataFrame, ranges: DataFrame, norms: DataFrame) -> DataFrame:
     """One row per non-null entry of ``values``, with its usual range and its ``score``.
 
     The score is the distance outside that range in usual spreads, and null if none was learned.
@@ -126,11 +126,11 @@ def flag_unusual_reports(
     incoming = judged.select("load_seq", "file_name", "unitid", "year", values)
 
     def learn() -> tuple[DataFrame, DataFrame]:
-        ranges = scratch.store(institution_ranges(spark, data_dir))
-        return ranges, publish(learn_norms(ranges), "figure_norms", output)
+        ranges = scratch.store(_institution_ranges(spark, data_dir))
+        return ranges, publish(_learn_norms(ranges), "figure_norms", output)
 
     rows, learned = run_together(spark, [partial(scratch.store, incoming), learn])
-    unusual = score_figures(rows, *learned).where(F.col("score") > threshold)
+    unusual = _score_figures(rows, *learned).where(F.col("score") > threshold)
     return unusual.selectExpr(
         *("load_seq", "file_name", "unitid", "year"),
         f"{_per_figure(repr('{}'))}[figure] AS column_name",

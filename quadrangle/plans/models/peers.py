@@ -30,16 +30,12 @@ def _latest_points(spark: SparkSession, location: str) -> DataFrame:
     return keep_last(points, ["unitid"], "year")
 
 
-def _standardized(points: DataFrame) -> DataFrame:
+def _scales(points: DataFrame) -> dict[str, tuple[float, float]]:
+    """The mean and standard deviation of each axis along which the points differ."""
     scales = points.selectExpr(
-        *(f"struct(avg({a}), stddev_pop({a}), min({a}) < max({a})) AS {a}" for a in AXES)
+        *(f"IF(min({a}) < max({a}), array(avg({a}), stddev_pop({a})), NULL)" for a in AXES)
     ).first()
-    return points.withColumns(
-        {
-            axis: (F.col(axis) - mean) / deviation if varies else F.lit(0.0)
-            for axis, (mean, deviation, varies) in zip(AXES, scales)
-        }
-    )
+    return {axis: tuple(scale) for axis, scale in zip(AXES, scales) if scale}
 
 
 def cluster_peer_groups(
@@ -50,13 +46,15 @@ def cluster_peer_groups(
     ``distance`` is how far an institution lies from its group's mean. Each group's size and mean
     are written to the table ``peer_groups`` below ``output``.
     """
-    points = _standardized(Scratch(spark, "peers").store(_latest_points(spark, location)))
-    vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    if points.isEmpty():
-        grouped = points.withColumn("peer_group", F.lit(0))
-    else:
+    figures = Scratch(spark, "peers").store(_latest_points(spark, location))
+    standardized = {a: (F.col(a) - mean) / spread for a, (mean, spread) in _scales(figures).items()}
+    points = figures.withColumns(dict.fromkeys(AXES, F.lit(0.0)) | standardized)
+    if standardized:
+        vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
         k_means = KMeans(k=groups, predictionCol="peer_group", maxIter=100, tol=0.01, seed=1)
         grouped = k_means.fit(vectors).transform(vectors)
+    else:
+        grouped = points.withColumn("peer_group", F.lit(0))
 
     means = grouped.groupBy("peer_group").agg(
         F.count("*").alias("institutions"), *(F.avg(axis).alias(f"mean_{axis}") for axis in AXES)

@@ -80,19 +80,25 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """The database named by ``spark.quadrangle.jdbc.url``, ``.user``, ``.password`` and so on.
-
-        Without these settings, a single-process session gets a new embedded database in memory.
-        """
+        """The database named by ``spark.quadrangle.jdbc.url``, ``.user``, ``.password`` and so on."""
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if "url" in settings:
-            return cls(spark, settings.pop("url"), settings)
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        if "url" not in settings:
+            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
+        return cls(spark, settings.pop("url"), settings)
+
+    @classmethod
+    def for_rehearsal(cls, spark: SparkSession) -> Database:
+        """The session's database or, if it names none, a new embedded one in memory.
+
+        Only its own process sees an embedded database, so that works in local mode alone.
+        """
+        is_local = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_local:
+            return cls.from_session(spark)
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 

@@ -71,11 +71,13 @@ class StoragePath:
 
     def walk(self) -> Iterator[StoragePath]:
         """This file, or every visible file below this folder."""
-        if self.file_system.getFileStatus(self.hadoop_path).isFile():
+        if self.file_system.isFile(self.hadoop_path):
             yield self
-            return
-        for name in self.names():
-            yield from (self / name).walk()
+        elif self.exists():
+            for name in self.names():
+                yield from (self / name).walk()
+        else:
+            raise FileNotFoundError(self.uri)
 
     def rename(self, target: StoragePath) -> None:
         """Move to ``target``, which must not exist."""

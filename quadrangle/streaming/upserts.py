@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadrangle.plans.dashboard.publish import refresh_years
-from quadrangle.plans.dashboard.reports import trend_measures, tuition_and_default_rates
+from quadrangle.plans.dashboard.reports import located_facts, trend_measures
 from quadrangle.plans.loads.core import load_rows
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FINANCIAL, SCORECARD_FEED, FeedSpec
 from quadrangle.sources.table import Step, Table
@@ -50,7 +50,7 @@ def start_tuition_report(
     report = live_trend(warehouse)
 
     def trend() -> DataFrame:
-        facts = tuition_and_default_rates(warehouse.spark, warehouse.location)
+        facts = located_facts(warehouse.spark, FINANCIAL, warehouse.location)
         groups = facts.groupBy("carnegie_class", "year")
         return groups.agg(F.count("*").alias("institutions"), *trend_measures())
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,10 +12,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle import sql
 from quadrangle.schema import DIRECTORY_FEED, FEEDS, MONEY, TABLES, FeedSpec
+from quadrangle.sources.rejects import rejects_table
+from quadrangle.sources.warehouse import Warehouse
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -26,6 +30,10 @@ DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 FIRST_ARRIVAL = datetime(2026, 1, 1)
 
 
+class Stopped(Exception):
+    """Stands in for a crash in the middle of a job."""
+
+
 def _schemas() -> dict[str, pa.Schema]:
     schemas = {t.name: [(c.name, ARROW_TYPES[c.data_type]) for c in t.columns] for t in TABLES}
     origin = [("load_seq", pa.int64()), ("file_name", pa.string())]
@@ -109,9 +117,21 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
 
 
-def values(frame: DataFrame, *columns: str) -> list[tuple]:
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    names = [column.split()[0] for column in schema.split(", ")]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names), schema)
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a frame as tuples, in the frame's order."""
-    return [tuple(row) for row in (frame.selectExpr(*columns) if columns else frame).collect()]
+    return [tuple(row) for row in (rows.selectExpr(*columns) if columns else rows).collect()]
+
+
+def contents(warehouse: Warehouse) -> dict[str, Counter]:
+    """The rows of the five tables and of the rejects, without the time of rejection."""
+    tables = {spec.name: warehouse.read(spec) for spec in TABLES}
+    tables["rejects"] = rejects_table(warehouse).read().drop("rejected_at")
+    return {name: Counter(values(rows)) for name, rows in tables.items()}
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
@@ -144,5 +164,5 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str, ordered: boo
     assert_same_rows(values(result), expected.fetchall(), ordered)
 
 
-def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
