@@ -35,9 +35,9 @@ def is_number(cell: str) -> str:
     return f"{cell} RLIKE r'{NUMBER_PATTERN}'"
 
 
-def to_number(cell: str, data_type: str = "double") -> str:
-    """The cell as the nearest ``double`` or ``float``, or null if it is no number."""
-    return f"IF({is_number(cell)}, try_cast({cell} AS {data_type}), NULL)"
+def to_number(cell: str, data_type: str = "double", otherwise: str = "NULL") -> str:
+    """The cell as the nearest ``double`` or ``float``, or ``otherwise`` if it is no number."""
+    return f"IF({is_number(cell)}, try_cast({cell} AS {data_type}), {otherwise})"
 
 
 def to_exact(cell: str, data_type: str) -> str:
@@ -62,18 +62,24 @@ def clean_code(cell: str, low: int, high: int) -> str:
 
 
 def cell_value(cell: str, column: ColumnSpec, markers: Iterable[str] = MISSING_MARKERS) -> str:
-    """The cell in the type of ``column``, or null if it is missing or unreadable.
+    """The cell in the type of ``column``, or null if it is missing.
 
     Text stays as written, but is cut to the column's length; the length rule sees to it that only
-    spaces are lost. A float that is too large comes out infinite, which the type rule refuses.
+    spaces are lost. A cell that cannot be read gives a value for which ``is_unreadable`` holds.
     """
     if column.codes:
-        return clean_code(cell, *column.codes)
-    if column.data_type == "string":
-        text = normalize_nulls(cell, markers)
-        return f"substring({text}, 1, {column.max_length})" if column.max_length else text
-    convert = to_number if column.data_type == "float" else to_exact
-    number = convert(cell, column.data_type)
-    # None of the standard markers is a number, but one that a caller adds, such as "-999", can be.
-    added = [marker for marker in markers if marker not in MISSING_MARKERS]
-    return f"IF({is_missing(cell, added)}, NULL, {number})" if added else number
+        value = clean_code(cell, *column.codes)
+    elif column.data_type == "string":
+        value = f"left({cell}, {column.max_length})" if column.max_length else cell
+    elif column.data_type == "float":
+        value = to_number(cell, "float", otherwise="float('inf')")
+    else:
+        value = to_exact(cell, column.data_type)
+    return f"IF({is_missing(cell, markers)}, NULL, {value})"
+
+
+def is_unreadable(cell: str, value: str, column: ColumnSpec, markers: Iterable[str]) -> str:
+    """Whether the cell of a numeric column, given its value, is no number or too large a one."""
+    if column.data_type == "float":
+        return f"abs({value}) = float('inf')"
+    return f"{value} IS NULL AND NOT {is_missing(cell, markers)}"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.functions.cells import cell_value, is_missing
+from quadrangle.functions.cells import cell_value, is_unreadable
 from quadrangle.schema import YEAR, ColumnSpec, FeedSpec, TableSpec
 
 
@@ -51,9 +51,7 @@ def _violation(column: ColumnSpec, is_text: bool, feed: FeedSpec) -> str | None:
     value, cell = column.name, _delivered(column.name)
     breaches = rule_breaches(column, value, f"IF({value} IS NULL, NULL, {cell})")
     if is_text and column.data_type != "string":
-        unreadable = f"{value} IS NULL AND NOT {is_missing(cell, feed.missing_markers)}"
-        if column.data_type == "float":
-            unreadable += f" OR abs({value}) = float('inf')"
+        unreadable = is_unreadable(cell, value, column, feed.missing_markers)
         breaches = {"type": unreadable, **breaches}
     cases = " ".join(f"WHEN {breach} THEN '{value}:{rule}'" for rule, breach in breaches.items())
     return f"CASE {cases} END" if cases else None

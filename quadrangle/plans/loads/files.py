@@ -31,8 +31,8 @@ def load_files(
     valid one wins, even from an older year's file. Loading the same files again changes nothing.
     """
     warehouse = Warehouse(spark, location)
-    files = read_feed(spark, feed, paths)
     with Scratch(spark, "files") as scratch:
+        files = read_feed(spark, feed, paths, scratch)
         rows = files.rows
         if feed.needs_listing and not fits_broadcast(warehouse.read(DIRECTORY).select("unitid")):
             # The lookup will first search the ids for hot ones; spare it a second parse.

@@ -2,51 +2,49 @@
 
 Spark's CSV source falls short here in three ways. It reads a file in one task once cells may hold
 line breaks, it binds the columns of several files by position, and it cannot tell where in its
-file a row stood. So files are scanned as lines, in splits like any text, and put together here:
+file a row stood. So files are read as chunks of whole lines, twice:
 
-1. Each split works out which of its lines begin a record, once for the case that it starts inside
-   a quoted cell and once for the case that it does not.
-2. One summary row per split settles which case holds, and how many records came before.
-3. The few lines that share a record are joined, and cells are picked by their file's header.
+1. The first pass sums up each chunk, once for the case that it starts inside a quoted cell and
+   once for the case that it does not. A window over these summaries settles which case holds, how
+   many records came before and what the file's header is.
+2. The second pass splits each chunk into numbered records and picks their cells by header name.
+   Only a record that straddles two chunks is shuffled.
 """
 
 from __future__ import annotations
 
-import csv
 import logging
-from collections.abc import Iterable, Sequence
-from contextlib import closing
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.functions import csv_text
+from quadrangle.functions.cells import literal
 from quadrangle.schema import FeedSpec
-from quadrangle.session import run_together
+from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.staged import with_file_year
 from quadrangle.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
 OVERLONG = "record:overlong"
-HEADER_ROW_NO = -1
 ROWS_PER_FILE = 2**40
 
-# A split of this many lines that lies wholly inside one cell means that a quote was never closed.
-RUNAWAY_LINES = 100_000
-
-_SPLIT = ["part_no", "start", "file_no"]
-_CASES = {"outside": False, "inside": True}
+# A file of up to CHUNK_BYTES is one chunk. A larger one is cut into chunks of CHUNK_LINES.
+CHUNK_BYTES = 32 * 2**20
+CHUNK_LINES = 2_000
+# A cell that runs on through this many whole chunks means that its quote was never closed.
+RUNAWAY_CHUNKS = 100
 
 
 @dataclass(frozen=True)
 class Delivery:
     """A delivered file: the ``name`` that carries its year, and the ``path`` of its bytes.
 
-    The path is the file itself, or a folder that holds it in parts cut at line ends.
+    The path is the file itself, or a folder that holds it in numbered parts cut at line ends.
     """
 
     name: str
@@ -58,8 +56,8 @@ class Refusal:
     """A file that is not loaded, because its name has no year or its header lacks columns."""
 
     file_name: str
-    reason: str
-    missing_columns: tuple[str, ...]
+    status: str
+    missing_columns: str | None
 
 
 @dataclass(frozen=True)
@@ -74,173 +72,154 @@ class FeedFiles:
     refused: list[Refusal]
 
 
-@dataclass(frozen=True)
-class _File:
-    name: str
-    header: list[str]
-    parts: dict[str, str]
-
-
-def read_feed(spark: SparkSession, feed: FeedSpec, paths: Iterable[str | Delivery]) -> FeedFiles:
-    """Read the files of a feed, in the given load order, binding cells by header name."""
+def read_feed(
+    spark: SparkSession, feed: FeedSpec, paths: Iterable[str | Delivery], scratch: Scratch
+) -> FeedFiles:
+    """Read the files of a feed, in the given load order. The rows last as long as ``scratch``."""
     deliveries = [p if isinstance(p, Delivery) else Delivery(str(p), str(p)) for p in paths]
-    files = run_together(spark, [partial(_inspect, spark, d, feed.encoding) for d in deliveries])
-    names = _small_table(spark, "file_name string", [(file.name,) for file in files])
-    years = [row.year for row in with_file_year(names, feed).collect()]
-
-    accepted, refused = [], []
-    for file, year in zip(files, years):
-        missing = tuple(sorted(set(feed.headers) - set(file.header)))
-        if year is None or missing:
-            refused.append(Refusal(file.name, "no_year" if year is None else "missing_columns", missing))
-            log.warning("refused %s", refused[-1])
-        else:
-            accepted.append(file)
-    records = _records(_lines(spark, accepted, feed.encoding))
-    return FeedFiles(_bind_cells(records, accepted, feed), refused)
-
-
-def _inspect(spark: SparkSession, delivery: Delivery, encoding: str) -> _File:
-    """List a delivery's parts and read its first record, and no more than that."""
-    parts = list(StoragePath(spark, delivery.path).walk())
-    header = []
-    if parts:
-        with closing(parts[0].lines()) as lines:
-            bare = (line.removeprefix(csv_text.BYTE_ORDER_MARK) for line in lines)
-            try:
-                header = next(csv.reader(line.decode(encoding, "replace") for line in bare), [])
-            except csv.Error as error:
-                log.warning("%s has no readable header: %s", delivery.name, error)
-    return _File(delivery.name, header, {part.scan_path: part.pattern for part in parts})
-
-
-def _small_table(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
-    """Facts about the files as a frame. Passed as Arrow, its exact size is known to the planner."""
-    names = [column.split()[0] for column in schema.split(", ")]
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(names)}
-    return spark.createDataFrame(pa.table(columns), schema)
-
-
-def _lines(spark: SparkSession, files: list[_File], encoding: str) -> DataFrame:
-    """Every line with its split, its order in the split and its effect on an open quote."""
-    listing = [(path, file_no) for file_no, file in enumerate(files) for path in file.parts]
-    parts = _small_table(
-        spark,
-        "path string, file_no int, part_no int",
-        [(*entry, part_no) for part_no, entry in enumerate(listing)],
-    )
-    patterns = sorted({pattern for file in files for pattern in file.parts.values()})
-    scanned = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        csv_text.decode(F.col("value"), encoding).alias("line"),
-    )
-    effects = {
-        f"open_if_{case}": csv_text.ends_inside_quotes(F.col("line"), starts_inside)
-        for case, starts_inside in _CASES.items()
+    locations = [StoragePath(spark, delivery.path) for delivery in deliveries]
+    listing = {
+        "file_no": range(len(deliveries)),
+        "file_name": [delivery.name for delivery in deliveries],
+        "location": [location.scan_path for location in locations],
     }
-    return scanned.join(parts, "path").drop("path").withColumns(effects)
+    files = spark.createDataFrame(pa.table(listing), "file_no int, file_name string, location string")
+
+    chunks = _chunks(spark, sorted({location.pattern for location in locations}), feed, scratch)
+    index = scratch.store(with_file_status(_place_chunks(_summaries(chunks), files), feed))
+    refusal = "IF(status = 'ok', NULL, struct(file_no, file_name, status, missing_columns))"
+    refusals, straddling = index.selectExpr(f"collect_set({refusal})", "bool_or(inside)").first()
+    refused = [Refusal(*entry[1:]) for entry in sorted(refusals)]
+    for entry in refused:
+        log.warning("refused %s: %s %s", entry.file_name, entry.status, entry.missing_columns or "")
+
+    records = _records(chunks, _layouts(index.where("status = 'ok'"), feed))
+    return FeedFiles(_bind_cells(_mend(records) if straddling else records, feed), refused)
+
+
+def with_file_status(files: DataFrame, feed: FeedSpec) -> DataFrame:
+    """From ``file_name`` and ``header``, add ``year``, ``missing_columns`` and ``status``."""
+    required = f"array({', '.join(map(literal, sorted(feed.headers)))})"
+    missing = f"nullif(array_join(array_except({required}, coalesce(header, array())), ','), '')"
+    status = "IF(year IS NULL, 'no_year', IF(missing_columns IS NULL, 'ok', 'missing_columns'))"
+    dated = with_file_year(files, feed).selectExpr("*", f"{missing} AS missing_columns")
+    return dated.selectExpr("*", f"{status} AS status")
+
+
+def _chunks(spark: SparkSession, patterns: list[str], feed: FeedSpec, scratch: Scratch) -> DataFrame:
+    """The files as ``text``. A ``chunk`` is known by its file's path and its place in that file."""
+    is_small = F.col("_metadata.file_size") <= CHUNK_BYTES
+    chunk = "struct(_metadata.file_path, _metadata.file_block_start, {} AS number) AS chunk"
+    small = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True).where(is_small)
+    chunks = small.selectExpr(chunk.format("0L"), "content")
+
+    large = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    if not large.isEmpty():
+        lines = large.withColumn("line_id", F.monotonically_increasing_id())
+        joined = r"array_join(sort_array(collect_list(struct(line_id, value))).value, '\n')"
+        grouped = lines.groupBy(F.expr(chunk.format(f"line_id DIV {CHUNK_LINES}")))
+        # Two scans need not split a file alike, so both passes read one stored set of chunks.
+        cut = scratch.store(grouped.agg(F.expr(rf"binary(concat({joined}, '\n')) AS content")))
+        chunks = chunks.unionByName(cut)
+    return chunks.selectExpr("chunk", f"{csv_text.decode('content', feed.encoding)} AS text")
+
+
+def _summaries(chunks: DataFrame) -> DataFrame:
+    """Per chunk and case: how many records begin in it, and whether it ends inside quotes."""
+    cases = {"outside": "false", "inside": "true"}
+    split = chunks.selectExpr(
+        "chunk",
+        *(f"{csv_text.split_records('text', inside)} AS {case}" for case, inside in cases.items()),
+    )
+    figures = []
+    for case, inside in cases.items():
+        ends_open = csv_text.is_unfinished(f"try_element_at({case}, -1)")
+        figures.append(f"size({case}) - int({inside}) AS begun_if_{case}")
+        figures.append(f"coalesce({ends_open}, false) AS open_if_{case}")
+    return split.selectExpr("chunk", "get(outside, 0) AS first_record", *figures)
 
 
-def _with_quote_state(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add ``inside_if_<case>``: whether a piece of text starts inside quotes, if the first does so.
+def _place_chunks(summaries: DataFrame, files: DataFrame) -> DataFrame:
+    """Give each chunk its file, its ``header``, ``inside`` and the count of records ``before`` it.
 
-    A piece, be it a line or a split, keeps the state, flips it or forces it. So the state is the
-    last forced one, flipped once for every flipping piece since.
+    A chunk keeps the state of being inside quotes, flips it or forces it. So the state at its
+    start is the last forced one, flipped once for every flipping chunk since.
     """
-    ends_open, stays_open = F.col("open_if_outside"), F.col("open_if_inside")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.count_if(ends_open & ~stays_open).over(earlier) % 2 == 1
-    forcing = F.when(ends_open == stays_open, ends_open != F.col("flipped"))
-    states = {
-        f"inside_if_{case}": F.coalesce("forced", F.lit(starts_inside)) != F.col("flipped")
-        for case, starts_inside in _CASES.items()
-    }
-    return (
-        pieces.withColumn("flipped", flips)
+    own_or_folder = "explode(array(chunk.file_path, regexp_replace(chunk.file_path, '/[^/]*$', '')))"
+    located = summaries.selectExpr("*", f"{own_or_folder} AS location")
+    in_file = Window.partitionBy("file_no").orderBy(F.length("chunk.file_path"), "chunk")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.expr("count_if(open_if_outside AND NOT open_if_inside)")
+    forcing = F.expr("IF(open_if_outside = open_if_inside, open_if_outside != flipped, NULL)")
+    begun = F.expr("IF(inside, begun_if_inside, begun_if_outside)")
+    placed = (
+        files.join(located, "location", "left")
+        .withColumn("flipped", flips.over(earlier) % 2 == 1)
         .withColumn("forced", F.last(forcing, ignorenulls=True).over(earlier))
-        .withColumns(states)
+        .selectExpr("*", "coalesce(forced, false) != flipped AS inside")
+        .select(
+            *("chunk", "file_no", "file_name", "inside"),
+            F.expr("IF(inside, open_if_inside, open_if_outside) AS ends_inside"),
+            (F.sum(begun).over(in_file) - begun).alias("before"),
+            F.first("first_record").over(in_file).alias("header"),
+        )
+    )
+    stalled = F.col("inside") & (F.col("before") == F.lag("before", RUNAWAY_CHUNKS).over(in_file))
+    failure = F.expr("raise_error(concat(file_name, ' has a quote that is never closed'))")
+    return placed.withColumns(
+        {
+            "inside": F.when(stalled, failure).otherwise(F.col("inside")),
+            "header": F.expr(csv_text.header_names("header")),
+        }
     )
 
 
-def _in_case(inside: str, prefix: str) -> Column:
-    return F.expr(f"IF({inside}, {prefix}_if_inside, {prefix}_if_outside)")
-
-
-def _split_openings(lines: DataFrame) -> DataFrame:
-    """Per split: whether it starts inside quotes, and how many records began before it."""
-    summary = [F.count("*").alias("lines")]
-    for case in _CASES:
-        ends_open = _in_case(f"inside_if_{case}", "open")
-        summary.append(F.max_by(ends_open, "line_id").alias(f"open_if_{case}"))
-        summary.append(F.max(f"begun_if_{case}").alias(f"begun_if_{case}"))
-    in_file = Window.partitionBy("file_no").orderBy("part_no", "start")
-    splits = _with_quote_state(lines.groupBy(*_SPLIT).agg(*summary), in_file)
-
-    inside = F.col("inside_if_outside")
-    begun = _in_case("inside_if_outside", "begun")
-    runaway = inside & (begun == 0) & (F.col("lines") >= RUNAWAY_LINES)
-    complaint = F.format_string("file %d of the load has a quote that is never closed", "file_no")
-    return splits.select(
-        *_SPLIT,
-        F.when(runaway, F.raise_error(complaint)).otherwise(inside).alias("split_inside"),
-        (F.sum(begun).over(in_file) - begun).alias("begun_before"),
+def _layouts(index: DataFrame, feed: FeedSpec) -> DataFrame:
+    """The chunks' places, each with its ``file`` and where that file keeps the feed's cells."""
+    required = f"array({', '.join(map(literal, feed.headers))})"
+    places = f"transform({required}, name -> int(array_position(header, name) - 1))"
+    file = f"struct(file_no, file_name, year, size(header) AS width, {places} AS places) AS file"
+    return index.selectExpr("chunk", "inside", "ends_inside", "before", file)
+
+
+def _records(chunks: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The data records with their ``row_no``; a straddling one as a ``fragment`` per chunk."""
+    records = csv_text.split_records("text", "inside")
+    return (
+        chunks.join(layouts, "chunk")
+        .selectExpr(*layouts.columns, f"posexplode({records}) AS (place, record)")
+        .selectExpr(
+            "file",
+            "chunk",
+            "before + place - int(inside) - 1 AS row_no",
+            "IF(inside AND place = 0, substring(record, 2), record) AS record",
+            f"inside AND place = 0 OR ends_inside AND {csv_text.is_unfinished('record')} AS fragment",
+        )
+        .where("row_no >= 0")
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The data records, as ``file_no``, ``row_no`` and ``record`` without its line end."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
-    begun = {
-        f"begun_if_{case}": F.expr(f"count_if(NOT inside_if_{case} AND NOT empty)").over(so_far)
-        for case in _CASES
-    }
-    lines = lines.withColumn("empty", F.col("line").isin("", "\r"))
-    lines = _with_quote_state(lines, in_split).withColumns(begun)
+def _mend(records: DataFrame) -> DataFrame:
+    """Join the fragments of each record."""
+    in_order = "sort_array(collect_list(struct(length(chunk.file_path), chunk, record))).record"
+    fragments = records.where("fragment").groupBy("file", "row_no")
+    mended = fragments.agg(F.expr(f"array_join({in_order}, '') AS record"))
+    return records.where("NOT fragment").select(*mended.columns).unionByName(mended)
 
-    ordinal = F.col("begun_before") + _in_case("split_inside", "begun") - 1
-    placed = (
-        lines.join(_split_openings(lines), _SPLIT)
-        .withColumns({"row_no": ordinal + HEADER_ROW_NO, "inside": _in_case("split_inside", "inside")})
-        .where(f"row_no > {HEADER_ROW_NO}")
-    )
-    is_fragment = F.col("inside") | F.col("open_if_outside")
-    whole = placed.where(~is_fragment & ~F.col("empty")).select("file_no", "row_no", "line")
-    fragments = F.sort_array(F.collect_list(F.struct("part_no", "start", "line_id", "line")))
-    joined = (
-        placed.where(is_fragment)
-        .groupBy("file_no", "row_no")
-        .agg(F.array_join(fragments["line"], "\n").alias("line"))
-    )
-    record = csv_text.without_suffix(F.col("line"), "\r").alias("record")
-    return whole.unionByName(joined).select("file_no", "row_no", record)
-
-
-def _bind_cells(records: DataFrame, files: list[_File], feed: FeedSpec) -> DataFrame:
-    layouts = _small_table(
-        records.sparkSession,
-        "file_no int, file_name string, width int, positions array<int>",
-        [
-            (file_no, file.name, len(file.header), [file.header.index(h) for h in feed.headers])
-            for file_no, file in enumerate(files)
-        ],
-    )
-    names = [header.lower() for header in feed.headers]
+
+def _bind_cells(records: DataFrame, feed: FeedSpec) -> DataFrame:
+    # One loop over the cells: forty expressions would compile to a method too large to run fast.
+    picked = f"transform(file.places, place -> {csv_text.unquote('get(cells, place)')})"
     return (
-        records.join(with_file_year(layouts, feed), "file_no")
-        .withColumn("cells", csv_text.split_cells(F.col("record")))
+        records.selectExpr("file", "row_no", f"{csv_text.without_line_end('record')} AS record")
+        .selectExpr("file", "row_no", f"{csv_text.split_cells('record')} AS cells")
+        .selectExpr("file", "row_no", "size(cells) > file.width AS overlong", f"{picked} AS cells")
         .selectExpr(
-            f"file_no * {ROWS_PER_FILE} + row_no AS load_seq",
-            "file_name",
+            f"file.file_no * {ROWS_PER_FILE} + row_no AS load_seq",
+            "file.file_name",
             "row_no",
-            "year",
-            f"IF(size(cells) > width, '{OVERLONG}', NULL) AS defect",
-            *(f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(names)),
-        )
-        .selectExpr(
-            *("load_seq", "file_name", "row_no", "year", "defect"),
-            *(f"{csv_text.unquote(name)} AS {name}" for name in names),
+            "file.year",
+            f"IF(overlong, '{OVERLONG}', NULL) AS defect",
+            *(f"get(cells, {index}) AS {name.lower()}" for index, name in enumerate(feed.headers)),
         )
     )

@@ -86,15 +86,6 @@ class StoragePath:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
-    def lines(self) -> Iterator[bytes]:
-        """The lines of this file with their line ends, fetched only as far as they are read."""
-        with closing(self.file_system.open(self.hadoop_path)) as stream:
-            rest = b""
-            while chunk := stream.readNBytes(8192):
-                *complete, rest = (rest + chunk).split(b"\n")
-                yield from (line + b"\n" for line in complete)
-            yield rest
-
     def read_json(self) -> Any:
         with closing(self.file_system.open(self.hadoop_path)) as stream:
             return json.loads(stream.readAllBytes())

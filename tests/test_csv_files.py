@@ -7,11 +7,13 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FEEDS
 from quadrangle.sources import csv_files
 from quadrangle.sources.csv_files import OVERLONG, Delivery, Refusal, read_feed
 from quadrangle.sources.inbox import find_deliveries, restore_archive
+from quadrangle.sources.scratch import Scratch
 from tests.support import csv_records, duck, values, write_csv
 
 # The directory feed cut down to UNITID, INSTNM and ADDR.
@@ -20,7 +22,7 @@ HEADER = b"UNITID,INSTNM,ADDR\n"
 
 
 def read(spark, *paths, feed=FEED) -> list[tuple]:
-    rows = read_feed(spark, feed, paths).rows
+    rows = read_feed(spark, feed, paths, Scratch(spark)).rows
     return [row[1:] for row in sorted(values(rows, "load_seq", "row_no", "unitid", *feed.cells))]
 
 
@@ -30,8 +32,20 @@ def delivered(folder: Path, content: bytes, name: str = "hd2020.csv") -> str:
     return str(folder / name)
 
 
+@pytest.fixture
+def cut_finely(configure, monkeypatch):
+    """Makes a small file go the way of a huge one: many splits, each of several chunks."""
+
+    def cut(split_bytes: int) -> None:
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        monkeypatch.setattr(csv_files, "CHUNK_BYTES", 100)
+        monkeypatch.setattr(csv_files, "CHUNK_LINES", 3)
+
+    return cut
+
+
 @pytest.mark.parametrize(("split_bytes", "end"), [(61, "\n"), (173, "\r\n")])
-def test_a_file_reads_the_same_however_it_is_split(spark, configure, tmp_path, split_bytes, end):
+def test_a_file_reads_the_same_however_it_is_split(spark, cut_finely, tmp_path, split_bytes, end):
     random = Random(split_bytes)
     pieces = ['"', '""', ",", "\n", "\r\n", "\n\n", "\\", " ", "é", "word", '","', "9,x,y\n"]
 
@@ -41,9 +55,13 @@ def test_a_file_reads_the_same_however_it_is_split(spark, configure, tmp_path, s
     rows = [{"unitid": str(n), "instnm": text(), "addr": text()} for n in range(60)]
     rows[7]["addr"] = "a line without quotes\n" * 20
     path = write_csv(tmp_path / "hd2020.csv", FEED, [*rows[:30], "", "", *rows[30:]], end=end)
-    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    expected = [(n, *row.values()) for n, row in enumerate(rows)]
+    assert read(spark, path) == expected
+
+    cut_finely(split_bytes)
     assert spark.read.text(path).rdd.getNumPartitions() > 20
-    assert read(spark, path) == [(n, *row.values()) for n, row in enumerate(rows)]
+    small = delivered(tmp_path, HEADER + b"1,A,a\n", "hd2021.csv")
+    assert read(spark, path, small) == [*expected, (0, "1", "A", "a")]
 
 
 def test_cells_are_bound_by_each_files_own_header(spark, tmp_path):
@@ -55,7 +73,7 @@ def test_cells_are_bound_by_each_files_own_header(spark, tmp_path):
 
 def test_blank_short_and_overlong_records(spark, tmp_path):
     path = delivered(tmp_path, HEADER + b"1\n\n\r\n2,B,b,\n \n4,,\n")
-    rows = read_feed(spark, FEED, [path]).rows
+    rows = read_feed(spark, FEED, [path], Scratch(spark)).rows
     assert sorted(values(rows, "row_no", "unitid", "addr", "defect")) == [
         (0, "1", None, None),
         (1, "2", "b", OVERLONG),
@@ -79,10 +97,9 @@ def test_a_very_long_cell_is_read_whole(spark, tmp_path):
     assert read(spark, path) == [(0, "1", '"' * 50_000, address)]
 
 
-def test_a_quote_that_swallows_whole_splits_fails_the_read(spark, configure, monkeypatch, tmp_path):
-    monkeypatch.setattr(csv_files, "RUNAWAY_LINES", 50)
-    configure("spark.sql.files.maxPartitionBytes", 1000)
-    with pytest.raises(Exception, match="never closed"):
+def test_a_quote_that_swallows_a_large_file_fails_the_read(spark, cut_finely, tmp_path):
+    cut_finely(1000)
+    with pytest.raises(Exception, match="hd2020.csv has a quote that is never closed"):
         read(spark, delivered(tmp_path, HEADER + b'1,"A,a\n' + b"2,B,b\n" * 500))
 
 
@@ -93,19 +110,19 @@ def test_files_without_a_year_or_a_column_are_refused(spark, tmp_path, caplog):
         delivered(tmp_path, b"", "hd2021.csv"),
         delivered(tmp_path, HEADER, "hd2022.csv"),
     ]
-    files = read_feed(spark, FEED, paths)
+    files = read_feed(spark, FEED, paths, Scratch(spark))
     assert files.refused == [
-        Refusal(paths[0], "no_year", ()),
-        Refusal(paths[1], "missing_columns", ("ADDR", "INSTNM")),
-        Refusal(paths[2], "missing_columns", ("ADDR", "INSTNM", "UNITID")),
+        Refusal(paths[0], "no_year", None),
+        Refusal(paths[1], "missing_columns", "ADDR,INSTNM"),
+        Refusal(paths[2], "missing_columns", "ADDR,INSTNM,UNITID"),
     ]
     assert files.rows.isEmpty()
     assert all(path in caplog.text for path in paths[:3])
 
 
 def test_a_path_that_does_not_exist_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        read_feed(spark, FEED, [tmp_path / "hd2020.csv"])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read(spark, tmp_path / "hd2020.csv")
 
 
 def test_a_delivery_may_come_in_parts(spark, tmp_path):

@@ -50,7 +50,7 @@ def test_the_last_load_wins_even_from_an_older_file(spark, warehouse, tmp_path):
         (2, "PA", "Erie", 2020),
         (3, "PA", "Erie", 2020),
     ]
-    assert [refusal.reason for refusal in summary.refused] == ["no_year"]
+    assert [refusal.status for refusal in summary.refused] == ["no_year"]
     assert sorted(values(rejects_table(warehouse).read(), "row_no", "violations")) == [
         (1, "stabbr:length"),
         (2, "record:overlong"),
