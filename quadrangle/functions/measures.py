@@ -12,14 +12,14 @@ from quadrangle.schema import OWNERSHIP
 
 def to_cents(total: Column, count: Column) -> Column:
     """``total / count`` to the cent, halves away from zero; null if the count is zero."""
-    return F.round(F.try_divide(total, count), 2)
+    return F.round(F.try_divide(total.cast("decimal(22,2)"), count), 2)
 
 
 def mean_money(amount: str, data_type: str = "double") -> Column:
     """The exact mean of a money column to the cent, ignoring nulls.
 
     ``avg`` of a decimal is already rounded to six places, and rounding that again can be off by a
-    cent. Sum over count keeps twenty.
+    cent. Sum over count keeps eighteen.
     """
     return to_cents(F.sum(amount), F.count(amount)).cast(data_type)
 

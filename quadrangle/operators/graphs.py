@@ -37,9 +37,10 @@ def follow_links(links: DataFrame, scratch: Scratch) -> DataFrame:
     return paths
 
 
-def _relabel(rows: DataFrame, column: str, other: str, roots: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, row_id: str, roots: DataFrame) -> DataFrame:
     """Replace the ids in ``column`` that have a root by that root."""
-    found = lookup(rows, roots.selectExpr(f"node AS {column}", "root AS _root"), column, other, "left")
+    by_column = roots.selectExpr(f"node AS {column}", "root AS _root")
+    found = lookup(rows, by_column, column, row_id, "left")
     return found.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
@@ -58,4 +59,5 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         trees = follow_links(hooks, scratch).selectExpr("node", "target AS root")
         roots = scratch.store(_relabel(roots, "root", "node", trees).unionByName(trees))
-        edges = _relabel(_relabel(edges, "a", "b", trees), "b", "a", trees)
+        edges = edges.withColumn("edge", F.xxhash64("a", "b"))
+        edges = _relabel(_relabel(edges, "a", "edge", trees), "b", "edge", trees)

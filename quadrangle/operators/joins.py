@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.operators.reshape import union_all
+from quadrangle.operators.sizing import fits_broadcast
 from quadrangle.schema import FACT_KEY
 
 HOT_SHARE = 0.002
@@ -29,12 +30,6 @@ def join_dimension(facts: DataFrame, directory: DataFrame, **attributes: str) ->
     return facts.join(directory.selectExpr("unitid", *columns), "unitid")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def frequent_values(rows: DataFrame, column: str, share: float) -> list:
     """At most ``1 / share`` values, among them all that fill more than ``share`` of the column."""
     return rows.select(column).dropna().freqItems([column], share).first()[0]
@@ -57,8 +52,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -
 
 
 def keep_listed(rows: DataFrame, directory: DataFrame) -> DataFrame:
-    """The feed rows whose institution is in the directory."""
-    return lookup(rows, directory.select("unitid"), "unitid", "load_seq", "left_semi")
+    """The feed rows whose institution is in the directory.
+
+    This is an inner join on unique ids. Spark would move a semi join below the typing of the
+    cells, and shuffle all their text.
+    """
+    return lookup(rows, directory.select("unitid"), "unitid", "load_seq", "inner")
 
 
 def keep_unlisted(rows: DataFrame, directory: DataFrame) -> DataFrame:

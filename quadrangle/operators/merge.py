@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrangle.operators.reshape import union_all
+from quadrangle.operators.sizing import fits_broadcast
+
+BEFORE_ALL = -(2**63)
+
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: str = "load_seq") -> DataFrame:
     """Per key, the whole row with the greatest ``order``, which must not repeat within a key.
@@ -20,22 +25,28 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: str = "load_seq") -> D
     return rows.groupBy(*key).agg(F.expr(f"struct({last}) AS _last")).select(*key, "_last.*")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], in_sequence: bool = False
+) -> DataFrame:
     """Insert new keys and replace the whole row of known ones, also with nulls.
 
-    Stored rows that ``incoming`` leaves out stay. Its keys must be unique.
-    """
-    kept = stored.join(incoming.select(*key), list(key), "left_anti")
-    return kept.unionByName(incoming, allowMissingColumns=True)
+    Of a key's incoming rows, the one with the greatest ``load_seq`` counts. With ``in_sequence``
+    it must also beat the stored row's ``load_seq``, if that has one. Other stored rows stay.
 
-
-def upsert_in_sequence(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like ``upsert`` for rows that arrive out of order: the greatest ``load_seq`` wins.
-
-    A stored row without a ``load_seq`` gives way to any incoming row. Incoming keys may repeat.
+    A small correction to a large table is broadcast, and the stored rows that it leaves alone are
+    not shuffled. Otherwise all rows meet in one aggregation: an anti join would send every row of
+    a flooding key to one task, because Spark drops a ``distinct`` on its right side.
     """
-    before_all = -(2**63)
-    return keep_last(stored.unionByName(incoming), key, f"coalesce(load_seq, {before_all}L)")
+    keys = incoming.select(*key)
+    parts = []
+    if fits_broadcast(keys) and not fits_broadcast(stored):
+        parts.append(stored.join(keys, list(key), "left_anti"))
+        stored = stored.join(keys, list(key), "left_semi") if in_sequence else stored.limit(0)
+    stored_rank = f"coalesce(load_seq, {BEFORE_ALL}L)" if in_sequence else f"{BEFORE_ALL}L"
+    rivals = stored.withColumn("_rank", F.expr(stored_rank)).unionByName(
+        incoming.withColumn("_rank", F.col("load_seq"))
+    )
+    return union_all([*parts, keep_last(rivals, key, "_rank").drop("_rank")])
 
 
 def beside_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -13,10 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Block widths. However its values are spread, a 64-bit sequence gives windows of at most 2**16
-# rows and 2**24 totals. A decimal(10,2) has at most 102,400 values in each of 195,314 blocks.
+# rows and 2**24 totals, and a decimal(10,2) has at most 102,400 values in each of 195,314 blocks.
 SEQUENCE_BLOCKS = (2**16, 2**24)
-MONEY_BLOCKS = (2**10,)
 RATE_BLOCKS = (2**-16,)
+MONEY_BLOCK = 2**10
+
+
+def block_of(value: str, width: float) -> Column:
+    """The number of the block that a value falls in. Blocks are in the order of their values."""
+    return F.floor(F.col(value).cast("double") / width)
 
 
 def total_before(
@@ -34,7 +39,7 @@ def total_before(
         return rows.withColumn("before", so_far - F.col(weight))
 
     block = f"_block{len(widths)}"
-    blocked = rows.withColumn(block, F.floor(F.col(order).cast("double") / widths[0]))
+    blocked = rows.withColumn(block, block_of(order, widths[0]))
     totals = blocked.groupBy(*group, block).agg(F.sum(weight).alias(weight))
     openings = total_before(totals, group, block, weight, widths[1:]).selectExpr(
         *group, block, f"before AS {weight}"
@@ -64,11 +69,33 @@ def value_ranks(counts: DataFrame, group: str, value: str, widths: Sequence[floa
     return total_before(histogram, [group], value, "count", widths).join(totals, group)
 
 
-def medians(counts: DataFrame, group: str, value: str, widths: Sequence[float]) -> DataFrame:
-    """Each group's exact ``median``: its middle value, or the mean of its two middle values."""
-    ranked = value_ranks(counts, group, value, widths)
-    middle = ranked.where("2 * before <= total AND 2 * (before + count) >= total")
-    return middle.groupBy(group).agg(F.avg(value).cast("double").alias("median"))
+def medians(rows: DataFrame, block_counts: DataFrame, group: str, value: str) -> DataFrame:
+    """Each group's exact ``median``: its middle value, or the mean of its two middle values.
+
+    Each row has the ``block`` of its value, and ``block_counts`` the ``count`` of values per group
+    and block. These show which one or two blocks hold a group's middle, and only they are sorted.
+    """
+
+    def before(keys: list[str], order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*keys).orderBy(order)) - F.col("count")
+
+    holds_middle = "2 * before <= total AND 2 * (before + count) >= total"
+    total = F.sum("count").over(Window.partitionBy(group))
+    middle_blocks = (
+        block_counts.where("count > 0")
+        .withColumns({"before": before([group], "block"), "total": total})
+        .where(holds_middle)
+        .select(group, "block", "before", "total")
+    )
+    return (
+        rows.join(middle_blocks, [group, "block"])
+        .groupBy(*middle_blocks.columns, value)
+        .count()
+        .withColumn("before", F.col("before") + before([group, "block"], value))
+        .where(holds_middle)
+        .groupBy(group)
+        .agg(F.avg(value).cast("double").alias("median"))
+    )
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.functions.cells import cell_value, is_unreadable
+from quadrangle.operators.sizing import spread
 from quadrangle.schema import YEAR, ColumnSpec, FeedSpec, TableSpec
 
 
@@ -72,7 +73,8 @@ def judge(rows: DataFrame, feed: FeedSpec) -> DataFrame:
     columns = {c.name: c for table in feed.tables for c in _incoming_columns(table)}
     texts = [name for name in columns if types[name] == "string"]
     values = {name: cell_value(name, columns[name], feed.missing_markers) for name in texts}
-    typed = rows.selectExpr(
+    shared = rows if rows.isStreaming else spread(rows, "load_seq")
+    typed = shared.selectExpr(
         *(f"{values[name]} AS {name}" if name in values else name for name in types),
         *(f"{name} AS {_delivered(name)}" for name in texts),
     )

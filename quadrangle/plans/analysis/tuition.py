@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.measures import mean_tuitions, to_cents
 from quadrangle.operators.merge import keep_last
-from quadrangle.operators.ranking import MONEY_BLOCKS, medians
+from quadrangle.operators.ranking import MONEY_BLOCK, block_of, medians
 from quadrangle.operators.reshape import union_all
 from quadrangle.operators.validation import valid_rows
 from quadrangle.plans.dashboard.reports import located_facts
@@ -53,39 +53,45 @@ def tuition_yearly_change(spark: SparkSession, location: str) -> DataFrame:
     return changes.join(F.broadcast(factors), "peers").drop("peers")
 
 
+def _at_every_level(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each row four times, with the ``group`` that it belongs to at each level."""
+    levels = """stack(4,
+        'state_class', state, carnegie_class, 'state', state, NULL,
+        'class', NULL, carnegie_class, 'total', NULL, NULL) AS (level, state, carnegie_class)"""
+    group = "struct(year, level, state, carnegie_class) AS group"
+    return rows.selectExpr("year", levels, *columns).selectExpr(group, *columns)
+
+
 def tuition_subtotals(spark: SparkSession, location: str) -> DataFrame:
     """Mean tuition and the exact median per year: by state and class, by each, and in total.
 
-    The facts are first reduced to one row per state, class and amount. All four levels are added
-    up from that histogram, and their medians found in it, without gathering any group's values.
+    A first pass adds the facts up in blocks of about a thousand dollars, which gives the means and
+    the block of each median. A second pass looks into those blocks alone.
     """
-    histogram = (
-        located_facts(spark, FINANCIAL, location)
-        .groupBy("year", "state", "carnegie_class", "tuitionfee_in")
-        .agg(
-            F.count("*").alias("count"),
-            F.sum("tuitionfee_out").alias("sum_out"),
-            F.count("tuitionfee_out").alias("count_out"),
-        )
+    facts = located_facts(spark, FINANCIAL, location)
+    facts = facts.withColumn("block", block_of("tuitionfee_in", MONEY_BLOCK))
+    sums = {
+        "institutions": F.count("*"),
+        "count": F.count("tuitionfee_in"),
+        "sum": F.sum("tuitionfee_in"),
+        "count_out": F.count("tuitionfee_out"),
+        "sum_out": F.sum("tuitionfee_out"),
+    }
+    finest = facts.groupBy("year", "state", "carnegie_class", "block").agg(
+        *(total.alias(name) for name, total in sums.items())
     )
-    levels = """stack(4,
-        'state_class', state, carnegie_class, 'state', state, NULL,
-        'class', NULL, carnegie_class, 'total', NULL, NULL) AS (level, state, carnegie_class)"""
-    amounts = ["tuitionfee_in", "count", "sum_out", "count_out"]
-    cells = (
-        Scratch(spark, "subtotals")
-        .store(histogram)
-        .selectExpr("year", levels, *amounts)
-        .select(F.struct("year", "level", "state", "carnegie_class").alias("group"), *amounts)
+    blocks = Scratch(spark, "subtotals").store(
+        _at_every_level(finest, "block", *sums)
+        .groupBy("group", "block")
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
-    count_in = F.expr("sum(IF(tuitionfee_in IS NULL, 0, count))")
-    sum_in = F.expr("CAST(sum(tuitionfee_in * count) AS decimal(22,2))")
-    totals = cells.groupBy("group").agg(
-        F.sum("count").alias("institutions"),
-        to_cents(sum_in, count_in).cast("double").alias("avg_tuition_in"),
+    totals = blocks.groupBy("group").agg(
+        F.sum("institutions").alias("institutions"),
+        to_cents(F.sum("sum"), F.sum("count")).cast("double").alias("avg_tuition_in"),
         to_cents(F.sum("sum_out"), F.sum("count_out")).cast("double").alias("avg_tuition_out"),
     )
-    middles = medians(cells, "group", "tuitionfee_in", MONEY_BLOCKS)
+    amounts = _at_every_level(facts, "block", "tuitionfee_in")
+    middles = medians(amounts, blocks, "group", "tuitionfee_in")
     return totals.join(middles, "group", "left").selectExpr(
         "group.*", *totals.columns[1:], "median AS median_tuition_in"
     )

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.operators.batches import BATCH_SIZE, batch_outcome, with_batches
-from quadrangle.operators.joins import keep_listed
+from quadrangle.operators.joins import join_dimension, keep_listed
+from quadrangle.operators.merge import upsert
 from quadrangle.operators.validation import is_valid, judge
+from quadrangle.plans.dashboard.reports import counted_trend
 from quadrangle.schema import (
     DIRECTORY,
     DIRECTORY_FEED,
@@ -26,10 +28,10 @@ from quadrangle.sources.warehouse import output_folder, read_table
 
 def _batched(spark: SparkSession, feed: FeedSpec, data_dir: str, size: int) -> DataFrame:
     """The judged rows that reach the batches: those of dated files and listed institutions."""
-    rows = read_staged(spark, feed, data_dir).where("year IS NOT NULL")
+    rows = judge(read_staged(spark, feed, data_dir).where("year IS NOT NULL"), feed)
     if feed.needs_listing:
         rows = keep_listed(rows, read_table(spark, DIRECTORY, data_dir))
-    return with_batches(judge(rows, feed), size)
+    return with_batches(rows, size)
 
 
 def batch_outcomes(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
@@ -88,3 +90,18 @@ def batch_loss_audit(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE)
             "committed AS committed_load_seq",
         )
     )
+
+
+def tuition_trend_after_batch_load(
+    spark: SparkSession, data_dir: str, size: int = BATCH_SIZE
+) -> DataFrame:
+    """The tuition and repayment trend as it reads when only the committed rows are loaded.
+
+    This reproduces figures that were published from such a database, gaps included.
+    """
+    rows = _batched(spark, SCORECARD_FEED.only(FINANCIAL), data_dir, size)
+    committed = rows.withColumn("outcome", batch_outcome(FINANCIAL)).where("outcome = 'committed'")
+    stored = read_table(spark, FINANCIAL, data_dir).selectExpr("*", "bigint(NULL) AS load_seq")
+    merged = upsert(stored, committed.select(*stored.columns), FACT_KEY)
+    directory = read_table(spark, DIRECTORY, data_dir)
+    return counted_trend(join_dimension(merged, directory, carnegie_class="ccbasic"))

@@ -46,9 +46,14 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-EXPORTED_CELLS = (
-    "report string, row_no int, label string, year smallint, text_value string, number_value double"
-)
+EXPORTED_CELLS = {
+    "report": "string",
+    "row_no": "int",
+    "label": "string",
+    "year": "smallint",
+    "text_value": "string",
+    "number_value": "double",
+}
 
 
 @contextmanager

@@ -127,7 +127,7 @@ def worst_repayment(
     return _repayment_list(tuition_and_default_rates(spark, location, year), F.desc("cdr3"), k)
 
 
-def trend_measures() -> list[Column]:
+def _trend_measures() -> list[Column]:
     """The three means of the trend. The default rate is rounded first, then subtracted from 1."""
     return [(1 - mean_measure("cdr3", 2)).alias("avg_repayment_rate"), *mean_tuitions()]
 
@@ -135,10 +135,16 @@ def trend_measures() -> list[Column]:
 def tuition_repayment_trend(spark: SparkSession, location: str) -> DataFrame:
     """Mean loan repayment and tuition per Carnegie class and year. Null classes and means stay."""
     facts = tuition_and_default_rates(spark, location, year=None)
-    means = facts.groupBy("carnegie_class", "year").agg(*trend_measures())
+    means = facts.groupBy("carnegie_class", "year").agg(*_trend_measures())
     return sort_report(means, "year", "carnegie_class")
 
 
+def counted_trend(facts: DataFrame) -> DataFrame:
+    """The trend of any financial facts, with the number of institutions behind each row."""
+    groups = facts.groupBy("carnegie_class", "year")
+    return groups.agg(F.count("*").alias("institutions"), *_trend_measures())
+
+
 def means_by_state(facts: DataFrame, measures: Mapping[str, str], places: int) -> DataFrame:
     """Unweighted means per state and year. Null states and null means stay."""
     means = [mean_measure(stored, places).alias(name) for name, stored in measures.items()]
@@ -161,6 +167,11 @@ def sat_by_state(spark: SparkSession, location: str, legacy_math_75th: bool = Fa
     return means_by_state(located_facts(spark, ADMISSIONS, location), measures, 0)
 
 
+def legacy_sat_by_state(spark: SparkSession, location: str) -> DataFrame:
+    """The SAT report exactly as older publications showed it, for reconciling with them."""
+    return sat_by_state(spark, location, legacy_math_75th=True)
+
+
 def act_by_state(spark: SparkSession, location: str) -> DataFrame:
     """Mean ACT scores per state and year: means of the reported percentiles, not quantiles."""
     return means_by_state(located_facts(spark, ADMISSIONS, location), ACT_MEASURES, 0)

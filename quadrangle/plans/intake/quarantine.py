@@ -1,28 +1,36 @@
-"""Finding the staged rows that break a rule, without loading anything."""
+"""Finding the delivered rows that break a rule, without loading anything."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.operators.joins import flag_listed
 from quadrangle.operators.ranking import with_row_numbers
 from quadrangle.operators.reshape import union_all
 from quadrangle.operators.validation import judge, rejected_rows
-from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FEEDS, SCORECARD_FEED, FeedSpec
+from quadrangle.plans.loads.core import judge_and_look_up
+from quadrangle.schema import DIRECTORY_FEED, FEEDS, SCORECARD_FEED, FeedSpec
+from quadrangle.session import run_together
+from quadrangle.sources.csv_files import read_feed
+from quadrangle.sources.inbox import restore_archive
 from quadrangle.sources.rejects import rejects_table, write_rejects
+from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.staged import read_staged
-from quadrangle.sources.warehouse import output_folder, read_table
+from quadrangle.sources.warehouse import Warehouse, output_folder
 
 REJECT_COLUMNS = ["load_seq", "file_name", "row_no", "unitid", "violations"]
 
 
-def _quarantine(rows: DataFrame, feed: FeedSpec, output: str | None) -> DataFrame:
-    """Record the invalid ``listed`` rows, and return the recorded rejects of the feed's tables."""
-    numbered = with_row_numbers(judge(rows, feed)).where("listed")
-    folder = output_folder(rows.sparkSession, output)
-    write_rejects(folder, rejected_rows(numbered, feed, "load_seq", "file_name", "row_no", "unitid"))
-    recorded = rejects_table(folder).read()
+def _quarantine(spark: SparkSession, feed: FeedSpec, data_dir: str, output: str | None) -> DataFrame:
+    """Record the feed's invalid rows, and return all recorded rejects of its tables."""
+    judged = judge_and_look_up(read_staged(spark, feed, data_dir), feed, Warehouse(spark, data_dir))
+    kept = with_row_numbers(judged).where("kept")
+    rejects = rejected_rows(kept, feed, "load_seq", "file_name", "row_no", "unitid")
+    folder = output_folder(spark, output)
+    write_rejects(folder, rejects)
+    recorded = rejects_table(folder).read().where("load_seq IS NOT NULL")
     return recorded.where(F.col("table_name").isin([spec.name for spec in feed.tables]))
 
 
@@ -31,8 +39,7 @@ def quarantine_directory(spark: SparkSession, data_dir: str, output: str | None
 
     The rows are appended to the table ``rejects`` below ``output``, and none is added twice.
     """
-    staged = read_staged(spark, DIRECTORY_FEED, data_dir).withColumn("listed", F.lit(True))
-    return _quarantine(staged, DIRECTORY_FEED, output).select(*REJECT_COLUMNS)
+    return _quarantine(spark, DIRECTORY_FEED, data_dir, output).select(*REJECT_COLUMNS)
 
 
 def quarantine_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,9 +47,26 @@ def quarantine_scorecard(spark: SparkSession, data_dir: str, output: str | None
 
     Rows of unlisted institutions are dropped, not rejected, but they count in ``row_no``.
     """
-    staged = read_staged(spark, SCORECARD_FEED, data_dir)
-    flagged = flag_listed(staged, read_table(spark, DIRECTORY, data_dir))
-    return _quarantine(flagged, SCORECARD_FEED, output).select("table_name", *REJECT_COLUMNS)
+    return _quarantine(spark, SCORECARD_FEED, data_dir, output).select("table_name", *REJECT_COLUMNS)
+
+
+def quarantine_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Set aside the records of the archived CSV files that a load would reject, to tell the sender.
+
+    ``row_no`` counts a file's data records from 0. An overlong record is refused by every table.
+    """
+    stored, folder = Warehouse(spark, data_dir), output_folder(spark, output)
+
+    def rejects(feed: FeedSpec, scratch: Scratch) -> DataFrame:
+        deliveries = restore_archive(spark, feed, data_dir, scratch.path("inbox"))
+        judged = judge_and_look_up(read_feed(spark, feed, deliveries, scratch).rows, feed, stored)
+        return rejected_rows(judged.where("kept"), feed, "file_name", "row_no", "unitid")
+
+    with Scratch(spark, "inbox") as scratch:
+        found = run_together(spark, [partial(rejects, feed, scratch) for feed in FEEDS])
+        write_rejects(folder, union_all(found))
+    recorded = rejects_table(folder).read().where("load_seq IS NULL")
+    return recorded.select("table_name", "file_name", "row_no", "unitid", "violations")
 
 
 def rule_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

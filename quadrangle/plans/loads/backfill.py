@@ -48,11 +48,11 @@ def _fates(load: Load) -> DataFrame:
     """How many rows of each table and year meet each ``fate``, before the load is committed."""
     verdicts = ", ".join(f"'{spec.name}', {violations(spec)} = ''" for spec in load.feed.tables)
     judged = load.judged.selectExpr(
-        "year", "listed", f"stack({len(load.feed.tables)}, {verdicts}) AS (table_name, valid)"
+        "year", "kept", f"stack({len(load.feed.tables)}, {verdicts}) AS (table_name, valid)"
     ).selectExpr(
         "table_name",
         "year",
-        "CASE WHEN NOT listed THEN 'dropped' WHEN valid THEN 'accepted' ELSE 'rejected' END AS fate",
+        "CASE WHEN NOT kept THEN 'dropped' WHEN valid THEN 'accepted' ELSE 'rejected' END AS fate",
     )
     merged = [
         _actions(load, spec).selectExpr(f"'{spec.name}' AS table_name", "year", "action AS fate")

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from quadrangle.operators.joins import flag_listed
-from quadrangle.operators.merge import keep_last, upsert, upsert_in_sequence
+from quadrangle.operators.merge import keep_last, upsert
 from quadrangle.operators.validation import is_valid, judge, rejected_rows, violations
 from quadrangle.schema import DIRECTORY, FeedSpec, TableSpec
 from quadrangle.session import run_together
@@ -46,9 +46,9 @@ class LoadSummary:
 class Load:
     """Judged rows on their way into a warehouse. Made by ``prepare_load``.
 
-    By default the load overrides whatever is stored. With ``in_sequence``, tables remember the
-    ``load_seq`` that wrote each row and only a greater one replaces it, so that rows may arrive in
-    any order.
+    Tables remember the ``load_seq`` of the staged row that wrote each of their rows. By default a
+    load overrides whatever is stored. With ``in_sequence`` only a greater ``load_seq`` does, so
+    that rows may arrive in any order.
     """
 
     def __init__(self, warehouse: Warehouse, feed: FeedSpec, judged: DataFrame, in_sequence: bool):
@@ -57,13 +57,11 @@ class Load:
         self.judged = judged
         self._in_sequence = in_sequence
         self._from_files = "defect" in judged.columns
-        # The cells of a defective record may have shifted, so its id says nothing.
-        self._kept = "(listed OR defect IS NOT NULL)" if self._from_files else "listed"
         self.summary = self._summarize()
 
     def accepted(self, spec: TableSpec) -> DataFrame:
         """The listed rows that are valid for a table, in its columns and with ``load_seq``."""
-        return self.judged.where("listed").where(is_valid(spec)).selectExpr(*spec.names, "load_seq")
+        return self.judged.where("kept").where(is_valid(spec)).selectExpr(*spec.names, "load_seq")
 
     def winners(self, spec: TableSpec) -> DataFrame:
         """The last accepted row of each key."""
@@ -78,13 +76,13 @@ class Load:
         if not years:
             table.record(step)
             return
-        stored = table.read("load_seq bigint")
+        stored = table.read(load_seq="bigint")
         if spec.by_year:
             stored = stored.where(stored.year.isin(years))
-        if self._in_sequence:
-            merged = upsert_in_sequence(stored, self.accepted(spec), spec.key)
-        else:
-            merged = upsert(stored, self.winners(spec).drop("load_seq"), spec.key)
+        merged = upsert(stored, self.accepted(spec), spec.key, self._in_sequence)
+        if self._from_files:
+            # Files are numbered within one load only, which a later stream must not be held to.
+            merged = merged.drop("load_seq")
         if spec.by_year:
             table.overwrite_years(merged, years, step)
         else:
@@ -94,7 +92,7 @@ class Load:
         if rejects_table(self.warehouse).has_done(step):
             return
         position = "row_no" if self._from_files else "load_seq"
-        kept = self.judged.where(self._kept).where(~is_valid(*self.feed.tables))
+        kept = self.judged.where("kept").where(~is_valid(*self.feed.tables))
         rejects = rejected_rows(kept, self.feed, "file_name", position, "unitid")
         write_rejects(self.warehouse, rejects, step)
 
@@ -109,11 +107,11 @@ class Load:
         log.info("loaded %s rows into %s: %s", self.feed.name, self.warehouse.location, self.summary)
 
     def _summarize(self) -> LoadSummary:
-        figures = ["count(*) AS rows_read", f"count_if({self._kept}) AS rows_kept"]
+        figures = ["count(*) AS rows_read", "count_if(kept) AS rows_kept"]
         for spec in self.feed.tables:
             valid = f"{violations(spec)} = ''"
-            figures.append(f"count_if({self._kept} AND NOT {valid}) AS rejected_{spec.name}")
-            figures.append(f"collect_set(IF(listed AND {valid}, year, NULL)) AS years_{spec.name}")
+            figures.append(f"count_if(kept AND NOT {valid}) AS rejected_{spec.name}")
+            figures.append(f"collect_set(IF(kept AND {valid}, year, NULL)) AS years_{spec.name}")
         row = self.judged.selectExpr(*figures).first()
         return LoadSummary(
             rows_read=row.rows_read,
@@ -124,17 +122,26 @@ class Load:
         )
 
 
+def judge_and_look_up(rows: DataFrame, feed: FeedSpec, warehouse: Warehouse) -> DataFrame:
+    """The judged rows, with ``kept`` false for those that a load drops for an unlisted id.
+
+    The cells of a defective record may have shifted, so it is kept, and rejected, whatever its id.
+    """
+    origin = [name for name in ORIGIN_COLUMNS if name in rows.columns]
+    judged = judge(rows.selectExpr(*origin, "unitid", "year", *feed.cells), feed)
+    if not feed.needs_listing:
+        return judged.selectExpr("*", "true AS kept")
+    kept = "listed OR defect IS NOT NULL" if "defect" in origin else "listed"
+    flagged = flag_listed(judged, warehouse.read(DIRECTORY))
+    return flagged.selectExpr(*judged.columns, f"{kept} AS kept")
+
+
 @contextmanager
 def prepare_load(
     warehouse: Warehouse, feed: FeedSpec, rows: DataFrame, in_sequence: bool = False
 ) -> Iterator[Load]:
     """Judge ``rows`` for the tables of ``feed``. Nothing is changed until the load is committed."""
-    origin = [name for name in ORIGIN_COLUMNS if name in rows.columns]
-    judged = judge(rows.selectExpr(*origin, "unitid", "year", *feed.cells), feed)
-    if feed.needs_listing:
-        judged = flag_listed(judged, warehouse.read(DIRECTORY))
-    else:
-        judged = judged.selectExpr("*", "true AS listed")
+    judged = judge_and_look_up(rows, feed, warehouse)
     with Scratch(rows.sparkSession, "load") as scratch:
         yield Load(warehouse, feed, scratch.store(judged), in_sequence)
 

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.operators.joins import fits_broadcast, join_facts
+from quadrangle.operators.joins import join_facts
 from quadrangle.operators.reshape import sort_report
+from quadrangle.operators.sizing import fits_broadcast
 from quadrangle.plans.dashboard.publish import publish_dashboard
 from quadrangle.plans.loads.core import LoadSummary, load_rows
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FACTS, FEEDS, SCORECARD_FEED, FeedSpec

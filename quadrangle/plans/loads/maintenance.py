@@ -74,20 +74,23 @@ def delete_institutions(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     Facts go first, so that a stop leaves none without its directory row. Years that hold none of
     the ids are not rewritten.
     """
-    ids = ids.select("unitid").dropna().distinct()
+    # Outer joins, because under a semi or anti join Spark drops the step that removes repeats.
+    ids = ids.select("unitid").dropna().distinct().withColumn("removed", F.lit(True))
     before = _all_keys(warehouse)
-    hits = before.join(ids, "unitid", "left_semi").groupBy("table_name")
+    hits = before.join(ids, "unitid").groupBy("table_name")
     years = dict(hits.agg(F.collect_set("year")).collect())
 
+    def remaining(spec: TableSpec) -> DataFrame:
+        stored = warehouse.table(spec).read(load_seq="bigint")
+        return stored.join(ids, "unitid", "left").where("removed IS NULL").drop("removed")
+
     def delete_facts(spec: TableSpec) -> None:
-        affected = warehouse.read(spec).where(F.col("year").isin(years[spec.name]))
-        remaining = affected.join(ids, "unitid", "left_anti")
-        warehouse.table(spec).overwrite_years(remaining, years[spec.name])
+        rows = remaining(spec).where(F.col("year").isin(years[spec.name]))
+        warehouse.table(spec).overwrite_years(rows, years[spec.name])
 
     run_together(warehouse.spark, [partial(delete_facts, s) for s in FACTS if s.name in years])
     if DIRECTORY.name in years:
-        remaining = warehouse.read(DIRECTORY).join(ids, "unitid", "left_anti")
-        warehouse.table(DIRECTORY).overwrite(remaining)
+        warehouse.table(DIRECTORY).overwrite(remaining(DIRECTORY))
 
     after = _all_keys(warehouse).withColumn("after", F.lit(True))
     rows_after = F.count("after")

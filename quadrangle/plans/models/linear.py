@@ -15,6 +15,7 @@ from quadrangle.sources.storage import StoragePath
 
 # Too weak to move a fit, but keeps it defined when features repeat each other or separate labels.
 RIDGE = 1e-6
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -63,5 +64,5 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, logistic: bool
     centred = rows.select(label, *(_centred(name, mean).alias(name) for name, mean in means.items()))
     vectors = VectorAssembler(inputCols=list(means), outputCol="features").transform(centred)
     estimator = LogisticRegression if logistic else LinearRegression
-    fitted = estimator(labelCol=label, regParam=RIDGE).fit(vectors)
+    fitted = estimator(labelCol=label, regParam=RIDGE, tol=TOLERANCE).fit(vectors)
     return LinearModel(logistic, fitted.intercept, means, dict(zip(means, fitted.coefficients.toArray().tolist())))

@@ -6,6 +6,7 @@ key an upsert matches on and which headers a delivered file needs.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 MONEY = "decimal(10,2)"
@@ -68,8 +69,8 @@ class TableSpec:
         return [name for name in self.names if name not in ("unitid", "year")]
 
     @property
-    def ddl(self) -> str:
-        return ", ".join(f"{column.name} {column.data_type}" for column in self.columns)
+    def types(self) -> dict[str, str]:
+        return {column.name: column.data_type for column in self.columns}
 
     @property
     def by_year(self) -> bool:
@@ -116,6 +117,11 @@ class FeedSpec:
         return replace(self, missing_markers=(*self.missing_markers, *markers))
 
 
+def ddl(types: Mapping[str, str]) -> str:
+    """Column names and their types as a Spark schema string."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+
+
 def _columns(names: str, data_type: str = "string", **rules) -> list[ColumnSpec]:
     return [ColumnSpec(name, data_type, **rules) for name in names.split()]
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.functions.file_names import file_year
-from quadrangle.schema import DIRECTORY_FEED, FeedSpec
+from quadrangle.schema import DIRECTORY_FEED, FeedSpec, ddl
 from quadrangle.sources.storage import StoragePath
 
 
-def staged_schema(feed: FeedSpec) -> str:
-    cells = ", ".join(f"{name} string" for name in feed.cells)
-    return f"load_seq bigint, file_name string, received_at timestamp_ntz, unitid bigint, {cells}"
+def staged_columns(feed: FeedSpec) -> dict[str, str]:
+    origin = {"load_seq": "bigint", "file_name": "string", "received_at": "timestamp_ntz"}
+    return {**origin, "unitid": "bigint", **dict.fromkeys(feed.cells, "string")}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
@@ -30,7 +30,7 @@ def with_file_year(rows: DataFrame, feed: FeedSpec) -> DataFrame:
 
 def read_staged(spark: SparkSession, feed: FeedSpec, data_dir: str) -> DataFrame:
     """The staged rows of a feed, each with the ``year`` of its file."""
-    rows = read_input(spark, data_dir, f"{feed.name}_feed", staged_schema(feed))
+    rows = read_input(spark, data_dir, f"{feed.name}_feed", ddl(staged_columns(feed)))
     return with_file_year(rows, feed)
 
 

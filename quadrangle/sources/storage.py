@@ -69,6 +69,12 @@ class StoragePath:
         names = (entry.getPath().getName() for entry in entries)
         return sorted((name for name in names if not name.startswith(("_", "."))), key=_natural)
 
+    def last(self, wildcard: str) -> StoragePath | None:
+        """Of the entries in this folder that match ``wildcard``, the one whose name sorts last."""
+        matching = StoragePath(self.spark, f"{self.pattern}/{wildcard}")
+        entries = self.file_system.globStatus(matching.hadoop_path)
+        return self / entries[-1].getPath().getName() if entries else None
+
     def walk(self) -> Iterator[StoragePath]:
         """This file, or every visible file below this folder."""
         if self.file_system.isFile(self.hadoop_path):

@@ -16,7 +16,7 @@ was read before a change stays valid. A table takes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
@@ -24,6 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrangle.schema import ddl
 from quadrangle.sources.storage import StoragePath
 
 
@@ -41,14 +42,15 @@ class Step(NamedTuple):
 class Version:
     """The content of a table at one time.
 
-    ``source`` is Parquet data elsewhere that the table started from. It is never changed, and
-    still supplies every year but ``replaced_years``.
+    ``source`` is the Parquet data, or the table as of ``source_version``, that this one started
+    from. It is never written to, and still supplies every year but ``replaced_years``.
     """
 
-    schema: str
+    columns: dict[str, str]
     by_year: bool = False
     constraints: dict = field(default_factory=dict)
     source: str | None = None
+    source_version: int | None = None
     replaced_years: list[int] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
@@ -65,45 +67,34 @@ class Table:
         self._versions = path / "versions"
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._versions.last("*.json") is not None
 
     def version(self) -> Version | None:
-        names = self._versions.names()
-        return Version(**(self._versions / names[-1]).read_json()) if names else None
+        latest = self._versions.last("*.json")
+        return Version(**latest.read_json()) if latest else None
 
     def has_done(self, step: Step | None) -> bool:
         """Whether a write has recorded ``step``, or a later step of the same job."""
         version = self.version() if step else None
         return version is not None and version.progress.get(step.job, -1) >= step.number
 
-    def read(self, *extra_columns: str) -> DataFrame:
-        """The present rows. ``extra_columns``, given as DDL, are null in files that lack them."""
+    def read(self, **extra_columns: str) -> DataFrame:
+        """The present rows. ``extra_columns``, given with types, are null in files without them."""
         version = self.version()
         if version is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        spark = self.path.spark
-        schema = ", ".join([version.schema, *extra_columns])
-        parts = []
-        if version.source:
-            source = StoragePath(spark, version.source)
-            rows = spark.read.schema(schema).parquet(source.pattern)
-            replaced = version.replaced_years
-            parts.append(rows.where(~F.col("year").isin(replaced)) if replaced else rows)
-        if version.folders:
-            folders = [(self._data / folder).pattern for folder in version.folders]
-            reader = spark.read.schema(schema).option("basePath", self._data.uri)
-            parts.append(reader.parquet(*folders).drop("write"))
-        return reduce(DataFrame.unionByName, parts, no_rows(spark, schema))
+        return self._rows(version, version.columns | extra_columns)
 
-    def create(self, schema: str, constraints: dict, source: str | None = None) -> None:
-        """Start the table afresh: empty, or as a copy-on-write clone of ``source``."""
+    def create(self, columns: dict[str, str], constraints: dict, source: str | None = None) -> None:
+        """Start afresh: empty, or as a copy-on-write clone of a table or of plain Parquet data."""
         previous = self.version()
-        number = previous.number if previous else 0
-        self._commit(Version(schema, self._by_year, constraints, source, number=number))
+        origin = Table(StoragePath(self.path.spark, source)).version() if source else None
+        fresh = Version(columns, self._by_year, constraints, source, origin and origin.number)
+        self._commit(replace(fresh, number=previous.number if previous else 0))
 
-    def create_if_absent(self, schema: str) -> None:
+    def create_if_absent(self, columns: dict[str, str]) -> None:
         if not self.exists():
-            self.create(schema, {})
+            self.create(columns, {})
 
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace all rows."""
@@ -139,12 +130,33 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The data folders of older versions and stopped writes, for a retention job to clear."""
-        version = self.version() or Version("", self._by_year)
+        version = self.version() or Version({}, self._by_year)
         folders = [part for write in self._data.names() for part in self._parts(write, version)]
         return [(self._data / folder).uri for folder in folders if folder not in version.folders]
 
+    def _rows(self, version: Version, columns: dict[str, str]) -> DataFrame:
+        spark = self.path.spark
+        parts = []
+        if version.source:
+            rows, replaced = self._source_rows(version, columns), version.replaced_years
+            parts.append(rows.where(~F.col("year").isin(replaced)) if replaced else rows)
+        if version.folders:
+            folders = [(self._data / folder).pattern for folder in version.folders]
+            reader = spark.read.schema(ddl(columns)).option("basePath", self._data.uri)
+            parts.append(reader.parquet(*folders).selectExpr(*columns))
+        return reduce(DataFrame.unionByName, parts) if parts else no_rows(spark, columns)
+
+    def _source_rows(self, version: Version, columns: dict[str, str]) -> DataFrame:
+        source = Table(StoragePath(self.path.spark, version.source))
+        if version.source_version is None:
+            return self.path.spark.read.schema(ddl(columns)).parquet(source.path.pattern)
+        return source._rows(Version(**source._file(version.source_version).read_json()), columns)
+
+    def _file(self, number: int) -> StoragePath:
+        return self._versions / f"{number:09d}.json"
+
     def _write(self, rows: DataFrame) -> tuple[Version, list[str]]:
-        version = self.version() or Version(_ddl(rows), self._by_year)
+        version = self.version() or Version(dict(rows.dtypes), self._by_year)
         folder = f"write={uuid.uuid4()}"
         writer = rows.write.partitionBy("year") if version.by_year else rows.write
         writer.parquet((self._data / folder).uri)
@@ -158,13 +170,10 @@ class Table:
     def _commit(self, version: Version, step: Step | None = None) -> None:
         progress = {**version.progress, step.job: step.number} if step else version.progress
         version = replace(version, progress=progress, number=version.number + 1)
-        (self._versions / f"{version.number:09d}.json").write_json(asdict(version))
+        self._file(version.number).write_json(asdict(version))
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and drops from any plan."""
-    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
-
-
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrangle.schema import TABLES, TableSpec
+from quadrangle.schema import TABLES, TableSpec, ddl
 from quadrangle.session import run_together
 from quadrangle.sources.scratch import new_folder
 from quadrangle.sources.storage import StoragePath
@@ -40,7 +40,7 @@ class Warehouse:
         table = self.table(spec)
         if table.exists():
             return table.read()
-        return self.spark.read.schema(spec.ddl).parquet(self._export(spec).pattern)
+        return self.spark.read.schema(ddl(spec.types)).parquet(self._export(spec).pattern)
 
     def create(self, replace: bool = False) -> None:
         """Create the five tables, empty. Existing ones are an error unless ``replace`` is set."""
@@ -48,22 +48,21 @@ class Warehouse:
         if existing and not replace:
             raise FileExistsError(f"{self.location} already holds {', '.join(existing)}")
         for spec in reversed(TABLES):
-            self.table(spec).create(spec.ddl, _constraints(spec))
+            self.table(spec).create(spec.types, _constraints(spec))
 
     def clone(self, *specs: TableSpec) -> Warehouse:
-        """A private copy of these exported tables, or all five, in the cluster's shared folder.
+        """A private copy of these tables, or of all five, in the cluster's shared folder.
 
-        No row is copied until a load changes its year, and the exports are never written to. Jobs
-        are rehearsed on such a copy.
+        No row is copied until a load changes its year, and the originals are never written to.
+        Jobs are rehearsed on such a copy.
         """
         copy = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
-        run_together(
-            self.spark,
-            [
-                partial(copy.table(spec).create, spec.ddl, _constraints(spec), self._export(spec).uri)
-                for spec in specs or TABLES
-            ],
-        )
+
+        def clone_table(spec: TableSpec) -> None:
+            source = self.table(spec).path if self.table(spec).exists() else self._export(spec)
+            copy.table(spec).create(spec.types, _constraints(spec), source.uri)
+
+        run_together(self.spark, [partial(clone_table, spec) for spec in specs or TABLES])
         return copy
 
     def _export(self, spec: TableSpec) -> StoragePath:
@@ -98,5 +97,5 @@ def output_folder(spark: SparkSession, output: str | None) -> Warehouse:
 def target_warehouse(
     spark: SparkSession, data_dir: str, location: str | None, *specs: TableSpec
 ) -> Warehouse:
-    """What a job changes: the warehouse at ``location``, or else a clone of the exported tables."""
+    """What a job changes: the warehouse at ``location``, or else a clone of ``data_dir``."""
     return Warehouse(spark, location) if location else Warehouse(spark, data_dir).clone(*specs)

@@ -1,13 +1,8 @@
--- The cells of the accepted files' data records by column name, but for overlong records.
-WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY feed, file_name ORDER BY load_seq) - 1 AS row_no
-    FROM archived_records
-    SEMI JOIN (FROM check_delivered_files WHERE status = 'ok') USING (feed, file_name)
-    WHERE NOT is_header AND record <> ''
-), bound AS (
+-- The cells of the data records by column name, but for overlong records.
+WITH bound AS (
     SELECT feed, load_seq, file_name, row_no, year, column_name,
         cells[list_position(header, upper(column_name))] AS cell
-    FROM numbered, (SELECT DISTINCT column_name FROM declared_columns)
+    FROM archived_data_records, (SELECT DISTINCT column_name FROM declared_columns)
     WHERE len(cells) <= len(header)
 )
 SELECT bound.* REPLACE (if(cell IN markers, NULL, cell) AS cell) FROM bound JOIN cell_syntax ON true

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadrangle.schema import FeedSpec
+from quadrangle.schema import FeedSpec, ddl
 from quadrangle.session import run_together
 from quadrangle.sources.scratch import Scratch
-from quadrangle.sources.staged import read_staged, staged_schema, with_file_year
+from quadrangle.sources.staged import read_staged, staged_columns, with_file_year
 from quadrangle.sources.storage import StoragePath
 from quadrangle.sources.table import Step
 
@@ -23,7 +23,7 @@ def read_landing(
     spark: SparkSession, feed: FeedSpec, landing: object, max_bytes_per_batch: str | None = None
 ) -> DataFrame:
     """The stream of a feed's staged rows, which arrive as Parquet files anywhere below a folder."""
-    reader = spark.readStream.schema(staged_schema(feed)).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(ddl(staged_columns(feed))).option("recursiveFileLookup", True)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # By default Spark ignores a file that is a week older than the newest one it has seen.

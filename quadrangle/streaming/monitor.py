@@ -52,8 +52,7 @@ def start_intake_monitor(
             counts = counts.unionByName(table.read())
         table.overwrite(counts.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in COUNTS)), step)
 
-    columns = {**GROUP, **dict.fromkeys(COUNTS, "bigint")}
-    table.create_if_absent(", ".join(f"{name} {data_type}" for name, data_type in columns.items()))
+    table.create_if_absent({**GROUP, **dict.fromkeys(COUNTS, "bigint")})
     return start_batches(stream, add_counts, checkpoint, interval)
 
 

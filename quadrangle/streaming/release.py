@@ -18,7 +18,7 @@ from quadrangle.operators.validation import valid_rows
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, SCORECARD_FEED
 from quadrangle.session import run_together
 from quadrangle.sources.scratch import Scratch
-from quadrangle.sources.staged import staged_schema
+from quadrangle.sources.staged import staged_columns
 from quadrangle.sources.table import Step
 from quadrangle.sources.warehouse import Warehouse
 from quadrangle.streaming.landing import replay, start_batches
@@ -41,9 +41,9 @@ class OrphanRelease:
         self, scorecard: DataFrame, directory: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         """Follow both streams in one query, so that one checkpoint covers the two."""
-        self.arrivals.create_if_absent("unitid bigint, listed_at timestamp_ntz")
+        self.arrivals.create_if_absent({"unitid": "bigint", "listed_at": "timestamp_ntz"})
         for table in (self.waiting, self.released):
-            table.create_if_absent(f"{staged_schema(SCORECARD_FEED)}, year smallint")
+            table.create_if_absent({**staged_columns(SCORECARD_FEED), "year": "smallint"})
         entries = valid_rows(directory, DIRECTORY_FEED).selectExpr("unitid", "received_at AS listed_at")
         return start_batches(union_all([scorecard, entries]), self._take, checkpoint, interval)
 

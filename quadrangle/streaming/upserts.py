@@ -5,11 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadrangle.plans.dashboard.publish import refresh_years
-from quadrangle.plans.dashboard.reports import located_facts, trend_measures
+from quadrangle.plans.dashboard.reports import counted_trend, located_facts
 from quadrangle.plans.loads.core import load_rows
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FINANCIAL, SCORECARD_FEED, FeedSpec
 from quadrangle.sources.table import Step, Table
@@ -50,9 +49,7 @@ def start_tuition_report(
     report = live_trend(warehouse)
 
     def trend() -> DataFrame:
-        facts = located_facts(warehouse.spark, FINANCIAL, warehouse.location)
-        groups = facts.groupBy("carnegie_class", "year")
-        return groups.agg(F.count("*").alias("institutions"), *trend_measures())
+        return counted_trend(located_facts(warehouse.spark, FINANCIAL, warehouse.location))
 
     def update(batch: DataFrame, step: Step) -> None:
         feed = SCORECARD_FEED.only(FINANCIAL)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from quadrangle.operators.graphs import connected_components, follow_links
 from quadrangle.operators.joins import lookup
-from quadrangle.operators.merge import keep_last, merge_actions, upsert, upsert_in_sequence
-from quadrangle.operators.ranking import MONEY_BLOCKS, medians, with_row_numbers
+from quadrangle.operators.merge import keep_last, merge_actions, upsert
+from quadrangle.operators.ranking import MONEY_BLOCK, block_of, medians, with_row_numbers
+from quadrangle.operators.sizing import estimated_bytes
 from quadrangle.sources.scratch import Scratch
 from tests.support import assert_same_rows, frame, physical_plan, values
 
@@ -25,12 +26,18 @@ def test_the_last_row_wins_whole_with_its_nulls(spark):
     assert_same_rows(values(keep_last(rows, ["unitid"])), [(1, None, 9), (2, "only", -3)])
 
 
-def test_upsert_replaces_inserts_and_keeps(spark):
+@pytest.mark.parametrize("small_correction", [False, True])
+def test_upsert_replaces_inserts_and_keeps(spark, configure, small_correction):
     stored = frame(spark, ROWS, [(1, "a", 7), (2, "b", 7), (3, "c", None), (5, "e", 7)])
     incoming = frame(spark, ROWS, [(1, None, 8), (2, "late", 6), (3, "c", -9), (4, "d", 1)])
+    limit = estimated_bytes(incoming.select("unitid")) if small_correction else -1
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert ("Join" in physical_plan(upsert(stored, incoming, ["unitid"]))) == small_correction
+
     others = [(1, None, 8), (3, "c", -9), (4, "d", 1), (5, "e", 7)]
     assert_same_rows(values(upsert(stored, incoming, ["unitid"])), [*others, (2, "late", 6)])
-    assert_same_rows(values(upsert_in_sequence(stored, incoming, ["unitid"])), [*others, (2, "b", 7)])
+    in_sequence = upsert(stored, incoming, ["unitid"], in_sequence=True)
+    assert_same_rows(values(in_sequence), [*others, (2, "b", 7)])
     actions = merge_actions(incoming, stored, ["unitid"], ["name"]).orderBy("unitid")
     assert values(actions, "action", "changed_columns") == [
         ("updated", "name"),
@@ -78,16 +85,15 @@ def test_row_numbers_hold_for_any_spread_of_the_sequence(spark):
 def test_medians_are_exact(spark):
     random = Random(2)
     rows = [
-        (group, Decimal(random.randint(-span, span)) / 100, random.randint(1, 3))
-        for group in range(30)
+        (group, Decimal(random.randint(-span, span)) / 100)
+        for group in range(40)
         for span in random.choices([2, 10**5, 10**9], k=group + 1)
     ]
-    expected = [
-        (group, float(statistics.median(v for g, v, n in rows if g == group for _ in range(n))))
-        for group in range(30)
-    ]
-    counts = frame(spark, "group int, value decimal(10,2), count bigint", [*rows, (3, None, 99)])
-    assert_same_rows(values(medians(counts, "group", "value", MONEY_BLOCKS)), expected)
+    expected = [(n, float(statistics.median(v for g, v in rows if g == n))) for n in range(40)]
+    amounts = frame(spark, "group int, value decimal(10,2)", [*rows, (3, None), (99, None)])
+    amounts = amounts.withColumn("block", block_of("value", MONEY_BLOCK))
+    blocks = amounts.groupBy("group", "block").agg(F.count("value").alias("count"))
+    assert_same_rows(values(medians(amounts, blocks, "group", "value")), expected)
 
 
 def test_links_are_followed_down_long_chains_and_into_cycles(spark, no_broadcast):

@@ -83,6 +83,13 @@ def test_a_clone_leaves_its_source_alone(spark, tables):
     assert sorted(values(source.read(FINANCIAL), "unitid", "year")) == [(1, 2019), (1, 2020)]
 
 
+def test_a_clone_of_a_warehouse_does_not_see_its_later_changes(spark, warehouse):
+    warehouse.table(DIRECTORY).append(frame(spark, "unitid bigint", [(1,)]))
+    clone = warehouse.clone()
+    warehouse.table(DIRECTORY).append(frame(spark, "unitid bigint", [(2,)]))
+    assert values(clone.read(DIRECTORY), "unitid") == [(1,)]
+
+
 def test_scratch_removes_its_own_folder_and_no_other(spark):
     kept = Scratch(spark).store(spark.range(2))
     with Scratch(spark) as scratch:
