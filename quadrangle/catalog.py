@@ -21,7 +21,7 @@ def _is_job(function: Callable) -> bool:
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of ``plans`` and ``streaming`` that needs only a session and a folder."""
+    """The public functions of ``plans`` and ``streaming`` that need only a session and a folder."""
     modules = [
         importlib.import_module(module.name)
         for package in (plans, streaming)

@@ -49,7 +49,9 @@ def upsert(
     return union_all([*parts, keep_last(rivals, key, "_rank").drop("_rank")])
 
 
-def beside_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def beside_stored(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], how: str
+) -> DataFrame:
     """Give each incoming row the stored row of its key, as the struct ``stored``."""
     return incoming.join(stored.select(*key, F.struct("*").alias("stored")), list(key), how)
 

@@ -19,7 +19,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
-    """Share a small input among the cores before costly work on its rows. A large one is left be."""
+    """Share a small input among the cores before costly work on its rows; a large one stays put."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // MIN_TASK_BYTES)
     if tasks < 2 or size > cores * SMALL_INPUT_BYTES_PER_CORE:

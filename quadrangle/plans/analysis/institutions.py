@@ -63,7 +63,7 @@ def directory_history(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def institution_turnover(spark: SparkSession, location: str) -> DataFrame:
-    """Per state and year, the institutions that are new, continue, return, change hands or leave."""
+    """Per state and year, the institutions that are new, stay, return, change hands or leave."""
     by_year = Window.partitionBy("unitid").orderBy("year")
     presence = located_facts(spark, INFO, location).withColumns(
         {
@@ -99,7 +99,8 @@ def resolve_successors(spark: SparkSession, data_dir: str) -> DataFrame:
         "IF(ended, hops, NULL) AS hops",
         "NOT ended AS endless",
     )
-    listed = read_table(spark, DIRECTORY, data_dir).selectExpr("unitid AS final_unitid", "1 AS found")
+    directory = read_table(spark, DIRECTORY, data_dir)
+    listed = directory.selectExpr("unitid AS final_unitid", "true AS found")
     return (
         lookup(ends, listed, "final_unitid", "unitid", "left")
         .join(mergers, "unitid")

@@ -38,7 +38,8 @@ def repayment_peer_ranks(spark: SparkSession, location: str) -> DataFrame:
     scratch = Scratch(spark, "ranks")
     cells = scratch.store(rated.groupBy(*cell).count())
     groups = ", ".join(
-        f"struct(year, '{scope}' AS scope, {shared} AS shared)" for scope, shared in PEER_SCOPES.items()
+        f"struct(year, '{scope}' AS scope, {shared} AS shared)"
+        for scope, shared in PEER_SCOPES.items()
     )
     scoped = cells.selectExpr("*", f"explode(array({groups})) AS peers")
     figures = {

@@ -1,6 +1,8 @@
 WITH RECURSIVE cleaned AS (
     SELECT unitid,
-        nullif(regexp_replace(trim(lower(COLUMNS('instnm|stabbr|addr|zip')), ' '), ' +', ' ', 'g'), '')
+        nullif(
+            regexp_replace(trim(lower(COLUMNS('instnm|stabbr|addr|zip')), ' '), ' +', ' ', 'g'), ''
+        )
     FROM institution_ipeds_info
 ), links AS (
     SELECT a.unitid, b.unitid AS other FROM cleaned AS a JOIN cleaned AS b USING (instnm, stabbr)

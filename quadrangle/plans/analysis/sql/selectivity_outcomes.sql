@@ -1,5 +1,6 @@
 WITH banded AS (
-    SELECT *, 1 + 10 * (rank() OVER (in_year ORDER BY adm_rate) - 1) // count(*) OVER in_year AS band
+    SELECT *,
+        1 + 10 * (rank() OVER (in_year ORDER BY adm_rate) - 1) // count(*) OVER in_year AS band
     FROM institution_admissions
     WHERE adm_rate IS NOT NULL
     WINDOW in_year AS (PARTITION BY year)

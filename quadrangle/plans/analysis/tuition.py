@@ -44,7 +44,8 @@ def tuition_yearly_change(spark: SparkSession, location: str) -> DataFrame:
         .selectExpr(
             *(*FACT_KEY, "carnegie_class", *previous),
             "tuitionfee_in AS tuition",
-            "pow(double(tuitionfee_in) / previous_tuition, 1 / (year - previous_year)) AS yearly_factor",
+            "pow(double(tuitionfee_in) / previous_tuition, 1 / (year - previous_year))"
+            " AS yearly_factor",
         )
         .withColumn("peers", F.struct("year", "carnegie_class"))
     )
@@ -116,7 +117,7 @@ def tuition_as_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Nulls sort first: the stored entry precedes all years, and a year's entry precedes its fact.
     so_far = Window.partitionBy("unitid").orderBy("year", "is_fact")
-    in_force = F.last("entry", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    in_force = F.last("entry", ignorenulls=True).over(so_far)
     return (
         timeline.withColumn("entry", in_force)
         .where("is_fact")

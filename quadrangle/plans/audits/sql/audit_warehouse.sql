@@ -5,7 +5,8 @@ WITH keyed AS (
         ) AS copies
     FROM stored_rows
 ), keys AS (
-    SELECT * FROM (SELECT DISTINCT table_name FROM declared_columns) LEFT JOIN keyed USING (table_name)
+    SELECT *
+    FROM (SELECT DISTINCT table_name FROM declared_columns) LEFT JOIN keyed USING (table_name)
 )
 SELECT table_name, column_name, 'required' AS rule, count(present) AS rows_checked,
     count(present) - count(cell) AS violations

@@ -55,7 +55,7 @@ def _findings(rows: DataFrame, spec: TableSpec, checks: list[tuple[str, ...]]) -
 def check_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Count the breaches of a table's required, length, range and allowed rules in one scan."""
     checks = [
-        (c.name, rule, "count(*)" if rule == "required" else f"count({c.name})", f"count_if({breach})")
+        (c.name, rule, f"count({'*' if rule == 'required' else c.name})", f"count_if({breach})")
         for c in spec.columns
         for rule, breach in rule_breaches(c, c.name).items()
     ]
@@ -87,7 +87,9 @@ def implausible_values(spark: SparkSession, location: str) -> DataFrame:
     """The stored values that keep the declared rules but cannot be right."""
 
     def cells(spec: TableSpec, finding: str, conditions: dict[str, str]) -> DataFrame:
-        values = ", ".join(f"'{c}', IF({wrong}, double({c}), NULL)" for c, wrong in conditions.items())
+        values = ", ".join(
+            f"'{name}', IF({wrong}, double({name}), NULL)" for name, wrong in conditions.items()
+        )
         return (
             read_table(spark, spec, location)
             .where(" OR ".join(conditions.values()))

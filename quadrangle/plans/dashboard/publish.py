@@ -27,7 +27,8 @@ YEAR_TABLES = (
     reports.worst_repayment,
     reports.completion_by_state,
 )
-REPORTS = (*YEAR_TABLES, reports.tuition_repayment_trend, reports.sat_by_state, reports.act_by_state)
+CHART_TABLES = (reports.tuition_repayment_trend, reports.sat_by_state, reports.act_by_state)
+REPORTS = (*YEAR_TABLES, *CHART_TABLES)
 
 # The headings that readers see. The completion table is shown under its column names.
 DISPLAY_LABELS = {

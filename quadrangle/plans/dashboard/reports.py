@@ -110,7 +110,8 @@ def _repayment_list(facts: DataFrame, by_default_rate: Column, k: int) -> DataFr
     rated = facts.where("cdr3 IS NOT NULL AND institution_name IS NOT NULL")
     leaders = top_k(rated, ["year"], [by_default_rate, F.asc("unitid")], k)
     rate = repayment_rate("cdr3").alias("repayment_rate")
-    return leaders.select("year", "rank", "unitid", "institution_name", rate).orderBy("year", "rank")
+    listed = leaders.select("year", "rank", "unitid", "institution_name", rate)
+    return sort_report(listed, "year", "rank")
 
 
 def best_repayment(
@@ -163,7 +164,7 @@ def sat_by_state(spark: SparkSession, location: str, legacy_math_75th: bool = Fa
     Older publications showed the verbal 25th percentile in the math 75th column by mistake.
     ``legacy_math_75th`` repeats that, for comparing with them.
     """
-    measures = {**SAT_MEASURES, "sat_math_75th_pct": "satvr25"} if legacy_math_75th else SAT_MEASURES
+    measures = SAT_MEASURES | ({"sat_math_75th_pct": "satvr25"} if legacy_math_75th else {})
     return means_by_state(located_facts(spark, ADMISSIONS, location), measures, 0)
 
 

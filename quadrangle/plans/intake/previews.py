@@ -19,7 +19,6 @@ from quadrangle.schema import (
     SCORECARD_FEED,
     TableSpec,
 )
-from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.staged import read_staged
 from quadrangle.sources.warehouse import read_table
 
@@ -46,7 +45,8 @@ def correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     def winners(spec: TableSpec) -> DataFrame:
         judged = judge(staged, feed.only(spec))
         valid_seq = f"IF({violations(spec)} = '', load_seq, NULL) AS load_seq"
-        return keep_last(judged.selectExpr(*spec.names, valid_seq), spec.key).dropna(subset="load_seq")
+        last = keep_last(judged.selectExpr(*spec.names, valid_seq), spec.key)
+        return last.where("load_seq IS NOT NULL")
 
     changes = union_all(
         _changed_figures(winners(spec), read_table(spark, spec, data_dir), spec)

@@ -23,7 +23,9 @@ from quadrangle.sources.warehouse import Warehouse, output_folder
 REJECT_COLUMNS = ["load_seq", "file_name", "row_no", "unitid", "violations"]
 
 
-def _quarantine(spark: SparkSession, feed: FeedSpec, data_dir: str, output: str | None) -> DataFrame:
+def _quarantine(
+    spark: SparkSession, feed: FeedSpec, data_dir: str, output: str | None
+) -> DataFrame:
     """Record the feed's invalid rows, and return all recorded rejects of its tables."""
     judged = judge_and_look_up(read_staged(spark, feed, data_dir), feed, Warehouse(spark, data_dir))
     kept = with_row_numbers(judged).where("kept")
@@ -34,7 +36,9 @@ def _quarantine(spark: SparkSession, feed: FeedSpec, data_dir: str, output: str
     return recorded.where(F.col("table_name").isin([spec.name for spec in feed.tables]))
 
 
-def quarantine_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_directory(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Set aside every staged directory row that breaks a rule, with all its reasons.
 
     The rows are appended to the table ``rejects`` below ``output``, and none is added twice.
@@ -42,12 +46,15 @@ def quarantine_directory(spark: SparkSession, data_dir: str, output: str | None
     return _quarantine(spark, DIRECTORY_FEED, data_dir, output).select(*REJECT_COLUMNS)
 
 
-def quarantine_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_scorecard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Set aside, per fact table, every staged scorecard row that breaks one of its rules.
 
     Rows of unlisted institutions are dropped, not rejected, but they count in ``row_no``.
     """
-    return _quarantine(spark, SCORECARD_FEED, data_dir, output).select("table_name", *REJECT_COLUMNS)
+    rejects = _quarantine(spark, SCORECARD_FEED, data_dir, output)
+    return rejects.select("table_name", *REJECT_COLUMNS)
 
 
 def quarantine_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

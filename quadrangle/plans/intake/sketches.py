@@ -54,5 +54,6 @@ def approx_frequent_ids(spark: SparkSession, data_dir: str, share: float = 0.015
         ids.groupBy(candidate.alias("unitid"))
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
-        .where(F.col("unitid").isNotNull() & (F.col("estimated_rows") >= share * F.col("total_rows")))
+        .where(F.col("estimated_rows") >= share * F.col("total_rows"))
+        .dropna()
     )

@@ -10,7 +10,7 @@ FROM judged_rows
 WHERE NOT valid AND (listed OR table_name = 'institution_ipeds_info')
 UNION ALL
 SELECT table_name, file_name, row_no,
-    if(regexp_full_match(id, number_pattern), try_cast(try_cast(id AS DECIMAL(19)) AS BIGINT), NULL),
+    try_cast(try_cast(if(regexp_full_match(id, number_pattern), id, '') AS DECIMAL(19)) AS BIGINT),
     'record:overlong'
 FROM overlong
 JOIN cell_syntax ON true

@@ -26,7 +26,9 @@ from quadrangle.sources.warehouse import target_warehouse
 ACTIONS = ("inserted", "updated", "unchanged")
 
 
-def backfill_directory(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def backfill_directory(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Merge the staged directory rows and return the directory, with what happened to each row.
 
     ``action`` is ``inserted``, ``updated``, ``unchanged`` or, without a valid staged row, ``kept``.
@@ -61,7 +63,9 @@ def _fates(load: Load) -> DataFrame:
     return union_all([judged, *merged]).groupBy("table_name", "year", "fate").count()
 
 
-def backfill_scorecard(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def backfill_scorecard(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Merge the staged scorecard rows, and account for every one of them per table and year.
 
     A row is dropped (unlisted), rejected (invalid), superseded (by a later valid row), inserted,

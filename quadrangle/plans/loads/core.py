@@ -104,7 +104,7 @@ class Load:
         """
         tables = [partial(self.write_table, spec, step) for spec in self.feed.tables]
         run_together(self.judged.sparkSession, [*tables, partial(self.write_rejects, step), *also])
-        log.info("loaded %s rows into %s: %s", self.feed.name, self.warehouse.location, self.summary)
+        log.info("loaded %s rows into %s: %s", self.feed.name, self.warehouse.path, self.summary)
 
     def _summarize(self) -> LoadSummary:
         figures = ["count(*) AS rows_read", "count_if(kept) AS rows_kept"]

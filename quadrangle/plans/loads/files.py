@@ -7,7 +7,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import join_facts
 from quadrangle.operators.reshape import sort_report
@@ -49,7 +48,7 @@ def refresh_from_inbox(spark: SparkSession, inbox: str, location: str) -> dict[s
     """
     summaries = {
         feed.name: load_files(spark, feed, find_deliveries(spark, feed, inbox), location)
-        for feed in (DIRECTORY_FEED, SCORECARD_FEED)
+        for feed in FEEDS
     }
     publish_dashboard(spark, location, f"{location}/reports")
     return summaries
@@ -74,7 +73,7 @@ def load_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir).clone()
     _load_archived_files(warehouse, SCORECARD_FEED, data_dir)
     flags = [f"in_{spec.subject}" for spec in FACTS]
-    tables = [warehouse.read(spec).withColumn(flag, F.lit(True)) for spec, flag in zip(FACTS, flags)]
+    tables = [warehouse.read(spec).selectExpr("*", f"true AS in_{spec.subject}") for spec in FACTS]
     facts = join_facts(*tables).fillna(False, flags)
     return facts.selectExpr("unitid", "year", *flags, *SCORECARD_FEED.cells)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quadrangle.operators.joins import join_dimension
 from quadrangle.operators.reshape import union_all
 from quadrangle.plans.loads.core import load_rows
-from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FACTS, SCORECARD_FEED, TABLES, TableSpec
+from quadrangle.schema import DIRECTORY, FACTS, FEEDS, TABLES, TableSpec
 from quadrangle.session import run_together
 from quadrangle.sources.staged import read_removals, read_staged
 from quadrangle.sources.warehouse import Warehouse, output_folder, read_table, target_warehouse
@@ -60,7 +60,7 @@ def _all_keys(warehouse: Warehouse, specs: tuple[TableSpec, ...] = TABLES) -> Da
 def rebuild_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Empty the five tables, reload the whole staged history and count rows per year and state."""
     warehouse = output_folder(spark, location)
-    history = {feed: read_staged(spark, feed, data_dir) for feed in (DIRECTORY_FEED, SCORECARD_FEED)}
+    history = {feed: read_staged(spark, feed, data_dir) for feed in FEEDS}
     warehouse.create(replace=True)
     for feed, rows in history.items():
         load_rows(warehouse, feed, rows)

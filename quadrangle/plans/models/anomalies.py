@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import lookup
-from quadrangle.operators.reshape import union_all
 from quadrangle.operators.validation import is_valid, judge
 from quadrangle.schema import DIRECTORY, FACTS, FIGURE_TABLES, MONEY, SCORECARD_FEED
 from quadrangle.session import run_together
@@ -50,9 +49,10 @@ def _per_figure(template: str) -> str:
 
 def _institution_ranges(spark: SparkSession, location: str) -> DataFrame:
     """Per listed institution: its class and, per figure, its ``lows``, ``highs`` and ``years``."""
-    ranges = read_table(spark, DIRECTORY, location).selectExpr("unitid", "ccbasic AS carnegie_class")
+    directory = read_table(spark, DIRECTORY, location)
+    ranges = directory.selectExpr("unitid", "ccbasic AS carnegie_class")
     for spec in FIGURE_TABLES:
-        figures = [f"{f}({name}) AS {f}_{name}" for name in spec.cells for f in ("min", "max", "count")]
+        figures = [f"{f}({c}) AS {f}_{c}" for c in spec.cells for f in ("min", "max", "count")]
         history = read_table(spark, spec, location).groupBy("unitid")
         summary = history.agg(F.expr(f"struct({', '.join(figures)}) AS summary"))
         ranges = ranges.join(summary.select("unitid", "summary.*"), "unitid", "left")
@@ -70,7 +70,7 @@ def _learn_norms(ranges: DataFrame) -> DataFrame:
     histories = (
         ranges.selectExpr("carnegie_class", "highs", "years", "posexplode(lows) AS (figure, low)")
         .where("low IS NOT NULL")
-        .selectExpr("carnegie_class", "figure", "low", "highs[figure] AS high", "years[figure] AS years")
+        .withColumns({"high": F.expr("highs[figure]"), "years": F.expr("years[figure]")})
     )
     enough = f"count(*) >= {MIN_INSTITUTIONS}"
     spread = f"approx_percentile({_scaled('high')} - {_scaled('low')}, {STEADY_SHARE}, 1000)"
@@ -93,7 +93,7 @@ def _score_figures(rows: DataFrame, ranges: DataFrame, norms: DataFrame) -> Data
         .where("value IS NOT NULL")
         .withColumn("norm", F.struct("figure", "carnegie_class"))
     )
-    norms = norms.select(F.struct("figure", "carnegie_class").alias("norm"), "own_spread", "quartiles")
+    norms = norms.selectExpr("struct(figure, carnegie_class) AS norm", "own_spread", "quartiles")
     value, low, high = map(_scaled, ("value", "usual_low", "usual_high"))
     return (
         figures.join(norms, "norm")

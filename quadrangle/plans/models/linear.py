@@ -61,8 +61,9 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, logistic: bool
     if not means or not profile[label].varies:
         return LinearModel(False, profile[label].mean, {}, {})
 
-    centred = rows.select(label, *(_centred(name, mean).alias(name) for name, mean in means.items()))
+    centred = rows.withColumns({name: _centred(name, mean) for name, mean in means.items()})
     vectors = VectorAssembler(inputCols=list(means), outputCol="features").transform(centred)
     estimator = LogisticRegression if logistic else LinearRegression
     fitted = estimator(labelCol=label, regParam=RIDGE, tol=TOLERANCE).fit(vectors)
-    return LinearModel(logistic, fitted.intercept, means, dict(zip(means, fitted.coefficients.toArray().tolist())))
+    weights = dict(zip(means, fitted.coefficients.toArray().tolist()))
+    return LinearModel(logistic, fitted.intercept, means, weights)

@@ -25,7 +25,8 @@ def _latest_points(spark: SparkSession, location: str) -> DataFrame:
     figures = read_table(spark, FINANCIAL, location).join(
         read_table(spark, COMPLETION, location), FACT_KEY
     )
-    complete = figures.where("tuitionfee_in > 0 AND avgfacsal > 0").dropna(subset=["cdr3", "c150_4"])
+    positive = figures.where("tuitionfee_in > 0 AND avgfacsal > 0")
+    complete = positive.dropna(subset=["cdr3", "c150_4"])
     points = complete.selectExpr(*FACT_KEY, *(f"{value} AS {axis}" for axis, value in AXES.items()))
     return keep_last(points, ["unitid"], "year")
 

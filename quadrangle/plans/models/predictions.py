@@ -31,7 +31,7 @@ def _within(value: Column, bounds: tuple[int, int]) -> Column:
 def _train_and_score(
     examples: DataFrame, features: Sequence[str], label: str, logistic: bool, folder: StoragePath
 ) -> DataFrame:
-    """The examples of the latest year, with the ``score`` of a model of the labelled earlier ones."""
+    """The latest year's examples, with the ``score`` of a model of the labelled earlier ones."""
     examples = Scratch(folder.spark, "examples").store(examples)
     latest = F.lit(examples.agg(F.max("year")).first()[0])
     training = examples.where((F.col("year") < latest) & F.col(label).isNotNull())
@@ -57,7 +57,9 @@ def predict_completion(spark: SparkSession, location: str, output: str | None =
     return scored.select(*FACT_KEY, "actual", _within(F.col("score"), RATE).alias("predicted"))
 
 
-def predict_default_risk(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def predict_default_risk(
+    spark: SparkSession, location: str, output: str | None = None
+) -> DataFrame:
     """The risk of a high default rate in the latest year, judged from the year before it."""
     financial, info, completion = (
         read_table(spark, spec, location) for spec in (FINANCIAL, INFO, COMPLETION)
@@ -92,10 +94,11 @@ def impute_sat_from_act(spark: SparkSession, location: str) -> DataFrame:
     reported, has_line = F.col("sat_avg").isNotNull(), F.col("has_line")
     on_line = _within(F.expr("intercept + slope * actcmmid"), SAT_TOTAL)
     # One line per year, and the year's range rule allows 121.
-    rows = scores.dropna("all", subset=["sat_avg", "actcmmid"]).join(F.broadcast(lines), "year", "left")
+    rows = scores.join(F.broadcast(lines), "year", "left")
+    rows = rows.where("sat_avg IS NOT NULL OR actcmmid IS NOT NULL")
     return rows.select(
         *FACT_KEY,
         F.when(reported, "reported").when(has_line, "imputed").otherwise("none").alias("source"),
-        F.when(reported, F.col("sat_avg").cast("double")).when(has_line, on_line).alias("sat_filled"),
+        F.coalesce("sat_avg", F.when(has_line, on_line)).alias("sat_filled"),
         F.coalesce("training_rows", F.lit(0)).alias("training_rows"),
     )

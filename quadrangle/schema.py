@@ -199,4 +199,5 @@ DIRECTORY_FEED = FeedSpec(
 SCORECARD_FEED = FeedSpec(
     "scorecard", "merged", "UTF-8", year_from_end=14, year_offset=1, tables=FACTS
 )
+# In load order: facts need their institution's directory row.
 FEEDS = (DIRECTORY_FEED, SCORECARD_FEED)

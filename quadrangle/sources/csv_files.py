@@ -83,7 +83,8 @@ def read_feed(
         "file_name": [delivery.name for delivery in deliveries],
         "location": [location.scan_path for location in locations],
     }
-    files = spark.createDataFrame(pa.table(listing), "file_no int, file_name string, location string")
+    schema = "file_no int, file_name string, location string"
+    files = spark.createDataFrame(pa.table(listing), schema)
 
     chunks = _chunks(spark, sorted({location.pattern for location in locations}), feed, scratch)
     index = scratch.store(with_file_status(_place_chunks(_summaries(chunks), files), feed))
@@ -106,7 +107,9 @@ def with_file_status(files: DataFrame, feed: FeedSpec) -> DataFrame:
     return dated.selectExpr("*", f"{status} AS status")
 
 
-def _chunks(spark: SparkSession, patterns: list[str], feed: FeedSpec, scratch: Scratch) -> DataFrame:
+def _chunks(
+    spark: SparkSession, patterns: list[str], feed: FeedSpec, scratch: Scratch
+) -> DataFrame:
     """The files as ``text``. A ``chunk`` is known by its file's path and its place in that file."""
     is_small = F.col("_metadata.file_size") <= CHUNK_BYTES
     chunk = "struct(_metadata.file_path, _metadata.file_block_start, {} AS number) AS chunk"
@@ -145,7 +148,8 @@ def _place_chunks(summaries: DataFrame, files: DataFrame) -> DataFrame:
     A chunk keeps the state of being inside quotes, flips it or forces it. So the state at its
     start is the last forced one, flipped once for every flipping chunk since.
     """
-    own_or_folder = "explode(array(chunk.file_path, regexp_replace(chunk.file_path, '/[^/]*$', '')))"
+    folder = "regexp_replace(chunk.file_path, '/[^/]*$', '')"
+    own_or_folder = f"explode(array(chunk.file_path, {folder}))"
     located = summaries.selectExpr("*", f"{own_or_folder} AS location")
     in_file = Window.partitionBy("file_no").orderBy(F.length("chunk.file_path"), "chunk")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
@@ -193,7 +197,8 @@ def _records(chunks: DataFrame, layouts: DataFrame) -> DataFrame:
             "chunk",
             "before + place - int(inside) - 1 AS row_no",
             "IF(inside AND place = 0, substring(record, 2), record) AS record",
-            f"inside AND place = 0 OR ends_inside AND {csv_text.is_unfinished('record')} AS fragment",
+            f"inside AND place = 0 OR ends_inside AND {csv_text.is_unfinished('record')}"
+            " AS fragment",
         )
         .where("row_no >= 0")
     )

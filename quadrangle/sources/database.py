@@ -80,7 +80,7 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """The database named by ``spark.quadrangle.jdbc.url``, ``.user``, ``.password`` and so on."""
+        """The database named by ``spark.quadrangle.jdbc.url``, ``.user`` and ``.password``."""
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
@@ -109,7 +109,7 @@ class Database:
             return catalog.getTables(None, connection.getSchema(), name, None).next()
 
     def create_table(self, spec: TableSpec, rows: DataFrame, with_parent: bool = False) -> None:
-        """Create a table of ``rows`` with its key and rules, and if asked its link to the directory.
+        """Create a table of ``rows`` with its key, its rules and, if asked, its foreign key.
 
         It is filled under another name, so a table that exists is always complete.
         """
@@ -149,9 +149,10 @@ class Database:
         extremes = f'(SELECT MIN("unitid") AS low, MAX("unitid") AS high FROM {spec.name}) AS ids'
         low, high = reader.jdbc(self.url, extremes, properties=properties).first()
         rows = reader.jdbc(
-            self.url, spec.name, "unitid", low or 0, high or 0, self.connections, properties=properties
+            self.url, spec.name, "unitid", low or 0, high or 0, self.connections, None, properties
         )
-        return rows.selectExpr(*(f"CAST({c.name} AS {c.data_type}) AS {c.name}" for c in spec.columns))
+        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.types.items()]
+        return rows.selectExpr(*casts)
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""

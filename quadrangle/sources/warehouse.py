@@ -79,12 +79,12 @@ def read_table(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame
     return Warehouse(spark, location).read(spec)
 
 
-def publish(rows: DataFrame, name: str, output: str | None = None, by_year: bool = False) -> DataFrame:
+def publish(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
     """Write ``rows`` as the table ``name`` below ``output``, replacing it, and read it back.
 
     Without ``output`` the table goes to a new folder in the cluster's shared folder.
     """
-    table = output_folder(rows.sparkSession, output).side_table(name, by_year)
+    table = output_folder(rows.sparkSession, output).side_table(name)
     table.overwrite(rows)
     return table.read()
 

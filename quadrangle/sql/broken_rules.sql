@@ -5,7 +5,7 @@ WITH cells AS (
 ), valued AS (
     SELECT *,
         CASE
-            WHEN NOT regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+            WHEN cell NOT SIMILAR TO ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'
                 THEN NULL
             WHEN data_type = 'float' THEN try_cast(cell AS FLOAT)::DOUBLE
             WHEN data_type = 'smallint' THEN try_cast(try_cast(cell AS DECIMAL(19)) AS SMALLINT)

@@ -1,7 +1,7 @@
 -- Each delivered row's verdict per table. It wins if it is the last valid row of its key.
 WITH verdicts AS (
     SELECT table_name, load_seq,
-        string_agg(column_name || ':' || rule, ',' ORDER BY column_name || ':' || rule) AS violations
+        array_to_string(list_sort(list(column_name || ':' || rule)), ',') AS violations
     FROM broken_rules
     GROUP BY ALL
 ), judged AS (

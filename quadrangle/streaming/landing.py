@@ -76,10 +76,8 @@ def replay(
     with Scratch(spark, "replay") as scratch:
         pending = {feed: scratch.path(f"pending/{feed.name}") for feed in feeds}
         landing = {feed: scratch.path(f"landing/{feed.name}") for feed in feeds}
-        run_together(
-            spark,
-            [partial(_write_drops, read_staged(spark, f, data_dir), pending[f], drops) for f in feeds],
-        )
+        rows = {feed: read_staged(spark, feed, data_dir) for feed in feeds}
+        run_together(spark, [partial(_write_drops, rows[f], pending[f], drops) for f in feeds])
         for folder in landing.values():
             folder.make_folder()
         streams = [read_landing(spark, feed, landing[feed]) for feed in feeds]

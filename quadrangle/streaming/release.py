@@ -38,13 +38,18 @@ class OrphanRelease:
         self.released = warehouse.side_table("released_scorecard_rows")
 
     def start(
-        self, scorecard: DataFrame, directory: DataFrame, checkpoint: str, interval: str | None = None
+        self,
+        scorecard: DataFrame,
+        directory: DataFrame,
+        checkpoint: str,
+        interval: str | None = None,
     ) -> StreamingQuery:
         """Follow both streams in one query, so that one checkpoint covers the two."""
         self.arrivals.create_if_absent({"unitid": "bigint", "listed_at": "timestamp_ntz"})
         for table in (self.waiting, self.released):
             table.create_if_absent({**staged_columns(SCORECARD_FEED), "year": "smallint"})
-        entries = valid_rows(directory, DIRECTORY_FEED).selectExpr("unitid", "received_at AS listed_at")
+        valid = valid_rows(directory, DIRECTORY_FEED)
+        entries = valid.selectExpr("unitid", "received_at AS listed_at")
         return start_batches(union_all([scorecard, entries]), self._take, checkpoint, interval)
 
     def _take(self, batch: DataFrame, step: Step) -> None:

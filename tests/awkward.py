@@ -24,7 +24,9 @@ from tests.support import FIRST_ARRIVAL, archived, csv_records, directory_file,
 LISTED = [-7, 0, *range(1, 37), 2**40]
 UNLISTED = [900, 901, 902, 903]
 HOT_ID = 1
-TEXTS = ["Alpha", "ALPHA ", " al  pha", "Al Pha", 'Beta, "B"', "Élan", "élan", "a\\b", " ", "x\r\ny"]
+NAMES = ["Alpha", "ALPHA ", " al  pha", "Al Pha", 'Beta, "B"', "Élan", "élan"]
+TEXTS = [*NAMES, "a\\b", " ", "x\r\ny"]
+AMOUNTS = ["0", "-0.01", "-10000.02", "10000.00", "10000.01", "733.33", "99999999.99"]
 JUNK = ["15d", "inf", "1e40", "0x1F", " NA", "1,5", ".", "-", "7\n", "\t7", "1 2", "withheld"]
 CLASS_CELLS = ["0", "2", "10", "33", "15.7", " 7", "1e1", "33.5", "-0.5", "-0", "+02", "x"]
 
@@ -33,7 +35,7 @@ def _stored_value(random: Random, column: ColumnSpec) -> object:
     if random.random() < 0.25:
         return None
     if column.data_type == MONEY:
-        return random.choice(["0", "-0.01", "-10000.02", "10000.00", "10000.01", "733.33", "99999999.99"])
+        return random.choice(AMOUNTS)
     if column.allowed:
         return random.choice(column.allowed)
     if column.bounds:
@@ -82,7 +84,8 @@ def _staged(random: Random, feed: FeedSpec, files: dict[str, int]) -> list[dict]
     for file_name, length in files.items():
         for _ in range(length):
             arrival = FIRST_ARRIVAL + timedelta(microseconds=random.randrange(10**13))
-            rows.append({"file_name": file_name, "received_at": arrival, **_delivered_row(random, feed)})
+            origin = {"file_name": file_name, "received_at": arrival}
+            rows.append(origin | _delivered_row(random, feed))
             if feed is DIRECTORY_FEED and random.random() < 0.1:
                 rows[-1]["newid"] = random.choice([*LISTED, *UNLISTED, 999])
             if feed is SCORECARD_FEED and random.random() < 0.02:
@@ -97,7 +100,8 @@ def _archive(random: Random, feed: FeedSpec, name_of) -> list[dict]:
             row["unitid"] = random.choice(["{}", "{}", "{}.0", " {}", "U{}"]).format(row["unitid"])
         return made
 
-    shuffled = random.sample([*feed.headers, "EXTRA", 'NOTE,\n"2"', "unitid"], len(feed.headers) + 3)
+    names = [*feed.headers, "EXTRA", 'NOTE,\n"2"', "unitid"]
+    shuffled = random.sample(names, len(names))
     misshapen = ["", "5", " ", '""', "6" + "," * len(feed.headers), ""]
     marked = csv_records(feed, rows(30), shuffled, end="\r\n")
     marked[0] = b"\xef\xbb\xbf" + marked[0]
@@ -113,14 +117,15 @@ def _archive(random: Random, feed: FeedSpec, name_of) -> list[dict]:
         "x.csv": csv_records(feed, rows(3)),
         name_of(2021): unterminated,
     }
-    return _sequenced(random, [row for name, records in files.items() for row in archived(name, records)])
+    return _sequenced(random, [row for name in files for row in archived(name, files[name])])
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
 
     def stored(spec, **key) -> dict:
-        return {c.name: _stored_value(random, c) for c in spec.columns if c.name in spec.cells} | key
+        cells = {c.name: _stored_value(random, c) for c in spec.columns if c.name in spec.cells}
+        return cells | key
 
     (directory,) = DIRECTORY_FEED.tables
     tables = {
@@ -136,7 +141,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         tables[spec.subject] = [stored(spec, unitid=unitid, year=year) for unitid, year in chosen]
 
     def files(name_of, longest: int) -> dict[str, int]:
-        dated = {name_of(2021): longest, name_of(2023): 40, name_of(2019): 30, name_of(2021, "b"): 20}
+        dated = {name_of(2021): longest, name_of(2023): 40, name_of(2019): 30}
+        dated[name_of(2021, "b")] = 20
         return {**dated, name_of(1979): 4, "2020": 3, "inbox/٢٠٢٠_21_PP٢٠٢٠.csv": 3}
 
     return tables | {

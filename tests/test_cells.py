@@ -15,6 +15,7 @@ from quadrangle.schema import DIRECTORY_FEED, MISSING_MARKERS, MONEY, SCORECARD_
 from tests.support import frame, values
 
 NUMBER = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})? *"
+NEAR_NUMBERS = st.text("019+-. d", max_size=6)
 
 
 def evaluate(spark, expression: str, texts) -> dict:
@@ -58,7 +59,7 @@ def test_integers_are_exact_up_to_their_limits(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.sets(st.from_regex(NUMBER, fullmatch=True) | st.text("019+-. d", max_size=6), min_size=40))
+@given(st.sets(st.from_regex(NUMBER, fullmatch=True) | NEAR_NUMBERS, min_size=40))
 def test_money_agrees_with_decimal_arithmetic(spark, texts):
     def cents(text: str) -> Decimal | None:
         if not re.fullmatch(NUMBER, text):
@@ -78,8 +79,14 @@ def test_class_codes_are_range_checked_before_truncating(spark):
 @pytest.mark.parametrize(
     ("feed", "expected"),
     [
-        (DIRECTORY_FEED, {"a/hd2020.csv": 2020, "0007.csv": 7, "hd2024_rv.csv": None, "2020": None}),
-        (SCORECARD_FEED, {"MERGED2019_20_PP.csv": 2020, "9999_00_PP.csv": 10000, "M2024.csv": None}),
+        (
+            DIRECTORY_FEED,
+            {"a/hd2020.csv": 2020, "0007.csv": 7, "hd2024_rv.csv": None, "2020": None},
+        ),
+        (
+            SCORECARD_FEED,
+            {"MERGED2019_20_PP.csv": 2020, "9999_00_PP.csv": 10000, "M2024.csv": None},
+        ),
     ],
 )
 def test_year_comes_from_a_fixed_place_in_the_name(spark, feed, expected):

@@ -93,7 +93,8 @@ def test_a_stray_quote_or_broken_byte_spoils_no_other_record(spark, tmp_path):
 
 def test_a_very_long_cell_is_read_whole(spark, tmp_path):
     address = 'a "long", address\n' * 20_000
-    path = write_csv(tmp_path / "hd2020.csv", FEED, [{"unitid": 1, "instnm": '"' * 50_000, "addr": address}])
+    row = {"unitid": 1, "instnm": '"' * 50_000, "addr": address}
+    path = write_csv(tmp_path / "hd2020.csv", FEED, [row])
     assert read(spark, path) == [(0, "1", '"' * 50_000, address)]
 
 
@@ -149,7 +150,8 @@ def test_restored_files_have_their_archived_bytes(spark, configure, sample_dir,
 
 
 def test_an_inbox_is_searched_by_prefix_in_path_order(spark, tmp_path):
-    for folder, name in [("10", "hd2019.csv"), ("9", "HD2020.CSV"), ("9", "hd.zip"), ("9", "x.csv")]:
+    files = [("10", "hd2019.csv"), ("9", "HD2020.CSV"), ("9", "hd.zip"), ("9", "x.csv")]
+    for folder, name in files:
         delivered(tmp_path / folder, b"", name)
     assert [d.path for d in find_deliveries(spark, DIRECTORY_FEED, tmp_path)] == [
         f"{tmp_path}/9/HD2020.CSV",

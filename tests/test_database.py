@@ -12,7 +12,7 @@ from quadrangle.plans.loads.relational import (
     copy_to_database,
     load_into_database,
 )
-from quadrangle.schema import DIRECTORY, FINANCIAL, INFO, TABLES
+from quadrangle.schema import DIRECTORY, FINANCIAL, TABLES
 from quadrangle.sources.database import SETTINGS_PREFIX, Database
 from quadrangle.sources.rejects import rejects_table
 from quadrangle.sources.warehouse import Warehouse
@@ -59,7 +59,9 @@ def test_a_warehouse_goes_there_and_back_with_its_constraints(spark, tables, dat
     assert database.read(FINANCIAL).isEmpty()
 
 
-def test_settings_come_from_the_session_and_connection_errors_are_raised(spark, empty_dir, configure):
+def test_settings_come_from_the_session_and_connection_errors_are_raised(
+    spark, empty_dir, configure
+):
     configure(f"{SETTINGS_PREFIX}url", "jdbc:derby:memory:absent")
     # This password is made up for the test.
     configure(f"{SETTINGS_PREFIX}password", "not-a-secret")

@@ -64,7 +64,8 @@ def test_frequent_ids_are_found_among_many_rare_ones(spark, tables):
     ids = [*[-1] * 3_000, *[-2] * 200, *[-3] * 99, *range(6_701), *[None] * 5_000]
     np.random.default_rng(2).shuffle(ids)
     folder = tables(scorecard_feed=[{"file_name": "any", "unitid": n} for n in ids])
-    assert sorted(values(approx_frequent_ids(spark, folder))) == [(-2, 200, 10_000), (-1, 3_000, 10_000)]
+    found = sorted(values(approx_frequent_ids(spark, folder)))
+    assert found == [(-2, 200, 10_000), (-1, 3_000, 10_000)]
 
 
 @pytest.mark.parametrize(
@@ -81,7 +82,7 @@ def dense_index(rows: pd.DataFrame) -> list[tuple]:
     connected = {years[0]}
     for _ in years:
         connected |= set(rows.year[rows.unitid.isin(rows.unitid[rows.year.isin(connected)])])
-    index = {y: float(100 * np.exp(e - effects[0])) for y, e in zip(years, effects) if y in connected}
+    index = {y: float(100 * np.exp(effects[years.index(y)] - effects[0])) for y in connected}
     return [(y, int((rows.year == y).sum()), years[0], index.get(y)) for y in years]
 
 

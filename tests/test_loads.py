@@ -78,13 +78,16 @@ def test_years_without_incoming_rows_keep_their_files(spark, tables, tmp_path, j
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     create_warehouse(spark, folder, warehouse.location)
     job(spark, folder, warehouse.location)
-    assert sorted(values(warehouse.read(COMPLETION), "year", "c150_4")) == [(2019, 0.5), (2020, 0.25)]
+    rates = dict(values(warehouse.read(COMPLETION), "year", "c150_4"))
+    assert rates == {2019: 0.5, 2020: 0.25} and warehouse.read(COMPLETION).count() == 2
     for table in (warehouse.table(COMPLETION), warehouse.side_table("completion_report")):
         replaced = [path.rpartition("/")[2] for path in table.unused_folders()]
         assert replaced == (["year=2020"] if table.exists() else [])
 
 
-def test_instalments_survive_stops_wherever_they_fall(spark, awkward_dir, clone, stop_before_commit):
+def test_instalments_survive_stops_wherever_they_fall(
+    spark, awkward_dir, clone, stop_before_commit
+):
     staged = read_staged(spark, SCORECARD_FEED, awkward_dir)
     uninterrupted = Warehouse(spark, awkward_dir).clone()
     load_rows(uninterrupted, SCORECARD_FEED, staged)
@@ -122,7 +125,9 @@ def test_a_stopped_deletion_leaves_no_orphans(spark, tables, stop_before_commit)
     assert values(warehouse.read(FINANCIAL), "unitid", "year") == [(2, 2020)]
 
 
-def test_rows_still_unlisted_stay_held_and_a_second_replay_changes_nothing(spark, awkward_dir, clone):
+def test_rows_still_unlisted_stay_held_and_a_second_replay_changes_nothing(
+    spark, awkward_dir, clone
+):
     replay_orphans(spark, awkward_dir, clone.location)
     after_first, held = contents(clone), values(holding_table(clone).read(), "unitid", "load_seq")
     assert 999 in dict(held)

@@ -34,7 +34,8 @@ def test_completion_is_predicted_no_worse_than_by_plain_least_squares(spark, sam
     assert list(scored.unitid) == list(rows.unitid[latest])
     assert scored.predicted.between(0, 1).all()
     known = scored[scored.actual.between(0, 1)]
-    assert ((known.predicted - known.actual) ** 2).mean() <= 1.001 * plain_error < known.actual.var()
+    error = ((known.predicted - known.actual) ** 2).mean()
+    assert error <= 1.001 * plain_error < known.actual.var()
     saved = LinearModel.load(Warehouse(spark, tmp_path).path / "completion_model" / "1.json")
     assert list(saved.weights.values()) == pytest.approx(weights[:-1], rel=0.01)
 
@@ -46,7 +47,9 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
 
 def test_default_risk_ranks_well_and_is_calibrated(spark, sample_dir):
     scored = predict_default_risk(spark, sample_dir).toPandas()
-    earlier = duck(sample_dir).sql("SELECT unitid, year + 1 AS year, cdr3 FROM institution_financial")
+    earlier = duck(sample_dir).sql(
+        "SELECT unitid, year + 1 AS year, cdr3 FROM institution_financial"
+    )
     rows = scored.merge(earlier.df().dropna(), on=["unitid", "year"])
     assert len(rows) == len(scored) and rows.risk.between(0, 1).all()
     persistence = area_under_curve(rows.cdr3, rows.high_default)
@@ -55,6 +58,10 @@ def test_default_risk_ranks_well_and_is_calibrated(spark, sample_dir):
 
 
 def test_predictions_use_no_outcome_of_the_latest_year(spark, tables):
+    def other(key: dict) -> dict:
+        """Completion has institutions of its own, as the default rate is among its features."""
+        return {**key, "unitid": -key["unitid"] - 1}
+
     def predictions(flipped: bool) -> list:
         def rate(unitid: int, year: int) -> float:
             return abs((flipped and year == 2021) * 0.5 - (unitid * year % 11 + unitid) / 80)
@@ -62,8 +69,8 @@ def test_predictions_use_no_outcome_of_the_latest_year(spark, tables):
         keys = [{"unitid": n, "year": year} for n in range(30) for year in (2019, 2020, 2021)]
         folder = tables(
             financial=[{**key, "cdr3": rate(**key)} for key in keys],
-            admissions=[{**key, "unitid": -key["unitid"] - 1, "adm_rate": key["unitid"] / 30} for key in keys],
-            completion=[{**key, "unitid": -key["unitid"] - 1, "c150_4": rate(**key)} for key in keys],
+            admissions=[{**other(key), "adm_rate": key["unitid"] / 30} for key in keys],
+            completion=[{**other(key), "c150_4": rate(**key)} for key in keys],
         )
         results = [job(spark, folder) for job in (predict_completion, predict_default_risk)]
         return [row[-1] for result in results for row in sorted(values(result))]
@@ -101,16 +108,18 @@ def test_peer_groups_are_tight_and_settled(spark, sample_dir, tmp_path):
     raw = rows.iloc[:, 2:].to_numpy()
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
 
-    found = cluster_peer_groups(spark, sample_dir, output=str(tmp_path)).orderBy("unitid").toPandas()
+    clustered = cluster_peer_groups(spark, sample_dir, output=str(tmp_path))
+    found = clustered.orderBy("unitid").toPandas()
     assert found[["unitid", "year"]].equals(rows[["unitid", "year"]])
     means = np.array([points[found.peer_group == group].mean(axis=0) for group in range(8)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
     assert list(found.distance) == pytest.approx(distances[found.index, found.peer_group])
     assert (distances.argmin(axis=1) == found.peer_group).mean() >= 0.98
     bands = np.array_split(points[np.argsort(raw[:, 0], kind="stable")], 8)
-    assert (found.distance**2).sum() < sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
+    assert (found.distance**2).sum() < sum(len(band) * band.var(axis=0).sum() for band in bands)
     written = Warehouse(spark, tmp_path).side_table("peer_groups").read()
-    assert dict(values(written, "peer_group", "institutions")) == dict(found.peer_group.value_counts())
+    sizes = dict(values(written, "peer_group", "institutions"))
+    assert sizes == dict(found.peer_group.value_counts())
 
 
 def test_equal_points_share_a_peer_group(spark, tables):
@@ -130,7 +139,8 @@ def test_planted_errors_are_flagged_and_ordinary_figures_are_not(spark, tables):
         tuition = levels[unitid] * 1.03 ** (year - 2018) * random.uniform(0.98, 1.02)
         return {"tuitionfee_in": int(tuition), "cdr3": 0.1 + random.uniform(-0.02, 0.02)}
 
-    stored = [{"unitid": n, "year": y, **figures(n, y)} for n in range(190) for y in range(2018, 2022)]
+    years = range(2018, 2022)
+    stored = [{"unitid": n, "year": y, **figures(n, y)} for n in range(190) for y in years]
     for row in stored[100:700:100]:
         row["tuitionfee_in"] *= 10
     incoming = [figures(unitid, 2022) for unitid in range(200)]
@@ -146,7 +156,8 @@ def test_planted_errors_are_flagged_and_ordinary_figures_are_not(spark, tables):
             for n, row in enumerate(incoming)
         ],
     )
-    assert sorted(values(flag_unusual_reports(spark, folder), "unitid", "column_name", "basis")) == [
+    flagged = flag_unusual_reports(spark, folder)
+    assert sorted(values(flagged, "unitid", "column_name", "basis")) == [
         (1, "tuitionfee_in", "history"),
         (2, "tuitionfee_in", "history"),
         (3, "tuitionfee_in", "history"),

@@ -50,7 +50,8 @@ def test_upsert_replaces_inserts_and_keeps(spark, configure, small_correction):
 @pytest.fixture
 def flooded(spark):
     """Rows of which a third share one id and another third have none."""
-    return spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS unitid")
+    unitid = "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS unitid"
+    return spark.range(9_000).selectExpr("id", unitid)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -13,7 +13,7 @@ from quadrangle.plans.dashboard.publish import REPORTS, YEAR_TABLES
 from quadrangle.plans.intake import previews, profile, quarantine
 from quadrangle.plans.loads.files import load_scorecard
 from quadrangle.plans.loads.maintenance import create_warehouse
-from tests.support import assert_matches_sql, physical_plan, values
+from tests.support import assert_matches_sql, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def test_a_report_for_one_year_reads_only_that_year(spark, location, configure,
     configure("spark.sql.maxMetadataStringLength", 1000)
     one_year = report(spark, location, 2020)
     assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2020", physical_plan(one_year))
-    assert values(one_year) == [tuple(r) for r in report(spark, location).collect() if r.year == 2020]
+    assert one_year.collect() == [r for r in report(spark, location).collect() if r.year == 2020]
 
 
 def test_a_report_reads_only_its_columns(spark, location):

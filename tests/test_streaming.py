@@ -26,7 +26,7 @@ def clone(spark, awkward_dir) -> Warehouse:
 
 @pytest.fixture
 def stream_backwards(spark, awkward_dir, tmp_path, stop_before_commit):
-    """Streams the later half of each feed first, then the earlier half with a crash in its batch."""
+    """Streams each feed's later half first, then the earlier half with a crash in its batch."""
 
     def run(feeds, start, crashing_table: str) -> list:
         def land(half: int) -> None:

@@ -133,7 +133,9 @@ def test_a_year_is_exported_in_order_under_its_labels(spark, location, tmp_path)
     ]
 
 
-def test_a_stopped_routine_is_simply_run_again(spark, routine, inbox, warehouse, stop_before_commit):
+def test_a_stopped_routine_is_simply_run_again(
+    spark, routine, inbox, warehouse, stop_before_commit
+):
     for table in ("rejects", ADMISSIONS.name, "best_repayment"):
         stop_before_commit(table)
         with pytest.raises(Stopped, match=table):
