@@ -21,6 +21,10 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def array_of(texts: Iterable[str]) -> str:
+    return f"array({', '.join(map(literal, texts))})"
+
+
 def is_missing(cell: str, markers: Iterable[str] = MISSING_MARKERS) -> str:
     """Whether the cell is null or exactly one of ``markers``."""
     return f"({cell} IS NULL OR {cell} IN ({', '.join(map(literal, markers))}))"
@@ -31,6 +35,11 @@ def normalize_nulls(cell: str, markers: Iterable[str] = MISSING_MARKERS) -> str:
     return f"IF({is_missing(cell, markers)}, NULL, {cell})"
 
 
+def normalized_array(cells: Iterable[str], markers: Iterable[str] = MISSING_MARKERS) -> str:
+    """An array of the cells, with nulls for those that are missing."""
+    return f"transform(array({', '.join(cells)}), cell -> {normalize_nulls('cell', markers)})"
+
+
 def is_number(cell: str) -> str:
     return f"{cell} RLIKE r'{NUMBER_PATTERN}'"
 

@@ -1,13 +1,9 @@
-"""Choices that depend on how large a frame is, by the planner's own estimate. No job is run."""
+"""How large a frame is, by the planner's own estimate. No job is run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Spark cuts no split below 4 MB, so an input under this size per core leaves most cores idle.
-SMALL_INPUT_BYTES_PER_CORE = 2 * 2**20
-MIN_TASK_BYTES = 2**20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -16,12 +12,3 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast the table, by ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def spread(rows: DataFrame, row_id: str) -> DataFrame:
-    """Share a small input among the cores before costly work on its rows; a large one stays put."""
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks < 2 or size > cores * SMALL_INPUT_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(tasks, row_id)

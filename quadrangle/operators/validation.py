@@ -1,19 +1,22 @@
 """Typing the text cells of a feed and judging them by the rules of the tables they go to.
 
-Everything happens in projections, so judging needs no shuffle and a bad row never stops a job.
-A filter straight after ``judge`` is pushed below it, which makes Spark parse each cell several
-times. On the wide scorecard feed, store the result first or aggregate conditionally instead.
+Everything happens in two projections, so judging needs no shuffle and a bad row never stops a job.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.functions.cells import cell_value, is_unreadable
-from quadrangle.operators.sizing import spread
 from quadrangle.schema import YEAR, ColumnSpec, FeedSpec, TableSpec
 
+# A plain comma. The lambda keeps the rules out of whole-stage code generation, which would put all
+# of them in one method that is too large for the JVM to optimize and runs a third slower.
+_COMMA = "get(transform(array(','), same -> same), 0)"
+
 
 def rule_breaches(column: ColumnSpec, value: str, text: str | None = None) -> dict[str, str]:
     """For each declared rule of a column, the SQL condition under which it is broken.
@@ -47,13 +50,27 @@ def _delivered(name: str) -> str:
     return f"_{name}"
 
 
+def _conform_types(rows: DataFrame, texts: list[ColumnSpec], feed: FeedSpec) -> DataFrame:
+    """Replace each text cell by its value. Cells that are read alike share one loop."""
+    alike = defaultdict(list)
+    for column in texts:
+        alike[cell_value("cell", column, feed.missing_markers)].append(column.name)
+    loops, values = [], {}
+    for number, (value, names) in enumerate(alike.items()):
+        loops.append(f"transform(array({', '.join(names)}), cell -> {value}) AS _values{number}")
+        values |= {name: f"_values{number}[{place}] AS {name}" for place, name in enumerate(names)}
+    return rows.selectExpr("*", *loops).selectExpr(
+        *(values.get(name, name) for name in rows.columns),
+        *(f"{name} AS {_delivered(name)}" for name in values),
+    )
+
+
 def _violation(column: ColumnSpec, is_text: bool, feed: FeedSpec) -> str | None:
     """SQL for ``'column:rule'`` with the first rule that the cell breaks, if it can break any."""
     value, cell = column.name, _delivered(column.name)
     breaches = rule_breaches(column, value, f"IF({value} IS NULL, NULL, {cell})")
     if is_text and column.data_type != "string":
-        unreadable = is_unreadable(cell, value, column, feed.missing_markers)
-        breaches = {"type": unreadable, **breaches}
+        breaches = {"type": is_unreadable(cell, value, column, feed.missing_markers), **breaches}
     cases = " ".join(f"WHEN {breach} THEN '{value}:{rule}'" for rule, breach in breaches.items())
     return f"CASE {cases} END" if cases else None
 
@@ -70,27 +87,20 @@ def judge(rows: DataFrame, feed: FeedSpec) -> DataFrame:
     If ``rows`` has a column ``defect``, a row that has one is invalid for that reason alone.
     """
     types = dict(rows.dtypes)
-    columns = {c.name: c for table in feed.tables for c in _incoming_columns(table)}
-    texts = [name for name in columns if types[name] == "string"]
-    values = {name: cell_value(name, columns[name], feed.missing_markers) for name in texts}
-    shared = rows if rows.isStreaming else spread(rows, "load_seq")
-    typed = shared.selectExpr(
-        *(f"{values[name]} AS {name}" if name in values else name for name in types),
-        *(f"{name} AS {_delivered(name)}" for name in texts),
-    )
+    columns = dict.fromkeys(c for table in feed.tables for c in _incoming_columns(table))
+    texts = [column for column in columns if types[column.name] == "string"]
 
-    verdicts, evidence = [], []
+    verdicts = []
     for table in feed.tables:
-        in_order = sorted(_incoming_columns(table), key=lambda column: f"{column.name}:")
-        checks = filter(None, (_violation(c, c.name in texts, feed) for c in in_order))
-        broken = f"concat_ws(',', {', '.join(checks)})"
+        own = sorted(_incoming_columns(table), key=lambda column: f"{column.name}:")
+        checks = filter(None, (_violation(column, column in texts, feed) for column in own))
+        broken = f"concat_ws({_COMMA}, {', '.join(checks)})"
         if "defect" in types:
             broken = f"coalesce(defect, {broken})"
-        verdicts.append(f"{broken} AS {violations(table)}")
-        pairs = ", ".join(f"'{name}', {_delivered(name)}" for name in table.names if name in texts)
-        cells = f"IF({violations(table)} = '', NULL, to_json(named_struct({pairs})))"
-        evidence += [violations(table), f"{cells} AS {table.subject}_cells"]
-    return typed.selectExpr("*", *verdicts).selectExpr(*types, *evidence)
+        pairs = ", ".join(f"'{c.name}', {_delivered(c.name)}" for c in own if c in texts)
+        cells = f"IF({broken} = '', NULL, to_json(named_struct({pairs})))"
+        verdicts += [f"{broken} AS {violations(table)}", f"{cells} AS {table.subject}_cells"]
+    return _conform_types(rows, texts, feed).selectExpr(*types, *verdicts)
 
 
 def violations(table: TableSpec) -> str:
@@ -105,7 +115,9 @@ def is_valid(*tables: TableSpec) -> Column:
 
 def valid_rows(rows: DataFrame, feed: FeedSpec) -> DataFrame:
     """The rows that are valid for every table of the feed, with their cells typed."""
-    return judge(rows, feed).where(is_valid(*feed.tables)).selectExpr(*rows.columns)
+    # A plain filter would be pushed below the typing, and each cell parsed once per use.
+    verdict = F.explode(F.array(is_valid(*feed.tables)))
+    return judge(rows, feed).withColumn("_valid", verdict).where("_valid").selectExpr(*rows.columns)
 
 
 def rejected_rows(judged: DataFrame, feed: FeedSpec, *columns: str) -> DataFrame:

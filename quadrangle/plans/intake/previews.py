@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadrangle.operators.joins import join_dimension
 from quadrangle.operators.merge import beside_stored, keep_last
 from quadrangle.operators.reshape import union_all
-from quadrangle.operators.validation import is_valid, judge, valid_rows, violations
+from quadrangle.operators.validation import is_valid, judge, valid_rows
 from quadrangle.schema import (
     DIRECTORY,
     DIRECTORY_FEED,
@@ -43,10 +43,8 @@ def correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_staged(spark, feed, data_dir)
 
     def winners(spec: TableSpec) -> DataFrame:
-        judged = judge(staged, feed.only(spec))
-        valid_seq = f"IF({violations(spec)} = '', load_seq, NULL) AS load_seq"
-        last = keep_last(judged.selectExpr(*spec.names, valid_seq), spec.key)
-        return last.where("load_seq IS NOT NULL")
+        valid = valid_rows(staged.select(*spec.names, "load_seq"), feed.only(spec))
+        return keep_last(valid, spec.key)
 
     changes = union_all(
         _changed_figures(winners(spec), read_table(spark, spec, data_dir), spec)

@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.functions.cells import clean_code, is_missing, is_number, normalize_nulls, to_number
+from quadrangle.functions.cells import (
+    clean_code,
+    is_missing,
+    is_number,
+    normalize_nulls,
+    normalized_array,
+    to_number,
+)
 from quadrangle.operators.joins import flag_listed
 from quadrangle.operators.validation import valid_rows
 from quadrangle.schema import CARNEGIE_CLASSES, DIRECTORY, DIRECTORY_FEED, FACT_KEY, SCORECARD_FEED
@@ -71,10 +78,10 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     ``versions`` counts their different sets of cells: 1 means plain repeats. Rows are compared by
     a SHA-256 digest of their cells, so that the cells themselves need not be shuffled.
     """
-    cells = ", ".join(normalize_nulls(name) for name in SCORECARD_FEED.cells)
+    cells = normalized_array(SCORECARD_FEED.cells)
     rows = read_staged(spark, SCORECARD_FEED, data_dir).dropna(subset=FACT_KEY)
     return (
-        rows.withColumn("version", F.expr(f"unhex(sha2(to_json(array({cells})), 256))"))
+        rows.withColumn("version", F.expr(f"unhex(sha2(to_json({cells}), 256))"))
         .groupBy(*FACT_KEY)
         .agg(
             F.count("*").alias("row_count"),

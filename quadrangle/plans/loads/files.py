@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.operators.joins import join_facts
 from quadrangle.operators.reshape import sort_report
-from quadrangle.operators.sizing import fits_broadcast
 from quadrangle.plans.dashboard.publish import publish_dashboard
 from quadrangle.plans.loads.core import LoadSummary, load_rows
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FACTS, FEEDS, SCORECARD_FEED, FeedSpec
@@ -33,11 +32,7 @@ def load_files(
     warehouse = Warehouse(spark, location)
     with Scratch(spark, "files") as scratch:
         files = read_feed(spark, feed, paths, scratch)
-        rows = files.rows
-        if feed.needs_listing and not fits_broadcast(warehouse.read(DIRECTORY).select("unitid")):
-            # The lookup will first search the ids for hot ones; spare it a second parse.
-            rows = scratch.store(rows)
-        return replace(load_rows(warehouse, feed, rows), refused=files.refused)
+        return replace(load_rows(warehouse, feed, files.rows), refused=files.refused)
 
 
 def refresh_from_inbox(spark: SparkSession, inbox: str, location: str) -> dict[str, LoadSummary]:

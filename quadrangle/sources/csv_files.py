@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.functions import csv_text
-from quadrangle.functions.cells import literal
+from quadrangle.functions.cells import array_of
 from quadrangle.schema import FeedSpec
 from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.staged import with_file_year
@@ -100,7 +100,7 @@ def read_feed(
 
 def with_file_status(files: DataFrame, feed: FeedSpec) -> DataFrame:
     """From ``file_name`` and ``header``, add ``year``, ``missing_columns`` and ``status``."""
-    required = f"array({', '.join(map(literal, sorted(feed.headers)))})"
+    required = array_of(sorted(feed.headers))
     missing = f"nullif(array_join(array_except({required}, coalesce(header, array())), ','), '')"
     status = "IF(year IS NULL, 'no_year', IF(missing_columns IS NULL, 'ok', 'missing_columns'))"
     dated = with_file_year(files, feed).selectExpr("*", f"{missing} AS missing_columns")
@@ -180,7 +180,7 @@ def _place_chunks(summaries: DataFrame, files: DataFrame) -> DataFrame:
 
 def _layouts(index: DataFrame, feed: FeedSpec) -> DataFrame:
     """The chunks' places, each with its ``file`` and where that file keeps the feed's cells."""
-    required = f"array({', '.join(map(literal, feed.headers))})"
+    required = array_of(feed.headers)
     places = f"transform({required}, name -> int(array_position(header, name) - 1))"
     file = f"struct(file_no, file_name, year, size(header) AS width, {places} AS places) AS file"
     return index.selectExpr("chunk", "inside", "ends_inside", "before", file)
