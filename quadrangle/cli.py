@@ -6,9 +6,11 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.catalog import Job, jobs
@@ -26,6 +28,10 @@ from quadrangle.streaming.upserts import start_load
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 
+class UsageError(Exception):
+    """A mistake in the command line."""
+
+
 def _feed(args: argparse.Namespace) -> FeedSpec:
     return FEEDS_BY_NAME[args.feed].also_missing(*args.also_missing)
 
@@ -83,15 +89,22 @@ def from_database(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a job by name and show or save its result."""
     job = jobs()[args.job]
-    options = dict(_option(job, *option.split("=", 1)) for option in args.options)
+    options = dict(_option(job, option) for option in args.options)
     result = job(spark, args.folder, **options)
     return result.write.parquet(args.save) if args.save else result
 
 
-def _option(job: Job, name: str, text: str) -> tuple[str, object]:
-    """Text parameters are taken as written, and all others as JSON."""
-    is_text = inspect.signature(job).parameters[name].annotation.startswith("str")
-    return name, text if is_text else json.loads(text)
+def _option(job: Job, option: str) -> tuple[str, object]:
+    """Read ``name=value``. Text parameters are taken as written, and all others as JSON."""
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    kinds = {parameter.name: parameter.annotation for parameter in parameters}
+    name, _, text = option.partition("=")
+    if name not in kinds:
+        raise UsageError(f"{job.__name__} has no option {name!r}; its options are {list(kinds)}")
+    try:
+        return name, text if kinds[name].startswith("str") else json.loads(text)
+    except json.JSONDecodeError:
+        raise UsageError(f"{name} takes {kinds[name]}, written as JSON, not {text!r}") from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -138,7 +151,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30}{job.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    result = args.action(session_builder().getOrCreate(), args)
+    try:
+        result = args.action(session_builder().getOrCreate(), args)
+    except (UsageError, OSError, AnalysisException) as error:
+        sys.exit(f"quadrangle: {error}")
     if isinstance(result, DataFrame):
         result.show(args.rows, truncate=False)
     elif result is not None:

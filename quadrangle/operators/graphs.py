@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     Roots themselves are not listed. In each pass every id hooks onto its smallest neighbour, if
     that is smaller, and the resulting trees shrink to their roots, until no edge is left.
     """
-    roots = edges.selectExpr("a AS node", "b AS root").limit(0)
+    roots = edges.selectExpr("a AS node", "b AS root").where("false")
     while True:
         ordered = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
         edges = scratch.store(ordered.distinct())

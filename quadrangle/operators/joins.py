@@ -15,8 +15,9 @@ from quadrangle.operators.reshape import union_all
 from quadrangle.operators.sizing import fits_broadcast
 from quadrangle.schema import FACT_KEY
 
+# Keys with more than this share of the rows are salted. Adaptive execution splits lesser ones.
 HOT_SHARE = 0.002
-SALTS = 256
+MIN_SALTS = 128
 
 
 def join_dimension(facts: DataFrame, directory: DataFrame, **attributes: str) -> DataFrame:
@@ -39,13 +40,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -
     """Join ``rows``, in which a few values of ``key`` may dominate, to a table of unique keys.
 
     If the table is too large to broadcast, one pass over the key column finds the hot values.
-    Their rows, and those without a key, are spread over ``SALTS`` tasks by a hash of ``row_id``,
+    Their rows, and those without a key, are spread over all tasks by a hash of ``row_id``,
     and only the table's rows for these values are repeated to meet them.
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
     hot = F.col(key).isin(frequent_values(rows, key, HOT_SHARE)) | F.col(key).isNull()
-    salts = F.when(hot, SALTS).otherwise(1)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(hot, max(tasks, MIN_SALTS)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")

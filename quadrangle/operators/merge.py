@@ -41,7 +41,8 @@ def upsert(
     parts = []
     if fits_broadcast(keys) and not fits_broadcast(stored):
         parts.append(stored.join(keys, list(key), "left_anti"))
-        stored = stored.join(keys, list(key), "left_semi") if in_sequence else stored.limit(0)
+        contested = stored.join(keys, list(key), "left_semi")
+        stored = contested if in_sequence else stored.where("false")
     stored_rank = f"coalesce(load_seq, {BEFORE_ALL}L)" if in_sequence else f"{BEFORE_ALL}L"
     rivals = stored.withColumn("_rank", F.expr(stored_rank)).unionByName(
         incoming.withColumn("_rank", F.col("load_seq"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrangle.sources.scratch import Scratch
+
 # Block widths. However its values are spread, a 64-bit sequence gives windows of at most 2**16
 # rows and 2**24 totals, and a decimal(10,2) has at most 102,400 values in each of 195,314 blocks.
 SEQUENCE_BLOCKS = (2**16, 2**24)
@@ -69,7 +71,9 @@ def value_ranks(counts: DataFrame, group: str, value: str, widths: Sequence[floa
     return total_before(histogram, [group], value, "count", widths).join(totals, group)
 
 
-def medians(rows: DataFrame, block_counts: DataFrame, group: str, value: str) -> DataFrame:
+def medians(
+    rows: DataFrame, block_counts: DataFrame, group: str, value: str, scratch: Scratch
+) -> DataFrame:
     """Each group's exact ``median``: its middle value, or the mean of its two middle values.
 
     Each row has the ``block`` of its value, and ``block_counts`` the ``count`` of values per group
@@ -81,7 +85,7 @@ def medians(rows: DataFrame, block_counts: DataFrame, group: str, value: str) ->
 
     holds_middle = "2 * before <= total AND 2 * (before + count) >= total"
     total = F.sum("count").over(Window.partitionBy(group))
-    middle_blocks = (
+    middle_blocks = scratch.store(
         block_counts.where("count > 0")
         .withColumns({"before": before([group], "block"), "total": total})
         .where(holds_middle)

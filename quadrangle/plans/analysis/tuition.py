@@ -81,7 +81,8 @@ def tuition_subtotals(spark: SparkSession, location: str) -> DataFrame:
     finest = facts.groupBy("year", "state", "carnegie_class", "block").agg(
         *(total.alias(name) for name, total in sums.items())
     )
-    blocks = Scratch(spark, "subtotals").store(
+    scratch = Scratch(spark, "subtotals")
+    blocks = scratch.store(
         _at_every_level(finest, "block", *sums)
         .groupBy("group", "block")
         .agg(*(F.sum(name).alias(name) for name in sums))
@@ -92,7 +93,7 @@ def tuition_subtotals(spark: SparkSession, location: str) -> DataFrame:
         to_cents(F.sum("sum_out"), F.sum("count_out")).cast("double").alias("avg_tuition_out"),
     )
     amounts = _at_every_level(facts, "block", "tuitionfee_in")
-    middles = medians(amounts, blocks, "group", "tuitionfee_in")
+    middles = medians(amounts, blocks, "group", "tuitionfee_in", scratch)
     return totals.join(middles, "group", "left").selectExpr(
         "group.*", *totals.columns[1:], "median AS median_tuition_in"
     )

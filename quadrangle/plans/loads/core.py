@@ -46,8 +46,8 @@ class LoadSummary:
 class Load:
     """Judged rows on their way into a warehouse. Made by ``prepare_load``.
 
-    Tables remember the ``load_seq`` of the staged row that wrote each of their rows. By default a
-    load overrides whatever is stored. With ``in_sequence`` only a greater ``load_seq`` does, so
+    Tables remember the ``load_seq`` of the delivered row that wrote each of their rows. By default
+    a load overrides whatever is stored. With ``in_sequence`` only a greater ``load_seq`` does, so
     that rows may arrive in any order.
     """
 
@@ -56,7 +56,6 @@ class Load:
         self.feed = feed
         self.judged = judged
         self._in_sequence = in_sequence
-        self._from_files = "defect" in judged.columns
         self.summary = self._summarize()
 
     def accepted(self, spec: TableSpec) -> DataFrame:
@@ -80,9 +79,6 @@ class Load:
         if spec.by_year:
             stored = stored.where(stored.year.isin(years))
         merged = upsert(stored, self.accepted(spec), spec.key, self._in_sequence)
-        if self._from_files:
-            # Files are numbered within one load only, which a later stream must not be held to.
-            merged = merged.drop("load_seq")
         if spec.by_year:
             table.overwrite_years(merged, years, step)
         else:
@@ -91,7 +87,7 @@ class Load:
     def write_rejects(self, step: Step | None = None) -> None:
         if rejects_table(self.warehouse).has_done(step):
             return
-        position = "row_no" if self._from_files else "load_seq"
+        position = "row_no" if "row_no" in self.judged.columns else "load_seq"
         kept = self.judged.where("kept").where(~is_valid(*self.feed.tables))
         rejects = rejected_rows(kept, self.feed, "file_name", position, "unitid")
         write_rejects(self.warehouse, rejects, step)
@@ -141,6 +137,7 @@ def prepare_load(
     warehouse: Warehouse, feed: FeedSpec, rows: DataFrame, in_sequence: bool = False
 ) -> Iterator[Load]:
     """Judge ``rows`` for the tables of ``feed``. Nothing is changed until the load is committed."""
+    warehouse.require(*feed.tables)
     judged = judge_and_look_up(rows, feed, warehouse)
     with Scratch(rows.sparkSession, "load") as scratch:
         yield Load(warehouse, feed, scratch.store(judged), in_sequence)

@@ -30,6 +30,7 @@ def load_files(
     valid one wins, even from an older year's file. Loading the same files again changes nothing.
     """
     warehouse = Warehouse(spark, location)
+    warehouse.require(*feed.tables)
     with Scratch(spark, "files") as scratch:
         files = read_feed(spark, feed, paths, scratch)
         return replace(load_rows(warehouse, feed, files.rows), refused=files.refused)

@@ -50,10 +50,10 @@ def _describe(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _all_keys(warehouse: Warehouse, specs: tuple[TableSpec, ...] = TABLES) -> DataFrame:
+def _all_keys(warehouse: Warehouse) -> DataFrame:
     return union_all(
         warehouse.read(spec).selectExpr(f"'{spec.name}' AS table_name", "unitid", "year")
-        for spec in specs
+        for spec in TABLES
     )
 
 
@@ -74,6 +74,7 @@ def delete_institutions(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     Facts go first, so that a stop leaves none without its directory row. Years that hold none of
     the ids are not rewritten.
     """
+    warehouse.require(*TABLES)
     # Outer joins, because under a semi or anti join Spark drops the step that removes repeats.
     ids = ids.select("unitid").dropna().distinct().withColumn("removed", F.lit(True))
     before = _all_keys(warehouse)

@@ -96,7 +96,8 @@ def _score_figures(rows: DataFrame, ranges: DataFrame, norms: DataFrame) -> Data
     norms = norms.selectExpr("struct(figure, carnegie_class) AS norm", "own_spread", "quartiles")
     value, low, high = map(_scaled, ("value", "usual_low", "usual_high"))
     return (
-        figures.join(norms, "norm")
+        # One norm per figure and class: at most 34 times 35 rows.
+        figures.join(F.broadcast(norms), "norm")
         .selectExpr("*", "lows[figure] IS NOT NULL AND own_spread IS NOT NULL AS has_history")
         .selectExpr(
             "*",

@@ -61,6 +61,7 @@ def cluster_peer_groups(
         F.count("*").alias("institutions"), *(F.avg(axis).alias(f"mean_{axis}") for axis in AXES)
     )
     squares = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in AXES)
-    return grouped.join(publish(means, "peer_groups", output), "peer_group").selectExpr(
+    one_row_per_group = F.broadcast(publish(means, "peer_groups", output))
+    return grouped.join(one_row_per_group, "peer_group").selectExpr(
         *FACT_KEY, "peer_group", f"sqrt({squares}) AS distance"
     )

@@ -31,13 +31,16 @@ from quadrangle.sources.storage import StoragePath
 log = logging.getLogger(__name__)
 
 OVERLONG = "record:overlong"
+
+# Rows are numbered within one load only, and far below any staged row that may follow them.
+FIRST_LOAD_SEQ = -(2**62)
 ROWS_PER_FILE = 2**40
 
-# A file of up to CHUNK_BYTES is one chunk. A larger one is cut into chunks of CHUNK_LINES.
-CHUNK_BYTES = 32 * 2**20
-CHUNK_LINES = 2_000
-# A cell that runs on through this many whole chunks means that its quote was never closed.
-RUNAWAY_CHUNKS = 100
+# A file of up to WHOLE_FILE_BYTES is one chunk. A larger one is cut into chunks of CHUNK_BYTES.
+WHOLE_FILE_BYTES = 32 * 2**20
+CHUNK_BYTES = 8 * 2**20
+# A record that runs on through this many bytes of whole chunks has a quote that is never closed.
+RUNAWAY_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -111,20 +114,26 @@ def _chunks(
     spark: SparkSession, patterns: list[str], feed: FeedSpec, scratch: Scratch
 ) -> DataFrame:
     """The files as ``text``. A ``chunk`` is known by its file's path and its place in that file."""
-    is_small = F.col("_metadata.file_size") <= CHUNK_BYTES
-    chunk = "struct(_metadata.file_path, _metadata.file_block_start, {} AS number) AS chunk"
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    split = ["_metadata.file_path", "_metadata.file_block_start AS start"]
+    chunk = "struct(file_path, start, number) AS chunk"
     small = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True).where(is_small)
-    chunks = small.selectExpr(chunk.format("0L"), "content")
+    chunks = small.selectExpr(*split, "0L AS number", "content")
 
     large = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     if not large.isEmpty():
-        lines = large.withColumn("line_id", F.monotonically_increasing_id())
+        in_split = Window.partitionBy("start", "file_path").orderBy("line_id")
+        bytes_so_far = F.sum(F.octet_length("value") + 1).over(in_split)
         joined = r"array_join(sort_array(collect_list(struct(line_id, value))).value, '\n')"
-        grouped = lines.groupBy(F.expr(chunk.format(f"line_id DIV {CHUNK_LINES}")))
+        cut = (
+            large.selectExpr(*split, "monotonically_increasing_id() AS line_id", "value")
+            .withColumn("number", F.floor(bytes_so_far / CHUNK_BYTES))
+            .groupBy("file_path", "start", "number")
+            .agg(F.expr(rf"binary(concat({joined}, '\n')) AS content"))
+        )
         # Two scans need not split a file alike, so both passes read one stored set of chunks.
-        cut = scratch.store(grouped.agg(F.expr(rf"binary(concat({joined}, '\n')) AS content")))
-        chunks = chunks.unionByName(cut)
-    return chunks.selectExpr("chunk", f"{csv_text.decode('content', feed.encoding)} AS text")
+        chunks = chunks.unionByName(scratch.store(cut))
+    return chunks.selectExpr(chunk, f"{csv_text.decode('content', feed.encoding)} AS text")
 
 
 def _summaries(chunks: DataFrame) -> DataFrame:
@@ -132,6 +141,7 @@ def _summaries(chunks: DataFrame) -> DataFrame:
     cases = {"outside": "false", "inside": "true"}
     split = chunks.selectExpr(
         "chunk",
+        "octet_length(text) AS bytes",
         *(f"{csv_text.split_records('text', inside)} AS {case}" for case, inside in cases.items()),
     )
     figures = []
@@ -139,7 +149,8 @@ def _summaries(chunks: DataFrame) -> DataFrame:
         ends_open = csv_text.is_unfinished(f"try_element_at({case}, -1)")
         figures.append(f"size({case}) - int({inside}) AS begun_if_{case}")
         figures.append(f"coalesce({ends_open}, false) AS open_if_{case}")
-    return split.selectExpr("chunk", "get(outside, 0) AS first_record", *figures)
+    first_record = "IF(chunk.start = 0, get(outside, 0), NULL) AS first_record"
+    return split.selectExpr("chunk", "bytes", first_record, *figures)
 
 
 def _place_chunks(summaries: DataFrame, files: DataFrame) -> DataFrame:
@@ -165,14 +176,15 @@ def _place_chunks(summaries: DataFrame, files: DataFrame) -> DataFrame:
             *("chunk", "file_no", "file_name", "inside"),
             F.expr("IF(inside, open_if_inside, open_if_outside) AS ends_inside"),
             (F.sum(begun).over(in_file) - begun).alias("before"),
+            F.when(F.col("inside") & (begun == 0), F.col("bytes")).alias("swallowed"),
             F.first("first_record").over(in_file).alias("header"),
         )
     )
-    stalled = F.col("inside") & (F.col("before") == F.lag("before", RUNAWAY_CHUNKS).over(in_file))
+    runaway = F.sum("swallowed").over(Window.partitionBy("file_no", "before")) > RUNAWAY_BYTES
     failure = F.expr("raise_error(concat(file_name, ' has a quote that is never closed'))")
     return placed.withColumns(
         {
-            "inside": F.when(stalled, failure).otherwise(F.col("inside")),
+            "inside": F.when(runaway, failure).otherwise(F.col("inside")),
             "header": F.expr(csv_text.header_names("header")),
         }
     )
@@ -220,7 +232,7 @@ def _bind_cells(records: DataFrame, feed: FeedSpec) -> DataFrame:
         .selectExpr("file", "row_no", f"{csv_text.split_cells('record')} AS cells")
         .selectExpr("file", "row_no", "size(cells) > file.width AS overlong", f"{picked} AS cells")
         .selectExpr(
-            f"file.file_no * {ROWS_PER_FILE} + row_no AS load_seq",
+            f"{FIRST_LOAD_SEQ} + file.file_no * {ROWS_PER_FILE} + row_no AS load_seq",
             "file.file_name",
             "row_no",
             "file.year",

@@ -42,6 +42,12 @@ class Warehouse:
             return table.read()
         return self.spark.read.schema(ddl(spec.types)).parquet(self._export(spec).pattern)
 
+    def require(self, *specs: TableSpec) -> None:
+        """Fail unless these tables have been created, before any work is spent on changing them."""
+        absent = [spec.name for spec in specs if not self.table(spec).exists()]
+        if absent:
+            raise FileNotFoundError(f"{self.location} lacks {', '.join(absent)}; create it first")
+
     def create(self, replace: bool = False) -> None:
         """Create the five tables, empty. Existing ones are an error unless ``replace`` is set."""
         existing = [spec.name for spec in TABLES if self.table(spec).exists()]

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from quadrangle.cli import main
 from quadrangle.schema import DIRECTORY
 from quadrangle.sources.warehouse import read_table
@@ -24,6 +26,22 @@ def test_a_job_is_run_by_name_with_options(spark, awkward_dir, tmp_path):
     assert sorted(values(spark.read.parquet(saved), "year", "rank")) == [(2020, 1), (2020, 2)]
 
 
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("load directory {} hd2020.csv", "create it first"),
+        ("delete {} 1", "create it first"),
+        ("run best_repayment {}", "Path does not exist"),
+        ("run best_repayment {} yeer=2020", "no option 'yeer'"),
+        ("run best_repayment {} year=last", "written as JSON"),
+    ],
+)
+def test_a_mistake_is_explained_and_writes_nothing(spark, tmp_path, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main([argument.format(tmp_path) for argument in arguments.split()])
+    assert not list(tmp_path.iterdir())
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
     assert "Mean in-state and out-of-state tuition" in capsys.readouterr().out

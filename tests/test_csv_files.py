@@ -38,8 +38,9 @@ def cut_finely(configure, monkeypatch):
 
     def cut(split_bytes: int) -> None:
         configure("spark.sql.files.maxPartitionBytes", split_bytes)
-        monkeypatch.setattr(csv_files, "CHUNK_BYTES", 100)
-        monkeypatch.setattr(csv_files, "CHUNK_LINES", 3)
+        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
+        monkeypatch.setattr(csv_files, "CHUNK_BYTES", 20)
+        monkeypatch.setattr(csv_files, "RUNAWAY_BYTES", 1800)
 
     return cut
 

@@ -94,7 +94,7 @@ def test_medians_are_exact(spark):
     amounts = frame(spark, "group int, value decimal(10,2)", [*rows, (3, None), (99, None)])
     amounts = amounts.withColumn("block", block_of("value", MONEY_BLOCK))
     blocks = amounts.groupBy("group", "block").agg(F.count("value").alias("count"))
-    assert_same_rows(values(medians(amounts, blocks, "group", "value")), expected)
+    assert_same_rows(values(medians(amounts, blocks, "group", "value", Scratch(spark))), expected)
 
 
 def test_links_are_followed_down_long_chains_and_into_cycles(spark, no_broadcast):
