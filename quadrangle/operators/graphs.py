@@ -20,9 +20,9 @@ def follow_links(links: DataFrame, scratch: Scratch) -> DataFrame:
     they run into a cycle. Each pass lets a node jump as far as its target has already got. Chains
     that end have members at every distance, so a pass that ends none leaves only endless ones.
     """
-    paths = scratch.store(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
-    unfinished = paths.count()
-    while unfinished:
+    paths = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
+    unfinished = None
+    while True:
         onward = paths.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
         jumped = lookup(paths.where("NOT ended"), onward, "target", "node", "left").selectExpr(
             "node",
@@ -32,9 +32,8 @@ def follow_links(links: DataFrame, scratch: Scratch) -> DataFrame:
         )
         paths = scratch.store(paths.where("ended").unionByName(jumped))
         before, unfinished = unfinished, paths.where("NOT ended").count()
-        if unfinished == before:
-            break
-    return paths
+        if unfinished in (0, before):
+            return paths
 
 
 def _relabel(rows: DataFrame, column: str, row_id: str, roots: DataFrame) -> DataFrame:

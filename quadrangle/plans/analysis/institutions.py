@@ -91,7 +91,7 @@ def resolve_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     ``endless`` and have no final institution.
     """
     scratch = Scratch(spark, "successors")
-    mergers = keep_last(read_mergers(spark, data_dir), ["unitid"])
+    mergers = scratch.store(keep_last(read_mergers(spark, data_dir), ["unitid"]))
     paths = follow_links(mergers.selectExpr("unitid AS node", "newid AS target"), scratch)
     ends = paths.selectExpr(
         "node AS unitid",

@@ -99,10 +99,9 @@ def _chart_points(spark: SparkSession, location: str) -> DataFrame:
     trend = trend_series(spark, location).selectExpr(
         "'trend' AS chart", "metric AS choice", "carnegie_class AS line", "year", "value"
     )
-    measures = {**SAT_MEASURES, **ACT_MEASURES}
-    means = reports.means_by_state(reports.located_facts(spark, ADMISSIONS, location), measures, 0)
+    means = reports.score_means(spark, location, year=None)
     chart = F.when(F.col("line").isin(list(SAT_MEASURES)), "sat").otherwise("act")
-    scores = to_long(means, ["state AS choice", "year"], list(measures), "line")
+    scores = to_long(means, ["state AS choice", "year"], [*SAT_MEASURES, *ACT_MEASURES], "line")
     return trend.unionByName(scores.withColumn("chart", chart))
 
 

@@ -78,7 +78,10 @@ def publish_dashboard(spark: SparkSession, location: str, output: str) -> dict[s
         table.overwrite(report(spark, location))
         return report.__name__, table.read()
 
-    with _cached(reports.tuition_and_default_rates(spark, location, year=None)):
+    with (
+        _cached(reports.tuition_and_default_rates(spark, location, year=None)),
+        _cached(reports.score_means(spark, location, year=None)),
+    ):
         return dict(run_together(spark, [partial(publish, report) for report in REPORTS]))
 
 

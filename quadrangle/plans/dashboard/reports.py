@@ -7,7 +7,7 @@ report covers all years; with one, only that year's files are read.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,26 +146,40 @@ def counted_trend(facts: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("institutions"), *_trend_measures())
 
 
-def means_by_state(facts: DataFrame, measures: Mapping[str, str], places: int) -> DataFrame:
+def _means_by_state(facts: DataFrame, measures: Mapping[str, str], places: int) -> DataFrame:
     """Unweighted means per state and year. Null states and null means stay."""
     means = [mean_measure(stored, places).alias(name) for name, stored in measures.items()]
-    report = facts.groupBy("state", "year").agg(*means).select("state", *measures, "year")
-    return sort_report(report, "year", "state")
+    return facts.groupBy("state", "year").agg(*means)
+
+
+def _state_report(means: DataFrame, measures: Iterable[str]) -> DataFrame:
+    return sort_report(means.selectExpr("state", *measures, "year"), "year", "state")
 
 
 def completion_by_state(spark: SparkSession, location: str, year: int | None = None) -> DataFrame:
     """Mean completion rates per state and year, overall and for nine student groups."""
-    return means_by_state(located_facts(spark, COMPLETION, location, year), COMPLETION_MEASURES, 2)
+    facts = located_facts(spark, COMPLETION, location, year)
+    return _state_report(_means_by_state(facts, COMPLETION_MEASURES, 2), COMPLETION_MEASURES)
+
 
+def score_means(spark: SparkSession, location: str, year: int | None) -> DataFrame:
+    """The SAT and ACT means that two reports share. Spark computes only the columns in use."""
+    facts = located_facts(spark, ADMISSIONS, location, year)
+    return _means_by_state(facts, SAT_MEASURES | ACT_MEASURES, 0)
 
-def sat_by_state(spark: SparkSession, location: str, legacy_math_75th: bool = False) -> DataFrame:
+
+def sat_by_state(
+    spark: SparkSession, location: str, year: int | None = None, legacy_math_75th: bool = False
+) -> DataFrame:
     """Mean SAT scores per state and year: means of the reported percentiles, not quantiles.
 
     Older publications showed the verbal 25th percentile in the math 75th column by mistake.
     ``legacy_math_75th`` repeats that, for comparing with them.
     """
-    measures = SAT_MEASURES | ({"sat_math_75th_pct": "satvr25"} if legacy_math_75th else {})
-    return means_by_state(located_facts(spark, ADMISSIONS, location), measures, 0)
+    means = score_means(spark, location, year)
+    if legacy_math_75th:
+        means = means.withColumn("sat_math_75th_pct", F.col("sat_verbal_25th_pct"))
+    return _state_report(means, SAT_MEASURES)
 
 
 def legacy_sat_by_state(spark: SparkSession, location: str) -> DataFrame:
@@ -173,6 +187,6 @@ def legacy_sat_by_state(spark: SparkSession, location: str) -> DataFrame:
     return sat_by_state(spark, location, legacy_math_75th=True)
 
 
-def act_by_state(spark: SparkSession, location: str) -> DataFrame:
+def act_by_state(spark: SparkSession, location: str, year: int | None = None) -> DataFrame:
     """Mean ACT scores per state and year: means of the reported percentiles, not quantiles."""
-    return means_by_state(located_facts(spark, ADMISSIONS, location), ACT_MEASURES, 0)
+    return _state_report(score_means(spark, location, year), ACT_MEASURES)

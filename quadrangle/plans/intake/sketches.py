@@ -27,6 +27,7 @@ def approx_distinct_institutions(
     sketches = rows.groupBy("year").agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("unitid", SKETCH_BITS).alias("sketch")
     )
+    # The window runs over one small row per year.
     so_far = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     return publish(sketches, SKETCH_TABLE, output).select(
         "year",
@@ -45,14 +46,15 @@ def institutions_between(sketches: DataFrame, first_year: int, last_year: int) -
 def approx_frequent_ids(spark: SparkSession, data_dir: str, share: float = 0.015) -> DataFrame:
     """The ids that hold at least ``share`` of the scorecard feed; a load keeps one row per year.
 
-    A heavy-hitter sketch names a few hundred candidates, and a second pass counts only those, so
-    neither pass shuffles the ids.
+    A heavy-hitter sketch names at most ``2 / share`` candidates, and a second pass counts only
+    those, so neither pass shuffles the ids.
     """
     ids = read_staged(spark, SCORECARD_FEED, data_dir).select("unitid").dropna()
     candidate = F.when(F.col("unitid").isin(frequent_values(ids, "unitid", share / 2)), ids.unitid)
     return (
         ids.groupBy(candidate.alias("unitid"))
         .agg(F.count("*").alias("estimated_rows"))
+        # One row per candidate, and one for all other ids.
         .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
         .where(F.col("estimated_rows") >= share * F.col("total_rows"))
         .dropna()

@@ -114,26 +114,30 @@ def _chunks(
     spark: SparkSession, patterns: list[str], feed: FeedSpec, scratch: Scratch
 ) -> DataFrame:
     """The files as ``text``. A ``chunk`` is known by its file's path and its place in that file."""
+    files = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    split = ["_metadata.file_path", "_metadata.file_block_start AS start"]
-    chunk = "struct(file_path, start, number) AS chunk"
-    small = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True).where(is_small)
-    chunks = small.selectExpr(*split, "0L AS number", "content")
-
-    large = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    if not large.isEmpty():
-        in_split = Window.partitionBy("start", "file_path").orderBy("line_id")
-        bytes_so_far = F.sum(F.octet_length("value") + 1).over(in_split)
-        joined = r"array_join(sort_array(collect_list(struct(line_id, value))).value, '\n')"
-        cut = (
-            large.selectExpr(*split, "monotonically_increasing_id() AS line_id", "value")
-            .withColumn("number", F.floor(bytes_so_far / CHUNK_BYTES))
-            .groupBy("file_path", "start", "number")
-            .agg(F.expr(rf"binary(concat({joined}, '\n')) AS content"))
-        )
+    whole = ["_metadata.file_path", "0L AS start", "0L AS number", "content"]
+    chunks = files.where(is_small).selectExpr(*whole)
+    if large := files.where(~is_small).select("path").collect():
+        lines = spark.read.text([StoragePath(spark, f.path).pattern for f in large], lineSep="\n")
         # Two scans need not split a file alike, so both passes read one stored set of chunks.
-        chunks = chunks.unionByName(scratch.store(cut))
-    return chunks.selectExpr(chunk, f"{csv_text.decode('content', feed.encoding)} AS text")
+        chunks = chunks.unionByName(scratch.store(_cut(lines)))
+    text = csv_text.decode("content", feed.encoding)
+    return chunks.selectExpr("struct(file_path, start, number) AS chunk", f"{text} AS text")
+
+
+def _cut(lines: DataFrame) -> DataFrame:
+    """Pack the lines of each split of a text scan, in order, into chunks of ``CHUNK_BYTES``."""
+    split = ["_metadata.file_path", "_metadata.file_block_start AS start"]
+    in_split = Window.partitionBy("start", "file_path").orderBy("line_id")
+    bytes_so_far = F.sum(F.octet_length("value") + 1).over(in_split)
+    joined = r"array_join(sort_array(collect_list(struct(line_id, value))).value, '\n')"
+    return (
+        lines.selectExpr(*split, "monotonically_increasing_id() AS line_id", "value")
+        .withColumn("number", F.floor(bytes_so_far / CHUNK_BYTES))
+        .groupBy("file_path", "start", "number")
+        .agg(F.expr(rf"binary(concat({joined}, '\n')) AS content"))
+    )
 
 
 def _summaries(chunks: DataFrame) -> DataFrame:
