@@ -39,8 +39,8 @@ def _feed(args: argparse.Namespace) -> FeedSpec:
 def create(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Create the five tables, empty or filled from Parquet exports."""
     if args.exports:
-        return create_warehouse(spark, args.exports, args.warehouse, args.replace)
-    return Warehouse(spark, args.warehouse).create(args.replace)
+        return create_warehouse(spark, args.exports, args.warehouse, args.replace, args.buckets)
+    return Warehouse(spark, args.warehouse).create(args.replace, args.buckets)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -125,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 
     creating = command(create, "warehouse")
     creating.add_argument("--from", dest="exports", metavar="FOLDER")
+    creating.add_argument("--buckets", type=int, help="store all tables in as many buckets of ids")
     for sub in (creating, command(from_database, "warehouse")):
         sub.add_argument("--replace", action="store_true", help="start existing tables afresh")
     command(load, "feed", "warehouse").add_argument("files", nargs="+")

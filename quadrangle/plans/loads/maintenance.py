@@ -17,7 +17,11 @@ from quadrangle.sources.warehouse import Warehouse, output_folder, read_table, t
 
 
 def create_warehouse(
-    spark: SparkSession, data_dir: str, location: str | None = None, replace: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    replace: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Create the five tables, fill them from the exports in ``data_dir`` and describe them.
 
@@ -25,7 +29,7 @@ def create_warehouse(
     """
     warehouse = output_folder(spark, location)
     exports = {spec: read_table(spark, spec, data_dir) for spec in TABLES}
-    warehouse.create(replace)
+    warehouse.create(replace, buckets)
     run_together(spark, [partial(warehouse.table(s).overwrite, exports[s]) for s in TABLES])
     return describe_warehouse(spark, warehouse.location)
 
@@ -57,11 +61,13 @@ def _all_keys(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def rebuild_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def rebuild_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Empty the five tables, reload the whole staged history and count rows per year and state."""
     warehouse = output_folder(spark, location)
     history = {feed: read_staged(spark, feed, data_dir) for feed in FEEDS}
-    warehouse.create(replace=True)
+    warehouse.create(replace=True, buckets=buckets)
     for feed, rows in history.items():
         load_rows(warehouse, feed, rows)
     located = join_dimension(_all_keys(warehouse), warehouse.read(DIRECTORY), state="stabbr")

@@ -31,11 +31,12 @@ def hold_unlisted(warehouse: Warehouse, rows: DataFrame) -> None:
 def release_listed(warehouse: Warehouse) -> DataFrame:
     """Load the held rows whose institution is now listed, and return the keys written per table.
 
-    Rows leave the holding table only after they are loaded, so a stop loses none.
+    A held row does not overwrite a later one that was loaded meanwhile. Rows leave the holding
+    table only after they are loaded, so a stop loses none.
     """
     holding = holding_table(warehouse)
     released = warehouse.side_table("released_keys")
-    with prepare_load(warehouse, SCORECARD_FEED, holding.read()) as load:
+    with prepare_load(warehouse, SCORECARD_FEED, holding.read(), in_sequence=True) as load:
         keys = union_all(
             load.accepted(spec).selectExpr(f"'{spec.name}' AS table_name", *FACT_KEY)
             for spec in FACTS

@@ -42,11 +42,15 @@ class StoragePath:
     def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
+    @property
+    def qualified(self) -> str:
+        """The path in full, with its scheme."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     @property
     def scan_path(self) -> str:
         """The path as a scan reports it in ``_metadata.file_path``."""
-        qualified = self.file_system.makeQualified(self.hadoop_path).toString()
-        return StoragePath(self.spark, qualified).hadoop_path.toUri().toString()
+        return StoragePath(self.spark, self.qualified).hadoop_path.toUri().toString()
 
     @cached_property
     def file_system(self):

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.schema import ddl
+from quadrangle.sources.buckets import Buckets
 from quadrangle.sources.storage import StoragePath
 
 
@@ -48,6 +49,7 @@ class Version:
 
     columns: dict[str, str]
     by_year: bool = False
+    buckets: int | None = None
     constraints: dict = field(default_factory=dict)
     source: str | None = None
     source_version: int | None = None
@@ -85,16 +87,14 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return self._rows(version, version.columns | extra_columns)
 
-    def create(self, columns: dict[str, str], constraints: dict, source: str | None = None) -> None:
-        """Start afresh: empty, or as a copy-on-write clone of a table or of plain Parquet data."""
+    def create(self, fresh: Version) -> None:
+        """Start afresh: empty, or as a copy-on-write clone if ``fresh`` has a source."""
         previous = self.version()
-        origin = Table(StoragePath(self.path.spark, source)).version() if source else None
-        fresh = Version(columns, self._by_year, constraints, source, origin and origin.number)
         self._commit(replace(fresh, number=previous.number if previous else 0))
 
     def create_if_absent(self, columns: dict[str, str]) -> None:
         if not self.exists():
-            self.create(columns, {})
+            self.create(Version(columns, self._by_year))
 
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace all rows."""
@@ -140,7 +140,9 @@ class Table:
         if version.source:
             rows, replaced = self._source_rows(version, columns), version.replaced_years
             parts.append(rows.where(~F.col("year").isin(replaced)) if replaced else rows)
-        if version.folders:
+        if version.folders and version.buckets:
+            parts.append(self._buckets(version).read(version.folders, columns))
+        elif version.folders:
             folders = [(self._data / folder).pattern for folder in version.folders]
             reader = spark.read.schema(ddl(columns)).option("basePath", self._data.uri)
             parts.append(reader.parquet(*folders).selectExpr(*columns))
@@ -157,11 +159,18 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[Version, list[str]]:
         version = self.version() or Version(dict(rows.dtypes), self._by_year)
-        folder = f"write={uuid.uuid4()}"
-        writer = rows.write.partitionBy("year") if version.by_year else rows.write
-        writer.parquet((self._data / folder).uri)
+        write_id = str(uuid.uuid4())
+        folder = f"write={write_id}"
+        if version.buckets:
+            self._buckets(version).write(rows, write_id)
+        else:
+            writer = rows.write.partitionBy("year") if version.by_year else rows.write
+            writer.parquet((self._data / folder).uri)
         return version, self._parts(folder, version)
 
+    def _buckets(self, version: Version) -> Buckets:
+        return Buckets(self._data, version.buckets, version.by_year)
+
     def _parts(self, folder: str, version: Version) -> list[str]:
         if not version.by_year:
             return [folder]

@@ -11,7 +11,7 @@ from quadrangle.schema import TABLES, TableSpec, ddl
 from quadrangle.session import run_together
 from quadrangle.sources.scratch import new_folder
 from quadrangle.sources.storage import StoragePath
-from quadrangle.sources.table import Table
+from quadrangle.sources.table import Table, Version
 
 
 class Warehouse:
@@ -48,13 +48,17 @@ class Warehouse:
         if absent:
             raise FileNotFoundError(f"{self.location} lacks {', '.join(absent)}; create it first")
 
-    def create(self, replace: bool = False) -> None:
-        """Create the five tables, empty. Existing ones are an error unless ``replace`` is set."""
+    def create(self, replace: bool = False, buckets: int | None = None) -> None:
+        """Create the five tables, empty. Existing ones are an error unless ``replace`` is set.
+
+        Give ``buckets`` if the directory will be too large to broadcast. Each load then shuffles
+        its rows once more, and no report has to shuffle them at all.
+        """
         existing = [spec.name for spec in TABLES if self.table(spec).exists()]
         if existing and not replace:
             raise FileExistsError(f"{self.location} already holds {', '.join(existing)}")
         for spec in reversed(TABLES):
-            self.table(spec).create(spec.types, _constraints(spec))
+            self.table(spec).create(_declared(spec, buckets=buckets))
 
     def clone(self, *specs: TableSpec) -> Warehouse:
         """A private copy of these tables, or of all five, in the cluster's shared folder.
@@ -65,8 +69,10 @@ class Warehouse:
         copy = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
 
         def clone_table(spec: TableSpec) -> None:
-            source = self.table(spec).path if self.table(spec).exists() else self._export(spec)
-            copy.table(spec).create(spec.types, _constraints(spec), source.uri)
+            origin = {"source": self._export(spec).uri}
+            if present := self.table(spec).version():
+                origin = {"source": self.table(spec).path.uri, "source_version": present.number}
+            copy.table(spec).create(_declared(spec, **origin))
 
         run_together(self.spark, [partial(clone_table, spec) for spec in specs or TABLES])
         return copy
@@ -75,9 +81,11 @@ class Warehouse:
         return self.path / f"{spec.name}.parquet"
 
 
-def _constraints(spec: TableSpec) -> dict:
+def _declared(spec: TableSpec, **storage) -> Version:
+    """A table's first version, which carries its key and rules for anyone who inspects it."""
     columns = [{rule: value for rule, value in asdict(c).items() if value} for c in spec.columns]
-    return {"key": spec.key, "parent": spec.parent, "columns": columns}
+    constraints = {"key": spec.key, "parent": spec.parent, "columns": columns}
+    return Version(spec.types, spec.by_year, constraints=constraints, **storage)
 
 
 def read_table(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame:
