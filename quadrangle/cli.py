@@ -55,7 +55,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream staged rows from a landing folder into the warehouse."""
-    stream = read_landing(spark, _feed(args), args.landing, args.batch_size)
+    stream = read_landing(spark, _feed(args), args.landing, args.batch_bytes)
     warehouse = Warehouse(spark, args.warehouse)
     start_load(warehouse, _feed(args), stream, args.checkpoint, args.every).awaitTermination()
 
@@ -132,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     command(refresh, "warehouse", "inbox")
     following = command(follow, "feed", "warehouse", "landing", "checkpoint")
     following.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
-    following.add_argument("--batch-size", metavar="BYTES", help="per batch, as in '200g'")
+    following.add_argument("--batch-bytes", type=int, help="how much to read in one batch")
     command(publish, "warehouse", "output")
     command(export, "warehouse", "output").add_argument("year", type=int)
     command(delete, "warehouse").add_argument("unitids", nargs="+", type=int)

@@ -1,8 +1,13 @@
-"""How large a frame is, by the planner's own estimate. No job is run."""
+"""Choices that depend on how large a frame is, by the planner's own estimate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Spreading costs a shuffle, which pays if this many times more tasks get this many bytes each.
+MIN_GAIN = 4
+MIN_TASK_BYTES = 2**19
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -12,3 +17,20 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast the table, by ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Before costly work on each row, share a scan among the cores if it would leave most idle.
+
+    That happens with a file of few Parquet row groups, as a row group cannot be split. An input
+    that is large enough to fill the cores stays where it is.
+    """
+    if rows.isStreaming:
+        return rows
+    spark = rows.sparkSession
+    size, cores = estimated_bytes(rows), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    if tasks < MIN_GAIN or size * MIN_GAIN > cores * spark._jconf.filesMaxPartitionBytes():
+        return rows
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks, row_id) if busy * MIN_GAIN <= tasks else rows

@@ -1,6 +1,6 @@
 """Typing the text cells of a feed and judging them by the rules of the tables they go to.
 
-Everything happens in two projections, so judging needs no shuffle and a bad row never stops a job.
+Everything happens in two projections, and a bad row never stops a job.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.functions.cells import cell_value, is_unreadable
+from quadrangle.operators.sizing import spread
 from quadrangle.schema import YEAR, ColumnSpec, FeedSpec, TableSpec
 
 # A plain comma. The lambda keeps the rules out of whole-stage code generation, which would put all
@@ -84,9 +85,11 @@ def judge(rows: DataFrame, feed: FeedSpec) -> DataFrame:
       commas. It is empty for a valid row.
     * ``<subject>_cells`` holds the table's cells as they were delivered, for invalid rows only.
 
-    If ``rows`` has a column ``defect``, a row that has one is invalid for that reason alone.
+    Rows that were read from files may have a ``defect``, which makes them invalid by itself.
     """
     types = dict(rows.dtypes)
+    from_files = "defect" in types
+    rows = rows if from_files else spread(rows, "load_seq")
     columns = dict.fromkeys(c for table in feed.tables for c in _incoming_columns(table))
     texts = [column for column in columns if types[column.name] == "string"]
 
@@ -95,7 +98,7 @@ def judge(rows: DataFrame, feed: FeedSpec) -> DataFrame:
         own = sorted(_incoming_columns(table), key=lambda column: f"{column.name}:")
         checks = filter(None, (_violation(column, column in texts, feed) for column in own))
         broken = f"concat_ws({_COMMA}, {', '.join(checks)})"
-        if "defect" in types:
+        if from_files:
             broken = f"coalesce(defect, {broken})"
         pairs = ", ".join(f"'{c.name}', {_delivered(c.name)}" for c in own if c in texts)
         cells = f"IF({broken} = '', NULL, to_json(named_struct({pairs})))"

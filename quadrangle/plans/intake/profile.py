@@ -17,6 +17,7 @@ from quadrangle.functions.cells import (
     to_number,
 )
 from quadrangle.operators.joins import flag_listed
+from quadrangle.operators.sizing import spread
 from quadrangle.operators.validation import valid_rows
 from quadrangle.schema import CARNEGIE_CLASSES, DIRECTORY, DIRECTORY_FEED, FACT_KEY, SCORECARD_FEED
 from quadrangle.sources.staged import read_staged, with_file_year
@@ -25,9 +26,8 @@ from quadrangle.sources.warehouse import read_table
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scorecard column and year: its missing, numeric and other cells, and its number range."""
-    cells = read_staged(spark, SCORECARD_FEED, data_dir).unpivot(
-        "year", SCORECARD_FEED.cells, "column_name", "cell"
-    )
+    staged = spread(read_staged(spark, SCORECARD_FEED, data_dir), "load_seq")
+    cells = staged.unpivot("year", SCORECARD_FEED.cells, "column_name", "cell")
     classified = (
         cells.selectExpr("year", "column_name", f"{normalize_nulls('cell')} AS cell")
         .selectExpr("*", f"{to_number('cell')} AS number")
@@ -81,7 +81,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = normalized_array(SCORECARD_FEED.cells)
     rows = read_staged(spark, SCORECARD_FEED, data_dir).dropna(subset=FACT_KEY)
     return (
-        rows.withColumn("version", F.expr(f"unhex(sha2(to_json({cells}), 256))"))
+        spread(rows, "load_seq")
+        .withColumn("version", F.expr(f"unhex(sha2(to_json({cells}), 256))"))
         .groupBy(*FACT_KEY)
         .agg(
             F.count("*").alias("row_count"),

@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrangle.functions.cells import array_of
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.validation import is_valid, judge
 from quadrangle.schema import DIRECTORY, FACTS, FIGURE_TABLES, MONEY, SCORECARD_FEED
@@ -39,8 +40,8 @@ _IS_AMOUNT = f"figure IN ({', '.join(str(FIGURES.index(name)) for name in AMOUNT
 
 
 def _scaled(value: str) -> str:
-    """The inverse hyperbolic sine is a logarithm that also takes zero and negative amounts."""
-    return f"IF({_IS_AMOUNT}, asinh({value}), {value})"
+    """An amount on a logarithmic scale that also takes zero and negative ones; others as is."""
+    return f"IF({_IS_AMOUNT}, sign({value}) * log1p(abs({value})), {value})"
 
 
 def _per_figure(template: str) -> str:
@@ -134,6 +135,6 @@ def flag_unusual_reports(
     unusual = _score_figures(rows, *learned).where(F.col("score") > threshold)
     return unusual.selectExpr(
         *("load_seq", "file_name", "unitid", "year"),
-        f"{_per_figure(repr('{}'))}[figure] AS column_name",
+        f"{array_of(FIGURES)}[figure] AS column_name",
         *("value", "usual_low", "usual_high", "basis", "score"),
     )

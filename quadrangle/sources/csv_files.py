@@ -146,6 +146,7 @@ def _summaries(chunks: DataFrame) -> DataFrame:
     split = chunks.selectExpr(
         "chunk",
         "octet_length(text) AS bytes",
+        r"startswith(text, '\n') OR startswith(text, '\r\n') AS starts_blank",
         *(f"{csv_text.split_records('text', inside)} AS {case}" for case, inside in cases.items()),
     )
     figures = []
@@ -153,7 +154,7 @@ def _summaries(chunks: DataFrame) -> DataFrame:
         ends_open = csv_text.is_unfinished(f"try_element_at({case}, -1)")
         figures.append(f"size({case}) - int({inside}) AS begun_if_{case}")
         figures.append(f"coalesce({ends_open}, false) AS open_if_{case}")
-    first_record = "IF(chunk.start = 0, get(outside, 0), NULL) AS first_record"
+    first_record = "IF(chunk.start > 0 OR starts_blank, NULL, get(outside, 0)) AS first_record"
     return split.selectExpr("chunk", "bytes", first_record, *figures)
 
 

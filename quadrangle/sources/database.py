@@ -7,20 +7,32 @@ passes through one process, and a task that is run again writes the same rows ag
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.operators.validation import rule_breaches
 from quadrangle.schema import TableSpec
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.quadrangle.jdbc."
 TRANSACTION_ROWS = 500
 
+# The embedded database writes no log file, looks for a deadlock after two seconds and not twenty,
+# and gathers no statistics in the background, which would have its triggers compiled again.
+EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.locks.deadlockTimeout": "2",
+    "derby.storage.indexStats.auto": "false",
+}
+
 
 class Postgres:
     text_type = "text"
@@ -44,14 +56,17 @@ class Derby:
     def upsert_on_insert(intake: str, spec: TableSpec) -> list[str]:
         on_insert = f"AFTER INSERT ON {intake} REFERENCING NEW AS incoming FOR EACH ROW"
         same_key = " AND ".join(f'"{name}" = incoming."{name}"' for name in spec.key)
+        is_new = f"NOT EXISTS (SELECT 1 FROM {spec.name} WHERE {same_key})"
         changes = ", ".join(f'"{name}" = incoming."{name}"' for name in _non_key(spec))
         values = ", ".join(f'incoming."{name}"' for name in spec.names)
         return [
             f"CREATE TRIGGER {intake}_update {on_insert} "
             f"UPDATE {spec.name} SET {changes} WHERE {same_key}",
             f"CREATE TRIGGER {intake}_insert {on_insert} "
-            f"WHEN (NOT EXISTS (SELECT 1 FROM {spec.name} WHERE {same_key})) "
+            f'WHEN (incoming."unitid" IS NOT NULL AND {is_new}) '
             f"INSERT INTO {spec.name} VALUES ({values})",
+            # A row that changes nothing has the triggers compiled now, not by all tasks at once.
+            f'INSERT INTO {intake} ("unitid") VALUES (NULL)',
         ]
 
 
@@ -99,7 +114,8 @@ class Database:
         is_local = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
         if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_local:
             return cls.from_session(spark)
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+        for name, value in EMBEDDED_SETTINGS.items():
+            spark._jvm.System.setProperty(name, value)
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def has_table(self, spec: TableSpec) -> bool:
@@ -131,17 +147,18 @@ class Database:
         )
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Insert or wholly replace ``rows``, whose keys are unique, at most 500 per transaction."""
-        intake = f"intake_{uuid.uuid4().hex}"
-        self.execute(f"CREATE TABLE {intake} ({self._columns(spec)})")
+        """Insert or wholly replace ``rows``, whose keys are unique, at most 500 per transaction.
+
+        No two tasks share a key, but a database can still deadlock on its own catalog, as Derby
+        does if several of them recompile a trigger. The rows are then sent again in one stream.
+        """
         try:
-            self.execute(*self._dialect.upsert_on_insert(intake, spec))
-            # With no isolation level, Spark commits every batch instead of once per task.
-            options = {"batchsize": str(TRANSACTION_ROWS), "isolationLevel": "NONE"}
-            shares = rows.select(*spec.names).repartition(self.connections, "unitid")
-            shares.write.jdbc(self.url, intake, "append", {**self.properties, **options})
-        finally:
-            self.execute(f"DROP TABLE {intake}")
+            self._send(spec, rows, self.connections)
+        except Py4JJavaError as error:
+            if "deadlock" not in str(error):
+                raise
+            log.warning("deadlock while writing %s; writing again on one connection", spec.name)
+            self._send(spec, rows, 1)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table in its declared types, read in parallel by ranges of ``unitid``."""
@@ -165,6 +182,18 @@ class Database:
             finally:
                 connection.rollback()
 
+    def _send(self, spec: TableSpec, rows: DataFrame, connections: int) -> None:
+        intake = f"intake_{uuid.uuid4().hex}"
+        self.execute(f"CREATE TABLE {intake} ({self._columns(spec, strict=False)})")
+        try:
+            self.execute(*self._dialect.upsert_on_insert(intake, spec))
+            # With no isolation level, Spark commits every batch instead of once per task.
+            options = {"batchsize": str(TRANSACTION_ROWS), "isolationLevel": "NONE"}
+            shares = rows.select(*spec.names).repartition(connections, "unitid")
+            shares.write.jdbc(self.url, intake, "append", {**self.properties, **options})
+        finally:
+            self.execute(f"DROP TABLE {intake}")
+
     @property
     def _dialect(self):
         kind = self.url.removeprefix("jdbc:").partition(":")[0]
@@ -178,9 +207,10 @@ class Database:
         properties.update(self.properties)
         return java.sql.DriverManager.getConnection(self.url, properties)
 
-    def _columns(self, spec: TableSpec) -> str:
+    def _columns(self, spec: TableSpec, strict: bool = True) -> str:
         types = {"string": self._dialect.text_type, "float": "real"}
         return ", ".join(
-            f'"{c.name}" {types.get(c.data_type, c.data_type)}{" NOT NULL" if c.required else ""}'
+            f'"{c.name}" {types.get(c.data_type, c.data_type)}'
+            + (" NOT NULL" if strict and c.required else "")
             for c in spec.columns
         )

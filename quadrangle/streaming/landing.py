@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quadrangle.operators.sizing import spread
 from quadrangle.schema import FeedSpec, ddl
 from quadrangle.session import run_together
 from quadrangle.sources.scratch import Scratch
@@ -20,7 +21,7 @@ REPLAY_DROPS = 3
 
 
 def read_landing(
-    spark: SparkSession, feed: FeedSpec, landing: object, max_bytes_per_batch: str | None = None
+    spark: SparkSession, feed: FeedSpec, landing: object, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The stream of a feed's staged rows, which arrive as Parquet files anywhere below a folder."""
     reader = spark.readStream.schema(ddl(staged_columns(feed))).option("recursiveFileLookup", True)
@@ -58,7 +59,8 @@ def _write_drops(rows: DataFrame, folder: StoragePath, drops: int) -> None:
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     span = ((last or 0) - (first or 0)) // drops + 1
     drop = F.least(F.floor((arrival - (first or 0)) / span), F.lit(drops - 1))
-    rows.drop("year").withColumn("drop", drop).write.partitionBy("drop").parquet(folder.uri)
+    landed = spread(rows.drop("year"), "load_seq")
+    landed.withColumn("drop", drop).write.partitionBy("drop").parquet(folder.uri)
 
 
 def replay(

@@ -114,6 +114,7 @@ def _archive(random: Random, feed: FeedSpec, name_of) -> list[dict]:
         name_of(2022, "b"): csv_records(feed, rows(3), feed.headers[1:-1]),
         name_of(2019): csv_records(feed, ["3,4"], ["UNITID", *feed.headers]),
         name_of(2204): csv_records(feed, rows(3)),
+        name_of(2018): [b"\r\n", *csv_records(feed, ["3"])],
         "x.csv": csv_records(feed, rows(3)),
         name_of(2021): unterminated,
     }

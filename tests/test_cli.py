@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import pytest
 
 from quadrangle.cli import main
 from quadrangle.schema import DIRECTORY
 from quadrangle.sources.warehouse import read_table
-from tests.support import values
+from tests.support import directory_file, values, write_tables
 from tests.worked_example import write_inbox
 
 
@@ -20,6 +21,19 @@ def test_create_load_and_delete(spark, tmp_path, capsys):
     assert sorted(values(read_table(spark, DIRECTORY, location), "unitid")) == [(4,), (5,), (7,)]
 
 
+def test_a_landing_folder_is_followed_in_batches_of_a_given_size(warehouse, tmp_path):
+    landing, checkpoint = tmp_path / "landing", tmp_path / "checkpoint"
+    landing.mkdir()
+    for unitid in (1, 2):
+        row = {"file_name": directory_file(2020), "unitid": unitid, "instnm": "A"}
+        staged = write_tables(tmp_path / str(unitid), directory_feed=[row])
+        shutil.copy(f"{staged}/directory_feed.parquet", landing / f"{unitid}.parquet")
+    folders = [warehouse.location, str(landing), str(checkpoint)]
+    main(["follow", "directory", *folders, "--batch-bytes", "100"])
+    assert sorted(values(warehouse.read(DIRECTORY), "unitid")) == [(1,), (2,)]
+    assert list(warehouse.table(DIRECTORY).version().progress.values()) == [1]
+
+
 def test_a_job_is_run_by_name_with_options(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "best")
     main(["run", "best_repayment", awkward_dir, "year=2020", "k=2", "--save", saved])

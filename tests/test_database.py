@@ -59,6 +59,21 @@ def test_a_warehouse_goes_there_and_back_with_its_constraints(spark, tables, dat
     assert database.read(FINANCIAL).isEmpty()
 
 
+def test_a_deadlocked_upsert_is_sent_again_on_one_connection(spark, tables, database, monkeypatch):
+    rows = Warehouse(spark, tables(directory=[{"unitid": 1, "instnm": "A"}])).read(DIRECTORY)
+    send = Database._send
+
+    def deadlocking(self, spec, rows, connections):
+        send(self, spec, rows, connections)
+        if connections > 1:
+            # Provokes a database error that reads like the real one.
+            self.execute('DROP TABLE "deadlock"')
+
+    monkeypatch.setattr(Database, "_send", deadlocking)
+    database.create_table(DIRECTORY, rows)
+    assert values(database.read(DIRECTORY)) == values(rows)
+
+
 def test_settings_come_from_the_session_and_connection_errors_are_raised(
     spark, empty_dir, configure
 ):

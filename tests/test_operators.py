@@ -14,7 +14,7 @@ from quadrangle.operators.graphs import connected_components, follow_links
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.merge import keep_last, merge_actions, upsert
 from quadrangle.operators.ranking import MONEY_BLOCK, block_of, medians, with_row_numbers
-from quadrangle.operators.sizing import estimated_bytes
+from quadrangle.operators.sizing import MIN_GAIN, estimated_bytes, spread
 from quadrangle.sources.scratch import Scratch
 from tests.support import assert_same_rows, frame, physical_plan, values
 
@@ -73,6 +73,16 @@ def test_a_small_table_is_broadcast_and_not_salted(spark, flooded):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize(("files", "shuffled"), [(1, True), (8, False)])
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, files, shuffled):
+    if spark.sparkContext.defaultParallelism < MIN_GAIN:
+        pytest.skip("too few cores for spreading to pay")
+    folder = str(tmp_path / "rows")
+    spark.range(400_000, numPartitions=files).selectExpr("xxhash64(id) AS id").write.parquet(folder)
+    rows = spread(spark.read.parquet(folder), "id")
+    assert ("Exchange" in physical_plan(rows), rows.count()) == (shuffled, 400_000)
+
+
 def test_row_numbers_hold_for_any_spread_of_the_sequence(spark):
     random = Random(1)
     sequence = {-(2**63), 2**63 - 1, 2**63 - 2, *range(2**16 - 20, 2**16 + 20), *range(-5, 5)}
