@@ -48,9 +48,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -
     hot = F.col(key).isin(frequent_values(rows, key, HOT_SHARE)) | F.col(key).isNull()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(hot, max(tasks, MIN_SALTS)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    # The key is generated anew with each salt. Were it passed through from a table that is already
+    # partitioned by it, Spark could keep to that partitioning and ignore the salt.
+    copies = F.transform(F.sequence(F.lit(0), salts - 1), lambda n: F.struct(key, n.alias("_salt")))
+    repeated = table.select(*(name for name in table.columns if name != key), F.inline(copies))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def keep_listed(rows: DataFrame, directory: DataFrame) -> DataFrame:

@@ -20,12 +20,12 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
-    """Before costly work on each row, share a scan among the cores if it would leave most idle.
+    """Before costly work on each row, share out a file scan that would leave most cores idle.
 
     That happens with a file of few Parquet row groups, as a row group cannot be split. An input
     that is large enough to fill the cores stays where it is.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or not rows.inputFiles():
         return rows
     spark = rows.sparkSession
     size, cores = estimated_bytes(rows), spark.sparkContext.defaultParallelism

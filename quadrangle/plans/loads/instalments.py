@@ -33,14 +33,18 @@ class StopPoint(NamedTuple):
 def _cuts(warehouse: Warehouse, rows: DataFrame, job: str, instalments: int) -> list[int]:
     """The ``load_seq`` before the first instalment and at the end of each, fixed once per job."""
     plan = warehouse.path / "instalments" / f"{job}.json"
+    shares = [number / instalments for number in range(1, instalments + 1)]
+    first, last, quantiles = rows.agg(
+        F.min("load_seq"), F.max("load_seq"), F.percentile_approx("load_seq", shares, 1000)
+    ).first()
+    if first is None:
+        return []
     if not plan.exists():
-        shares = [number / instalments for number in range(1, instalments + 1)]
-        first, last, quantiles = rows.agg(
-            F.min("load_seq"), F.max("load_seq"), F.percentile_approx("load_seq", shares, 1000)
-        ).first()
-        inner = sorted({cut for cut in (quantiles or [])[:-1] if first <= cut < last})
-        plan.write_json([] if first is None else [first - 1, *inner, last])
-    return plan.read_json()
+        plan.write_json([first - 1, *sorted({*quantiles[:-1], last})])
+    cuts = plan.read_json()
+    if (cuts[0], cuts[-1]) != (first - 1, last):
+        raise ValueError(f"the load {job!r} was begun on other rows; give these a new name")
+    return cuts
 
 
 def load_in_instalments(

@@ -6,17 +6,14 @@ all of that id's rows in one state partition for good, so they wait in a table i
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadrangle.operators.joins import keep_listed, keep_unlisted, lookup
+from quadrangle.operators.joins import flag_listed, keep_listed, keep_unlisted, lookup
 from quadrangle.operators.reshape import union_all
 from quadrangle.operators.validation import valid_rows
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, SCORECARD_FEED
-from quadrangle.session import run_together
 from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.staged import staged_columns
 from quadrangle.sources.table import Step
@@ -28,7 +25,8 @@ class OrphanRelease:
     """Three tables in a warehouse, and the query that keeps them.
 
     ``arrivals`` has the time of each institution's earliest valid directory row. ``waiting`` and
-    ``released`` hold whole scorecard rows, ready to be loaded.
+    ``released`` hold whole scorecard rows, ready to be loaded. The tables belong with one
+    checkpoint: a query with a new one would hold the same rows a second time.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -49,27 +47,26 @@ class OrphanRelease:
         for table in (self.waiting, self.released):
             table.create_if_absent({**staged_columns(SCORECARD_FEED), "year": "smallint"})
         valid = valid_rows(directory, DIRECTORY_FEED)
-        entries = valid.selectExpr("unitid", "received_at AS listed_at")
+        entries = valid.selectExpr("load_seq", "unitid", "received_at AS listed_at")
         return start_batches(union_all([scorecard, entries]), self._take, checkpoint, interval)
 
     def _take(self, batch: DataFrame, step: Step) -> None:
         """``waiting`` is written last: until then, a batch that is run again sees what it saw."""
         if self.waiting.has_done(step):
             return
-        directory = self._warehouse.read(DIRECTORY)
-        rows = keep_unlisted(batch.where("load_seq IS NOT NULL").drop("listed_at"), directory)
+        flagged = flag_listed(batch.where("unitid IS NOT NULL"), self._warehouse.read(DIRECTORY))
+        is_entry = F.col("listed_at").isNotNull()
         with Scratch(batch.sparkSession, "orphans") as scratch:
-            orphans, _ = run_together(
-                batch.sparkSession, [partial(scratch.store, rows), partial(self._note, batch, step)]
-            )
-            held, arrivals = self.waiting.read().unionByName(orphans), self.arrivals.read()
+            relevant = scratch.store(flagged.where(is_entry | ~F.col("listed")).drop("listed"))
+            self._note_arrivals(relevant.where(is_entry).select("unitid", "listed_at"), step)
+            held = self.waiting.read().unionByName(relevant.where(~is_entry).drop("listed_at"))
+            arrivals = self.arrivals.read()
             if not self.released.has_done(step):
                 self.released.append(keep_listed(held, arrivals), step)
             self.waiting.overwrite(keep_unlisted(held, arrivals), step)
 
-    def _note(self, batch: DataFrame, step: Step) -> None:
+    def _note_arrivals(self, entries: DataFrame, step: Step) -> None:
         if not self.arrivals.has_done(step):
-            entries = batch.where("load_seq IS NULL").select("unitid", "listed_at")
             known = entries.unionByName(self.arrivals.read()).groupBy("unitid")
             self.arrivals.overwrite(known.agg(F.min("listed_at").alias("listed_at")), step)
 

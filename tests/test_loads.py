@@ -104,6 +104,8 @@ def test_instalments_survive_stops_wherever_they_fall(
     assert run(instalments=9) == [1, 2]
     assert run(3) == []
     assert contents(clone) == contents(uninterrupted)
+    with pytest.raises(ValueError, match="begun on other rows"):
+        load_in_instalments(clone, SCORECARD_FEED, staged.where("load_seq < 0"), "job", 3)
 
 
 def test_a_stopped_deletion_leaves_no_orphans(spark, tables, stop_before_commit):

@@ -61,9 +61,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, flooded, no_broadcast, how):
     assert Counter(values(salted)) == Counter(values(flooded.join(table, "unitid", how)))
 
 
-def test_a_salted_lookup_spreads_hot_and_null_ids(spark, flooded, no_broadcast, configure):
+@pytest.mark.parametrize("by_id", [False, True], ids=["plain", "partitioned by id"])
+def test_a_salted_lookup_spreads_hot_and_null_ids(spark, flooded, no_broadcast, configure, by_id):
     configure("spark.sql.adaptive.enabled", False)
-    joined = lookup(flooded, spark.range(9_000).toDF("unitid"), "unitid", "id", "left")
+    table = spark.range(9_000).toDF("unitid")
+    table = table.repartition(8, "unitid") if by_id else table
+    joined = lookup(flooded, table, "unitid", "id", "left")
     per_task = Counter(values(joined.select(F.spark_partition_id())))
     assert max(per_task.values()) < 1.5 * 9_000 / 8
 
