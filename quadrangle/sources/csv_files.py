@@ -90,15 +90,19 @@ def read_feed(
     files = spark.createDataFrame(pa.table(listing), schema)
 
     chunks = _chunks(spark, sorted({location.pattern for location in locations}), feed, scratch)
-    index = scratch.store(with_file_status(_place_chunks(_summaries(chunks), files), feed))
-    refusal = "IF(status = 'ok', NULL, struct(file_no, file_name, status, missing_columns))"
-    refusals, straddling = index.selectExpr(f"collect_set({refusal})", "bool_or(inside)").first()
-    refused = [Refusal(*entry[1:]) for entry in sorted(refusals)]
+    index = scratch.store(_place_chunks(_summaries(chunks), files))
+    record_cut, header_cut = index.selectExpr("any(inside)", "any(inside AND before = 1)").first()
+    if header_cut:
+        index = scratch.store(_with_whole_headers(index, chunks))
+    index = with_file_status(index, feed)
+
+    bad = index.where("status != 'ok'").select("file_no", "file_name", "status", "missing_columns")
+    refused = [Refusal(*entry[1:]) for entry in sorted(bad.distinct().collect())]
     for entry in refused:
         log.warning("refused %s: %s %s", entry.file_name, entry.status, entry.missing_columns or "")
 
-    records = _records(chunks, _layouts(index.where("status = 'ok'"), feed))
-    return FeedFiles(_bind_cells(_mend(records) if straddling else records, feed), refused)
+    records = _records(chunks, _layouts(index.where("status = 'ok'"), feed)).where("row_no >= 0")
+    return FeedFiles(_bind_cells(_mend(records) if record_cut else records, feed), refused)
 
 
 def with_file_status(files: DataFrame, feed: FeedSpec) -> DataFrame:
@@ -195,6 +199,18 @@ def _place_chunks(summaries: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _with_whole_headers(index: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Read the headers again, for the rare case that one straddles chunks."""
+    openings = index.where("before = 0 OR inside AND before = 1").selectExpr(
+        "chunk", "inside", "ends_inside", "before", "file_no AS file"
+    )
+    headers = _mend(_records(chunks, openings).where("row_no = -1")).selectExpr(
+        "file AS file_no", f"{csv_text.header_names('record')} AS whole"
+    )
+    header = F.when(F.col("header").isNotNull(), F.col("whole"))
+    return index.join(headers, "file_no", "left").withColumn("header", header).drop("whole")
+
+
 def _layouts(index: DataFrame, feed: FeedSpec) -> DataFrame:
     """The chunks' places, each with its ``file`` and where that file keeps the feed's cells."""
     required = array_of(feed.headers)
@@ -204,7 +220,7 @@ def _layouts(index: DataFrame, feed: FeedSpec) -> DataFrame:
 
 
 def _records(chunks: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The data records with their ``row_no``; a straddling one as a ``fragment`` per chunk."""
+    """The records, the header with ``row_no`` -1. A straddling one is a ``fragment`` per chunk."""
     records = csv_text.split_records("text", "inside")
     return (
         chunks.join(layouts, "chunk")
@@ -217,7 +233,6 @@ def _records(chunks: DataFrame, layouts: DataFrame) -> DataFrame:
             f"inside AND place = 0 OR ends_inside AND {csv_text.is_unfinished('record')}"
             " AS fragment",
         )
-        .where("row_no >= 0")
     )
 
 

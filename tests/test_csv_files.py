@@ -9,12 +9,15 @@ from random import Random
 import pytest
 from pyspark.errors import AnalysisException
 
+from quadrangle.plans.intake.deliveries import read_scorecard_files
+from quadrangle.plans.intake.quarantine import quarantine_files
+from quadrangle.plans.loads.files import load_scorecard
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FEEDS
 from quadrangle.sources import csv_files
 from quadrangle.sources.csv_files import OVERLONG, Delivery, Refusal, read_feed
 from quadrangle.sources.inbox import find_deliveries, restore_archive
 from quadrangle.sources.scratch import Scratch
-from tests.support import csv_records, duck, values, write_csv
+from tests.support import assert_matches_sql, csv_records, duck, values, write_csv
 
 # The directory feed cut down to UNITID, INSTNM and ADDR.
 FEED = DIRECTORY_FEED.only(replace(DIRECTORY, columns=DIRECTORY.columns[:3]))
@@ -65,6 +68,18 @@ def test_a_file_reads_the_same_however_it_is_split(spark, cut_finely, tmp_path,
     assert read(spark, path, small) == [*expected, (0, "1", "A", "a")]
 
 
+@pytest.mark.parametrize(
+    ("job", "broadcast_limit"),
+    [(load_scorecard, -1), (quarantine_files, "10m"), (read_scorecard_files, "10m")],
+)
+def test_jobs_on_wide_files_that_are_cut_inside_records(
+    spark, cut_finely, configure, awkward_dir, job, broadcast_limit
+):
+    cut_finely(2000)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    assert_matches_sql(job(spark, awkward_dir), job.__name__, awkward_dir)
+
+
 def test_cells_are_bound_by_each_files_own_header(spark, tmp_path):
     first = delivered(tmp_path / "a [1] 50%", HEADER + b"1,Coll\xe8ge,01234\n")
     second = delivered(tmp_path / "b", b'\xef\xbb\xbf"ADDR",X,UNITID,INSTNM,ADDR\r\nhere,,2,B,no')
