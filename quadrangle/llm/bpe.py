@@ -4,29 +4,68 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from contextlib import closing
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrangle.llm.common.arrays import offsets_of
+from quadrangle.llm.common.arrays import changes, offsets_of, segment_sums
 from quadrangle.llm.common.tasks import valid_text, with_computed
-from quadrangle.llm.common.text import flat_bytes
-from quadrangle.llm.transducer import Transducer, parse_ranks
+from quadrangle.llm.common.text import (
+    SPACE,
+    binary_column,
+    character_class,
+    code_points,
+    every_character,
+    flat_bytes,
+    starts_character,
+)
+from quadrangle.llm.transducer import Guesser, Transducer, parse_ranks
 from quadrangle.sources.storage import StoragePath
 
 # The pattern that cuts a text into pieces for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CONTRACTIONS = "s", "t", "re", "ve", "m", "ll", "d"
+OTHER, LETTER, NUMBER, WHITE = range(4)
 
-MAX_REMEMBERED_PIECES = 250_000
-MAX_REMEMBERED_LENGTH = 64
 TOKENS_AT_ONCE = 4_096
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    # Arrow has the Unicode version of the usual tokenizer libraries; ``regex`` is ahead of them.
+    characters = every_character()
+    letters, numbers = np.asarray(pc.utf8_is_alpha(characters)), pc.utf8_is_numeric(characters)
+    members = [letters, np.asarray(numbers), character_class(r"\p{White_Space}")]
+    return np.select(members, [LETTER, NUMBER, WHITE], OTHER).astype(np.uint8)
+
+
+def piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The byte offsets of the matches of ``SPLIT_PATTERN`` in each of consecutive UTF-8 texts."""
+    points, places = code_points(data), np.append(np.flatnonzero(starts_character(data)), len(data))
+    kinds, border = _character_kinds()[points], np.zeros(len(places), bool)
+    border[np.searchsorted(places, offsets)] = True
+    opens = np.append(changes(kinds), True) | border
+
+    # The last white space before a word leaves its run, and if it is a space it joins the word.
+    white = kinds == WHITE
+    last_white = np.flatnonzero(white[:-1] & ~white[1:] & ~border[1:-1])
+    opens[last_white] = True
+    opens[last_white + 1] = points[last_white] != SPACE
+
+    apostrophes = np.flatnonzero((points == ord("'")) & opens[:-1])
+    for ending in CONTRACTIONS:
+        found = apostrophes
+        for distance, letter in enumerate(ending, 1):
+            found = found[~border[found + distance]]
+            found = found[points[found + distance] == ord(letter)]
+        opens[found + 1], opens[found + 1 + len(ending)] = False, True
+    return places[np.flatnonzero(opens)]
+
+
 class Utf8Decoder:
     """Decodes UTF-8 that arrives in arbitrary parts, as it does when a token ends mid-character.
 
@@ -55,65 +94,53 @@ class Utf8Decoder:
         return rest.decode(errors="replace")
 
 
-class _PieceIds(dict):
-    """The packed ids of pieces. A bounded number of short ones is remembered."""
-
-    def __init__(self, transducer: Transducer):
-        self._encode = transducer.encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece.encode())
-        if len(piece) <= MAX_REMEMBERED_LENGTH:
-            if len(self) >= MAX_REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class Tokenizer:
-    """A compiled vocabulary with its split pattern. Each worker grows its own copy's tables."""
+    """A compiled vocabulary. Each worker determinises its own copy as far as its texts need."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._transducer = Transducer(ranks)
-        self._pattern = regex.compile(pattern)
+    def __init__(self, ranks: dict[bytes, int]):
+        self._guesser = Guesser(ranks)
 
     @cached_property
-    def _piece_ids(self) -> _PieceIds:
-        return _PieceIds(self._transducer)
+    def transducer(self) -> Transducer:
+        return Transducer(self._guesser)
 
     @cached_property
     def _spellings(self) -> pa.Array:
-        by_id = {rank: token for token, rank in self._transducer.ranks.items()}
+        by_id = {rank: token for token, rank in self._guesser.ranks.items()}
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.large_binary())
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._piece_ids.__getitem__, self._pattern.findall(text)))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the texts and the offsets of each. Equal pieces are transduced once."""
+        data, offsets = flat_bytes(texts)
+        cuts = piece_offsets(data, offsets)
+        pieces = binary_column(data, cuts).dictionary_encode()
+        ids, counts = self.transducer.encode(*flat_bytes(pieces.dictionary))
+        encoded = binary_column(ids.astype("<i4"), offsets_of(counts)).take(pieces.indices)
+        per_text = segment_sums(counts[pieces.indices.to_numpy()], np.searchsorted(cuts, offsets))
+        return flat_bytes(encoded)[0].view("<i4"), offsets_of(per_text)
 
     def decode(self, parts: Iterable[np.ndarray]) -> Iterator[str]:
         """Turn a stream of id arrays into a stream of text. An unknown id gives U+FFFD."""
         decoder, unknown = Utf8Decoder(), len(self._spellings) - 1
         for ids in parts:
             spelled = self._spellings.take(np.minimum(ids.astype(np.uint32), unknown))
-            spelled = spelled.fill_null("�".encode()) if spelled.null_count else spelled
+            spelled = spelled.fill_null("\ufffd".encode()) if spelled.null_count else spelled
             yield decoder.feed(flat_bytes(spelled)[0].tobytes())
         yield decoder.finish()
 
 
-def load_tokenizer(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN) -> Broadcast:
+def load_tokenizer(spark: SparkSession, rank_file: str) -> Broadcast:
     """Compile a rank file from any file system that Spark reaches, and hand it to the executors."""
     path = StoragePath(spark, rank_file)
     with closing(path.file_system.open(path.hadoop_path)) as stream:
         ranks = parse_ranks(bytes(stream.readAllBytes()))
-    return spark.sparkContext.broadcast(Tokenizer(ranks, pattern))
+    return spark.sparkContext.broadcast(Tokenizer(ranks))
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array, packed: bool) -> list:
-    tokens = pa.array(map(tokenizer.encode, texts.to_pylist()), pa.binary())
-    data, offsets = flat_bytes(tokens)
-    if not packed:
-        tokens = pa.ListArray.from_arrays(offsets // 4, data.view("<i4"))
-    return [tokens, np.diff(offsets) // 4]
+    ids, offsets = tokenizer.encode(texts)
+    tokens = binary_column(ids, offsets) if packed else pa.ListArray.from_arrays(offsets, ids)
+    return [tokens, np.diff(offsets)]
 
 
 def _decode(tokenizer: Tokenizer, tokens: pa.Array) -> list[str]:

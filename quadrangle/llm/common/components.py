@@ -57,13 +57,20 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     spark = links.sparkSession
     ship_package(spark)
     with Scratch(spark, "components") as passes:
-        links = passes.store(links.where("a != b").select("a", "b"))
+        ordered = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+        links = passes.store(ordered)
         parts = max(spark.sparkContext.defaultParallelism, links.count() // LINKS_PER_PART)
         part_of = {f"part_{end}": F.pmod(F.xxhash64(end), F.lit(parts)) for end in "ab"}
-        while True:
+
+        def contract(links: DataFrame, *receivers: str) -> DataFrame:
             placed = links.select("a", "b").withColumns(part_of)
-            dealt = placed.withColumn("part", F.explode(F.array_distinct(F.array(*part_of))))
+            dealt = placed.withColumn("part", F.explode(F.array_distinct(F.array(*receivers))))
             schema = "a long, b long, root long, own boolean, changed boolean"
-            links = passes.store(dealt.groupBy("part").applyInArrow(_contract, schema))
+            return dealt.groupBy("part").applyInArrow(_contract, schema)
+
+        # The given links may all point to one id, so at first only their larger ends receive them.
+        links = contract(links, "part_a")
+        while True:
+            links = passes.store(contract(links, "part_a", "part_b"))
             if links.where("changed").isEmpty():
                 return scratch.store(links.where("own").selectExpr("a AS id", "root"))

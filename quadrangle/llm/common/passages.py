@@ -2,8 +2,9 @@
 
 The documents are hashed into blocks of a few megabytes. That one shuffle of the text is read three
 times: to count the anchors of its windows, to send on the passages whose anchors occur more than
-once, and to cut out what was found to repeat. Hashes only choose which passages meet. Their bytes
-decide, so a collision costs time and never changes a result.
+once, and to cut out what was found to repeat. Anchors only choose which passages meet. Their bytes
+decide, so a collision costs time and never changes a result. Of documents with the same SHA-256
+digest only the first is searched, since every window of the others is a repeat.
 """
 
 from __future__ import annotations
@@ -15,15 +16,16 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quadrangle.llm.common.arrays import changes, classify, offsets_of, segment_sums
+from quadrangle.llm.common.arrays import changes, classify, offsets_of, positions_in, segment_sums
 from quadrangle.llm.common.rows import one_row_per_id
 from quadrangle.llm.common.tasks import ROW_BYTES, ship_package
 from quadrangle.llm.common.text import Texts, binary_column, flat_bytes
+from quadrangle.sources.scratch import Scratch
 
 BLOCK_BYTES = 2**22
 # An anchor that occurs this often would crowd one task. Its windows are dealt out one by one.
@@ -35,7 +37,21 @@ _TALLY = pa.schema(dict(block=pa.int64(), bucket=pa.int64(), tags=pa.binary(), c
 _SPAN = pa.schema(dict(doc_id=pa.int64(), start=pa.int64(), end=pa.int64()))
 _PASSAGE = pa.schema([*_SPAN, ("shard", pa.int64()), ("bytes", pa.binary())])
 
-Frequency = Callable[[np.ndarray], np.ndarray]
+
+@dataclass(frozen=True)
+class Anchors:
+    """Hashes to count over the corpus. With ``only_if_hot``, any lesser count is reported as 1."""
+
+    hashes: np.ndarray
+    only_if_hot: bool = False
+
+    def keys(self, buckets: int) -> np.ndarray:
+        """A bucket in the upper half, and in the lower a tag that ends in ``only_if_hot``."""
+        bucket = (self.hashes >> 32) * np.uint64(buckets) >> 32
+        return bucket << 32 | self.hashes & 0xFFFFFFFE | int(self.only_if_hot)
+
+
+Frequency = Callable[[Anchors], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -49,14 +65,31 @@ class Passages:
     content: pa.Array
 
 
+@dataclass(frozen=True)
+class Verdicts:
+    """The repeated spans of some texts, and which of the texts are copies of earlier ones."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    is_copy: np.ndarray
+
+    def spans(self, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+        """The text, start and end of all that is to go, with the copies that hold a window."""
+        whole = np.flatnonzero(self.is_copy & (sizes >= window))
+        found, copies = (self.text, self.start, self.end), (whole, 0 * whole, sizes[whole])
+        return tuple(map(np.append, found, copies))
+
+
 class Method(Protocol):
     """A way to find repeated windows. Positions count its own unit, from the start of a text."""
 
     within_document: bool
     size_column: str
+    hot_count: int
 
-    def anchors(self, texts: Texts) -> Iterable[np.ndarray]:
-        """Hashes of which every repeated window has one that occurs more than once."""
+    def anchors(self, texts: Texts) -> Iterable[Anchors]:
+        """Anchors of which every repeated window has one that occurs more than once."""
 
     def passages(self, texts: Texts, frequency: Frequency) -> Iterable[Passages]:
         """The windows that may repeat, such that equal windows have equal routes."""
@@ -64,8 +97,8 @@ class Method(Protocol):
     def repeats(self, passages: Texts, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """Among passages in corpus order: the passage, start and end of each repeated span."""
 
-    def cut(self, texts: Texts, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> Sequence:
-        """Per text: the bytes left without the given spans, its size, and its ``span_lists``."""
+    def cut(self, texts: Texts, verdicts: Verdicts) -> Sequence:
+        """Per text: the bytes that are left, its former size, and its ``span_lists``."""
 
 
 def span_lists(starts: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> pa.Array:
@@ -76,11 +109,6 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> pa.
     return pa.ListArray.from_arrays(offsets, spans)
 
 
-def _anchor_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket in the upper half and a tag in the lower. More text has more buckets."""
-    return ((hashes >> 32) * np.uint64(buckets) >> 32 << 32) | hashes & 0xFFFFFFFF
-
-
 def _unpack(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     (tags, offsets), (counts, _) = flat_bytes(tallies["tags"]), flat_bytes(tallies["counts"])
     return tags.view(np.uint32), counts.view(np.uint16), offsets // 4
@@ -91,21 +119,25 @@ def _pack(block, bucket, tags: np.ndarray, counts: np.ndarray, offsets: np.ndarr
     return pa.table([block, bucket, *(binary_column(a, offsets) for a in packed)], schema=_TALLY)
 
 
+def _searched(block: pa.Table) -> Texts:
+    return Texts(pc.if_else(block["copy"], b"", block["text"]))
+
+
 def _tally_block(block: pa.Table, method: Method, groups: int) -> pa.Table:
     """A block's distinct anchors with their counts, in one row per bucket."""
-    hashes = np.concatenate([np.empty(0, np.uint64), *method.anchors(Texts(block["text"]))])
-    keys, counts = np.unique(_anchor_keys(hashes, groups), return_counts=True)
+    keys = (anchors.keys(groups) for anchors in method.anchors(_searched(block)))
+    keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *keys]), return_counts=True)
     firsts = np.flatnonzero(changes(keys >> 32))
     origin = np.full(len(firsts), block["block"][0].as_py())
     return _pack(origin, keys[firsts] >> 32, keys, counts, np.append(firsts, len(keys)))
 
 
-def _shared_anchors(tallies: pa.Table) -> pa.Table:
+def _shared_anchors(tallies: pa.Table, hot_count: int) -> pa.Table:
     """Answer each block with the corpus counts of its anchors, but for those that occur once."""
     tags, counts, offsets = _unpack(tallies)
     anchor, _ = classify(tags)
     totals = np.bincount(anchor, counts)[anchor]
-    shared = totals > 1
+    shared = totals >= np.where(tags & 1, hot_count, 2)
     sizes = segment_sums(shared, offsets)
     origin = tallies["block"], tallies["bucket"]
     return _pack(*origin, tags[shared], totals[shared], offsets_of(sizes)).filter(sizes > 0)
@@ -144,20 +176,23 @@ def _send_passages(block: pa.Table, answers: pa.Table, method: Method, groups: i
     """A block's passages that may repeat. Copies within the block travel without their bytes."""
     if not len(answers):
         return _PASSAGE.empty_table()
+    answers = answers.sort_by("bucket")
     tags, counts, offsets = _unpack(answers)
     buckets = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(offsets))
-    shared, counts = pa.array(buckets << 32 | tags), np.append(counts, 1)
+    shared, counts = buckets << 32 | tags, np.append(counts, 1)
     doc_ids = block["doc_id"].to_numpy()
 
-    def frequency(hashes: np.ndarray) -> np.ndarray:
-        return counts[pc.index_in(_anchor_keys(hashes, groups), shared).fill_null(-1).to_numpy()]
+    def frequency(anchors: Anchors) -> np.ndarray:
+        keys = anchors.keys(groups)
+        new = changes(keys)
+        return counts[positions_in(shared, keys[new])][np.cumsum(new) - 1]
 
     def as_table(found: Passages) -> pa.Table:
         columns = [doc_ids[found.text], found.start, found.end, found.route % groups, found.content]
         return pa.table(columns, schema=_PASSAGE)
 
     originals = _Originals(method.within_document)
-    copies = list(originals.sift(map(as_table, method.passages(Texts(block["text"]), frequency))))
+    copies = list(originals.sift(map(as_table, method.passages(_searched(block), frequency))))
     sent = pa.concat_tables([originals.passages, *copies], promote_options="default")
     return sent.set_column(len(_SPAN), "shard", sent["shard"].fill_null(block["block"][0]))
 
@@ -174,27 +209,47 @@ def _judge_shard(batches: Iterator[pa.RecordBatch], method: Method) -> Iterator[
     yield pa.table(spans, schema=_SPAN)
 
 
+def _block_of_id(groups: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("block")
+
+
+def _deal(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The texts with their ``block`` and the flag ``copy``, and the number of blocks."""
+    spark = texts.sparkSession
+    scratch = Scratch(spark, "copies")
+    figures = f"ifnull(length(text), 0) + {ROW_BYTES} AS size", "unhex(sha2(text, 256)) AS digest"
+    digests = scratch.store(texts.selectExpr("doc_id", *figures))
+    size = digests.agg(F.sum("size")).first()[0] or 0
+    groups = max(spark.sparkContext.defaultParallelism, size // block_bytes)
+
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    later = digests.join(firsts, "doc_id", "left_anti").groupBy(_block_of_id(groups))
+    copies = scratch.store(later.agg(F.collect_list("doc_id").alias("copy")))
+    dealt = texts.select("*", _block_of_id(groups)).repartition("block")
+    is_copy = F.expr("array_contains(copy, doc_id) IS TRUE")
+    return dealt.join(copies, "block", "left").withColumn("copy", is_copy), groups
+
+
 def remove_repeats(docs: DataFrame, method: Method, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with the remaining bytes as ``text``, their former size, and the ``removed`` spans."""
-    spark = docs.sparkSession
-    ship_package(spark)
+    """``docs`` with the remaining bytes as ``text``, their former size and the ``removed`` spans."""
+    ship_package(docs.sparkSession)
     added = StructType.fromDDL(
         f"{method.size_column} long, removed array<struct<start: long, end: long>>"
     )
-    rows = one_row_per_id(docs).drop(*added.names)
+    rows, added_fields = one_row_per_id(docs).drop(*added.names), to_arrow_schema(added)
     names = [name.lower() for name in rows.columns]
-    neutral = (name if name in ("doc_id", "text") else f"c{n}" for n, name in enumerate(names))
-    texts = rows.toDF(*neutral).withColumns(
-        {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("binary")}
-    )
-    size = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
-    groups = max(spark.sparkContext.defaultParallelism, size // block_bytes)
-    block_of_id = F.pmod(F.xxhash64("doc_id"), F.lit(groups))
-    blocks = texts.withColumn("block", block_of_id).groupBy("block")
+    neutral = [name if name in ("doc_id", "text") else f"c{n}" for n, name in enumerate(names)]
+    types = {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("binary")}
+    texts = rows.toDF(*neutral).withColumns(types)
+    dealt, groups = _deal(texts, block_bytes)
+    blocks = dealt.groupBy("block")
 
     def tally(block: pa.Table) -> pa.Table:
         return _tally_block(block, method, groups)
 
+    def answer(tallies: pa.Table) -> pa.Table:
+        return _shared_anchors(tallies, method.hot_count)
+
     def send(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _send_passages(block, answers, method, groups)
 
@@ -203,18 +258,18 @@ def remove_repeats(docs: DataFrame, method: Method, block_bytes: int = BLOCK_BYT
             yield from spans.to_batches()
 
     def cut(block: pa.Table, spans: pa.Table) -> pa.Table:
-        text = pc.index_in(spans["doc_id"], block["doc_id"].combine_chunks()).to_numpy()
-        starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
-        kept, *figures = method.cut(Texts(block["text"]), text, starts, ends)
-        result = block.drop_columns("block").set_column(names.index("text"), "text", kept)
-        for field, values in zip(added, figures):
-            result = result.append_column(field.name, pa.array(values, to_arrow_type(field.dataType)))
+        text = pc.index_in(spans["doc_id"], block["doc_id"].combine_chunks())
+        columns = text, spans["start"], spans["end"], block["copy"]
+        kept, *figures = method.cut(Texts(block["text"]), Verdicts(*map(np.asarray, columns)))
+        result = block.select(neutral).set_column(neutral.index("text"), "text", kept)
+        for field, values in zip(added_fields, figures):
+            result = result.append_column(field, pa.array(values, field.type))
         return result
 
     tallies = blocks.applyInArrow(tally, from_arrow_schema(_TALLY))
-    answers = tallies.groupBy("bucket").applyInArrow(_shared_anchors, tallies.schema)
+    answers = tallies.groupBy("bucket").applyInArrow(answer, tallies.schema)
     sent = blocks.cogroup(answers.groupBy("block")).applyInArrow(send, from_arrow_schema(_PASSAGE))
     repeats = sent.groupBy("shard").applyInArrow(judge, from_arrow_schema(_SPAN))
-    verdicts = repeats.withColumn("block", block_of_id).groupBy("block")
+    verdicts = repeats.select("*", _block_of_id(groups)).groupBy("block")
     result = blocks.cogroup(verdicts).applyInArrow(cut, StructType([*texts.schema, *added]))
     return result.toDF(*rows.columns, *added.names)

@@ -83,9 +83,9 @@ class Texts(Bytes):
     """UTF-8 texts in one buffer. A newline that is no part of the text follows each of them."""
 
     def __init__(self, column: pa.Array | pa.ChunkedArray):
-        data, offsets = flat_bytes(column.cast(pa.large_binary()).fill_null(b""))
-        super().__init__(np.insert(data, offsets[1:], NEWLINE))
-        self.offsets = offsets + np.arange(len(offsets))
+        ended = pc.binary_join_element_wise(column.cast(pa.binary()).fill_null(b""), b"", b"\n")
+        data, self.offsets = flat_bytes(ended)
+        super().__init__(data)
 
 
 def _single_spaced(units: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -121,13 +121,23 @@ class Words(Bytes):
         return ranges(self.offsets[:-1], counts), owners(offsets_of(counts))
 
 
+def _all_code_points() -> str:
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    return points.tobytes().decode("utf-32-le", "replace")
+
+
+def every_character() -> pa.Array:
+    """Each code point as a string, with U+FFFD in the place of a surrogate."""
+    data = np.frombuffer(_all_code_points().encode(), np.uint8)
+    offsets = np.append(np.flatnonzero(starts_character(data)), len(data))
+    return binary_column(data, offsets).cast(pa.string())
+
+
 @cache
 def character_class(pattern: str) -> np.ndarray:
     """For each code point, whether it matches a regular expression for one character."""
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    every_character = points.tobytes().decode("utf-32-le", "surrogatepass")
-    members = np.zeros(len(points), bool)
-    for run in regex.finditer(f"{pattern}+", every_character):
+    members = np.zeros(sys.maxunicode + 1, bool)
+    for run in regex.finditer(f"{pattern}+", _all_code_points()):
         members[run.start() : run.end()] = True
     return members
 
@@ -143,12 +153,17 @@ class Characters:
     @classmethod
     def of(cls, column: pa.Array, pattern: str) -> Characters:
         texts = Texts(pc.utf8_lower(column))
-        points = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), "<u4")
+        points = code_points(texts.data)
         offsets = offsets_of(segment_sums(starts_character(texts.data), texts.offsets))
         spaced, run_offsets, sources = _single_spaced(points, character_class(pattern)[points])
         return cls(spaced, run_offsets, run_offsets[np.searchsorted(sources, offsets)])
 
 
+def code_points(data: np.ndarray) -> np.ndarray:
+    """The characters of UTF-8 text."""
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+
+
 def starts_character(data: np.ndarray) -> np.ndarray:
     """Whether each byte of UTF-8 text is the first of its character."""
     return data & 0xC0 != 0x80

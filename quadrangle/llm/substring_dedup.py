@@ -6,7 +6,7 @@ alike without shuffling a dictionary in every round. Wherever a window occurs it
 the same way, except at its edges, where symbols may merge with the neighbours. What remains inside
 gives each window two names that all its copies share:
 
-- its *core*, the interior of the last round in which that is still several words long. A window
+- its *core*, the interior of the last round in which that is still long enough to be rare. A window
   whose core is unique in the corpus is unique too, which settles most of the text;
 - its *top*, the highest symbol that was ever made inside it. The other windows meet by this symbol,
   which many neighbours share, and their words are compared there.
@@ -35,8 +35,10 @@ from quadrangle.llm.common.arrays import (
 from quadrangle.llm.common.passages import (
     BLOCK_BYTES,
     HOT_COUNT,
+    Anchors,
     Frequency,
     Passages,
+    Verdicts,
     remove_repeats,
     span_lists,
 )
@@ -44,12 +46,15 @@ from quadrangle.llm.common.text import Texts, Words, binary_column
 
 # A round on runs costs every interior both its ends, so it is followed by several on pairs.
 PAIR_ROUNDS = 4
-WINDOWS_AT_ONCE = 2**17
+MIN_CORE_BYTES = 30
+# Repeats within a text remove nothing. Its core counts again only if they could crowd a task.
+REPEATS_PER_COUNT = 16
+WINDOWS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
 class Level:
-    """The symbols after some rounds: their names, and the word offsets that they cover."""
+    """The symbols after some rounds: their names, and the byte offsets that they cover."""
 
     names: np.ndarray
     offsets: np.ndarray
@@ -92,11 +97,8 @@ def recompress(level: Level, number: int) -> Round:
     return Round(above, sizes > 1, parent + may_join_previous, parent - may_join_next)
 
 
-def interior_names(
-    words: np.ndarray, starts: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
+def interior_names(level: Level, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The core and the top of each window of ``width`` words. They depend on its words alone."""
-    level, min_core = Level(words, np.arange(len(words) + 1)), (width + 2) // 3
     window, first, last = np.arange(len(starts)), starts, starts + width - 1
     cores = level.sequence_names(first, last)
     tops = cores.copy()
@@ -108,7 +110,7 @@ def interior_names(
         alive = np.flatnonzero(first <= last)
         window, first, last = window[alive], first[alive], last[alive]
 
-        long = np.flatnonzero(level.offsets[last + 1] - level.offsets[first] >= min_core)
+        long = np.flatnonzero(level.offsets[last + 1] - level.offsets[first] >= MIN_CORE_BYTES)
         cores[window[long]] = level.sequence_names(first[long], last[long])
         latest = np.maximum.accumulate((np.arange(len(level.names)) + 1) * made.is_new)[last] - 1
         grown = np.flatnonzero(latest >= first)
@@ -131,21 +133,25 @@ class Recompression:
         for low in range(0, len(starts), WINDOWS_AT_ONCE):
             part = slice(low, low + WINDOWS_AT_ONCE)
             start = starts[part]
-            stretch = names[start[0] : start[-1] + self.width]
+            stop = start[-1] + self.width
+            stretch = Level(names[start[0] : stop], words.starts[start[0] : stop + 1])
             yield texts[part], start, *interior_names(stretch, start - start[0], self.width)
 
-    def anchors(self, texts: Texts) -> Iterator[np.ndarray]:
-        for text, _, *names in self._windows(Words(texts)):
-            yield from (name[changes(name) | changes(text)] for name in names)
+    def anchors(self, texts: Texts) -> Iterator[Anchors]:
+        for text, _, core, top in self._windows(Words(texts)):
+            new = np.flatnonzero(changes(core) | changes(text))
+            in_text, first = classify(hash_pairs(text[new], core[new]))
+            yield Anchors(np.repeat(core[new[first]], 1 + np.bincount(in_text) // REPEATS_PER_COUNT))
+            yield Anchors(top[changes(top) | changes(text)], only_if_hot=True)
 
     def passages(self, texts: Texts, frequency: Frequency) -> Iterator[Passages]:
         """Runs of windows with shared cores. A hot top gives way to the core, that to the words."""
         words = Words(texts)
         for text, start, core, top in self._windows(words):
-            core_count = frequency(core)
+            core_count = frequency(Anchors(core))
             shared = np.flatnonzero(core_count > 1)
             text, start, top = text[shared], start[shared], top[shared]
-            hot = frequency(top) >= self.hot_count
+            hot = frequency(Anchors(top, only_if_hot=True)) >= self.hot_count
             route = np.where(hot, core[shared], top)
             single = np.flatnonzero(hot & (core_count[shared] >= self.hot_count))
             route[single] = words.hashes(*self._bytes(words, start[single], start[single]))
@@ -171,8 +177,9 @@ class Recompression:
         passage = np.searchsorted(origins, start, "right") - 1
         return passage, start - origins[passage], end - origins[passage]
 
-    def cut(self, texts: Texts, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> list:
+    def cut(self, texts: Texts, verdicts: Verdicts) -> list:
         words = Words(texts)
+        text, start, end = verdicts.spans(np.diff(words.offsets), self.width)
         origins = words.offsets + np.arange(len(words.offsets))
         removed = span_lists(*merge_spans(origins[text] + start, origins[text] + end), origins)
         first, stop = words.offsets[text] + start, words.offsets[text] + end

@@ -31,8 +31,10 @@ from quadrangle.llm.common.arrays import (
 from quadrangle.llm.common.passages import (
     BLOCK_BYTES,
     HOT_COUNT,
+    Anchors,
     Frequency,
     Passages,
+    Verdicts,
     remove_repeats,
     span_lists,
 )
@@ -112,15 +114,15 @@ class PrefixFreeParse:
             stop = np.minimum(np.minimum(closing + 1, high), texts.offsets[text + 1] - self.length)
             yield tuple(values[first < stop] for values in (text, first, stop - first, closing))
 
-    def anchors(self, texts: Texts) -> Iterator[np.ndarray]:
+    def anchors(self, texts: Texts) -> Iterator[Anchors]:
         for *_, closing in self.parse(texts):
-            yield texts.hashes(closing, closing + self.trigger_bytes)
+            yield Anchors(texts.hashes(closing, closing + self.trigger_bytes))
 
     def passages(self, texts: Texts, frequency: Frequency) -> Iterator[Passages]:
         """Each phrase with a shared trigger, and as much of the parse after it as windows reach."""
         for text, first, windows, closing in self.parse(texts):
             route = texts.hashes(closing, closing + self.trigger_bytes)
-            count = frequency(route)
+            count = frequency(Anchors(route))
             hot = count >= self.hot_count
             parts = np.where(hot, windows, count > 1)
             phrase, start = owners(offsets_of(parts)), ranges(first, parts)
@@ -155,7 +157,8 @@ class PrefixFreeParse:
         passage = np.searchsorted(passages.offsets, start, "right") - 1
         return passage, start - passages.offsets[passage], end - passages.offsets[passage]
 
-    def cut(self, texts: Texts, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> list:
+    def cut(self, texts: Texts, verdicts: Verdicts) -> list:
+        text, start, end = verdicts.spans(np.diff(texts.offsets) - 1, self.length)
         start, end = start + texts.offsets[text], end + texts.offsets[text]
         for _ in range(3 if self.whole_characters else 0):
             start -= ~starts_character(texts.data[start]) & (start > texts.offsets[text])

@@ -2,7 +2,7 @@
 
 A text's evidence is the difference of its two log-likelihoods per token. Both models are cut from
 one set of discounted bigram and continuation counts. An expression's count is split between them
-as it was observed only if enough documents show it to be toxic. All others, the rare ones above
+as it was observed only as far as documents show it to be toxic. All others, the rare ones above
 all, back off to the shared count, so that they add no noise to the comparison.
 
 Words are cut into tokens of at most five characters, which lets the forms of a word share a stem.
@@ -35,7 +35,9 @@ WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
 TOKEN_CHARACTERS = 5
 DISCOUNT = 0.75
 # An expression is told apart only if it multiplies the odds of toxicity by this much.
-MIN_ODDS_RATIO = 8.0
+MIN_ODDS_RATIO = 4.0
+# How many expressions are taken to be toxic before any document is seen.
+PRIOR_TOXIC_EXPRESSIONS = 10
 # Likelihoods are normalised as if a text had this many more, neutral tokens.
 NEUTRAL_TOKENS = 20
 _START = np.uint64(0)
@@ -114,17 +116,22 @@ class ToxicityModel:
         ]
 
 
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def _class_factors(docs: np.ndarray, toxic_docs: np.ndarray, usual: float) -> np.ndarray:
     """By how much each class scales the shared count of each expression; 1 unless it is toxic.
 
-    It is toxic if a likelihood-ratio test says so, corrected for the number of expressions tested.
+    The observed factors count by the probability that it is toxic. That weighs the likelihood ratio
+    of its documents against the odds of being one of the few among all expressions.
     """
     observed = np.stack([docs - toxic_docs, toxic_docs])
     expected = np.array([[1 - usual], [usual]])
     evidence = (observed * np.log(np.maximum(observed, 1) / (docs * expected))).sum(axis=0)
     factors = (observed + expected) / ((docs + 1) * expected)
-    significant = evidence >= np.log(2 + np.count_nonzero(docs > 2))
-    return np.where(significant & (factors[1] >= MIN_ODDS_RATIO * factors[0]), factors, 1.0)
+    belief = _sigmoid(evidence - np.log1p(np.count_nonzero(docs > 2) / PRIOR_TOXIC_EXPRESSIONS))
+    return factors ** (belief * (factors[1] >= MIN_ODDS_RATIO * factors[0]))
 
 
 def _columns(table: pa.Table, keys: np.ndarray) -> dict[str, np.ndarray]:
@@ -148,7 +155,7 @@ def _estimate(token_counts: pa.Table, bigram_counts: pa.Table) -> ToxicityModel:
     unigrams /= unigrams.sum(axis=1, keepdims=True)
 
     # A bigram is toxic in its own right only if neither of its tokens explains it.
-    plain = (token_factors[1, history] == 1) & (token_factors[1, token] == 1)
+    plain = token_factors[1, history] * token_factors[1, token] == 1
     own_factors = _class_factors(bigrams["docs"], bigrams["toxic_docs"], usual)
     discounted = (bigrams["n"] - DISCOUNT) * ((history >= 0) & (token >= 0))
     class_counts = discounted * np.where(plain, own_factors, token_factors[:, token])
@@ -162,10 +169,6 @@ def _estimate(token_counts: pa.Table, bigram_counts: pa.Table) -> ToxicityModel:
     return ToxicityModel(tokens["key"], unigrams, spare / totals, bigrams["key"], terms)
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
-
-
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """The intercept and slope of a logistic fit, with labels softened as in Platt scaling."""
     n_toxic, n_ordinary = toxic.sum(), len(toxic) - toxic.sum()

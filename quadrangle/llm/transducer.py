@@ -11,15 +11,21 @@ from __future__ import annotations
 
 import base64
 import math
-import struct
+from array import array
 from collections.abc import Mapping
 
-# A guess: the tokens read so far, and how many pending bytes they cover.
-Guess = tuple[tuple[int, ...], int]
-Merges = dict[tuple[int, int], int]
+import numpy as np
 
-MAX_TRANSITIONS = 300_000
-_START: tuple[Guess, ...] = (((), 0),)
+from quadrangle.llm.common.arrays import ranges, segment_sums
+
+# A guess: the tokens read but not yet emitted, and the bytes of the token that is being read.
+Guess = tuple[tuple[int, ...], bytes]
+State = tuple[Guess, ...]
+START: State = (((), b""),)
+END_OF_PIECE = 256
+
+MAX_TRANSITIONS = 400_000
+MIN_PIECES_IN_STEP = 8
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -28,90 +34,51 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}
 
 
-def compile_merges(ranks: Mapping[bytes, int]) -> Merges:
-    """Which two tokens make which. A token that no sequence of merges reaches is left out."""
+def compile_merges(ranks: Mapping[bytes, int]) -> dict[tuple[int, int], int]:
+    """Which two tokens make which, found by encoding each token with those ranked before it."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     merges = {}
     for token, rank in ranks.items():
-        parts = [bytes([byte]) for byte in token]
+        parts = [token[at : at + 1] for at in range(len(token))]
         while len(parts) > 2:
             pair_ranks = [ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
-            if (lowest := min(pair_ranks)) == math.inf:
-                break
+            if (lowest := min(pair_ranks)) > rank:
+                raise ValueError(f"token {token!r} is no merge of two tokens ranked before it")
             at = pair_ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         if len(parts) == 2:
-            if any(len(part) > 1 and ranks[part] > rank for part in parts):
-                raise ValueError(f"token {token!r} is ranked before a token that it is made of")
             merges[ranks[parts[0]], ranks[parts[1]]] = rank
     return merges
 
 
-def pack(ids: tuple[int, ...]) -> bytes:
-    """Token ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class Transducer:
-    """A state is named by its pending bytes, and holds the guesses about them that are still open.
+class Guesser:
+    """The nondeterministic machine of a vocabulary, moved on all its guesses at once."""
 
-    The tables start afresh when they reach ``max_transitions``, which bounds their memory.
-    """
-
-    def __init__(self, ranks: dict[bytes, int], max_transitions: int = MAX_TRANSITIONS):
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self._merges = compile_merges(ranks)
         self._parts = {token: parts for parts, token in self._merges.items()}
         self._prefixes = {token[:size] for token in ranks for size in range(1, len(token))}
-        self._lengths = {rank: len(token) for token, rank in ranks.items()}
-        self._max_transitions = max_transitions
-        self._states: dict[bytes, tuple[Guess, ...]] = {b"": _START}
-        self._transitions: dict[bytes, tuple[bytes, int]] = {}
-
-    def encode(self, piece: bytes) -> bytes:
-        """The packed ids of one piece. A piece that is a token as a whole stays that token."""
-        if piece in self.ranks:
-            return pack((self.ranks[piece],))
-        known, output, start = self._transitions.get, [], 0
-        for end in range(1, len(piece) + 1):
-            pending = piece[start:end]
-            emitted, consumed = known(pending) or self._add_transition(pending)
-            if consumed:
-                output.append(emitted)
-                start += consumed
-        output.append(pack(self._states[piece[start:]][-1][0]))
-        return b"".join(output)
-
-    def _add_transition(self, pending: bytes) -> tuple[bytes, int]:
-        """Where the last byte leads from the state of the others: the output and its byte length."""
+
+    def step(self, state: State, symbol: int) -> tuple[State, tuple[int, ...]]:
+        """The next state and the emitted tokens. A state's last guess is that a token just ended."""
+        if symbol == END_OF_PIECE:
+            return START, state[-1][0]
         guesses, complete = [], None
-        for guess in self._states[pending[:-1]]:
-            tokens, rest = guess[0], pending[guess[1] :]
-            if rest in self._prefixes:
-                guesses.append(guess)
-            if complete is None and (token := self.ranks.get(rest)) is not None:
-                reachable = len(rest) == 1 or token in self._parts
-                if reachable and (not tokens or self._may_follow(tokens[-1], token)):
+        for tokens, begun in state:
+            begun += bytes([symbol])
+            if begun in self._prefixes:
+                guesses.append((tokens, begun))
+            if complete is None and (token := self.ranks.get(begun)) is not None:
+                if not tokens or self._may_follow(tokens[-1], token):
                     complete = (*tokens, token)
-        guesses.append((complete, len(pending)))
-
+        guesses.append((complete, b""))
         agreed = len(complete)
         for tokens, _ in guesses:
             while tokens[:agreed] != complete[:agreed]:
                 agreed -= 1
-        transition = b"", 0
-        if agreed:
-            consumed = sum(map(self._lengths.get, complete[:agreed]))
-            transition = pack(complete[:agreed]), consumed
-            guesses = [(tokens[agreed:], covered - consumed) for tokens, covered in guesses]
-
-        if len(self._transitions) >= self._max_transitions:
-            self._transitions.clear()
-            self._states = {b"": _START}
-        self._states.setdefault(pending[transition[1] :], tuple(guesses))
-        self._transitions[pending] = transition
-        return transition
+        return tuple((tokens[agreed:], begun) for tokens, begun in guesses), complete[:agreed]
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether no merge would cross the border between two tokens while they are being made.
@@ -128,3 +95,81 @@ class Transducer:
             else:
                 return True
         return False
+
+
+def _view(table: array) -> np.ndarray:
+    return np.frombuffer(table, np.intc)
+
+
+class Transducer:
+    """The deterministic machine, in flat tables that grow as new transitions are taken.
+
+    Each state has 17 slots, one for each upper half of a symbol. A slot points to 16 more for the
+    lower half, which hold the number of the transition, or 0 if it is not built yet. The tables
+    start afresh once they exceed ``max_transitions``, which bounds their memory.
+    """
+
+    def __init__(self, guesser: Guesser, max_transitions: int = MAX_TRANSITIONS):
+        self._guesser, self._max_transitions = guesser, max_transitions
+        self._forget()
+
+    def __len__(self) -> int:
+        """The number of transitions built so far."""
+        return len(self._targets) - 1
+
+    def _forget(self) -> None:
+        self._slots, self._targets = array("i", [0] * 16), array("i", [0])
+        self._outputs, self._output_offsets = array("i"), array("i", [0, 0])
+        self._states: dict[int, State] = {}
+        self._numbers: dict[State, int] = {}
+        self._start = self._number(START)
+
+    def _new_slots(self, count: int) -> int:
+        self._slots.frombytes(bytes(count * self._slots.itemsize))
+        return len(self._slots) - count
+
+    def _number(self, state: State) -> int:
+        if (number := self._numbers.get(state)) is None:
+            number = self._numbers[state] = self._new_slots(17)
+            self._states[number] = state
+        return number
+
+    def _transition(self, state: int, symbol: int) -> int:
+        slots, upper = self._slots, state + (symbol >> 4)
+        slots[upper] = slots[upper] or self._new_slots(16)
+        slot = slots[upper] + (symbol & 15)
+        if not slots[slot]:
+            target, emitted = self._guesser.step(self._states[state], symbol)
+            slots[slot] = len(self._targets)
+            self._targets.append(self._number(target))
+            self._outputs.extend(emitted)
+            self._output_offsets.append(len(self._outputs))
+        return slots[slot]
+
+    def _built(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        slots = _view(self._slots)
+        return slots[slots[states + (symbols >> 4)] + (symbols & 15)]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of consecutive pieces, and how many each has. Pieces advance in step."""
+        if len(self) > self._max_transitions:
+            self._forget()
+        symbols = np.insert(data.astype(np.intc), offsets[1:], END_OF_PIECE)
+        offsets, taken = offsets + np.arange(len(offsets)), np.zeros(len(symbols), np.int64)
+        at, states = offsets[:-1], np.full(len(offsets) - 1, self._start)
+        while len(at) >= MIN_PIECES_IN_STEP:
+            read = symbols[at]
+            steps = self._built(states, read)
+            new = np.flatnonzero(steps == 0)
+            steps[new] = list(map(self._transition, states[new].tolist(), read[new].tolist()))
+            taken[at], going = steps, np.flatnonzero(read != END_OF_PIECE)
+            at, states = at[going] + 1, _view(self._targets)[steps[going]]
+        for first, state in zip(at.tolist(), states.tolist()):
+            rest = symbols[first : offsets[np.searchsorted(offsets, first, "right")]]
+            for place, symbol in enumerate(rest.tolist(), first):
+                taken[place] = step = self._transition(state, symbol)
+                state = self._targets[step]
+
+        starts = _view(self._output_offsets)[taken]
+        counts = _view(self._output_offsets)[taken + 1] - starts
+        return _view(self._outputs)[ranges(starts, counts)], segment_sums(counts, offsets)
