@@ -188,7 +188,7 @@ def _calibrate(texts: DataFrame, early: LanguageModels, rejection_rate: float) -
             last_usual = np.searchsorted(so_far, (1 - rejection_rate) * so_far[-1])
             limits[number] = own["bin"].to_numpy()[last_usual] * ENTROPY_STEP + ENTROPY_MARGIN
     total_loss = np.round([histogram[name].to_numpy().sum() for name in losses], 3)
-    return {"limits": limits, "temperature": TEMPERATURES[total_loss == total_loss.min()][-1]}
+    return {"limits": limits, "temperature": TEMPERATURES[total_loss.argmin()]}
 
 
 def fit_languages(
