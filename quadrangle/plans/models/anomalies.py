@@ -2,10 +2,12 @@
 
 Two things are learned from the stored years, for each figure:
 
-* how far an institution's values usually range over the years, and each institution's own range;
-* the quartiles of each Carnegie class, for institutions that have no history of the figure.
+* each institution's median, and how far values usually stray from their institution's median;
+* the quartiles of each Carnegie class, or of all classes where one is small.
 
-Both are quantiles, so the errors that the stored years themselves contain do not stretch them.
+A figure is held against its institution's median. It is held against its peers if there is no
+history, if that is a single year which is unusual itself, or if many branches report under the id.
+All of these are quantiles, so the errors that the stored years contain do not stretch them.
 Money is compared on a logarithmic scale, on which a slipped digit is equally large everywhere.
 """
 
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.functions.cells import array_of
@@ -30,11 +32,13 @@ AMOUNTS = [c.name for spec in FIGURE_TABLES for c in spec.columns if c.data_type
 
 # A figure is flagged when it lies this many usual spreads outside its usual range.
 THRESHOLD = 3.0
-# The usual spread of a history is the one that this share of the institutions stay within.
+# The usual spread of a history is the band around its median that holds this share of all values.
 STEADY_SHARE = 0.9
-# No spread is learned from fewer institutions than this, and none is taken to be below the floor.
-MIN_INSTITUTIONS = 10
 MIN_SPREAD = 0.01
+# A class with fewer institutions than this is compared with all classes.
+MIN_CLASS_SIZE = 10
+# An id with more rows in one file than revisions explain is shared by branches.
+MAX_REVISIONS = 5
 
 _IS_AMOUNT = f"figure IN ({', '.join(str(FIGURES.index(name)) for name in AMOUNTS)})"
 
@@ -44,72 +48,89 @@ def _scaled(value: str) -> str:
     return f"IF({_IS_AMOUNT}, sign({value}) * log1p(abs({value})), {value})"
 
 
-def _per_figure(template: str) -> str:
-    return f"array({', '.join(template.format(name) for name in FIGURES)})"
-
-
-def _institution_ranges(spark: SparkSession, location: str) -> DataFrame:
-    """Per listed institution: its class and, per figure, its ``lows``, ``highs`` and ``years``."""
+def _histories(spark: SparkSession, location: str) -> DataFrame:
+    """Per listed institution: its class, and its ``histories``, the sorted values of each figure."""
     directory = read_table(spark, DIRECTORY, location)
-    ranges = directory.selectExpr("unitid", "ccbasic AS carnegie_class")
+    institutions, histories = directory.selectExpr("unitid", "ccbasic AS carnegie_class"), []
     for spec in FIGURE_TABLES:
-        figures = [f"{f}({c}) AS {f}_{c}" for c in spec.cells for f in ("min", "max", "count")]
-        history = read_table(spark, spec, location).groupBy("unitid")
-        summary = history.agg(F.expr(f"struct({', '.join(figures)}) AS summary"))
-        ranges = ranges.join(summary.select("unitid", "summary.*"), "unitid", "left")
-    return ranges.selectExpr(
-        "unitid",
-        "carnegie_class",
-        f"{_per_figure('double(min_{})')} AS lows",
-        f"{_per_figure('double(max_{})')} AS highs",
-        f"{_per_figure('smallint(count_{})')} AS years",
-    )
+        years = F.collect_list(_as_doubles(spec.cells)).alias(spec.subject)
+        stored = read_table(spark, spec, location).groupBy("unitid").agg(years)
+        institutions = institutions.join(stored, "unitid", "left")
+        values = f"sort_array(array_compact(transform({spec.subject}, year -> year[n])))"
+        histories.append(f"transform(sequence(0, {len(spec.cells) - 1}), n -> {values})")
+    return institutions.selectExpr("unitid", "carnegie_class", f"concat({', '.join(histories)}) AS histories")
+
 
+def _as_doubles(names: list[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({name})' for name in names)})")
 
-def _learn_norms(ranges: DataFrame) -> DataFrame:
-    """Per figure and class: the usual spread of one history, and the class's quartiles."""
+
+def _learn_norms(institutions: DataFrame) -> DataFrame:
+    """Per figure: the quartiles of each class and of ``all_classes``, and the spread of a history."""
     histories = (
-        ranges.selectExpr("carnegie_class", "highs", "years", "posexplode(lows) AS (figure, low)")
-        .where("low IS NOT NULL")
-        .withColumns({"high": F.expr("highs[figure]"), "years": F.expr("years[figure]")})
+        institutions.selectExpr("carnegie_class", "posexplode(histories) AS (figure, history)")
+        .where("size(history) > 0")
+        .selectExpr("*", "int((size(history) - 1) DIV 2) AS middle")
+        .selectExpr("*", "history[middle] AS median")
+    )
+    strays = histories.selectExpr("*", "posexplode(history) AS (place, value)").where("place != middle")
+    distance = f"abs({_scaled('value')} - {_scaled('median')})"
+    spread = F.expr(f"2 * approx_percentile({distance}, {STEADY_SHARE}, 1000) AS own_spread")
+    group = ["figure", "carnegie_class"]
+    peers = histories.groupingSets([group, group[:1]], *group).agg(
+        F.expr("grouping(carnegie_class) = 1 AS all_classes"),
+        F.count("*").alias("institutions"),
+        F.expr("approx_percentile(median, array(0.25, 0.5, 0.75), 1000) AS quartiles"),
     )
-    enough = f"count(*) >= {MIN_INSTITUTIONS}"
-    spread = f"approx_percentile({_scaled('high')} - {_scaled('low')}, {STEADY_SHARE}, 1000)"
-    quartiles = "approx_percentile((low + high) / 2, array(0.25, 0.75), 1000)"
-    own = histories.where("years > 1").groupBy("figure")
-    peers = histories.groupBy("figure", "carnegie_class")
-    return peers.agg(F.expr(f"IF({enough}, {quartiles}, NULL) AS quartiles")).join(
-        own.agg(F.expr(f"IF({enough}, {spread}, NULL) AS own_spread")), "figure", "left"
+    return peers.join(strays.groupBy("figure").agg(spread), "figure", "left")
+
+
+def _with_norms(figures: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add ``quartiles`` and ``own_spread``. There are at most 34 figures times 36 groups of peers."""
+    large = norms.where(f"NOT all_classes AND institutions >= {MIN_CLASS_SIZE}")
+    of_class = large.selectExpr("struct(figure, carnegie_class) AS peers", "quartiles AS in_class")
+    overall = norms.where("all_classes").select("figure", "quartiles", "own_spread")
+    return (
+        figures.withColumn("peers", F.struct("figure", "carnegie_class"))
+        .join(F.broadcast(of_class), "peers", "left")
+        .join(F.broadcast(overall), "figure", "left")
+        .withColumn("quartiles", F.coalesce("in_class", "quartiles"))
     )
 
 
-def _score_figures(rows: DataFrame, ranges: DataFrame, norms: DataFrame) -> DataFrame:
+def _peer_score(value: str) -> str:
+    value, low, high = map(_scaled, (value, "quartiles[0]", "quartiles[2]"))
+    return f"greatest({low} - {value}, {value} - {high}) / greatest({high} - {low}, {MIN_SPREAD})"
+
+
+def _score_figures(rows: DataFrame, institutions: DataFrame, norms: DataFrame) -> DataFrame:
     """One row per non-null entry of ``values``, with its usual range and its ``score``.
 
     The score is the distance outside that range in usual spreads, and null if none was learned.
     """
+    in_files = rows.groupBy("unitid", "file_name").count().where(f"count > {MAX_REVISIONS}")
+    shared = in_files.selectExpr("unitid", "true AS shared").distinct()
     figures = (
-        lookup(rows, ranges, "unitid", "load_seq", "inner")
+        lookup(rows, institutions.join(shared, "unitid", "left"), "unitid", "load_seq", "inner")
         .selectExpr("*", "posexplode(values) AS (figure, value)")
         .where("value IS NOT NULL")
-        .withColumn("norm", F.struct("figure", "carnegie_class"))
+        .selectExpr("*", "IF(shared, NULL, histories[figure]) AS history")
     )
-    norms = norms.selectExpr("struct(figure, carnegie_class) AS norm", "own_spread", "quartiles")
-    value, low, high = map(_scaled, ("value", "usual_low", "usual_high"))
+    # Of two middle values, the one nearer to the peers is less likely to be an error.
+    lower, upper = (f"get(history, int((size(history) - {less}) DIV 2))" for less in (1, 0))
+    off_lower, off_upper = (f"abs({_scaled(v)} - {_scaled('quartiles[1]')})" for v in (lower, upper))
+    trusted = f"size(history) > 1 OR {_peer_score('median')} <= {THRESHOLD}"
+    own_score = f"abs({_scaled('value')} - {_scaled('median')}) / greatest(own_spread, {MIN_SPREAD})"
     return (
-        # One norm per figure and class: at most 34 times 35 rows.
-        figures.join(F.broadcast(norms), "norm")
-        .selectExpr("*", "lows[figure] IS NOT NULL AND own_spread IS NOT NULL AS has_history")
-        .selectExpr(
-            "*",
-            "IF(has_history, 'history', 'peers') AS basis",
-            "IF(has_history, lows[figure], quartiles[0]) AS usual_low",
-            "IF(has_history, highs[figure], quartiles[1]) AS usual_high",
-        )
+        _with_norms(figures, norms)
+        .selectExpr("*", f"IF({off_lower} <= {off_upper}, {lower}, {upper}) AS median")
+        .selectExpr("*", f"own_spread IS NOT NULL AND ({trusted}) AS has_history")
         .selectExpr(
             "*",
-            f"greatest({low} - {value}, {value} - {high})"
-            f" / greatest(IF(has_history, own_spread, {high} - {low}), {MIN_SPREAD}) AS score",
+            "IF(has_history, 'history', IF(quartiles IS NULL, 'unseen', 'peers')) AS basis",
+            "IF(has_history, median, quartiles[0]) AS usual_low",
+            "IF(has_history, median, quartiles[2]) AS usual_high",
+            f"IF(has_history, {own_score}, {_peer_score('value')}) AS score",
         )
     )
 
@@ -120,19 +141,20 @@ def flag_unusual_reports(
     """The unusual figures in staged scorecard rows that would load into all four tables.
 
     ``basis`` tells whether a figure was held against the institution's own ``history`` or its
-    ``peers``. What was learned is written to the table ``figure_norms`` below ``output``.
+    ``peers``. A figure that no stored row has cannot be judged, and is listed as ``unseen``. What
+    was learned is written to the table ``figure_norms`` below ``output``.
     """
     scratch = Scratch(spark, "anomalies")
     judged = judge(read_staged(spark, SCORECARD_FEED, data_dir), SCORECARD_FEED)
-    values = F.when(is_valid(*FACTS), F.expr(_per_figure("double({})"))).alias("values")
+    values = F.when(is_valid(*FACTS), _as_doubles(FIGURES)).alias("values")
     incoming = judged.select("load_seq", "file_name", "unitid", "year", values)
 
     def learn() -> tuple[DataFrame, DataFrame]:
-        ranges = scratch.store(_institution_ranges(spark, data_dir))
-        return ranges, publish(_learn_norms(ranges), "figure_norms", output)
+        institutions = scratch.store(_histories(spark, data_dir))
+        return institutions, publish(_learn_norms(institutions), "figure_norms", output)
 
     rows, learned = run_together(spark, [partial(scratch.store, incoming), learn])
-    unusual = _score_figures(rows, *learned).where(F.col("score") > threshold)
+    unusual = _score_figures(rows, *learned).where(f"score > {threshold} OR basis = 'unseen'")
     return unusual.selectExpr(
         *("load_seq", "file_name", "unitid", "year"),
         f"{array_of(FIGURES)}[figure] AS column_name",

@@ -164,3 +164,39 @@ def test_planted_errors_are_flagged_and_ordinary_figures_are_not(spark, tables):
         (4, "cdr3", "history"),
         (195, "tuitionfee_in", "peers"),
     ]
+
+
+def test_stored_errors_small_classes_and_shared_ids_hide_and_invent_nothing(spark, tables):
+    def tuition(unitid: int, year: int) -> int:
+        return 15_000 + 200 * unitid + 500 * (year - 2019)
+
+    # Made-up errors: ids 1 to 3 have a tenfold year among three, two and one stored years.
+    years = {n: range(2019, 2022) for n in range(50)} | {2: [2019, 2020], 3: [2019]}
+    stored = [
+        {"unitid": n, "year": y, "tuitionfee_in": tuition(n, y) * (10 if 0 < n < 4 > y - 2016 else 1)}
+        for n in years
+        for y in years[n]
+    ]
+    incoming = [(n, factor * tuition(n, 2022)) for n in (1, 2, 3) for factor in (1, 10)]
+    incoming += [(50, 20_000), (50, 20_000_000), *((0, tuition(n, 2022)) for n in range(50))]
+    folder = tables(
+        directory=[{"unitid": n, "instnm": "A", "ccbasic": str(n // 50)} for n in range(51)],
+        financial=stored,
+        scorecard_feed=[
+            {"file_name": scorecard_file(2022), "unitid": n, "tuitionfee_in": str(amount)}
+            for n, amount in incoming
+        ],
+    )
+    assert sorted(values(flag_unusual_reports(spark, folder), "unitid", "value", "basis")) == [
+        (1, 167_000, "history"),
+        (2, 169_000, "history"),
+        (3, 171_000, "peers"),
+        (50, 20_000_000, "peers"),
+    ]
+
+
+def test_the_id_that_branches_share_is_not_flagged_much_more_than_others(spark, sample_dir):
+    counts = "SELECT unitid, count(*) FROM scorecard_feed GROUP BY 1 ORDER BY 2 DESC"
+    shared, rows = duck(sample_dir).sql(counts).fetchall()[0]
+    flagged = flag_unusual_reports(spark, sample_dir).where(f"unitid = {shared}")
+    assert flagged.select("load_seq").distinct().count() <= 0.04 * rows
