@@ -63,11 +63,18 @@ def to_exact(cell: str, data_type: str) -> str:
 def clean_code(cell: str, low: int, high: int) -> str:
     """A number from ``low`` to ``high``, truncated and written as an integer; otherwise null.
 
-    The range is tested before truncating, so 33.5 is no code of a range that ends at 33.
+    The range is tested before truncating, so 33.5 is no code of a range that ends at 33. ``low``
+    is not negative. Where the nearest double is whole, the digits tell on which side the cell lies.
     """
     number = f"try_cast({cell} AS double)"
+    whole = f"CAST({number} AS int)"
+    digits = f"trim(BOTH '0' FROM regexp_replace({cell}, '[eE].*|[^0-9]', ''))"
+    whole_digits = f"trim(BOTH '0' FROM string({whole}))"
+    above = f"NOT startswith(ltrim({cell}), '-') AND startswith({digits}, {whole_digits})"
+    side = f"IF({number} != {whole} OR {digits} = {whole_digits}, 0, IF({above}, 0.5D, -0.5D))"
+    code = f"IF(exact >= {low} AND exact <= {high}, string(int(exact)), NULL)"
     in_range = f"{is_number(cell)} AND {number} >= {low} AND {number} <= {high}"
-    return f"IF({in_range}, CAST(CAST({number} AS int) AS string), NULL)"
+    return f"IF({in_range}, transform(array({number} + {side}), exact -> {code})[0], NULL)"
 
 
 def cell_value(cell: str, column: ColumnSpec, markers: Iterable[str] = MISSING_MARKERS) -> str:

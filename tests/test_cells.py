@@ -72,6 +72,9 @@ def test_money_agrees_with_decimal_arithmetic(spark, texts):
 
 def test_class_codes_are_range_checked_before_truncating(spark):
     expected = {"15.7": "15", " 07": "7", "1e1": "10", "-0": "0", "33": "33"}
+    expected |= {"14.99999999999999999": "14", "9.99999999999999999e0": "9", "1e-400": "0"}
+    expected |= {"20.000000000000000001": "20", "32.99999999999999999": "32", "330e-1": "33"}
+    expected |= dict.fromkeys(["33.00000000000000001", "-1e-400"])
     expected |= dict.fromkeys(["33.5", "-0.5", "-2", "15d", "1e400", "x", None])
     assert evaluate(spark, cells.clean_code("cell", 0, 33), expected) == expected
 
