@@ -14,9 +14,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.catalog import Job, jobs
+from quadrangle.plans.dashboard.labels import with_display_labels
 from quadrangle.plans.dashboard.publish import export_year, publish_dashboard
+from quadrangle.plans.intake.staging import stage_inbox
+from quadrangle.plans.loads.compaction import compact_tables
 from quadrangle.plans.loads.files import load_files, refresh_from_inbox
 from quadrangle.plans.loads.maintenance import create_warehouse, delete_institutions
+from quadrangle.plans.loads.recovery import replay_open_rejects
 from quadrangle.plans.loads.relational import copy_from_database, copy_to_database
 from quadrangle.schema import FEEDS, FeedSpec
 from quadrangle.session import session_builder
@@ -53,6 +57,22 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> object:
     return refresh_from_inbox(spark, args.inbox, args.warehouse)
 
 
+def stage(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Stage a CSV file, or all files of an inbox, for the jobs that check and preview deliveries."""
+    return stage_inbox(spark, args.inbox, args.folder)
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Recover the scorecard rows that were rejected only for the given words."""
+    outcomes = replay_open_rejects(Warehouse(spark, args.warehouse), args.markers)
+    return outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Combine small files, and list the paths that no retained state needs any more."""
+    return compact_tables(Warehouse(spark, args.warehouse), args.retain)
+
+
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream staged rows from a landing folder into the warehouse."""
     stream = read_landing(spark, _feed(args), args.landing, args.batch_bytes)
@@ -78,7 +98,7 @@ def delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def to_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the five tables into the database named by spark.quadrangle.jdbc.url."""
-    copy_to_database(Warehouse(spark, args.warehouse), Database.from_session(spark))
+    copy_to_database(spark, args.warehouse, Database.from_session(spark))
 
 
 def from_database(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,6 +111,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     job = jobs()[args.job]
     options = dict(_option(job, option) for option in args.options)
     result = job(spark, args.folder, **options)
+    result = with_display_labels(result) if args.labels else result
     return result.write.parquet(args.save) if args.save else result
 
 
@@ -130,6 +151,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--replace", action="store_true", help="start existing tables afresh")
     command(load, "feed", "warehouse").add_argument("files", nargs="+")
     command(refresh, "warehouse", "inbox")
+    command(stage, "folder", "inbox")
+    command(replay, "warehouse").add_argument("markers", nargs="+", metavar="word")
+    retention = {"type": int, "default": 0, "help": "how many earlier states stay readable"}
+    command(compact, "warehouse").add_argument("--retain", **retention)
     following = command(follow, "feed", "warehouse", "landing", "checkpoint")
     following.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
     following.add_argument("--batch-bytes", type=int, help="how much to read in one batch")
@@ -142,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("folder")
     running.add_argument("options", nargs="*", metavar="name=value")
     running.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
+    running.add_argument("--labels", action="store_true", help="use the headings that readers see")
     return parser
 
 

@@ -45,7 +45,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    hot = F.col(key).isin(frequent_values(rows, key, HOT_SHARE)) | F.col(key).isNull()
+    hot_hashes = frequent_values(rows.select(F.xxhash64(key).alias("hash")), "hash", HOT_SHARE)
+    hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{n}L' for n in [0, *hot_hashes])})")
+    hot |= F.col(key).isNull()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(hot, max(tasks, MIN_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
@@ -56,30 +58,47 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def _look_up_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Few rows first pick their own ids out of many, which are then scanned but not shuffled."""
+    if fits_broadcast(rows) and not fits_broadcast(ids):
+        return rows.join(ids.join(rows.select("unitid"), "unitid", "left_semi"), "unitid", how)
+    return lookup(rows, ids, "unitid", "load_seq", how)
+
+
 def keep_listed(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """The feed rows whose institution is in the directory.
 
     This is an inner join on unique ids. Spark would move a semi join below the typing of the
     cells, and shuffle all their text.
     """
-    return lookup(rows, directory.select("unitid"), "unitid", "load_seq", "inner")
+    return _look_up_ids(rows, directory.select("unitid"), "inner")
 
 
 def keep_unlisted(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """The feed rows that name an institution which the directory lacks."""
     named = rows.where("unitid IS NOT NULL")
-    return lookup(named, directory.select("unitid"), "unitid", "load_seq", "left_anti")
+    return _look_up_ids(named, directory.select("unitid"), "left_anti")
 
 
 def flag_listed(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """All feed rows, with ``listed`` telling whether their institution is in the directory."""
     ids = directory.selectExpr("unitid", "true AS listed")
-    return lookup(rows, ids, "unitid", "load_seq", "left").fillna(False, "listed")
+    return _look_up_ids(rows, ids, "left").fillna(False, "listed")
 
 
 def with_figures(rows: DataFrame, *tables: DataFrame) -> DataFrame:
-    """Give each row the columns of fact tables for its institution and year, null where absent."""
-    return reduce(lambda joined, table: joined.join(table, FACT_KEY, "left"), tables, rows)
+    """Give each row the columns of fact tables for its institution and year, null where absent.
+
+    An id has few years, so they are compared in a way that keeps them out of the join's key. Rows
+    that are already divided by id, in buckets or by a join to the directory, then stay put.
+    """
+
+    def add(joined: DataFrame, table: DataFrame) -> DataFrame:
+        other = table.withColumnsRenamed({"unitid": "_unitid", "year": "_year"})
+        same_key = F.expr("unitid = _unitid AND int(year) - _year = 0")
+        return joined.join(other, same_key, "left").drop("_unitid", "_year")
+
+    return reduce(add, tables, rows)
 
 
 def join_facts(*tables: DataFrame) -> DataFrame:
@@ -88,5 +107,5 @@ def join_facts(*tables: DataFrame) -> DataFrame:
     A chain of full outer joins would shuffle its growing result again for every table. Left joins
     from the set of all keys shuffle each table once.
     """
-    keys = union_all(table.select(*FACT_KEY) for table in tables).distinct()
+    keys = union_all(table.select(*FACT_KEY) for table in tables).repartition("unitid").distinct()
     return with_figures(keys, *tables)

@@ -11,6 +11,16 @@ from quadrangle.operators.reshape import union_all
 from quadrangle.operators.sizing import fits_broadcast
 
 BEFORE_ALL = -(2**63)
+# What a stored row remembers of its delivery. Only rows that came from files have the last two.
+ORDER_COLUMNS = {"load_seq": "bigint", "after_seq": "bigint", "load_no": "bigint"}
+
+
+def load_rank(rows: DataFrame) -> Column:
+    """What sorts rows in load order. Rows that no load wrote come first."""
+    if "load_no" not in rows.columns:
+        return F.coalesce("load_seq", F.lit(BEFORE_ALL))
+    staged = F.coalesce("after_seq", "load_seq", F.lit(BEFORE_ALL))
+    return F.struct(staged.alias("staged"), "load_no", "load_seq")
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: str = "load_seq") -> DataFrame:
@@ -31,7 +41,7 @@ def upsert(
     """Insert new keys and replace the whole row of known ones, also with nulls.
 
     Of a key's incoming rows, the one with the greatest ``load_seq`` counts. With ``in_sequence``
-    it must also beat the stored row's ``load_seq``, if that has one. Other stored rows stay.
+    it is the one with the greatest ``load_rank``, which may be the stored one. Other rows stay.
 
     A small correction to a large table is broadcast, and the stored rows that it leaves alone are
     not shuffled. Otherwise all rows meet in one aggregation: an anti join would send every row of
@@ -43,10 +53,8 @@ def upsert(
         parts.append(stored.join(keys, list(key), "left_anti"))
         contested = stored.join(keys, list(key), "left_semi")
         stored = contested if in_sequence else stored.where("false")
-    stored_rank = f"coalesce(load_seq, {BEFORE_ALL}L)" if in_sequence else f"{BEFORE_ALL}L"
-    rivals = stored.withColumn("_rank", F.expr(stored_rank)).unionByName(
-        incoming.withColumn("_rank", F.col("load_seq"))
-    )
+    old, new = [load_rank(stored)] * 2 if in_sequence else (F.lit(BEFORE_ALL), F.col("load_seq"))
+    rivals = stored.withColumn("_rank", old).unionByName(incoming.withColumn("_rank", new))
     return union_all([*parts, keep_last(rivals, key, "_rank").drop("_rank")])
 
 

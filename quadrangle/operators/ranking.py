@@ -27,27 +27,37 @@ def block_of(value: str, width: float) -> Column:
 
 
 def total_before(
-    rows: DataFrame, group: Sequence[str], order: str, weight: str, widths: Sequence[float]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: str,
+    weight: str,
+    widths: Sequence[float],
+    with_total: bool = False,
 ) -> DataFrame:
     """Add ``before``: the sum of ``weight`` over the group's rows with a smaller ``order``.
 
     ``order`` is a number that is never null and does not repeat within a group. ``widths`` gives
     the width of a block in units of ``order``, then that of a block of blocks, and so on. Each
-    block receives the total of those before it as an opening row, so no join is needed.
+    block receives the total of those before it as an opening row, so no join is needed. That row
+    also brings the ``total`` of the whole group, if ``with_total`` is set.
     """
-    if not widths:
-        window = Window.partitionBy(*group).orderBy(F.asc_nulls_first(order))
+
+    def running(keys: Sequence[str], total: Column) -> dict[str, Column]:
+        window = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(order))
         so_far = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
-        return rows.withColumn("before", so_far - F.col(weight))
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {"before": so_far - F.col(weight)} | ({"total": total.over(whole)} if with_total else {})
+
+    if not widths:
+        return rows.withColumns(running(group, F.sum(weight)))
 
     block = f"_block{len(widths)}"
     blocked = rows.withColumn(block, block_of(order, widths[0]))
     totals = blocked.groupBy(*group, block).agg(F.sum(weight).alias(weight))
-    openings = total_before(totals, group, block, weight, widths[1:]).selectExpr(
-        *group, block, f"before AS {weight}"
-    )
+    placed = total_before(totals, group, block, weight, widths[1:], with_total)
+    openings = placed.drop(weight).withColumnRenamed("before", weight)
     opened = blocked.unionByName(openings, allowMissingColumns=True)
-    summed = total_before(opened, [block, *group], order, weight, ())
+    summed = opened.withColumns(running([block, *group], F.max("total")))
     return summed.where(F.col(order).isNotNull()).drop(block)
 
 
@@ -67,8 +77,7 @@ def value_ranks(counts: DataFrame, group: str, value: str, widths: Sequence[floa
     """
     present = counts.where(F.col(value).isNotNull())
     histogram = present.groupBy(group, value).agg(F.sum("count").alias("count"))
-    totals = histogram.groupBy(group).agg(F.sum("count").alias("total"))
-    return total_before(histogram, [group], value, "count", widths).join(totals, group)
+    return total_before(histogram, [group], value, "count", widths, with_total=True)
 
 
 def medians(

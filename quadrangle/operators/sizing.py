@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spreading costs a shuffle, which pays if this many times more tasks get this many bytes each.
@@ -14,9 +14,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark will broadcast the table, by ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark will broadcast the table."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:

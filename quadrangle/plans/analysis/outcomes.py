@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.functions.measures import mean_money, repayment_rate
-from quadrangle.operators.joins import with_figures
+from quadrangle.operators.joins import lookup, with_figures
 from quadrangle.operators.ranking import RATE_BLOCKS, value_ranks
 from quadrangle.plans.dashboard.reports import located_facts
 from quadrangle.schema import (
@@ -54,7 +54,8 @@ def repayment_peer_ranks(spark: SparkSession, location: str) -> DataFrame:
         .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
     )
     rate = repayment_rate("cdr3").alias("repayment_rate")
-    ranked = rated.withColumn("cell", F.struct(*cell)).join(ranks, "cell")
+    in_cells = rated.withColumn("cell", F.struct(*cell))
+    ranked = lookup(in_cells, scratch.store(ranks), "cell", "unitid", "inner")
     return ranked.select(*FACT_KEY, "state", "carnegie_class", rate, *figures)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quadrangle.operators.batches import BATCH_SIZE, batch_outcome, with_batches
 from quadrangle.operators.joins import join_dimension, keep_listed
 from quadrangle.operators.merge import upsert
-from quadrangle.operators.validation import is_valid, judge
+from quadrangle.operators.validation import is_valid, judge, violations
 from quadrangle.plans.dashboard.reports import counted_trend
 from quadrangle.schema import (
     DIRECTORY,
@@ -22,16 +22,21 @@ from quadrangle.schema import (
     SCORECARD_FEED,
     FeedSpec,
 )
+from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.staged import read_staged
 from quadrangle.sources.warehouse import output_folder, read_table
 
 
-def _batched(spark: SparkSession, feed: FeedSpec, data_dir: str, size: int) -> DataFrame:
-    """The judged rows that reach the batches: those of dated files and listed institutions."""
+def _batched(spark: SparkSession, feed: FeedSpec, data_dir: str, size: int, *cells: str) -> DataFrame:
+    """The judged rows that reach the batches: those of dated files and listed institutions.
+
+    Numbering reads them twice, so their verdicts and ``cells`` are stored first.
+    """
     rows = judge(read_staged(spark, feed, data_dir).where("year IS NOT NULL"), feed)
     if feed.needs_listing:
         rows = keep_listed(rows, read_table(spark, DIRECTORY, data_dir))
-    return with_batches(rows, size)
+    narrow = rows.select("load_seq", "file_name", *FACT_KEY, *map(violations, feed.tables), *cells)
+    return with_batches(Scratch(spark, "batches").store(narrow), size)
 
 
 def batch_outcomes(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
@@ -46,7 +51,8 @@ def failed_batch_log(
 ) -> DataFrame:
     """Each failing batch of the directory files, with its culprit and the rows lost after it.
 
-    The entries are appended, with the time and the table, to ``batch_errors`` below ``output``.
+    The entries are logged, with the time and the table, in ``batch_errors`` below ``output``. They
+    replace all earlier entries of the files that were read, and those of other files stay.
     """
     rows = _batched(spark, DIRECTORY_FEED, data_dir, size)
     culprit, skipped = F.col("outcome") == "culprit", F.col("outcome") == "skipped"
@@ -66,8 +72,13 @@ def failed_batch_log(
     )
     errors = output_folder(spark, output).side_table("batch_errors")
     stamp = {"logged_at": F.current_timestamp(), "table_name": F.lit(DIRECTORY.name)}
-    errors.append_new(failures.withColumns(stamp), ["table_name", "file_name", "batch_start"])
-    return errors.read().drop(*stamp)
+    entries = failures.withColumns(stamp)
+    files = read_staged(spark, DIRECTORY_FEED, data_dir).groupBy("file_name").count()
+    if errors.exists():
+        others = errors.read().join(files, "file_name", "left").where("count IS NULL").drop("count")
+        entries = entries.unionByName(others)
+    errors.overwrite(entries)
+    return errors.read().join(files, "file_name").select(*failures.columns)
 
 
 def batch_loss_audit(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
@@ -99,7 +110,7 @@ def tuition_trend_after_batch_load(
 
     This reproduces figures that were published from such a database, gaps included.
     """
-    rows = _batched(spark, SCORECARD_FEED.only(FINANCIAL), data_dir, size)
+    rows = _batched(spark, SCORECARD_FEED.only(FINANCIAL), data_dir, size, *FINANCIAL.cells)
     committed = rows.withColumn("outcome", batch_outcome(FINANCIAL)).where("outcome = 'committed'")
     stored = read_table(spark, FINANCIAL, data_dir).selectExpr("*", "bigint(NULL) AS load_seq")
     merged = upsert(stored, committed.select(*stored.columns), FACT_KEY)

@@ -22,7 +22,7 @@ from quadrangle.plans.dashboard import reports
 from quadrangle.plans.dashboard.reports import ACT_MEASURES, SAT_MEASURES
 from quadrangle.schema import ADMISSIONS, DIRECTORY, FINANCIAL
 from quadrangle.sources.scratch import Scratch
-from quadrangle.sources.warehouse import read_table
+from quadrangle.sources.warehouse import Warehouse, read_table
 
 log = logging.getLogger(__name__)
 
@@ -91,11 +91,12 @@ def selector_options(spark: SparkSession, location: str) -> DataFrame:
     return choices.select("selector", F.row_number().over(in_order).alias("position"), "choice")
 
 
-def _chart_points(spark: SparkSession, location: str) -> DataFrame:
+def chart_points(warehouse: Warehouse) -> DataFrame:
     """Every point of every chart. A reader makes one ``choice`` and sees a set of ``line``s.
 
     Both test-score charts come from one pass over the admissions table.
     """
+    spark, location = warehouse.spark, warehouse.location
     trend = trend_series(spark, location).selectExpr(
         "'trend' AS chart", "metric AS choice", "carnegie_class AS line", "year", "value"
     )
@@ -107,7 +108,7 @@ def _chart_points(spark: SparkSession, location: str) -> DataFrame:
 
 def chart_axis_ranges(spark: SparkSession, location: str) -> DataFrame:
     """For every chart and choice: whether there is anything to draw, and the ends of the axis."""
-    return value_range(_chart_points(spark, location), "chart", "choice")
+    return value_range(chart_points(Warehouse(spark, location)), "chart", "choice")
 
 
 def opening_charts(
@@ -135,7 +136,7 @@ def opening_charts(
         chosen = F.col("choice") == (F.col("first_choice") if choice is None else choice)
         selected |= (F.col("chart") == chart) & chosen & is_selected("line", lines)
     first_choice = F.min("choice").over(Window.partitionBy("chart"))
-    points = _chart_points(spark, location).withColumn("first_choice", first_choice)
+    points = chart_points(Warehouse(spark, location)).withColumn("first_choice", first_choice)
     shown = Scratch(spark, "charts").store(points.where(selected).drop("first_choice"))
 
     drawn = shown.where("value IS NOT NULL").agg(F.collect_set("chart")).first()[0]

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.functions.cells import literal
 from quadrangle.operators.reshape import sort_report, to_long, union_all
 from quadrangle.plans.dashboard import reports
-from quadrangle.plans.dashboard.charts import report_years
+from quadrangle.plans.dashboard.charts import CHARTS, chart_points, report_years
+from quadrangle.plans.dashboard.labels import with_display_labels, with_titles
 from quadrangle.plans.loads.core import load_rows
 from quadrangle.schema import COMPLETION, DIRECTORY, SCORECARD_FEED
 from quadrangle.session import run_together
+from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.staged import read_staged
 from quadrangle.sources.table import Table, no_rows
 from quadrangle.sources.warehouse import Warehouse, output_folder, target_warehouse
 
+log = logging.getLogger(__name__)
+
 YEAR_TABLES = (
     reports.institution_counts,
     reports.tuition_by_state_and_class,
@@ -30,17 +35,6 @@ YEAR_TABLES = (
 CHART_TABLES = (reports.tuition_repayment_trend, reports.sat_by_state, reports.act_by_state)
 REPORTS = (*YEAR_TABLES, *CHART_TABLES)
 
-# The headings that readers see. The completion table is shown under its column names.
-DISPLAY_LABELS = {
-    "institution_type": "Institution Type",
-    "state": "State Abbreviation",
-    "institutions": "Number of Institutions",
-    "carnegie_class": "Carnegie Classification",
-    "avg_tuition_in": "Average In-State Tuition and Fees ($)",
-    "avg_tuition_out": "Average Out-of-State Tuition and Fees ($)",
-    "institution_name": "Institution Name",
-    "repayment_rate": "3 Year Loan Repayment Rate",
-}
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -79,7 +73,7 @@ def publish_dashboard(spark: SparkSession, location: str, output: str) -> dict[s
         return report.__name__, table.read()
 
     with (
-        _cached(reports.tuition_and_default_rates(spark, location, year=None)),
+        _cached(reports.financial_sums(spark, location, year=None)),
         _cached(reports.score_means(spark, location, year=None)),
     ):
         return dict(run_together(spark, [partial(publish, report) for report in REPORTS]))
@@ -131,19 +125,18 @@ def export_year(
     """Write one year's five tables as a reader sees them: in order, under their display labels.
 
     Each is a single file, at most a row per state and class long, in ``<output>/<year>/<report>``,
-    which must not exist. Returns these folders by report name.
+    which must not exist. The completion table keeps its column names. Returns the folders by name.
     """
 
     def export(report: Callable[..., DataFrame]) -> tuple[str, str]:
         table = report(spark, location, year).coalesce(1).drop("year", "rank", "unitid")
         if report is not reports.completion_by_state:
-            table = table.withColumnsRenamed(DISPLAY_LABELS)
+            table = with_display_labels(table)
         folder = f"{output}/{year}/{report.__name__}"
         table.write.save(folder, file_format, **(CSV_OPTIONS if file_format == "csv" else {}))
         return report.__name__, folder
 
-    with _cached(reports.tuition_and_default_rates(spark, location, year)):
-        return dict(run_together(spark, [partial(export, report) for report in YEAR_TABLES]))
+    return dict(run_together(spark, [partial(export, report) for report in YEAR_TABLES]))
 
 
 def _exported_cells(name: str, table: DataFrame, year: int) -> DataFrame:
@@ -173,3 +166,38 @@ def export_year_tables(
         for name, folder in export_year(spark, location, output, year, "parquet").items():
             cells.append(_exported_cells(name, spark.read.parquet(folder), year))
     return union_all(cells)
+
+
+def export_charts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Publish every chart that a reader can open, with its titles, and return its points.
+
+    The tables ``trend_report`` and ``<chart>_chart`` below ``output`` are replaced, under their
+    display labels. A choice without any value is left out, and listed in ``empty_charts``.
+    """
+    folder = output_folder(spark, output)
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        folder.side_table(name).overwrite(rows)
+        return folder.side_table(name).read()
+
+    def export(chart: str) -> DataFrame:
+        choice, line = ("metric", "carnegie_class") if chart == "trend" else ("state", "metric")
+        columns = "year", "choice", "line", "value", "title", "axis_title"
+        series = points.where(f"chart = '{chart}' AND has_values").select(*columns)
+        labelled = with_display_labels(series.withColumnsRenamed({"choice": choice, "line": line}))
+        return write(f"{chart}_chart", labelled).toDF(*columns).withColumn("chart", F.lit(chart))
+
+    def list_empty() -> None:
+        choices = points.where("NOT has_values").select("chart", "choice").distinct()
+        if count := write("empty_charts", choices).count():
+            log.warning("left out %d charts without values; see %s/empty_charts", count, folder.path)
+
+    has_values = F.count("value").over(Window.partitionBy("chart", "choice")) > 0
+    with _cached(reports.financial_sums(spark, location, year=None)), Scratch(spark) as scratch:
+        points = chart_points(Warehouse(spark, location)).withColumn("has_values", has_values)
+        points = scratch.store(with_titles(points))
+        trend = with_display_labels(reports.tuition_repayment_trend(spark, location))
+        others = [partial(write, "trend_report", trend), list_empty]
+        charts = run_together(spark, [*(partial(export, chart) for chart in CHARTS), *others])
+    exported = union_all(charts[: len(CHARTS)])
+    return exported.select("chart", "choice", "line", "year", "title", "axis_title", "value")

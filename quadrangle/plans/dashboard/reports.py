@@ -12,15 +12,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.functions.measures import (
-    institution_type,
-    mean_measure,
-    mean_tuitions,
-    repayment_rate,
-)
+from quadrangle.functions.measures import institution_type, mean_measure, repayment_rate, to_cents
 from quadrangle.operators.joins import join_dimension
 from quadrangle.operators.ranking import top_k
 from quadrangle.operators.reshape import in_year, sort_report
+from quadrangle.operators.sizing import broadcast_limit, fits_broadcast
 from quadrangle.schema import ADMISSIONS, COMPLETION, DIRECTORY, FINANCIAL, INFO, TableSpec
 from quadrangle.sources.warehouse import read_table
 
@@ -58,6 +54,12 @@ ACT_MEASURES = {
     "act_math_75th_pct": "actmt75",
 }
 TOP_INSTITUTIONS = 10
+# What one leader of each of the 121 possible years takes at most.
+LEADER_BYTES = 121 * 64
+
+# The financial figures that reports average, with the types of their sums.
+SUMMED = {"tuitionfee_in": "decimal(22,2)", "tuitionfee_out": "decimal(22,2)", "cdr3": "double"}
+TREND_GROUP = ("carnegie_class", "year")
 
 
 def located_facts(
@@ -73,13 +75,39 @@ def located_facts(
     )
 
 
-def tuition_and_default_rates(spark: SparkSession, location: str, year: int | None) -> DataFrame:
-    """The part of the financial table that four of the reports share."""
-    return located_facts(spark, FINANCIAL, location, year).drop(
-        "tuitionfee_prog", "tuitfte", "avgfacsal", "cdr2"
+def as_sums(facts: DataFrame, *group: str, sign: int = 1) -> DataFrame:
+    """Financial facts as terms for ``add_up``. With ``sign`` -1 they take the facts out again."""
+    return facts.selectExpr(
+        *group,
+        f"{sign}L AS institutions",
+        *(f"{sign}L * int({name} IS NOT NULL) AS count_{name}" for name in SUMMED),
+        *(f"{'-' if sign < 0 else ''}{name} AS sum_{name}" for name in SUMMED),
     )
 
 
+def add_up(sums: DataFrame, *group: str) -> DataFrame:
+    """Per group, the sums and counts behind the financial means. They can be added up further."""
+    types = {"institutions": "bigint"} | {f"count_{name}": "bigint" for name in SUMMED}
+    types |= {f"sum_{name}": kind for name, kind in SUMMED.items()}
+    totals = (F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in types.items())
+    return sums.groupBy(*group).agg(*totals)
+
+
+def financial_sums(spark: SparkSession, location: str, year: int | None) -> DataFrame:
+    """The sums per class, state and year that the tuition report and the trend share."""
+    group = "carnegie_class", "state", "year"
+    return add_up(as_sums(located_facts(spark, FINANCIAL, location, year), *group), *group)
+
+
+def _tuition_means() -> list[Column]:
+    return [
+        to_cents(F.col(f"sum_tuitionfee_{kind}"), F.col(f"count_tuitionfee_{kind}"))
+        .cast("double")
+        .alias(f"avg_tuition_{kind}")
+        for kind in ("in", "out")
+    ]
+
+
 def institution_counts(spark: SparkSession, location: str, year: int | None = None) -> DataFrame:
     """Institutions per ownership type, state and year, where both type and state are known."""
     known = located_facts(spark, INFO, location, year).dropna(subset=["control", "state"])
@@ -95,22 +123,25 @@ def tuition_by_state_and_class(
 
     A group is left out if its class, its state or either mean is unknown.
     """
-    facts = tuition_and_default_rates(spark, location, year)
-    means = (
-        facts.dropna(subset=["carnegie_class", "state"])
-        .groupBy("carnegie_class", "state", "year")
-        .agg(*mean_tuitions())
-        .dropna()
-        .select("carnegie_class", "state", "avg_tuition_in", "avg_tuition_out", "year")
-    )
+    sums = financial_sums(spark, location, year)
+    means = sums.select("carnegie_class", "state", *_tuition_means(), "year").dropna()
     return sort_report(means, "state", "carnegie_class", "year")
 
 
-def _repayment_list(facts: DataFrame, by_default_rate: Column, k: int) -> DataFrame:
-    rated = facts.where("cdr3 IS NOT NULL AND institution_name IS NOT NULL")
-    leaders = top_k(rated, ["year"], [by_default_rate, F.asc("unitid")], k)
-    rate = repayment_rate("cdr3").alias("repayment_rate")
-    listed = leaders.select("year", "rank", "unitid", "institution_name", rate)
+def _repayment_list(
+    spark: SparkSession, location: str, year: int | None, by_default_rate: Column, k: int
+) -> DataFrame:
+    rated = in_year(read_table(spark, FINANCIAL, location), year).where("cdr3 IS NOT NULL")
+    named = read_table(spark, DIRECTORY, location).select("unitid", "instnm").dropna()
+    order = [by_default_rate, F.asc("unitid")]
+    if fits_broadcast(named) or broadcast_limit(spark) < k * LEADER_BYTES:
+        leaders = top_k(join_dimension(rated, named, instnm="instnm"), ["year"], order, k)
+    else:
+        # The names stay out of the shuffle. Only the leaders, at most k a year, fetch theirs.
+        leaders = top_k(join_dimension(rated, named), ["year"], order, k)
+        leaders = join_dimension(F.broadcast(leaders), named, instnm="instnm")
+    name, rate = F.col("instnm").alias("institution_name"), repayment_rate("cdr3")
+    listed = leaders.select("year", "rank", "unitid", name, rate.alias("repayment_rate"))
     return sort_report(listed, "year", "rank")
 
 
@@ -118,32 +149,35 @@ def best_repayment(
     spark: SparkSession, location: str, year: int | None = None, k: int = TOP_INSTITUTIONS
 ) -> DataFrame:
     """Each year's ``k`` institutions with the lowest three-year default rate; ties by id."""
-    return _repayment_list(tuition_and_default_rates(spark, location, year), F.asc("cdr3"), k)
+    return _repayment_list(spark, location, year, F.asc("cdr3"), k)
 
 
 def worst_repayment(
     spark: SparkSession, location: str, year: int | None = None, k: int = TOP_INSTITUTIONS
 ) -> DataFrame:
     """Each year's ``k`` institutions with the highest three-year default rate; ties by id."""
-    return _repayment_list(tuition_and_default_rates(spark, location, year), F.desc("cdr3"), k)
+    return _repayment_list(spark, location, year, F.desc("cdr3"), k)
 
 
-def _trend_measures() -> list[Column]:
-    """The three means of the trend. The default rate is rounded first, then subtracted from 1."""
-    return [(1 - mean_measure("cdr3", 2)).alias("avg_repayment_rate"), *mean_tuitions()]
+def trend_of_sums(sums: DataFrame) -> DataFrame:
+    """The trend with the number of institutions behind each row.
+
+    The mean default rate is rounded first, then subtracted from 1.
+    """
+    repayment = F.expr("1 - round(try_divide(sum_cdr3, count_cdr3), 2) AS avg_repayment_rate")
+    totals = add_up(sums, *TREND_GROUP)
+    return totals.select(*TREND_GROUP, "institutions", repayment, *_tuition_means())
 
 
 def tuition_repayment_trend(spark: SparkSession, location: str) -> DataFrame:
     """Mean loan repayment and tuition per Carnegie class and year. Null classes and means stay."""
-    facts = tuition_and_default_rates(spark, location, year=None)
-    means = facts.groupBy("carnegie_class", "year").agg(*_trend_measures())
+    means = trend_of_sums(financial_sums(spark, location, year=None)).drop("institutions")
     return sort_report(means, "year", "carnegie_class")
 
 
 def counted_trend(facts: DataFrame) -> DataFrame:
     """The trend of any financial facts, with the number of institutions behind each row."""
-    groups = facts.groupBy("carnegie_class", "year")
-    return groups.agg(F.count("*").alias("institutions"), *_trend_measures())
+    return trend_of_sums(as_sums(facts, *TREND_GROUP))
 
 
 def _means_by_state(facts: DataFrame, measures: Mapping[str, str], places: int) -> DataFrame:

@@ -15,7 +15,7 @@ from quadrangle.schema import DIRECTORY_FEED, FEEDS, SCORECARD_FEED, FeedSpec
 from quadrangle.session import run_together
 from quadrangle.sources.csv_files import read_feed
 from quadrangle.sources.inbox import restore_archive
-from quadrangle.sources.rejects import rejects_table, write_rejects
+from quadrangle.sources.rejects import write_rejects
 from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.staged import read_staged
 from quadrangle.sources.warehouse import Warehouse, output_folder
@@ -26,14 +26,13 @@ REJECT_COLUMNS = ["load_seq", "file_name", "row_no", "unitid", "violations"]
 def _quarantine(
     spark: SparkSession, feed: FeedSpec, data_dir: str, output: str | None
 ) -> DataFrame:
-    """Record the feed's invalid rows, and return all recorded rejects of its tables."""
-    judged = judge_and_look_up(read_staged(spark, feed, data_dir), feed, Warehouse(spark, data_dir))
+    """Record the feed's invalid rows, and return them. Earlier rejects play no part."""
+    scratch, stored = Scratch(spark, "quarantine"), Warehouse(spark, data_dir)
+    judged = judge_and_look_up(read_staged(spark, feed, data_dir), feed, stored, scratch)
     kept = with_row_numbers(judged).where("kept")
-    rejects = rejected_rows(kept, feed, "load_seq", "file_name", "row_no", "unitid")
-    folder = output_folder(spark, output)
-    write_rejects(folder, rejects)
-    recorded = rejects_table(folder).read().where("load_seq IS NOT NULL")
-    return recorded.where(F.col("table_name").isin([spec.name for spec in feed.tables]))
+    rejects = scratch.store(rejected_rows(kept, feed, "load_seq", "file_name", "row_no", "unitid"))
+    write_rejects(output_folder(spark, output), rejects)
+    return rejects
 
 
 def quarantine_directory(
@@ -66,13 +65,14 @@ def quarantine_files(spark: SparkSession, data_dir: str, output: str | None = No
 
     def rejects(feed: FeedSpec, scratch: Scratch) -> DataFrame:
         deliveries = restore_archive(spark, feed, data_dir, scratch.path("inbox"))
-        judged = judge_and_look_up(read_feed(spark, feed, deliveries, scratch).rows, feed, stored)
+        rows = read_feed(spark, feed, deliveries, scratch).rows
+        judged = judge_and_look_up(rows, feed, stored, scratch)
         return rejected_rows(judged.where("kept"), feed, "file_name", "row_no", "unitid")
 
     with Scratch(spark, "inbox") as scratch:
         found = run_together(spark, [partial(rejects, feed, scratch) for feed in FEEDS])
-        write_rejects(folder, union_all(found))
-    recorded = rejects_table(folder).read().where("load_seq IS NULL")
+        recorded = Scratch(spark, "quarantine").store(union_all(found))
+    write_rejects(folder, recorded)
     return recorded.select("table_name", "file_name", "row_no", "unitid", "violations")
 
 

@@ -16,7 +16,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from quadrangle.operators.joins import flag_listed
-from quadrangle.operators.merge import keep_last, upsert
+from quadrangle.operators.merge import ORDER_COLUMNS, keep_last, upsert
+from quadrangle.operators.sizing import fits_broadcast
 from quadrangle.operators.validation import is_valid, judge, rejected_rows, violations
 from quadrangle.schema import DIRECTORY, FeedSpec, TableSpec
 from quadrangle.session import run_together
@@ -33,11 +34,16 @@ ORIGIN_COLUMNS = ("load_seq", "file_name", "row_no", "defect")
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """What a load did. ``rejected`` and ``years``, those with a valid row, are per table name."""
+    """What a load did. Each row read is kept, dropped for an unlisted id, or overlong.
+
+    ``rejected`` and ``years``, those with a valid row, are per table name. ``refused`` names the
+    first refused files; the warehouse's table ``refused_files`` has them all.
+    """
 
     rows_read: int
     rows_kept: int
     rows_dropped: int
+    rows_overlong: int
     rejected: dict[str, int]
     years: dict[str, list[int]]
     refused: Sequence[Refusal] = ()
@@ -46,9 +52,9 @@ class LoadSummary:
 class Load:
     """Judged rows on their way into a warehouse. Made by ``prepare_load``.
 
-    Tables remember the ``load_seq`` of the delivered row that wrote each of their rows. By default
-    a load overrides whatever is stored. With ``in_sequence`` only a greater ``load_seq`` does, so
-    that rows may arrive in any order.
+    Tables remember the place in the warehouse's load order of the delivery that wrote each row. By
+    default a load overrides whatever is stored. With ``in_sequence`` only a later place does, so
+    that rows may arrive in any order, and a small load rewrites no stored row.
     """
 
     def __init__(self, warehouse: Warehouse, feed: FeedSpec, judged: DataFrame, in_sequence: bool):
@@ -56,7 +62,14 @@ class Load:
         self.feed = feed
         self.judged = judged
         self._in_sequence = in_sequence
-        self.summary = self._summarize()
+        self._from_files = "row_no" in judged.columns
+        self.summary, last_seq = self._summarize()
+        if self._from_files:
+            place = warehouse.load_order(feed).place_files()
+            self._place = f"{place.after_seq}L AS after_seq", f"{place.load_no}L AS load_no"
+        else:
+            warehouse.load_order(feed).note_staged(last_seq)
+            self._place = "bigint(NULL) AS after_seq", "bigint(NULL) AS load_no"
 
     def accepted(self, spec: TableSpec) -> DataFrame:
         """The listed rows that are valid for a table, in its columns and with ``load_seq``."""
@@ -67,7 +80,7 @@ class Load:
         return keep_last(self.accepted(spec), spec.key)
 
     def write_table(self, spec: TableSpec, step: Step | None = None) -> None:
-        """Upsert into one table, rewriting only the years that have an accepted row."""
+        """Upsert into one table, rewriting at most the years that have an accepted row."""
         table = self.warehouse.table(spec)
         years = self.summary.years[spec.name]
         if table.has_done(step):
@@ -75,21 +88,29 @@ class Load:
         if not years:
             table.record(step)
             return
-        stored = table.read(load_seq="bigint")
+        incoming = self.accepted(spec).selectExpr("*", *self._place)
+        if self._in_sequence:
+            table.merge(incoming, step)
+            return
+        stored = table.read(**ORDER_COLUMNS)
         if spec.by_year:
             stored = stored.where(stored.year.isin(years))
-        merged = upsert(stored, self.accepted(spec), spec.key, self._in_sequence)
+        merged = upsert(stored, incoming, spec.key)
         if spec.by_year:
             table.overwrite_years(merged, years, step)
         else:
             table.overwrite(merged, step)
 
     def write_rejects(self, step: Step | None = None) -> None:
-        if rejects_table(self.warehouse).has_done(step):
+        table = rejects_table(self.warehouse)
+        if table.has_done(step):
+            return
+        if table.exists() and not any(self.summary.rejected.values()):
+            table.record(step)
             return
-        position = "row_no" if "row_no" in self.judged.columns else "load_seq"
+        position = ["row_no", "load_seq AS file_seq"] if self._from_files else ["load_seq"]
         kept = self.judged.where("kept").where(~is_valid(*self.feed.tables))
-        rejects = rejected_rows(kept, self.feed, "file_name", position, "unitid")
+        rejects = rejected_rows(kept, self.feed, "file_name", *position, *self._place, "unitid")
         write_rejects(self.warehouse, rejects, step)
 
     def commit(self, step: Step | None = None, also: Sequence[Callable[[], object]] = ()) -> None:
@@ -102,45 +123,53 @@ class Load:
         run_together(self.judged.sparkSession, [*tables, partial(self.write_rejects, step), *also])
         log.info("loaded %s rows into %s: %s", self.feed.name, self.warehouse.path, self.summary)
 
-    def _summarize(self) -> LoadSummary:
-        figures = ["count(*) AS rows_read", "count_if(kept) AS rows_kept"]
+    def _summarize(self) -> tuple[LoadSummary, int | None]:
+        """The summary, and the greatest ``load_seq``."""
+        figures = ["count(*) AS rows_read", "count_if(kept) AS kept", "max(load_seq) AS last_seq"]
+        figures.append(f"count({'defect' if self._from_files else 'NULL'}) AS overlong")
         for spec in self.feed.tables:
             valid = f"{violations(spec)} = ''"
             figures.append(f"count_if(kept AND NOT {valid}) AS rejected_{spec.name}")
             figures.append(f"collect_set(IF(kept AND {valid}, year, NULL)) AS years_{spec.name}")
         row = self.judged.selectExpr(*figures).first()
-        return LoadSummary(
+        summary = LoadSummary(
             rows_read=row.rows_read,
-            rows_kept=row.rows_kept,
-            rows_dropped=row.rows_read - row.rows_kept,
+            rows_kept=row.kept - row.overlong,
+            rows_dropped=row.rows_read - row.kept,
+            rows_overlong=row.overlong,
             rejected={spec.name: row[f"rejected_{spec.name}"] for spec in self.feed.tables},
             years={spec.name: sorted(row[f"years_{spec.name}"]) for spec in self.feed.tables},
         )
+        return summary, row.last_seq
 
 
-def judge_and_look_up(rows: DataFrame, feed: FeedSpec, warehouse: Warehouse) -> DataFrame:
-    """The judged rows, with ``kept`` false for those that a load drops for an unlisted id.
+def judge_and_look_up(
+    rows: DataFrame, feed: FeedSpec, warehouse: Warehouse, scratch: Scratch
+) -> DataFrame:
+    """The judged rows, stored, with ``kept`` false for those that a load drops for an unlisted id.
 
     The cells of a defective record may have shifted, so it is kept, and rejected, whatever its id.
     """
     origin = [name for name in ORIGIN_COLUMNS if name in rows.columns]
     judged = judge(rows.selectExpr(*origin, "unitid", "year", *feed.cells), feed)
     if not feed.needs_listing:
-        return judged.selectExpr("*", "true AS kept")
+        return scratch.store(judged.selectExpr("*", "true AS kept"))
+    ids = warehouse.read(DIRECTORY).select("unitid")
+    # A lookup in a large directory reads the rows twice, and they must be parsed only once.
+    if not fits_broadcast(ids.selectExpr("*", "true")):
+        judged = scratch.store(judged)
     kept = "listed OR defect IS NOT NULL" if "defect" in origin else "listed"
-    flagged = flag_listed(judged, warehouse.read(DIRECTORY))
-    return flagged.selectExpr(*judged.columns, f"{kept} AS kept")
+    return scratch.store(flag_listed(judged, ids).selectExpr(*judged.columns, f"{kept} AS kept"))
 
 
 @contextmanager
 def prepare_load(
     warehouse: Warehouse, feed: FeedSpec, rows: DataFrame, in_sequence: bool = False
 ) -> Iterator[Load]:
-    """Judge ``rows`` for the tables of ``feed``. Nothing is changed until the load is committed."""
+    """Judge ``rows`` for the tables of ``feed``. No table changes until the load is committed."""
     warehouse.require(*feed.tables)
-    judged = judge_and_look_up(rows, feed, warehouse)
     with Scratch(rows.sparkSession, "load") as scratch:
-        yield Load(warehouse, feed, scratch.store(judged), in_sequence)
+        yield Load(warehouse, feed, judge_and_look_up(rows, feed, warehouse, scratch), in_sequence)
 
 
 def load_rows(

@@ -11,41 +11,53 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrangle.operators.joins import join_facts
 from quadrangle.operators.reshape import sort_report
 from quadrangle.plans.dashboard.publish import publish_dashboard
-from quadrangle.plans.loads.core import LoadSummary, load_rows
+from quadrangle.plans.loads.core import LoadSummary, prepare_load
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FACTS, FEEDS, SCORECARD_FEED, FeedSpec
 from quadrangle.session import run_together
-from quadrangle.sources.csv_files import Delivery, read_feed
-from quadrangle.sources.inbox import find_deliveries, restore_archive
+from quadrangle.sources.csv_files import Delivery, FeedFiles, FileIndex, FileList, read_feed
+from quadrangle.sources.inbox import list_inbox, restore_archive
 from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.warehouse import Warehouse
 
+REFUSAL_KEY = ["file_name", "status"]
+
+
+def _load(warehouse: Warehouse, feed: FeedSpec, files: FeedFiles) -> LoadSummary:
+    refusals = files.refusals.selectExpr("*", "current_timestamp() AS refused_at")
+    report = partial(warehouse.side_table("refused_files").append_new, refusals, REFUSAL_KEY)
+    with prepare_load(warehouse, feed, files.rows) as load:
+        load.commit(also=[report] if files.refused else [])
+        return replace(load.summary, refused=files.refused)
+
 
 def load_files(
-    spark: SparkSession, feed: FeedSpec, paths: Iterable[str | Delivery], location: str
+    spark: SparkSession, feed: FeedSpec, paths: Iterable[str | Delivery] | FileList, location: str
 ) -> LoadSummary:
     """Load CSV files, in the given order, into the warehouse at ``location``.
 
-    Files without a year or a required column are refused before anything is written. Bad rows go
-    to the rejects table and the rest of their file still loads. Of rows with the same key the last
-    valid one wins, even from an older year's file. Loading the same files again changes nothing.
+    A file that lacks a year or a required column, or ends inside quotes, is refused before anything
+    is written. Bad rows go to the rejects table and the rest of their file still loads. Of rows with
+    the same key the last valid one wins, even from an older year's file. Loading the same files
+    again changes nothing.
     """
     warehouse = Warehouse(spark, location)
     warehouse.require(*feed.tables)
     with Scratch(spark, "files") as scratch:
-        files = read_feed(spark, feed, paths, scratch)
-        return replace(load_rows(warehouse, feed, files.rows), refused=files.refused)
+        return _load(warehouse, feed, read_feed(spark, feed, paths, scratch))
 
 
 def refresh_from_inbox(spark: SparkSession, inbox: str, location: str) -> dict[str, LoadSummary]:
     """The yearly routine: load the directory files, then the scorecard files, then publish.
 
-    The directory goes first, so that new institutions keep their facts. Reports are written to
+    Every file is either loaded, into the feed that its header fits, or reported as refused. The
+    directory goes first, so that new institutions keep their facts. Reports are written to
     ``<location>/reports``. After a stop at any point, running it again gives the same tables.
     """
-    summaries = {
-        feed.name: load_files(spark, feed, find_deliveries(spark, feed, inbox), location)
-        for feed in FEEDS
-    }
+    warehouse = Warehouse(spark, location)
+    warehouse.require(DIRECTORY, *FACTS)
+    with Scratch(spark, "files") as scratch:
+        index = FileIndex(list_inbox(spark, inbox, scratch), scratch)
+        summaries = {feed.name: _load(warehouse, feed, index.read(feed)) for feed in FEEDS}
     publish_dashboard(spark, location, f"{location}/reports")
     return summaries
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import join_dimension
+from quadrangle.operators.merge import ORDER_COLUMNS
 from quadrangle.operators.reshape import union_all
 from quadrangle.plans.loads.core import load_rows
 from quadrangle.schema import DIRECTORY, FACTS, FEEDS, TABLES, TableSpec
@@ -88,7 +89,7 @@ def delete_institutions(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     years = dict(hits.agg(F.collect_set("year")).collect())
 
     def remaining(spec: TableSpec) -> DataFrame:
-        stored = warehouse.table(spec).read(load_seq="bigint")
+        stored = warehouse.table(spec).read(**ORDER_COLUMNS)
         return stored.join(ids, "unitid", "left").where("removed IS NULL").drop("removed")
 
     def delete_facts(spec: TableSpec) -> None:

@@ -24,6 +24,7 @@ def holding_table(warehouse: Warehouse) -> Table:
 
 def hold_unlisted(warehouse: Warehouse, rows: DataFrame) -> None:
     """Add the staged scorecard rows that name an unlisted institution to the holding table."""
+    warehouse.load_order(SCORECARD_FEED).note_staged(rows.selectExpr("max(load_seq)").first()[0])
     unlisted = keep_unlisted(rows, warehouse.read(DIRECTORY))
     holding_table(warehouse).append_new(unlisted, ["load_seq"])
 

@@ -82,12 +82,11 @@ class TableSpec:
 class FeedSpec:
     """A kind of yearly file and the tables that it fills.
 
-    The base name of its files begins with ``prefix``. Their year is the four digits that start
-    ``year_from_end`` characters before the end of the name, plus ``year_offset``.
+    A file's year is the four digits that start ``year_from_end`` characters before the end of its
+    name, plus ``year_offset``.
     """
 
     name: str
-    prefix: str
     encoding: str
     year_from_end: int
     year_offset: int
@@ -119,7 +118,7 @@ class FeedSpec:
 
 def ddl(types: Mapping[str, str]) -> str:
     """Column names and their types as a Spark schema string."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
 
 
 def _columns(names: str, data_type: str = "string", **rules) -> list[ColumnSpec]:
@@ -194,10 +193,8 @@ TABLES = (DIRECTORY, *FACTS)
 
 # hd2023.csv is the directory of 2023; MERGED2022_23_PP.csv is the scorecard of 2023.
 DIRECTORY_FEED = FeedSpec(
-    "directory", "hd", "ISO-8859-1", year_from_end=8, year_offset=0, tables=(DIRECTORY,)
-)
-SCORECARD_FEED = FeedSpec(
-    "scorecard", "merged", "UTF-8", year_from_end=14, year_offset=1, tables=FACTS
+    "directory", "ISO-8859-1", year_from_end=8, year_offset=0, tables=(DIRECTORY,)
 )
+SCORECARD_FEED = FeedSpec("scorecard", "UTF-8", year_from_end=14, year_offset=1, tables=FACTS)
 # In load order: facts need their institution's directory row.
 FEEDS = (DIRECTORY_FEED, SCORECARD_FEED)

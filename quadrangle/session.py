@@ -23,8 +23,6 @@ def session_builder(app_name: str = "quadrangle") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # Lets tables that are bucketed by id be joined on id and year without a shuffle.
-        .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
     )
 
 

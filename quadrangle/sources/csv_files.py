@@ -4,9 +4,9 @@ Spark's CSV source falls short here in three ways. It reads a file in one task o
 line breaks, it binds the columns of several files by position, and it cannot tell where in its
 file a row stood. So files are read as chunks of whole lines, twice:
 
-1. The first pass sums up each chunk, once for the case that it starts inside a quoted cell and
-   once for the case that it does not. A window over these summaries settles which case holds, how
-   many records came before and what the file's header is.
+1. The first pass counts each chunk's records, for the case that it starts inside a quoted cell and
+   for the case that it does not. A window over these counts settles which case holds, how many
+   records came before and what the file's header is.
 2. The second pass splits each chunk into numbered records and picks their cells by header name.
    Only a record that straddles two chunks is shuffled.
 """
@@ -14,16 +14,18 @@ file a row stood. So files are read as chunks of whole lines, twice:
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.functions import csv_text
 from quadrangle.functions.cells import array_of
-from quadrangle.schema import FeedSpec
+from quadrangle.functions.file_names import file_year
+from quadrangle.schema import FEEDS, FeedSpec
+from quadrangle.sources.chunks import read_chunks
 from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.staged import with_file_year
 from quadrangle.sources.storage import StoragePath
@@ -31,16 +33,14 @@ from quadrangle.sources.storage import StoragePath
 log = logging.getLogger(__name__)
 
 OVERLONG = "record:overlong"
-
-# Rows are numbered within one load only, and far below any staged row that may follow them.
-FIRST_LOAD_SEQ = -(2**62)
 ROWS_PER_FILE = 2**40
+FILE_COLUMNS = "file_no bigint, file_name string, location string, feed string"
 
-# A file of up to WHOLE_FILE_BYTES is one chunk. A larger one is cut into chunks of CHUNK_BYTES.
-WHOLE_FILE_BYTES = 32 * 2**20
-CHUNK_BYTES = 8 * 2**20
-# A record that runs on through this many bytes of whole chunks has a quote that is never closed.
-RUNAWAY_BYTES = 256 * 2**20
+# Reads any bytes, and finds the same records and header names as the feeds' own encodings.
+BYTEWISE = "ISO-8859-1"
+# The places of up to this many chunks are broadcast. Beyond that, the chunks are shuffled to them.
+MAX_BROADCAST_CHUNKS = 250_000
+MAX_NAMED_FILES = 1_000
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,34 @@ class Delivery:
     path: str
 
 
+@dataclass(frozen=True)
+class FileList:
+    """Delivered files, all at or below ``roots``.
+
+    ``entries`` has the ``FILE_COLUMNS``: the place in load order, the name and full path as in a
+    ``Delivery``, and the name of the feed, which is null if the header is to tell.
+    """
+
+    roots: list[str]
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, feed: FeedSpec, paths: Iterable[str | Delivery]) -> FileList:
+        deliveries = [p if isinstance(p, Delivery) else Delivery(str(p), str(p)) for p in paths]
+        locations = [StoragePath(spark, delivery.path) for delivery in deliveries]
+        entries = {
+            "file_no": range(len(deliveries)),
+            "file_name": [delivery.name for delivery in deliveries],
+            "location": [location.qualified for location in locations],
+            "feed": [feed.name] * len(deliveries),
+        }
+        roots = sorted({location.pattern for location in locations})
+        return cls(roots, spark.createDataFrame(pa.table(entries), FILE_COLUMNS))
+
+
 @dataclass(frozen=True)
 class Refusal:
-    """A file that is not loaded, because its name has no year or its header lacks columns."""
+    """A file that is not loaded: it has ``no_year``, ``missing_columns`` or an ``unclosed_quote``."""
 
     file_name: str
     status: str
@@ -67,99 +92,156 @@ class Refusal:
 class FeedFiles:
     """The data records of the accepted files, and the files that were refused.
 
-    ``rows`` has ``load_seq``, ``file_name``, ``row_no``, ``year``, the text of ``unitid`` and of
-    the feed's cells, and ``defect``, which marks a record with more cells than its header.
+    ``rows`` has ``load_seq``, which orders them within this reading only, ``file_name``, ``row_no``,
+    ``year``, the text of ``unitid`` and of the feed's cells, and ``defect``, which marks a record
+    with more cells than its header. ``refused`` lists the first ``MAX_NAMED_FILES`` ``refusals``.
     """
 
     rows: DataFrame
+    refusals: DataFrame
     refused: list[Refusal]
 
 
+class FileIndex:
+    """The first pass over some files. What is read through it lasts as long as ``scratch``."""
+
+    def __init__(self, files: FileList, scratch: Scratch):
+        self._chunks = read_chunks(files.entries.sparkSession, files.roots)
+        # A chunk that begins like a header is spared the second case, unless that proves wrong.
+        for is_opening in ("contains(substring_index(text, '\\n', 1), 'UNITID')", "false"):
+            index = scratch.store(_place_chunks(_summaries(self._chunks, is_opening), files.entries))
+            cuts = "any(inside)", "any(inside AND before = 1)", "any(inside AND is_opening)"
+            self._count, self._is_cut, header_cut, misjudged = index.selectExpr("count(*)", *cuts).first()
+            if not misjudged:
+                break
+        self._index = scratch.store(self._with_whole_headers(index)) if header_cut else index
+
+    def read(self, feed: FeedSpec, optional: Sequence[str] = ()) -> FeedFiles:
+        """The files of one feed. The ``optional`` columns are null in files that lack them."""
+        index = with_file_status(self._of_feed(feed), feed).withColumn(
+            "status", F.expr("IF(status = 'ok' AND unclosed, 'unclosed_quote', status)")
+        )
+        bad = index.where("status != 'ok' AND lines_before IS NULL").orderBy("file_no")
+        refusals = bad.select("file_name", "status", "missing_columns")
+        refused = [Refusal(*entry) for entry in refusals.take(MAX_NAMED_FILES)]
+        for entry in refused:
+            log.warning("refused %s: %s %s", entry.file_name, entry.status, entry.missing_columns or "")
+
+        headers = [*feed.headers, *optional]
+        places = f"transform({array_of(headers)}, name -> int(array_position(header, name) - 1))"
+        file = f"struct(file_no, file_name, year, size(header) AS width, {places} AS places)"
+        records = self._records(index.where("status = 'ok'"), file, feed.encoding)
+        return FeedFiles(_bind_cells(records.where("row_no >= 0"), headers), refusals, refused)
+
+    def raw_records(self, feed: FeedSpec) -> DataFrame:
+        """Every record of a feed's files, refused or not, with headers and blank ones, as bytes."""
+        file = "struct(file_no, file_name)"
+        return self._records(self._of_feed(feed), file, BYTEWISE, with_blanks=True).selectExpr(
+            f"file.file_no * {ROWS_PER_FILE} + position AS load_seq",
+            "file.file_name",
+            rf"encode(IF(endswith(record, '\n'), record, record || '\n'), '{BYTEWISE}') AS raw",
+        )
+
+    def _of_feed(self, feed: FeedSpec) -> DataFrame:
+        return self._index.where(F.coalesce("feed", _likeliest_feed()) == feed.name)
+
+    def _with_whole_headers(self, index: DataFrame) -> DataFrame:
+        """Read the headers again, for the rare case that one straddles chunks."""
+        openings = index.where("before = 0 OR inside AND before = 1")
+        headers = self._records(openings, "struct(file_no, location)", BYTEWISE).where("row_no = -1")
+        headers = headers.selectExpr("file.*", f"{csv_text.header_names('record')} AS whole")
+        header = F.when(F.col("header").isNotNull(), F.col("whole"))
+        joined = index.join(headers, ["file_no", "location"], "left")
+        return joined.withColumn("header", header).drop("whole")
+
+    def _records(
+        self, index: DataFrame, file: str, encoding: str, with_blanks: bool = False
+    ) -> DataFrame:
+        """The records of the chunks in ``index``, each with ``file`` and an ascending ``position``.
+
+        Without blank ones, ``row_no`` counts them from -1 for the header.
+        """
+        figures = "inside", "ends_inside", "before", "begun", "ifnull(lines_before, 0) AS lines"
+        split = csv_text.split_records(csv_text.decode("content", encoding), "inside", with_blanks)
+
+        def pieces(chosen: DataFrame) -> DataFrame:
+            places = chosen.selectExpr("chunk", *figures, f"{file} AS file")
+            places = F.broadcast(places) if self._count <= MAX_BROADCAST_CHUNKS else places
+            return (
+                self._chunks.join(places, "chunk")
+                .selectExpr(*places.columns, f"posexplode({split}) AS (place, record)")
+                .selectExpr("*", f"ends_inside AND {csv_text.is_unfinished('record')} AS goes_on")
+                .selectExpr(
+                    "file",
+                    "before + IF(goes_on, begun - 1, place - int(inside)) - 1 AS row_no",
+                    "lines + place AS position",
+                    "IF(inside AND place = 0, substring(record, 2), record) AS record",
+                    "inside AND place = 0 OR goes_on AS fragment",
+                )
+            )
+
+        if not self._is_cut:
+            return pieces(index)
+        mended = _mend(pieces(index.where("inside OR ends_inside")).where("fragment"))
+        return pieces(index).where("NOT fragment").drop("fragment").unionByName(mended)
+
+
 def read_feed(
-    spark: SparkSession, feed: FeedSpec, paths: Iterable[str | Delivery], scratch: Scratch
+    spark: SparkSession, feed: FeedSpec, paths: Iterable[str | Delivery] | FileList, scratch: Scratch
 ) -> FeedFiles:
     """Read the files of a feed, in the given load order. The rows last as long as ``scratch``."""
-    deliveries = [p if isinstance(p, Delivery) else Delivery(str(p), str(p)) for p in paths]
-    locations = [StoragePath(spark, delivery.path) for delivery in deliveries]
-    listing = {
-        "file_no": range(len(deliveries)),
-        "file_name": [delivery.name for delivery in deliveries],
-        "location": [location.scan_path for location in locations],
-    }
-    schema = "file_no int, file_name string, location string"
-    files = spark.createDataFrame(pa.table(listing), schema)
-
-    chunks = _chunks(spark, sorted({location.pattern for location in locations}), feed, scratch)
-    index = scratch.store(_place_chunks(_summaries(chunks), files))
-    record_cut, header_cut = index.selectExpr("any(inside)", "any(inside AND before = 1)").first()
-    if header_cut:
-        index = scratch.store(_with_whole_headers(index, chunks))
-    index = with_file_status(index, feed)
-
-    bad = index.where("status != 'ok'").select("file_no", "file_name", "status", "missing_columns")
-    refused = [Refusal(*entry[1:]) for entry in sorted(bad.distinct().collect())]
-    for entry in refused:
-        log.warning("refused %s: %s %s", entry.file_name, entry.status, entry.missing_columns or "")
-
-    records = _records(chunks, _layouts(index.where("status = 'ok'"), feed)).where("row_no >= 0")
-    return FeedFiles(_bind_cells(_mend(records) if record_cut else records, feed), refused)
+    files = paths if isinstance(paths, FileList) else FileList.of(spark, feed, paths)
+    return FileIndex(files, scratch).read(feed)
+
+
+def _absent_names(feed: FeedSpec) -> str:
+    return f"array_except({array_of(sorted(feed.headers))}, coalesce(header, array()))"
 
 
 def with_file_status(files: DataFrame, feed: FeedSpec) -> DataFrame:
     """From ``file_name`` and ``header``, add ``year``, ``missing_columns`` and ``status``."""
-    required = array_of(sorted(feed.headers))
-    missing = f"nullif(array_join(array_except({required}, coalesce(header, array())), ','), '')"
+    missing = f"nullif(array_join({_absent_names(feed)}, ','), '')"
     status = "IF(year IS NULL, 'no_year', IF(missing_columns IS NULL, 'ok', 'missing_columns'))"
     dated = with_file_year(files, feed).selectExpr("*", f"{missing} AS missing_columns")
     return dated.selectExpr("*", f"{status} AS status")
 
 
-def _chunks(
-    spark: SparkSession, patterns: list[str], feed: FeedSpec, scratch: Scratch
-) -> DataFrame:
-    """The files as ``text``. A ``chunk`` is known by its file's path and its place in that file."""
-    files = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    whole = ["_metadata.file_path", "0L AS start", "0L AS number", "content"]
-    chunks = files.where(is_small).selectExpr(*whole)
-    if large := files.where(~is_small).select("path").collect():
-        lines = spark.read.text([StoragePath(spark, f.path).pattern for f in large], lineSep="\n")
-        # Two scans need not split a file alike, so both passes read one stored set of chunks.
-        chunks = chunks.unionByName(scratch.store(_cut(lines)))
-    text = csv_text.decode("content", feed.encoding)
-    return chunks.selectExpr("struct(file_path, start, number) AS chunk", f"{text} AS text")
-
-
-def _cut(lines: DataFrame) -> DataFrame:
-    """Pack the lines of each split of a text scan, in order, into chunks of ``CHUNK_BYTES``."""
-    split = ["_metadata.file_path", "_metadata.file_block_start AS start"]
-    in_split = Window.partitionBy("start", "file_path").orderBy("line_id")
-    bytes_so_far = F.sum(F.octet_length("value") + 1).over(in_split)
-    joined = r"array_join(sort_array(collect_list(struct(line_id, value))).value, '\n')"
-    return (
-        lines.selectExpr(*split, "monotonically_increasing_id() AS line_id", "value")
-        .withColumn("number", F.floor(bytes_so_far / CHUNK_BYTES))
-        .groupBy("file_path", "start", "number")
-        .agg(F.expr(rf"binary(concat({joined}, '\n')) AS content"))
+def _likeliest_feed() -> Column:
+    """The feed of which a header has the largest share of columns, or else whose year the name has."""
+    fits = (
+        F.struct(
+            F.expr(f"size({_absent_names(feed)}) / {len(feed.headers)} AS absent"),
+            file_year("file_name", feed).isNull().alias("undated"),
+            F.lit(feed.name).alias("name"),
+        )
+        for feed in FEEDS
     )
+    return F.least(*fits)["name"]
 
 
-def _summaries(chunks: DataFrame) -> DataFrame:
+def _summaries(chunks: DataFrame, is_opening: str) -> DataFrame:
     """Per chunk and case: how many records begin in it, and whether it ends inside quotes."""
-    cases = {"outside": "false", "inside": "true"}
-    split = chunks.selectExpr(
+    texts = chunks.selectExpr("chunk", f"{csv_text.decode('content', BYTEWISE)} AS text")
+    split = texts.selectExpr("*", f"{is_opening} AS is_opening").selectExpr(
         "chunk",
-        "octet_length(text) AS bytes",
+        "is_opening",
+        r"octet_length(text) - octet_length(replace(text, '\n')) + 1 AS lines",
         r"startswith(text, '\n') OR startswith(text, '\r\n') AS starts_blank",
-        *(f"{csv_text.split_records('text', inside)} AS {case}" for case, inside in cases.items()),
+        f"{csv_text.split_records('text', 'false')} AS outside",
+        f"IF(is_opening, array(), {csv_text.split_records('text', 'true')}) AS inside",
     )
     figures = []
-    for case, inside in cases.items():
+    for case, begun_before in (("outside", 0), ("inside", 1)):
         ends_open = csv_text.is_unfinished(f"try_element_at({case}, -1)")
-        figures.append(f"size({case}) - int({inside}) AS begun_if_{case}")
+        figures.append(f"size({case}) - {begun_before} AS begun_if_{case}")
         figures.append(f"coalesce({ends_open}, false) AS open_if_{case}")
     first_record = "IF(chunk.start > 0 OR starts_blank, NULL, get(outside, 0)) AS first_record"
-    return split.selectExpr("chunk", "bytes", first_record, *figures)
+    return split.selectExpr("chunk", "is_opening", "lines", first_record, *figures)
+
+
+def own_or_folder(path: str) -> Column:
+    """The two locations that a file can belong to: itself, and the folder that it is a part of."""
+    return F.array(path, F.regexp_replace(path, "/[^/]*$", ""))
 
 
 def _place_chunks(summaries: DataFrame, files: DataFrame) -> DataFrame:
@@ -168,83 +250,38 @@ def _place_chunks(summaries: DataFrame, files: DataFrame) -> DataFrame:
     A chunk keeps the state of being inside quotes, flips it or forces it. So the state at its
     start is the last forced one, flipped once for every flipping chunk since.
     """
-    folder = "regexp_replace(chunk.file_path, '/[^/]*$', '')"
-    own_or_folder = f"explode(array(chunk.file_path, {folder}))"
-    located = summaries.selectExpr("*", f"{own_or_folder} AS location")
-    in_file = Window.partitionBy("file_no").orderBy(F.length("chunk.file_path"), "chunk")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.expr("count_if(open_if_outside AND NOT open_if_inside)")
-    forcing = F.expr("IF(open_if_outside = open_if_inside, open_if_outside != flipped, NULL)")
-    begun = F.expr("IF(inside, begun_if_inside, begun_if_outside)")
-    placed = (
+    located = summaries.withColumn("location", F.explode(own_or_folder("chunk.path")))
+    in_file = "PARTITION BY file_no, location ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    earlier, whole = f"OVER ({in_file} 1 PRECEDING)", f"OVER ({in_file} UNBOUNDED FOLLOWING)"
+    flips = f"count_if(open_if_outside AND NOT open_if_inside) {earlier}"
+    forcing = "IF(open_if_outside = open_if_inside, open_if_outside != flipped, NULL)"
+    return (
         files.join(located, "location", "left")
-        .withColumn("flipped", flips.over(earlier) % 2 == 1)
-        .withColumn("forced", F.last(forcing, ignorenulls=True).over(earlier))
-        .selectExpr("*", "coalesce(forced, false) != flipped AS inside")
-        .select(
-            *("chunk", "file_no", "file_name", "inside"),
-            F.expr("IF(inside, open_if_inside, open_if_outside) AS ends_inside"),
-            (F.sum(begun).over(in_file) - begun).alias("before"),
-            F.when(F.col("inside") & (begun == 0), F.col("bytes")).alias("swallowed"),
-            F.first("first_record").over(in_file).alias("header"),
+        .selectExpr("*", f"{flips} % 2 = 1 AS flipped")
+        .selectExpr("*", f"coalesce(last({forcing}, true) {earlier}, false) != flipped AS inside")
+        .selectExpr(
+            "*",
+            "IF(inside, open_if_inside, open_if_outside) AS ends_inside",
+            "IF(inside, begun_if_inside, begun_if_outside) AS begun",
         )
-    )
-    runaway = F.sum("swallowed").over(Window.partitionBy("file_no", "before")) > RUNAWAY_BYTES
-    failure = F.expr("raise_error(concat(file_name, ' has a quote that is never closed'))")
-    return placed.withColumns(
-        {
-            "inside": F.when(runaway, failure).otherwise(F.col("inside")),
-            "header": F.expr(csv_text.header_names("header")),
-        }
-    )
-
-
-def _with_whole_headers(index: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Read the headers again, for the rare case that one straddles chunks."""
-    openings = index.where("before = 0 OR inside AND before = 1").selectExpr(
-        "chunk", "inside", "ends_inside", "before", "file_no AS file"
-    )
-    headers = _mend(_records(chunks, openings).where("row_no = -1")).selectExpr(
-        "file AS file_no", f"{csv_text.header_names('record')} AS whole"
-    )
-    header = F.when(F.col("header").isNotNull(), F.col("whole"))
-    return index.join(headers, "file_no", "left").withColumn("header", header).drop("whole")
-
-
-def _layouts(index: DataFrame, feed: FeedSpec) -> DataFrame:
-    """The chunks' places, each with its ``file`` and where that file keeps the feed's cells."""
-    required = array_of(feed.headers)
-    places = f"transform({required}, name -> int(array_position(header, name) - 1))"
-    file = f"struct(file_no, file_name, year, size(header) AS width, {places} AS places) AS file"
-    return index.selectExpr("chunk", "inside", "ends_inside", "before", file)
-
-
-def _records(chunks: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The records, the header with ``row_no`` -1. A straddling one is a ``fragment`` per chunk."""
-    records = csv_text.split_records("text", "inside")
-    return (
-        chunks.join(layouts, "chunk")
-        .selectExpr(*layouts.columns, f"posexplode({records}) AS (place, record)")
         .selectExpr(
-            "file",
-            "chunk",
-            "before + place - int(inside) - 1 AS row_no",
-            "IF(inside AND place = 0, substring(record, 2), record) AS record",
-            f"inside AND place = 0 OR ends_inside AND {csv_text.is_unfinished('record')}"
-            " AS fragment",
+            *(*files.columns, "chunk", "is_opening", "inside", "ends_inside", "begun"),
+            f"ifnull(sum(begun) {earlier}, 0) AS before",
+            f"sum(lines) {earlier} AS lines_before",
+            f"last(ends_inside) {whole} AS unclosed",
+            f"first(first_record) {whole} AS header",
         )
+        .withColumn("header", F.expr(csv_text.header_names("header")))
     )
 
 
-def _mend(records: DataFrame) -> DataFrame:
-    """Join the fragments of each record."""
-    in_order = "sort_array(collect_list(struct(length(chunk.file_path), chunk, record))).record"
-    fragments = records.where("fragment").groupBy("file", "row_no")
-    mended = fragments.agg(F.expr(f"array_join({in_order}, '') AS record"))
-    return records.where("NOT fragment").select(*mended.columns).unionByName(mended)
+def _mend(fragments: DataFrame) -> DataFrame:
+    """Join the fragments of each record that straddles chunks."""
+    joined = "array_join(sort_array(collect_list(struct(position, record))).record, '') AS record"
+    return fragments.groupBy("file", "row_no").agg(F.expr("min(position) AS position"), F.expr(joined))
 
 
-def _bind_cells(records: DataFrame, feed: FeedSpec) -> DataFrame:
+def _bind_cells(records: DataFrame, headers: list[str]) -> DataFrame:
     # One loop over the cells: forty expressions would compile to a method too large to run fast.
     picked = f"transform(file.places, place -> {csv_text.unquote('get(cells, place)')})"
     return (
@@ -252,11 +289,11 @@ def _bind_cells(records: DataFrame, feed: FeedSpec) -> DataFrame:
         .selectExpr("file", "row_no", f"{csv_text.split_cells('record')} AS cells")
         .selectExpr("file", "row_no", "size(cells) > file.width AS overlong", f"{picked} AS cells")
         .selectExpr(
-            f"{FIRST_LOAD_SEQ} + file.file_no * {ROWS_PER_FILE} + row_no AS load_seq",
+            f"file.file_no * {ROWS_PER_FILE} + row_no AS load_seq",
             "file.file_name",
             "row_no",
             "file.year",
             f"IF(overlong, '{OVERLONG}', NULL) AS defect",
-            *(f"get(cells, {index}) AS {name.lower()}" for index, name in enumerate(feed.headers)),
+            *(f"get(cells, {index}) AS {name.lower()}" for index, name in enumerate(headers)),
         )
     )

@@ -8,7 +8,7 @@ passes through one process, and a task that is run again writes the same rows ag
 from __future__ import annotations
 
 import logging
-import re
+import time
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.operators.validation import rule_breaches
 from quadrangle.schema import TableSpec
+from quadrangle.sources.scratch import runs_in_one_process
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.quadrangle.jdbc."
 TRANSACTION_ROWS = 500
+# Seconds to wait before each further attempt at a write that ran into a deadlock.
+RETRY_PAUSES = (0.25, 0.5, 1, 2, 4, 8, 16)
 
 # The embedded database writes no log file, looks for a deadlock after two seconds and not twenty,
 # and gathers no statistics in the background, which would have its triggers compiled again.
@@ -111,8 +114,7 @@ class Database:
 
         Only its own process sees an embedded database, so that works in local mode alone.
         """
-        is_local = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-        if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_local:
+        if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not runs_in_one_process(spark):
             return cls.from_session(spark)
         for name, value in EMBEDDED_SETTINGS.items():
             spark._jvm.System.setProperty(name, value)
@@ -132,7 +134,6 @@ class Database:
         draft = replace(spec, name=f"draft_{uuid.uuid4().hex}")
         key = f"PRIMARY KEY ({_quoted(spec.key)})"
         self.execute(f"CREATE TABLE {draft.name} ({self._columns(spec)}, {key})")
-        self.upsert(draft, rows)
         constraints = [
             f"CHECK (NOT ({breach}))"
             for column in spec.columns
@@ -141,24 +142,31 @@ class Database:
         ]
         if with_parent and spec.parent:
             constraints.append(f'FOREIGN KEY ("unitid") REFERENCES {spec.parent} ON DELETE CASCADE')
-        self.execute(
-            self._dialect.rename.format(old=draft.name, new=spec.name),
-            *(f"ALTER TABLE {spec.name} ADD {constraint}" for constraint in constraints),
-        )
+        try:
+            self.upsert(draft, rows)
+            self.execute(
+                self._dialect.rename.format(old=draft.name, new=spec.name),
+                *(f"ALTER TABLE {spec.name} ADD {constraint}" for constraint in constraints),
+            )
+        finally:
+            if self.has_table(draft):
+                self.execute(f"DROP TABLE {draft.name}")
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert or wholly replace ``rows``, whose keys are unique, at most 500 per transaction.
 
         No two tasks share a key, but a database can still deadlock on its own catalog, as Derby
-        does if several of them recompile a trigger. The rows are then sent again in one stream.
+        does if several of them recompile a trigger. They then try again after growing pauses.
         """
-        try:
-            self._send(spec, rows, self.connections)
-        except Py4JJavaError as error:
-            if "deadlock" not in str(error):
-                raise
-            log.warning("deadlock while writing %s; writing again on one connection", spec.name)
-            self._send(spec, rows, 1)
+        for pause in RETRY_PAUSES:
+            try:
+                return self._send(spec, rows)
+            except Py4JJavaError as error:
+                if "deadlock" not in str(error):
+                    raise
+            log.warning("deadlock while writing %s; trying again in %s s", spec.name, pause)
+            time.sleep(pause)
+        return self._send(spec, rows)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table in its declared types, read in parallel by ranges of ``unitid``."""
@@ -182,14 +190,14 @@ class Database:
             finally:
                 connection.rollback()
 
-    def _send(self, spec: TableSpec, rows: DataFrame, connections: int) -> None:
+    def _send(self, spec: TableSpec, rows: DataFrame) -> None:
         intake = f"intake_{uuid.uuid4().hex}"
         self.execute(f"CREATE TABLE {intake} ({self._columns(spec, strict=False)})")
         try:
             self.execute(*self._dialect.upsert_on_insert(intake, spec))
             # With no isolation level, Spark commits every batch instead of once per task.
             options = {"batchsize": str(TRANSACTION_ROWS), "isolationLevel": "NONE"}
-            shares = rows.select(*spec.names).repartition(connections, "unitid")
+            shares = rows.select(*spec.names).repartition(self.connections, "unitid")
             shares.write.jdbc(self.url, intake, "append", {**self.properties, **options})
         finally:
             self.execute(f"DROP TABLE {intake}")

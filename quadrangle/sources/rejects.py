@@ -1,35 +1,59 @@
-"""The rejects table: every row that a stored table refused, with the reasons and the evidence."""
+"""The rejects table: every row that a stored table refused, with the reasons and the evidence.
+
+It has one entry per ``reject_id``, however often the row is refused. ``is_open`` turns false when a
+replay has recovered the row.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quadrangle.sources.table import Step, Table
+from quadrangle.sources.table import Merge, Step, Table
 from quadrangle.sources.warehouse import Warehouse
 
+# The place in load order of a row that came from a file, and which write an entry stems from.
+HIDDEN_COLUMNS = dict.fromkeys(["file_seq", "after_seq", "load_no", "revision"], "bigint")
+
+
+def _one_entry_per_id(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The latest revision counts, but an entry keeps its first time and a known ``row_no``."""
+    latest = {name: f"max_by({name}, revision)" for name in stored.columns if name != "reject_id"}
+    latest["rejected_at"] = "min(rejected_at)"
+    latest["row_no"] = "max_by(row_no, IF(row_no IS NULL, NULL, revision))"
+    entries = stored.unionByName(changes).groupBy("reject_id")
+    return entries.agg(*(F.expr(value).alias(name) for name, value in latest.items()))
+
 
 def rejects_table(warehouse: Warehouse) -> Table:
-    return warehouse.side_table("rejects")
+    return warehouse.side_table("rejects", merge=Merge(_one_entry_per_id, HIDDEN_COLUMNS))
+
+
+def revise_rejects(warehouse: Warehouse, entries: DataFrame, step: Step | None = None) -> None:
+    """Add entries, or replace those with their ids. Earlier entries are not read for that."""
+    table = rejects_table(warehouse)
+    revision = version.number if (version := table.version()) else 0
+    table.merge(entries.withColumn("revision", F.lit(revision).cast("bigint")), step)
 
 
 def write_rejects(warehouse: Warehouse, rejects: DataFrame, step: Step | None = None) -> None:
-    """Append the output of ``rejected_rows`` with the time, leaving out what is already there.
+    """Enter the output of ``rejected_rows`` as open rejects, with the time.
 
-    A staged row is located by ``load_seq`` and a row of a file by ``row_no``; the one that
-    ``rejects`` lacks is stored as null. ``reject_id`` covers the content too, so a file that is
-    sent again under its old name with a new mistake adds a new entry.
+    A staged row is located by ``load_seq`` and a row of a file by ``row_no``; what ``rejects``
+    lacks is stored as null. ``reject_id`` covers the content too, so a file that is sent again
+    under its old name with a new mistake adds a new entry.
     """
-    positions = ["load_seq", "row_no"]
-    position = next(name for name in positions if name in rejects.columns)
+
+    def if_given(*names: str) -> list[str]:
+        return [name if name in rejects.columns else f"bigint(NULL) AS {name}" for name in names]
+
+    position = "load_seq" if "load_seq" in rejects.columns else "row_no"
     identity = f"struct(table_name, file_name, {position}, unitid, violations, cells)"
     entries = rejects.selectExpr(
         f"sha2(to_json({identity}), 256) AS reject_id",
         "current_timestamp() AS rejected_at",
-        "table_name",
-        "file_name",
-        *(name if name in rejects.columns else f"bigint(NULL) AS {name}" for name in positions),
-        "unitid",
-        "violations",
-        "cells",
+        *("table_name", "file_name", *if_given("load_seq", "row_no")),
+        *("unitid", "violations", "cells", "true AS is_open"),
+        *if_given(*HIDDEN_COLUMNS),
     )
-    rejects_table(warehouse).append_new(entries, ["reject_id"], step)
+    revise_rejects(warehouse, entries, step)

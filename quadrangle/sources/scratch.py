@@ -7,9 +7,11 @@ executor is lost, and tells the planner their true size before it chooses a join
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,17 +20,23 @@ from quadrangle.sources.storage import StoragePath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+@cache
+def _single_process_folder() -> str:
+    own = tempfile.mkdtemp(prefix="quadrangle-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    return f"file:{own}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    if not configured and not runs_in_one_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    own = tempfile.mkdtemp(prefix="quadrangle-")
-    atexit.register(shutil.rmtree, own, ignore_errors=True)
-    context.setCheckpointDir(own)
-    return context.getCheckpointDir()
+    return configured or _single_process_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> StoragePath:
@@ -45,13 +53,13 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str = "scratch"):
         self._spark = spark
-        self._folder = new_folder(spark, purpose)
+        self._folder = new_folder(spark, purpose).claim()
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        self._folder.file_system.delete(self._folder.hadoop_path, True)
+        self._folder.remove_if_own()
 
     def path(self, name: str) -> StoragePath:
         return self._folder / name

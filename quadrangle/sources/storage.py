@@ -8,13 +8,14 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 class StoragePath:
     """A file or folder, with the few operations of ``pathlib`` that the jobs need."""
@@ -49,7 +50,7 @@ class StoragePath:
 
     @property
     def scan_path(self) -> str:
-        """The path as a scan reports it in ``_metadata.file_path``."""
+        """The path in full as a URI, with percent escapes."""
         return StoragePath(self.spark, self.qualified).hadoop_path.toUri().toString()
 
     @cached_property
@@ -63,15 +64,12 @@ class StoragePath:
         self.file_system.mkdirs(self.hadoop_path)
 
     def names(self) -> list[str]:
-        """The names in this folder, but for those that Spark hides; none if it is absent.
-
-        They are sorted with numbers by value, so that ``part-9`` comes before ``part-10``.
-        """
+        """The sorted names in this folder, but for those that Spark hides; none if it is absent."""
         if not self.exists():
             return []
         entries = self.file_system.listStatus(self.hadoop_path)
         names = (entry.getPath().getName() for entry in entries)
-        return sorted((name for name in names if not name.startswith(("_", "."))), key=_natural)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def last(self, wildcard: str) -> StoragePath | None:
         """Of the entries in this folder that match ``wildcard``, the one whose name sorts last."""
@@ -79,15 +77,18 @@ class StoragePath:
         entries = self.file_system.globStatus(matching.hadoop_path)
         return self / entries[-1].getPath().getName() if entries else None
 
-    def walk(self) -> Iterator[StoragePath]:
-        """This file, or every visible file below this folder."""
-        if self.file_system.isFile(self.hadoop_path):
-            yield self
-        elif self.exists():
-            for name in self.names():
-                yield from (self / name).walk()
-        else:
-            raise FileNotFoundError(self.uri)
+    def claim(self) -> StoragePath:
+        """Note that this run makes this path, and so may remove it and what it holds."""
+        _made_in_this_run.add(self.uri)
+        return self
+
+    def remove_if_own(self) -> bool:
+        """Remove this path if this run made it, and tell whether it did. No other is touched."""
+        own = not _made_in_this_run.isdisjoint([self.uri, self.uri.rpartition("/")[0]])
+        if own:
+            self.file_system.delete(self.hadoop_path, True)
+            _made_in_this_run.discard(self.uri)
+        return own
 
     def rename(self, target: StoragePath) -> None:
         """Move to ``target``, which must not exist."""
@@ -106,7 +107,3 @@ class StoragePath:
         with closing(self.file_system.create(draft.hadoop_path, False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
         draft.rename(self)
-
-
-def _natural(name: str) -> tuple[str, str]:
-    return re.sub("[0-9]+", lambda digits: digits[0].zfill(20), name), name

@@ -9,25 +9,36 @@ the folders that make up the table::
         data/write=9c41/year=2022/part-....parquet
         versions/000000007.json
 
-Until that file appears, readers see the table as it was. Nothing is ever deleted, so a frame that
-was read before a change stays valid. A table takes one writer at a time.
+Until that file appears, readers see the table as it was, and a frame that was read before a change
+stays valid until its version is expired. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrangle.operators.sizing import estimated_bytes
 from quadrangle.schema import ddl
 from quadrangle.sources.buckets import Buckets
 from quadrangle.sources.storage import StoragePath
 
+# Patches are folded into the table once they outgrow both this share of it and this size.
+MAX_PATCH_SHARE = 0.25
+MIN_FOLDED_BYTES = 16 * 2**20
+
+
+class Merge(NamedTuple):
+    """How a table's rows ``combine`` with its patches, and the ``hidden`` columns that this uses."""
+
+    combine: Callable[[DataFrame, DataFrame], DataFrame] = DataFrame.unionByName
+    hidden: Mapping[str, str] = {}
+
 
 class Step(NamedTuple):
     """A numbered unit of a job's work, such as an instalment or a stream's batch.
@@ -45,6 +56,7 @@ class Version:
 
     ``source`` is the Parquet data, or the table as of ``source_version``, that this one started
     from. It is never written to, and still supplies every year but ``replaced_years``.
+    ``patches`` has the folders of small changes, each with the number of changes in it.
     """
 
     columns: dict[str, str]
@@ -55,6 +67,8 @@ class Version:
     source_version: int | None = None
     replaced_years: list[int] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
+    patches: dict[str, int] = field(default_factory=dict)
+    compacted: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
     number: int = 0
 
@@ -62,8 +76,9 @@ class Version:
 class Table:
     """The table at ``path``. The first write creates it, with the columns of the rows written."""
 
-    def __init__(self, path: StoragePath, by_year: bool = False):
+    def __init__(self, path: StoragePath, by_year: bool = False, merge: Merge = Merge()):
         self.path = path
+        self._merge = merge
         self._by_year = by_year
         self._data = path / "data"
         self._versions = path / "versions"
@@ -99,19 +114,40 @@ class Table:
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace all rows."""
         version, written = self._write(rows)
-        self._commit(replace(version, source=None, replaced_years=[], folders=written), step)
+        self._commit(_with_all_replaced(version, written), step)
 
     def overwrite_years(
         self, rows: DataFrame, years: Collection[int], step: Step | None = None
     ) -> None:
         """Replace the rows of ``years`` by ``rows``. The files of other years are not touched."""
         version, written = self._write(rows)
-        endings = tuple(f"/year={year}" for year in years)
-        if not all(folder.endswith(endings) for folder in written):
+        if not all(_year(folder) in years for folder in written):
             raise ValueError(f"rows for {self.path} lie outside the years {sorted(years)}")
-        kept = [folder for folder in version.folders if not folder.endswith(endings)]
-        replaced = sorted({*version.replaced_years, *years}) if version.source else []
-        self._commit(replace(version, replaced_years=replaced, folders=kept + written), step)
+        self._commit(_with_years_replaced(version, years, written), step)
+
+    def merge(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Combine ``rows`` with the table at a cost that follows their size, not the table's.
+
+        They are written as a patch, which readers apply. Two patches of equally many changes become
+        one, so only a few exist at a time, and they are folded in when they have grown large.
+        """
+        version = self.version()
+        if version is None:
+            return self.overwrite(rows, step)
+        columns = {**version.columns, **self._merge.hidden}
+        stored, rows = self._unpatched_rows(version, columns), rows.selectExpr(*columns)
+        pending = rows.unionByName(self._folder_rows(version, list(version.patches), columns))
+        limit = max(MIN_FOLDED_BYTES, MAX_PATCH_SHARE * estimated_bytes(stored))
+        if estimated_bytes(pending) > limit:
+            return self.overwrite(self._merge.combine(stored, pending), step)
+
+        changes = 1
+        while changes in version.patches.values():
+            changes *= 2
+        larger = {folder: count for folder, count in version.patches.items() if count > changes}
+        smaller = self._folder_rows(version, sorted(version.patches.keys() - larger), columns)
+        _, written = self._write(rows.unionByName(smaller))
+        self._commit(replace(version, patches=larger | dict.fromkeys(written, changes)), step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         version, written = self._write(rows)
@@ -128,28 +164,79 @@ class Table:
         if step:
             self._commit(self.version(), step)
 
-    def unused_folders(self) -> list[str]:
-        """The data folders of older versions and stopped writes, for a retention job to clear."""
-        version = self.version() or Version({}, self._by_year)
-        folders = [part for write in self._data.names() for part in self._parts(write, version)]
-        return [(self._data / folder).uri for folder in folders if folder not in version.folders]
+    def compact(self) -> None:
+        """Rewrite what has changed since the last time into few, large files without patches."""
+        version = self.version()
+        changed = {*version.folders, *version.patches}.difference(version.compacted)
+        if not changed and not version.source:
+            return
+        rows = self.read(**self._merge.hidden)
+        if version.by_year and not version.source:
+            years = sorted(set(map(_year, changed)))
+            _, written = self._write(rows.where(F.col("year").isin(years)).hint("rebalance", "year"))
+            version = _with_years_replaced(version, years, written)
+        else:
+            _, written = self._write(rows.hint("rebalance", *(["year"] if version.by_year else [])))
+            version = _with_all_replaced(version, written)
+        self._commit(replace(version, compacted=version.folders))
+
+    def unused_folders(self, retain: int = 0) -> list[str]:
+        """The data folders that neither the present version needs nor the ``retain`` before it."""
+        files = [self._versions / name for name in self._versions.names()[-retain - 1 :]]
+        versions = [Version(**file.read_json()) for file in files]
+        needed = {folder for kept in versions for folder in (*kept.folders, *kept.patches)}
+        unused = []
+        for write in self._data.names():
+            in_use = any(folder.partition("/")[0] == write for folder in needed)
+            unused += self._parts(write, versions[-1]) if in_use else [write]
+        return [(self._data / folder).uri for folder in unused if folder not in needed]
+
+    def expire(self, retain: int = 0) -> list[str]:
+        """Give up all earlier versions but ``retain``, with the data that only they need.
+
+        What this run wrote is removed. What earlier runs wrote is returned, for its owner to clear.
+        """
+        records = [(self._versions / name).uri for name in self._versions.names()[: -retain - 1]]
+        expired = [*records, *self.unused_folders(retain)]
+        return [path for path in expired if not StoragePath(self.path.spark, path).remove_if_own()]
+
+    def rows_on_storage(self) -> DataFrame:
+        """The ``year`` and ``file`` of every row in the table's data files, in use or not."""
+        if not self._data.names():
+            return no_rows(self.path.spark, {"year": "smallint", "file": "string"})
+        reader = self.path.spark.read.schema("year smallint").option("recursiveFileLookup", True)
+        in_path = "try_cast(regexp_extract(_metadata.file_path, '/year=([0-9]+)/[^/]*$') AS smallint)"
+        rows = reader.parquet(self._data.pattern)
+        return rows.selectExpr(f"coalesce(year, {in_path}) AS year", "_metadata.file_path AS file")
 
     def _rows(self, version: Version, columns: dict[str, str]) -> DataFrame:
-        spark = self.path.spark
-        parts = []
-        if version.source:
-            rows, replaced = self._source_rows(version, columns), version.replaced_years
-            parts.append(rows.where(~F.col("year").isin(replaced)) if replaced else rows)
-        if version.folders and version.buckets:
-            parts.append(self._buckets(version).read(version.folders, columns))
-        elif version.folders:
-            folders = [(self._data / folder).pattern for folder in version.folders]
-            reader = spark.read.schema(ddl(columns)).option("basePath", self._data.uri)
-            parts.append(reader.parquet(*folders).selectExpr(*columns))
-        return reduce(DataFrame.unionByName, parts) if parts else no_rows(spark, columns)
+        if not version.patches:
+            return self._unpatched_rows(version, columns)
+        needed = {**version.columns, **self._merge.hidden, **columns}
+        patches = self._folder_rows(version, list(version.patches), needed)
+        merged = self._merge.combine(self._unpatched_rows(version, needed), patches)
+        return merged.selectExpr(*columns)
+
+    def _unpatched_rows(self, version: Version, columns: dict[str, str]) -> DataFrame:
+        if not version.source:
+            return self._folder_rows(version, version.folders, columns)
+        rows, replaced = self._source_rows(version, columns), version.replaced_years
+        rows = rows.where(~F.col("year").isin(replaced)) if replaced else rows
+        if not version.folders:
+            return rows
+        return rows.unionByName(self._folder_rows(version, version.folders, columns))
+
+    def _folder_rows(self, version: Version, folders: list[str], columns: dict) -> DataFrame:
+        if not folders:
+            return no_rows(self.path.spark, columns)
+        if version.buckets:
+            return self._buckets(version).read(folders, columns)
+        reader = self.path.spark.read.schema(ddl(columns)).option("basePath", self._data.uri)
+        rows = reader.parquet(*((self._data / folder).pattern for folder in folders))
+        return rows.selectExpr(*(f"`{name}`" for name in columns))
 
     def _source_rows(self, version: Version, columns: dict[str, str]) -> DataFrame:
-        source = Table(StoragePath(self.path.spark, version.source))
+        source = Table(StoragePath(self.path.spark, version.source), merge=self._merge)
         if version.source_version is None:
             return self.path.spark.read.schema(ddl(columns)).parquet(source.path.pattern)
         return source._rows(Version(**source._file(version.source_version).read_json()), columns)
@@ -158,9 +245,10 @@ class Table:
         return self._versions / f"{number:09d}.json"
 
     def _write(self, rows: DataFrame) -> tuple[Version, list[str]]:
-        version = self.version() or Version(dict(rows.dtypes), self._by_year)
+        shown = {name: kind for name, kind in rows.dtypes if name not in self._merge.hidden}
+        version = self.version() or Version(shown, self._by_year)
         write_id = str(uuid.uuid4())
-        folder = f"write={write_id}"
+        folder = (self._data / f"write={write_id}").claim().name
         if version.buckets:
             self._buckets(version).write(rows, write_id)
         else:
@@ -180,6 +268,24 @@ class Table:
         progress = {**version.progress, step.job: step.number} if step else version.progress
         version = replace(version, progress=progress, number=version.number + 1)
         self._file(version.number).write_json(asdict(version))
+        self._file(version.number).claim()
+
+
+def _year(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _with_all_replaced(version: Version, written: list[str]) -> Version:
+    return replace(version, source=None, replaced_years=[], folders=written, patches={})
+
+
+def _with_years_replaced(version: Version, years: Collection[int], written: list[str]) -> Version:
+    return replace(
+        version,
+        replaced_years=sorted({*version.replaced_years, *years}) if version.source else [],
+        folders=[folder for folder in version.folders if _year(folder) not in years] + written,
+        patches={folder: n for folder, n in version.patches.items() if _year(folder) not in years},
+    )
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:

@@ -7,11 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrangle.schema import TABLES, TableSpec, ddl
+from quadrangle.operators.merge import ORDER_COLUMNS, upsert
+from quadrangle.schema import DIRECTORY, FEEDS, TABLES, FeedSpec, TableSpec, ddl
 from quadrangle.session import run_together
+from quadrangle.sources.load_order import LoadOrder
 from quadrangle.sources.scratch import new_folder
 from quadrangle.sources.storage import StoragePath
-from quadrangle.sources.table import Table, Version
+from quadrangle.sources.table import Merge, Table, Version
 
 
 class Warehouse:
@@ -26,11 +28,16 @@ class Warehouse:
         return self.path.uri
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.path / spec.name, spec.by_year)
+        """A stored table. Of the rows merged into it, the last in load order counts."""
+        last_wins = Merge(partial(upsert, key=spec.key, in_sequence=True), ORDER_COLUMNS)
+        return Table(self.path / spec.name, spec.by_year, last_wins)
 
-    def side_table(self, name: str, by_year: bool = False) -> Table:
+    def load_order(self, feed: FeedSpec) -> LoadOrder:
+        return LoadOrder(self.path / "load_order" / feed.name)
+
+    def side_table(self, name: str, by_year: bool = False, merge: Merge = Merge()) -> Table:
         """A table that a job keeps for itself, such as rejects or a published report."""
-        return Table(self.path / name, by_year)
+        return Table(self.path / name, by_year, merge)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A stored table with its declared schema.
@@ -52,13 +59,16 @@ class Warehouse:
         """Create the five tables, empty. Existing ones are an error unless ``replace`` is set.
 
         Give ``buckets`` if the directory will be too large to broadcast. Each load then shuffles
-        its rows once more, and no report has to shuffle them at all.
+        its rows once more, and no report has to shuffle them at all. Replaced tables keep their
+        buckets unless another number is given, or 0 for none.
         """
         existing = [spec.name for spec in TABLES if self.table(spec).exists()]
         if existing and not replace:
             raise FileExistsError(f"{self.location} already holds {', '.join(existing)}")
+        if buckets is None and DIRECTORY.name in existing:
+            buckets = self.table(DIRECTORY).version().buckets
         for spec in reversed(TABLES):
-            self.table(spec).create(_declared(spec, buckets=buckets))
+            self.table(spec).create(_declared(spec, buckets=buckets or None))
 
     def clone(self, *specs: TableSpec) -> Warehouse:
         """A private copy of these tables, or of all five, in the cluster's shared folder.
@@ -75,6 +85,9 @@ class Warehouse:
             copy.table(spec).create(_declared(spec, **origin))
 
         run_together(self.spark, [partial(clone_table, spec) for spec in specs or TABLES])
+        for feed in FEEDS:
+            if (place := self.load_order(feed).latest()).load_no:
+                copy.load_order(feed).enter(place)
         return copy
 
     def _export(self, spec: TableSpec) -> StoragePath:

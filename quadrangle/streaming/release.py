@@ -16,23 +16,38 @@ from quadrangle.operators.validation import valid_rows
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, SCORECARD_FEED
 from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.staged import staged_columns
-from quadrangle.sources.table import Step
+from quadrangle.sources.table import Merge, Step
 from quadrangle.sources.warehouse import Warehouse
 from quadrangle.streaming.landing import replay, start_batches
 
 
+def _earliest(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("unitid").agg(F.min("listed_at").alias("listed_at"))
+
+
+def _still_waiting(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """A change is a further row, or the mark that an id has ``arrived`` and its rows are gone."""
+    rows = stored.unionByName(changes.where("arrived IS NULL"))
+    return keep_unlisted(rows, changes.where("arrived").select("unitid").distinct())
+
+
 class OrphanRelease:
     """Three tables in a warehouse, and the query that keeps them.
 
     ``arrivals`` has the time of each institution's earliest valid directory row. ``waiting`` and
     ``released`` hold whole scorecard rows, ready to be loaded. The tables belong with one
-    checkpoint: a query with a new one would hold the same rows a second time.
+    checkpoint: a query with a new one would hold the same rows a second time. A batch writes only
+    what it changes.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self.arrivals = warehouse.side_table("directory_arrivals")
-        self.waiting = warehouse.side_table("waiting_scorecard_rows")
+        self.arrivals = warehouse.side_table(
+            "directory_arrivals", merge=Merge(lambda old, new: _earliest(old.unionByName(new)))
+        )
+        self.waiting = warehouse.side_table(
+            "waiting_scorecard_rows", merge=Merge(_still_waiting, {"arrived": "boolean"})
+        )
         self.released = warehouse.side_table("released_scorecard_rows")
 
     def start(
@@ -58,17 +73,15 @@ class OrphanRelease:
         is_entry = F.col("listed_at").isNotNull()
         with Scratch(batch.sparkSession, "orphans") as scratch:
             relevant = scratch.store(flagged.where(is_entry | ~F.col("listed")).drop("listed"))
-            self._note_arrivals(relevant.where(is_entry).select("unitid", "listed_at"), step)
-            held = self.waiting.read().unionByName(relevant.where(~is_entry).drop("listed_at"))
-            arrivals = self.arrivals.read()
+            entries = _earliest(relevant.where(is_entry))
+            if not self.arrivals.has_done(step):
+                self.arrivals.merge(entries, step)
+            new, arrivals = relevant.where(~is_entry).drop("listed_at"), self.arrivals.read()
             if not self.released.has_done(step):
-                self.released.append(keep_listed(held, arrivals), step)
-            self.waiting.overwrite(keep_unlisted(held, arrivals), step)
-
-    def _note_arrivals(self, entries: DataFrame, step: Step) -> None:
-        if not self.arrivals.has_done(step):
-            known = entries.unionByName(self.arrivals.read()).groupBy("unitid")
-            self.arrivals.overwrite(known.agg(F.min("listed_at").alias("listed_at")), step)
+                freed = keep_listed(self.waiting.read(), entries)
+                self.released.merge(scratch.store(freed.unionByName(keep_listed(new, arrivals))), step)
+            marks = entries.selectExpr("unitid", "true AS arrived")
+            self.waiting.merge(union_all([keep_unlisted(new, arrivals), marks]), step)
 
     def status(self) -> DataFrame:
         """Each held row, ``waiting`` or ``released``, and for the latter how long it had to wait.

@@ -7,10 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quadrangle.plans.dashboard.publish import refresh_years
-from quadrangle.plans.dashboard.reports import counted_trend, located_facts
-from quadrangle.plans.loads.core import load_rows
-from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FINANCIAL, SCORECARD_FEED, FeedSpec
+from quadrangle.operators.joins import join_dimension
+from quadrangle.operators.reshape import union_all
+from quadrangle.plans.dashboard.reports import TREND_GROUP, add_up, as_sums, trend_of_sums
+from quadrangle.plans.loads.core import load_rows, prepare_load
+from quadrangle.schema import (
+    DIRECTORY,
+    DIRECTORY_FEED,
+    FACT_KEY,
+    FINANCIAL,
+    SCORECARD_FEED,
+    FeedSpec,
+)
+from quadrangle.sources.scratch import Scratch
 from quadrangle.sources.table import Step, Table
 from quadrangle.sources.warehouse import Warehouse
 from quadrangle.streaming.landing import replay, start_batches
@@ -25,7 +34,8 @@ def start_load(
 ) -> StreamingQuery:
     """Judge each batch, upsert it into the feed's tables and append its rejects.
 
-    Tables remember the ``load_seq`` of each row, so a straggler never overwrites a later row.
+    Tables remember each row's place in the load order, so a straggler never overwrites a later
+    row. A batch that is small beside the tables rewrites none of their files.
     """
 
     def load(batch: DataFrame, step: Step) -> None:
@@ -36,28 +46,51 @@ def start_load(
 
 def live_trend(warehouse: Warehouse) -> Table:
     """The report that ``start_tuition_report`` keeps."""
-    return warehouse.side_table("live_tuition_trend", by_year=True)
+    return warehouse.side_table("live_tuition_trend")
 
 
 def start_tuition_report(
     warehouse: Warehouse, stream: DataFrame, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Load each batch into the financial table and work out the years it touched afresh.
+    """Load each batch into the financial table, and move the trend by what the batch changed.
 
-    A correction takes the old figures out of a mean, which a running aggregate cannot do.
+    The sums and counts behind the means are kept. A batch takes out the former rows of its keys and
+    adds the present ones. Only if the tables have changed in another way, or the query was stopped
+    between two writes, is everything added up afresh.
     """
-    report = live_trend(warehouse)
+    report, sums = live_trend(warehouse), warehouse.side_table("live_tuition_sums")
 
-    def trend() -> DataFrame:
-        return counted_trend(located_facts(warehouse.spark, FINANCIAL, warehouse.location))
+    def state_of_tables() -> Step:
+        tables = warehouse.table(DIRECTORY), warehouse.table(FINANCIAL)
+        return Step("tables", sum(table.version().number for table in tables))
+
+    def terms(facts: DataFrame, keys: DataFrame | None = None, sign: int = 1) -> DataFrame:
+        directory = warehouse.read(DIRECTORY)
+        if keys is not None:
+            facts = facts.join(keys, FACT_KEY, "left_semi")
+            directory = directory.join(keys, "unitid", "left_semi")
+        classed = join_dimension(facts, directory, carnegie_class="ccbasic")
+        return as_sums(classed, *TREND_GROUP, sign=sign)
+
+    def publish(all_terms: DataFrame) -> None:
+        sums.overwrite(add_up(all_terms, *TREND_GROUP), state_of_tables())
+        report.overwrite(trend_of_sums(sums.read()))
 
     def update(batch: DataFrame, step: Step) -> None:
-        feed = SCORECARD_FEED.only(FINANCIAL)
-        summary = load_rows(warehouse, feed, batch, in_sequence=True, step=step)
-        refresh_years(report, trend(), summary.years[FINANCIAL.name])
+        is_current, before = sums.has_done(state_of_tables()), warehouse.read(FINANCIAL)
+        with (
+            prepare_load(warehouse, SCORECARD_FEED.only(FINANCIAL), batch, in_sequence=True) as load,
+            Scratch(warehouse.spark, "trend") as scratch,
+        ):
+            load.commit(step)
+            after = warehouse.read(FINANCIAL)
+            if not is_current:
+                return publish(terms(after))
+            keys = scratch.store(load.accepted(FINANCIAL).select(*FACT_KEY).distinct())
+            publish(union_all([sums.read(), terms(before, keys, sign=-1), terms(after, keys)]))
 
     if not report.exists():
-        report.overwrite(trend())
+        publish(terms(warehouse.read(FINANCIAL)))
     return start_batches(stream, update, checkpoint, interval)
 
 

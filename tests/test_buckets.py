@@ -55,5 +55,11 @@ def test_loads_streams_and_deletions_give_the_same_tables(spark, awkward_dir, tm
     assert changed(bucketed(spark, awkward_dir, tmp_path)) == changed(plain)
 
 
+def test_replaced_tables_keep_their_buckets_unless_told_otherwise(warehouse):
+    for asked, kept in [(4, 4), (None, 4), (0, None)]:
+        warehouse.create(replace=True, buckets=asked)
+        assert warehouse.table(FINANCIAL).version().buckets == kept
+
+
 def test_empty_tables_can_be_bucketed(spark, empty_dir, tmp_path):
     assert bucketed(spark, empty_dir, tmp_path).read(DIRECTORY).isEmpty()

@@ -40,6 +40,12 @@ def test_a_job_is_run_by_name_with_options(spark, awkward_dir, tmp_path):
     assert sorted(values(spark.read.parquet(saved), "year", "rank")) == [(2020, 1), (2020, 2)]
 
 
+def test_a_result_is_shown_under_its_labels_on_request(spark, awkward_dir, capsys):
+    main(["run", "act_series", awkward_dir, "--labels"])
+    headings = capsys.readouterr().out.splitlines()[1].replace("|", " ").split()
+    assert headings == ["Year", "State", "MetricType", "Value"]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from pathlib import Path
 from random import Random
@@ -13,11 +14,11 @@ from quadrangle.plans.intake.deliveries import read_scorecard_files
 from quadrangle.plans.intake.quarantine import quarantine_files
 from quadrangle.plans.loads.files import load_scorecard
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FEEDS
-from quadrangle.sources import csv_files
+from quadrangle.sources import chunks, csv_files
 from quadrangle.sources.csv_files import OVERLONG, Delivery, Refusal, read_feed
-from quadrangle.sources.inbox import find_deliveries, restore_archive
+from quadrangle.sources.inbox import restore_archive
 from quadrangle.sources.scratch import Scratch
-from tests.support import assert_matches_sql, csv_records, duck, values, write_csv
+from tests.support import assert_matches_sql, csv_records, duck, physical_plan, values, write_csv
 
 # The directory feed cut down to UNITID, INSTNM and ADDR.
 FEED = DIRECTORY_FEED.only(replace(DIRECTORY, columns=DIRECTORY.columns[:3]))
@@ -41,9 +42,8 @@ def cut_finely(configure, monkeypatch):
 
     def cut(split_bytes: int) -> None:
         configure("spark.sql.files.maxPartitionBytes", split_bytes)
-        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
-        monkeypatch.setattr(csv_files, "CHUNK_BYTES", 20)
-        monkeypatch.setattr(csv_files, "RUNAWAY_BYTES", 1800)
+        monkeypatch.setattr(chunks, "WHOLE_FILE_BYTES", 100)
+        monkeypatch.setattr(chunks, "CHUNK_BYTES", 20)
 
     return cut
 
@@ -114,10 +114,29 @@ def test_a_very_long_cell_is_read_whole(spark, tmp_path):
     assert read(spark, path) == [(0, "1", '"' * 50_000, address)]
 
 
-def test_a_quote_that_swallows_a_large_file_fails_the_read(spark, cut_finely, tmp_path):
+@pytest.mark.parametrize("in_chunks", [False, True])
+def test_an_unclosed_quote_refuses_its_own_file_at_any_size(spark, cut_finely, tmp_path, in_chunks):
+    if in_chunks:
+        cut_finely(1000)
+    broken = delivered(tmp_path, HEADER + b'0,A,a\n1,"A,a\n' + b"2,B,b\n" * 500)
+    sound = delivered(tmp_path, HEADER + b"3,C,c\n", "hd2021.csv")
+    files = read_feed(spark, FEED, [broken, sound], Scratch(spark))
+    assert files.refused == [Refusal(broken, "unclosed_quote", None)]
+    assert values(files.rows, "unitid") == [("3",)]
+
+
+def test_raw_text_is_not_shuffled_even_with_broadcasts_off(spark, cut_finely, no_broadcast, tmp_path):
+    cut_finely(1000)
+    path = delivered(tmp_path, HEADER + b"2,B,b\n" * 500)
+    plan = physical_plan(read_feed(spark, FEED, [path], Scratch(spark)).rows)
+    assert not re.search(r"Exchange (hash|range)", plan)
+
+
+def test_chunks_too_many_to_broadcast_their_places(spark, cut_finely, no_broadcast, monkeypatch, tmp_path):
     cut_finely(1000)
-    with pytest.raises(Exception, match="hd2020.csv has a quote that is never closed"):
-        read(spark, delivered(tmp_path, HEADER + b'1,"A,a\n' + b"2,B,b\n" * 500))
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_CHUNKS", 1)
+    path = delivered(tmp_path, HEADER + b'2,"B\nUNITID",b\n' * 50)
+    assert read(spark, path) == [(n, "2", "B\nUNITID", "b") for n in range(50)]
 
 
 def test_files_without_a_year_or_a_column_are_refused(spark, tmp_path, caplog):
@@ -157,19 +176,17 @@ def test_restored_files_have_their_archived_bytes(spark, configure, sample_dir,
         f"SELECT file_name, list(raw ORDER BY load_seq) FROM {feed.name}_csv"
         " GROUP BY file_name ORDER BY min(load_seq)"
     )
-    deliveries = restore_archive(spark, feed, sample_dir, tmp_path)
-    parts = {d.name: sorted(Path(d.path).glob("part-*")) for d in deliveries}
+    files = sorted(restore_archive(spark, feed, sample_dir, tmp_path).entries.collect())
+    parts = {f.file_name: sorted(Path(f.location.removeprefix("file:")).glob("part-*")) for f in files}
     assert max(map(len, parts.values())) > 1
     assert [(name, b"".join(map(Path.read_bytes, files))) for name, files in parts.items()] == [
         (name, b"".join(records)) for name, records in expected.fetchall()
     ]
 
 
-def test_an_inbox_is_searched_by_prefix_in_path_order(spark, tmp_path):
-    files = [("10", "hd2019.csv"), ("9", "HD2020.CSV"), ("9", "hd.zip"), ("9", "x.csv")]
-    for folder, name in files:
-        delivered(tmp_path / folder, b"", name)
-    assert [d.path for d in find_deliveries(spark, DIRECTORY_FEED, tmp_path)] == [
-        f"{tmp_path}/9/HD2020.CSV",
-        f"{tmp_path}/10/hd2019.csv",
-    ]
+def test_over_a_thousand_parts_of_two_tasks_are_read_in_order(spark, tmp_path):
+    records = [HEADER, *(b"%d,A,a\n" % n for n in range(2_003))]
+    for number, record in enumerate(records):
+        delivered(tmp_path, record, f"part-{number // 1_002:05d}-7f3a.c{number % 1_002:03d}.txt")
+    found = read(spark, Delivery("hd2020.csv", str(tmp_path)))
+    assert found == [(n, str(n), "A", "a") for n in range(2_003)]

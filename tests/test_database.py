@@ -45,7 +45,7 @@ def test_a_warehouse_goes_there_and_back_with_its_constraints(spark, tables, dat
         ),
     )
     for _ in range(2):
-        copy_to_database(source, database)
+        copy_to_database(spark, source.location, database)
     copy = Warehouse(spark, tmp_path / "copy")
     copy_from_database(database, copy)
     for spec in TABLES:
@@ -59,19 +59,20 @@ def test_a_warehouse_goes_there_and_back_with_its_constraints(spark, tables, dat
     assert database.read(FINANCIAL).isEmpty()
 
 
-def test_a_deadlocked_upsert_is_sent_again_on_one_connection(spark, tables, database, monkeypatch):
+def test_a_deadlocked_upsert_is_sent_again_by_all_tasks(spark, tables, database, monkeypatch):
     rows = Warehouse(spark, tables(directory=[{"unitid": 1, "instnm": "A"}])).read(DIRECTORY)
-    send = Database._send
+    send, attempts = Database._send, []
 
-    def deadlocking(self, spec, rows, connections):
-        send(self, spec, rows, connections)
-        if connections > 1:
+    def deadlocking(self, spec, rows):
+        attempts.append(self.connections)
+        if len(attempts) < 3:
             # Provokes a database error that reads like the real one.
             self.execute('DROP TABLE "deadlock"')
+        send(self, spec, rows)
 
     monkeypatch.setattr(Database, "_send", deadlocking)
     database.create_table(DIRECTORY, rows)
-    assert values(database.read(DIRECTORY)) == values(rows)
+    assert values(database.read(DIRECTORY)) == values(rows) and attempts == [8, 8, 8]
 
 
 def test_settings_come_from_the_session_and_connection_errors_are_raised(

@@ -13,6 +13,7 @@ from quadrangle.plans.dashboard.publish import REPORTS, YEAR_TABLES
 from quadrangle.plans.intake import previews, profile, quarantine
 from quadrangle.plans.loads.files import load_scorecard
 from quadrangle.plans.loads.maintenance import create_warehouse
+from quadrangle.sources.scratch import Scratch
 from tests.support import assert_matches_sql, physical_plan
 
 
@@ -65,6 +66,34 @@ def test_no_forced_broadcast_cross_join_or_python(spark, awkward_dir, no_broadca
     assert not re.search("Broadcast|Cartesian|Python", physical_plan(job(spark, awkward_dir)))
 
 
+@pytest.mark.parametrize("job", [outcomes.repayment_peer_ranks, outcomes.selectivity_outcomes])
+def test_no_ranking_joins_by_its_group_alone(spark, sample_dir, configure, monkeypatch, job):
+    def final_plan(rows) -> str:
+        rows.collect()
+        return physical_plan(rows).partition("== Initial Plan ==")[0]
+
+    def store_and_note(scratch, rows):
+        plans.append(final_plan(rows))
+        return store(scratch, rows)
+
+    plans, store = [], Scratch.store
+    configure("spark.sql.autoBroadcastJoinThreshold", 100)
+    monkeypatch.setattr(Scratch, "store", store_and_note)
+    plan = final_plan(job(spark, sample_dir)) + "".join(plans)
+    assert not re.search(r"Join \[(year|peers)#\d+\]", plan)
+    # What is shuffled by its group alone is the totals of its blocks, for a window.
+    for above in re.split(r"Exchange hashpartitioning\((?:year|peers)#\d+, \d+\)", plan)[:-1]:
+        assert re.findall("Join|Window", above)[-1] == "Window"
+
+
+@pytest.mark.parametrize("report", [reports.best_repayment, reports.worst_repayment])
+def test_names_of_a_large_directory_are_fetched_for_the_leaders(spark, sample_dir, configure, report):
+    configure("spark.sql.sources.fileCompressionFactor", 1_000_000)
+    result = report(spark, sample_dir)
+    assert re.findall(r"\w+Join", physical_plan(result)) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert_matches_sql(result, report.__name__, sample_dir, ordered=True)
+
+
 def test_a_flooding_id_is_counted_before_it_is_joined(spark, awkward_dir, no_broadcast):
     plan = physical_plan(profile.orphan_institutions(spark, awkward_dir))
     above_the_feed = plan[: plan.index("FileScan")]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from quadrangle.plans.dashboard import charts, reports
-from quadrangle.plans.dashboard.publish import export_year
+from quadrangle.plans.dashboard.publish import export_charts, export_year
 from quadrangle.plans.loads.files import refresh_from_inbox
 from quadrangle.schema import ADMISSIONS, DIRECTORY
 from quadrangle.sources.rejects import rejects_table
@@ -133,6 +133,22 @@ def test_a_year_is_exported_in_order_under_its_labels(spark, location, tmp_path)
     ]
 
 
+def test_charts_are_exported_under_their_labels_and_empty_ones_listed(spark, location, tmp_path):
+    export_charts(spark, location, str(tmp_path))
+    report, trend, sat, empty = (
+        Warehouse(spark, tmp_path).side_table(name).read()
+        for name in ("trend_report", "trend_chart", "sat_chart", "empty_charts")
+    )
+    repayment = "Average 3 Year Loan Repayment Rate"
+    assert report.columns[:3] == ["Carnegie Classification", "Year", repayment]
+    assert trend.columns[:4] == ["Year", "MetricType", "Carnegie Classification", "Value"]
+    assert (repayment, "33", 0.0) in [row[1:4] for row in values(trend)]
+    assert sat.columns[:4] == ["Year", "State", "MetricType", "Value"]
+    titles = {("PA", "Average SAT Score Trends Over Time in PA"), (None, None)}
+    assert set(values(sat, "State", "title")) == titles
+    assert sorted(values(empty)) == [("act", "NY"), ("sat", "NY")]
+
+
 def test_a_stopped_routine_is_simply_run_again(
     spark, routine, inbox, warehouse, stop_before_commit
 ):
