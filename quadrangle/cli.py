@@ -58,7 +58,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> object:
-    """Stage a CSV file, or all files of an inbox, for the jobs that check and preview deliveries."""
+    """Stage a CSV file or a whole inbox for the jobs that check and preview deliveries."""
     return stage_inbox(spark, args.inbox, args.folder)
 
 

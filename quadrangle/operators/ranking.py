@@ -46,7 +46,8 @@ def total_before(
         window = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(order))
         so_far = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return {"before": so_far - F.col(weight)} | ({"total": total.over(whole)} if with_total else {})
+        before = {"before": so_far - F.col(weight)}
+        return {**before, "total": total.over(whole)} if with_total else before
 
     if not widths:
         return rows.withColumns(running(group, F.sum(weight)))

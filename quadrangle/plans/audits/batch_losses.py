@@ -27,7 +27,9 @@ from quadrangle.sources.staged import read_staged
 from quadrangle.sources.warehouse import output_folder, read_table
 
 
-def _batched(spark: SparkSession, feed: FeedSpec, data_dir: str, size: int, *cells: str) -> DataFrame:
+def _batched(
+    spark: SparkSession, feed: FeedSpec, data_dir: str, size: int, *cells: str
+) -> DataFrame:
     """The judged rows that reach the batches: those of dated files and listed institutions.
 
     Numbering reads them twice, so their verdicts and ``cells`` are stored first.

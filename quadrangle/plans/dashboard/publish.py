@@ -190,7 +190,7 @@ def export_charts(spark: SparkSession, location: str, output: str | None = None)
     def list_empty() -> None:
         choices = points.where("NOT has_values").select("chart", "choice").distinct()
         if count := write("empty_charts", choices).count():
-            log.warning("left out %d charts without values; see %s/empty_charts", count, folder.path)
+            log.warning("left out %d empty charts; see %s/empty_charts", count, folder.path)
 
     has_values = F.count("value").over(Window.partitionBy("chart", "choice")) > 0
     with _cached(reports.financial_sums(spark, location, year=None)), Scratch(spark) as scratch:

@@ -28,7 +28,7 @@ class StagingSummary:
 
 
 def _append_new_files(rows: DataFrame, data_dir: str, name: str, scratch: Scratch) -> list[str]:
-    """Append the rows of files that the table lacks, after its own. Names the first of the others."""
+    """Append the files that the table lacks after its own, and name the first of the others."""
     path, known = StoragePath(rows.sparkSession, data_dir) / f"{name}.parquet", []
     if path.exists():
         present = read_input(rows.sparkSession, data_dir, name, "load_seq bigint, file_name string")

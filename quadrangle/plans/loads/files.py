@@ -36,9 +36,9 @@ def load_files(
     """Load CSV files, in the given order, into the warehouse at ``location``.
 
     A file that lacks a year or a required column, or ends inside quotes, is refused before anything
-    is written. Bad rows go to the rejects table and the rest of their file still loads. Of rows with
-    the same key the last valid one wins, even from an older year's file. Loading the same files
-    again changes nothing.
+    is written. Bad rows go to the rejects table and the rest of their file still loads. Of rows
+    with the same key the last valid one wins, even from an older year's file. Loading the same
+    files again changes nothing.
     """
     warehouse = Warehouse(spark, location)
     warehouse.require(*feed.tables)

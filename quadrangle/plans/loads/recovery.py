@@ -50,7 +50,8 @@ def _judge_again(warehouse: Warehouse, markers: Sequence[str]) -> DataFrame:
     loaded = with_file_year(rows.where("load_seq IS NOT NULL").drop("delivered"), SCORECARD_FEED)
     judged = flag_listed(judge(loaded, SCORECARD_FEED), warehouse.read(DIRECTORY))
     own = " ".join(f"WHEN '{spec.name}' THEN {violations(spec)}" for spec in FACTS)
-    reasons = f"IF(listed OR defect IS NOT NULL, CASE entry.table_name {own} END, 'unitid:unlisted')"
+    own = f"CASE entry.table_name {own} END"
+    reasons = f"IF(listed OR defect IS NOT NULL, {own}, 'unitid:unlisted')"
     return judged.selectExpr("entry", *FACT_KEY, *cells, *ORDER_COLUMNS, f"{reasons} AS reasons")
 
 
@@ -77,12 +78,13 @@ def replay_open_rejects(
 
     A row that is valid now takes its old place in the load order, so it overwrites no later one,
     and its entry is closed. The others stay open with their remaining reasons, as does a row whose
-    institution has been deleted since. Returns each entry's ``outcome``, which is ``still_invalid``,
-    ``superseded``, ``inserted`` or ``replaced``, and how many values a written row has.
+    institution has been deleted since. Returns each entry's ``outcome`` (``still_invalid``,
+    ``superseded``, ``inserted`` or ``replaced``) and how many values a written row has.
     """
     warehouse.require(*FACTS)
     judged = Scratch(warehouse.spark, "replay").store(_judge_again(warehouse, markers))
-    written = run_together(warehouse.spark, [partial(_recover, warehouse, judged, s) for s in FACTS])
+    recoveries = [partial(_recover, warehouse, judged, spec) for spec in FACTS]
+    written = run_together(warehouse.spark, recoveries)
     remaining = F.expr("IF(reasons = '', violations, reasons)")
     entries = judged.select("entry.*", "year", "reasons")
     revised = entries.withColumns({"is_open": F.col("reasons") != "", "violations": remaining})

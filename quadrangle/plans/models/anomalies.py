@@ -48,8 +48,12 @@ def _scaled(value: str) -> str:
     return f"IF({_IS_AMOUNT}, sign({value}) * log1p(abs({value})), {value})"
 
 
+def _distance(value: str, other: str) -> str:
+    return f"abs({_scaled(value)} - {_scaled(other)})"
+
+
 def _histories(spark: SparkSession, location: str) -> DataFrame:
-    """Per listed institution: its class, and its ``histories``, the sorted values of each figure."""
+    """Per listed institution: its class and ``histories``, the sorted values of each figure."""
     directory = read_table(spark, DIRECTORY, location)
     institutions, histories = directory.selectExpr("unitid", "ccbasic AS carnegie_class"), []
     for spec in FIGURE_TABLES:
@@ -58,7 +62,8 @@ def _histories(spark: SparkSession, location: str) -> DataFrame:
         institutions = institutions.join(stored, "unitid", "left")
         values = f"sort_array(array_compact(transform({spec.subject}, year -> year[n])))"
         histories.append(f"transform(sequence(0, {len(spec.cells) - 1}), n -> {values})")
-    return institutions.selectExpr("unitid", "carnegie_class", f"concat({', '.join(histories)}) AS histories")
+    all_figures = f"concat({', '.join(histories)}) AS histories"
+    return institutions.selectExpr("unitid", "carnegie_class", all_figures)
 
 
 def _as_doubles(names: list[str]) -> Column:
@@ -66,15 +71,16 @@ def _as_doubles(names: list[str]) -> Column:
 
 
 def _learn_norms(institutions: DataFrame) -> DataFrame:
-    """Per figure: the quartiles of each class and of ``all_classes``, and the spread of a history."""
+    """Per figure: the quartiles of each class and of ``all_classes``, and a history's spread."""
     histories = (
         institutions.selectExpr("carnegie_class", "posexplode(histories) AS (figure, history)")
         .where("size(history) > 0")
         .selectExpr("*", "int((size(history) - 1) DIV 2) AS middle")
         .selectExpr("*", "history[middle] AS median")
     )
-    strays = histories.selectExpr("*", "posexplode(history) AS (place, value)").where("place != middle")
-    distance = f"abs({_scaled('value')} - {_scaled('median')})"
+    years = histories.selectExpr("*", "posexplode(history) AS (place, value)")
+    strays = years.where("place != middle")
+    distance = _distance("value", "median")
     spread = F.expr(f"2 * approx_percentile({distance}, {STEADY_SHARE}, 1000) AS own_spread")
     group = ["figure", "carnegie_class"]
     peers = histories.groupingSets([group, group[:1]], *group).agg(
@@ -86,7 +92,7 @@ def _learn_norms(institutions: DataFrame) -> DataFrame:
 
 
 def _with_norms(figures: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add ``quartiles`` and ``own_spread``. There are at most 34 figures times 36 groups of peers."""
+    """Add ``quartiles`` and ``own_spread``. The norms are at most 34 figures times 36 groups."""
     large = norms.where(f"NOT all_classes AND institutions >= {MIN_CLASS_SIZE}")
     of_class = large.selectExpr("struct(figure, carnegie_class) AS peers", "quartiles AS in_class")
     overall = norms.where("all_classes").select("figure", "quartiles", "own_spread")
@@ -118,9 +124,9 @@ def _score_figures(rows: DataFrame, institutions: DataFrame, norms: DataFrame) -
     )
     # Of two middle values, the one nearer to the peers is less likely to be an error.
     lower, upper = (f"get(history, int((size(history) - {less}) DIV 2))" for less in (1, 0))
-    off_lower, off_upper = (f"abs({_scaled(v)} - {_scaled('quartiles[1]')})" for v in (lower, upper))
+    off_lower, off_upper = (_distance(middle, "quartiles[1]") for middle in (lower, upper))
     trusted = f"size(history) > 1 OR {_peer_score('median')} <= {THRESHOLD}"
-    own_score = f"abs({_scaled('value')} - {_scaled('median')}) / greatest(own_spread, {MIN_SPREAD})"
+    own_score = f"{_distance('value', 'median')} / greatest(own_spread, {MIN_SPREAD})"
     return (
         _with_norms(figures, norms)
         .selectExpr("*", f"IF({off_lower} <= {off_upper}, {lower}, {upper}) AS median")

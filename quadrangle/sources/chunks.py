@@ -66,5 +66,5 @@ def _pack_lines(lines: DataFrame) -> DataFrame:
 
 def _with_fixed_splits(rows: DataFrame) -> DataFrame:
     """Plan a scan once. Planned again on more executors, it might split the files elsewhere."""
-    spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+    spark, planned = rows.sparkSession, rows._jdf.rdd()
+    return DataFrame(spark._jsparkSession.createDataFrame(planned, rows._jdf.schema()), spark)

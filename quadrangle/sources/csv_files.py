@@ -81,7 +81,7 @@ class FileList:
 
 @dataclass(frozen=True)
 class Refusal:
-    """A file that is not loaded: it has ``no_year``, ``missing_columns`` or an ``unclosed_quote``."""
+    """A file that is not loaded, for ``no_year``, ``missing_columns`` or ``unclosed_quote``."""
 
     file_name: str
     status: str
@@ -92,7 +92,7 @@ class Refusal:
 class FeedFiles:
     """The data records of the accepted files, and the files that were refused.
 
-    ``rows`` has ``load_seq``, which orders them within this reading only, ``file_name``, ``row_no``,
+    ``rows`` has ``load_seq``, their order within this reading only, ``file_name``, ``row_no``,
     ``year``, the text of ``unitid`` and of the feed's cells, and ``defect``, which marks a record
     with more cells than its header. ``refused`` lists the first ``MAX_NAMED_FILES`` ``refusals``.
     """
@@ -109,11 +109,13 @@ class FileIndex:
         self._chunks = read_chunks(files.entries.sparkSession, files.roots)
         # A chunk that begins like a header is spared the second case, unless that proves wrong.
         for is_opening in ("contains(substring_index(text, '\\n', 1), 'UNITID')", "false"):
-            index = scratch.store(_place_chunks(_summaries(self._chunks, is_opening), files.entries))
+            summaries = _summaries(self._chunks, is_opening)
+            index = scratch.store(_place_chunks(summaries, files.entries))
             cuts = "any(inside)", "any(inside AND before = 1)", "any(inside AND is_opening)"
-            self._count, self._is_cut, header_cut, misjudged = index.selectExpr("count(*)", *cuts).first()
+            count, record_cut, header_cut, misjudged = index.selectExpr("count(*)", *cuts).first()
             if not misjudged:
                 break
+        self._count, self._is_cut = count, record_cut
         self._index = scratch.store(self._with_whole_headers(index)) if header_cut else index
 
     def read(self, feed: FeedSpec, optional: Sequence[str] = ()) -> FeedFiles:
@@ -124,8 +126,8 @@ class FileIndex:
         bad = index.where("status != 'ok' AND lines_before IS NULL").orderBy("file_no")
         refusals = bad.select("file_name", "status", "missing_columns")
         refused = [Refusal(*entry) for entry in refusals.take(MAX_NAMED_FILES)]
-        for entry in refused:
-            log.warning("refused %s: %s %s", entry.file_name, entry.status, entry.missing_columns or "")
+        for one in refused:
+            log.warning("refused %s: %s %s", one.file_name, one.status, one.missing_columns or "")
 
         headers = [*feed.headers, *optional]
         places = f"transform({array_of(headers)}, name -> int(array_position(header, name) - 1))"
@@ -148,8 +150,9 @@ class FileIndex:
     def _with_whole_headers(self, index: DataFrame) -> DataFrame:
         """Read the headers again, for the rare case that one straddles chunks."""
         openings = index.where("before = 0 OR inside AND before = 1")
-        headers = self._records(openings, "struct(file_no, location)", BYTEWISE).where("row_no = -1")
-        headers = headers.selectExpr("file.*", f"{csv_text.header_names('record')} AS whole")
+        records = self._records(openings, "struct(file_no, location)", BYTEWISE)
+        names = f"{csv_text.header_names('record')} AS whole"
+        headers = records.where("row_no = -1").selectExpr("file.*", names)
         header = F.when(F.col("header").isNotNull(), F.col("whole"))
         joined = index.join(headers, ["file_no", "location"], "left")
         return joined.withColumn("header", header).drop("whole")
@@ -187,7 +190,10 @@ class FileIndex:
 
 
 def read_feed(
-    spark: SparkSession, feed: FeedSpec, paths: Iterable[str | Delivery] | FileList, scratch: Scratch
+    spark: SparkSession,
+    feed: FeedSpec,
+    paths: Iterable[str | Delivery] | FileList,
+    scratch: Scratch,
 ) -> FeedFiles:
     """Read the files of a feed, in the given load order. The rows last as long as ``scratch``."""
     files = paths if isinstance(paths, FileList) else FileList.of(spark, feed, paths)
@@ -207,7 +213,7 @@ def with_file_status(files: DataFrame, feed: FeedSpec) -> DataFrame:
 
 
 def _likeliest_feed() -> Column:
-    """The feed of which a header has the largest share of columns, or else whose year the name has."""
+    """The feed whose columns a header has most fully, or else whose year the name has."""
     fits = (
         F.struct(
             F.expr(f"size({_absent_names(feed)}) / {len(feed.headers)} AS absent"),
@@ -278,7 +284,8 @@ def _place_chunks(summaries: DataFrame, files: DataFrame) -> DataFrame:
 def _mend(fragments: DataFrame) -> DataFrame:
     """Join the fragments of each record that straddles chunks."""
     joined = "array_join(sort_array(collect_list(struct(position, record))).record, '') AS record"
-    return fragments.groupBy("file", "row_no").agg(F.expr("min(position) AS position"), F.expr(joined))
+    position = F.min("position").alias("position")
+    return fragments.groupBy("file", "row_no").agg(position, F.expr(joined))
 
 
 def _bind_cells(records: DataFrame, headers: list[str]) -> DataFrame:

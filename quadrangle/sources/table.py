@@ -34,7 +34,7 @@ MIN_FOLDED_BYTES = 16 * 2**20
 
 
 class Merge(NamedTuple):
-    """How a table's rows ``combine`` with its patches, and the ``hidden`` columns that this uses."""
+    """How a table's rows ``combine`` with its patches, and the ``hidden`` columns for that."""
 
     combine: Callable[[DataFrame, DataFrame], DataFrame] = DataFrame.unionByName
     hidden: Mapping[str, str] = {}
@@ -173,7 +173,7 @@ class Table:
         rows = self.read(**self._merge.hidden)
         if version.by_year and not version.source:
             years = sorted(set(map(_year, changed)))
-            _, written = self._write(rows.where(F.col("year").isin(years)).hint("rebalance", "year"))
+            _, written = self._write(rows.where(rows.year.isin(years)).hint("rebalance", "year"))
             version = _with_years_replaced(version, years, written)
         else:
             _, written = self._write(rows.hint("rebalance", *(["year"] if version.by_year else [])))
@@ -205,9 +205,9 @@ class Table:
         if not self._data.names():
             return no_rows(self.path.spark, {"year": "smallint", "file": "string"})
         reader = self.path.spark.read.schema("year smallint").option("recursiveFileLookup", True)
-        in_path = "try_cast(regexp_extract(_metadata.file_path, '/year=([0-9]+)/[^/]*$') AS smallint)"
-        rows = reader.parquet(self._data.pattern)
-        return rows.selectExpr(f"coalesce(year, {in_path}) AS year", "_metadata.file_path AS file")
+        rows = reader.parquet(self._data.pattern).selectExpr("year", "_metadata.file_path AS file")
+        in_path = "try_cast(regexp_extract(file, '/year=([0-9]+)/[^/]*$') AS smallint)"
+        return rows.selectExpr(f"coalesce(year, {in_path}) AS year", "file")
 
     def _rows(self, version: Version, columns: dict[str, str]) -> DataFrame:
         if not version.patches:

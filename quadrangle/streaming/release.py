@@ -78,8 +78,8 @@ class OrphanRelease:
                 self.arrivals.merge(entries, step)
             new, arrivals = relevant.where(~is_entry).drop("listed_at"), self.arrivals.read()
             if not self.released.has_done(step):
-                freed = keep_listed(self.waiting.read(), entries)
-                self.released.merge(scratch.store(freed.unionByName(keep_listed(new, arrivals))), step)
+                freed = keep_listed(self.waiting.read(), entries), keep_listed(new, arrivals)
+                self.released.merge(scratch.store(union_all(freed)), step)
             marks = entries.selectExpr("unitid", "true AS arrived")
             self.waiting.merge(union_all([keep_unlisted(new, arrivals), marks]), step)
 

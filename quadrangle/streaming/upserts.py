@@ -59,6 +59,7 @@ def start_tuition_report(
     between two writes, is everything added up afresh.
     """
     report, sums = live_trend(warehouse), warehouse.side_table("live_tuition_sums")
+    feed = SCORECARD_FEED.only(FINANCIAL)
 
     def state_of_tables() -> Step:
         tables = warehouse.table(DIRECTORY), warehouse.table(FINANCIAL)
@@ -79,7 +80,7 @@ def start_tuition_report(
     def update(batch: DataFrame, step: Step) -> None:
         is_current, before = sums.has_done(state_of_tables()), warehouse.read(FINANCIAL)
         with (
-            prepare_load(warehouse, SCORECARD_FEED.only(FINANCIAL), batch, in_sequence=True) as load,
+            prepare_load(warehouse, feed, batch, in_sequence=True) as load,
             Scratch(warehouse.spark, "trend") as scratch,
         ):
             load.commit(step)

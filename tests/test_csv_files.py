@@ -125,14 +125,18 @@ def test_an_unclosed_quote_refuses_its_own_file_at_any_size(spark, cut_finely, t
     assert values(files.rows, "unitid") == [("3",)]
 
 
-def test_raw_text_is_not_shuffled_even_with_broadcasts_off(spark, cut_finely, no_broadcast, tmp_path):
+def test_raw_text_is_not_shuffled_even_with_broadcasts_off(
+    spark, cut_finely, no_broadcast, tmp_path
+):
     cut_finely(1000)
     path = delivered(tmp_path, HEADER + b"2,B,b\n" * 500)
     plan = physical_plan(read_feed(spark, FEED, [path], Scratch(spark)).rows)
     assert not re.search(r"Exchange (hash|range)", plan)
 
 
-def test_chunks_too_many_to_broadcast_their_places(spark, cut_finely, no_broadcast, monkeypatch, tmp_path):
+def test_chunks_too_many_to_broadcast_their_places(
+    spark, cut_finely, no_broadcast, monkeypatch, tmp_path
+):
     cut_finely(1000)
     monkeypatch.setattr(csv_files, "MAX_BROADCAST_CHUNKS", 1)
     path = delivered(tmp_path, HEADER + b'2,"B\nUNITID",b\n' * 50)
@@ -177,7 +181,8 @@ def test_restored_files_have_their_archived_bytes(spark, configure, sample_dir,
         " GROUP BY file_name ORDER BY min(load_seq)"
     )
     files = sorted(restore_archive(spark, feed, sample_dir, tmp_path).entries.collect())
-    parts = {f.file_name: sorted(Path(f.location.removeprefix("file:")).glob("part-*")) for f in files}
+    folders = {file.file_name: Path(file.location.removeprefix("file:")) for file in files}
+    parts = {name: sorted(folder.glob("part-*")) for name, folder in folders.items()}
     assert max(map(len, parts.values())) > 1
     assert [(name, b"".join(map(Path.read_bytes, files))) for name, files in parts.items()] == [
         (name, b"".join(records)) for name, records in expected.fetchall()

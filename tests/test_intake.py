@@ -31,7 +31,8 @@ def test_every_file_of_an_inbox_is_loaded_or_reported(spark, warehouse, tmp_path
     inbox = tmp_path / "in box [1] 5% +"
     for path, ids in [("z", [1, 2]), ("9/rev_hd2021.csv", [2, 3]), ("10/hd2020.csv", [3])]:
         write_csv(inbox / path, DIRECTORY_FEED, [{"unitid": n, "instnm": path} for n in ids])
-    write_csv(inbox / "fix2019_20_PP.csv", SCORECARD_FEED, [{"unitid": 1}, {"unitid": 9}, "9" + "," * 40])
+    facts = [{"unitid": 1}, {"unitid": 9}, "9" + "," * 40]
+    write_csv(inbox / "fix2019_20_PP.csv", SCORECARD_FEED, facts)
     write_csv(inbox / "hd2022.csv", SCORECARD_FEED, [])
     (inbox / "notes.txt").write_text("not a delivery")
     (inbox / "_packing_list").mkdir()
@@ -46,7 +47,8 @@ def test_every_file_of_an_inbox_is_loaded_or_reported(spark, warehouse, tmp_path
     ]
     refused = [(f"{inbox}/hd2022.csv", "no_year"), (f"{inbox}/notes.txt", "no_year")]
     assert [(r.file_name, r.status) for r in (*scorecard.refused, *directory.refused)] == refused
-    assert sorted(values(warehouse.side_table("refused_files").read(), "file_name", "status")) == refused
+    recorded = warehouse.side_table("refused_files").read()
+    assert sorted(values(recorded, "file_name", "status")) == refused
     assert (scorecard.rows_kept, scorecard.rows_dropped, scorecard.rows_overlong) == (1, 1, 1)
 
 
@@ -73,21 +75,25 @@ def test_a_large_file_is_archived_record_by_record(spark, configure, monkeypatch
     configure("spark.sql.files.maxPartitionBytes", 90)
     monkeypatch.setattr(chunks, "WHOLE_FILE_BYTES", 100)
     monkeypatch.setattr(chunks, "CHUNK_BYTES", 20)
-    records = [b"UNITID,INSTNM\r\n", *[b"\n", b'1,"\xe9\n\nlong enough\n"\n', b"\r\n", b"2,b\n"] * 20]
+    body = [b"\n", b'1,"\xe9\n\nlong enough\n"\n', b"\r\n", b"2,b\n"]
+    records = [b"UNITID,INSTNM\r\n", *body * 20]
     (tmp_path / "hd2020.csv").write_bytes(b"".join(records))
     stage_inbox(spark, str(tmp_path / "hd2020.csv"), str(tmp_path / "staged"))
     archive = read_archive(spark, DIRECTORY_FEED, str(tmp_path / "staged"))
     assert [raw for _, raw in sorted(values(archive, "load_seq", "raw"))] == records
 
 
-def test_a_quarantine_after_a_load_returns_its_own_rows_with_their_numbers(spark, warehouse, tmp_path):
+def test_a_quarantine_after_a_load_returns_its_own_rows_with_their_numbers(
+    spark, warehouse, tmp_path
+):
     loaded = write_tables(tmp_path / "old", directory_feed=entries(2020, "A", None, None))
     backfill_directory(spark, loaded, warehouse.location)
     checked = write_tables(tmp_path / "new", directory_feed=entries(2020, "A", None, "B"))
     rejects = quarantine_directory(spark, checked, warehouse.location)
     assert values(rejects, "load_seq", "row_no") == [(11, 1)]
     backfill_directory(spark, loaded, warehouse.location)
-    assert sorted(values(rejects_table(warehouse).read(), "load_seq", "row_no")) == [(11, 1), (21, None)]
+    recorded = rejects_table(warehouse).read()
+    assert sorted(values(recorded, "load_seq", "row_no")) == [(11, 1), (21, None)]
 
 
 def test_the_batch_log_follows_a_file_that_has_changed(spark, tmp_path):

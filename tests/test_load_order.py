@@ -35,7 +35,9 @@ def load_file(spark, tmp_path):
     return load
 
 
-def test_a_released_row_does_not_overwrite_a_later_file(spark, warehouse, tables, tmp_path, load_file):
+def test_a_released_row_does_not_overwrite_a_later_file(
+    spark, warehouse, tables, tmp_path, load_file
+):
     folder = tables(scorecard_feed=[staged(1, "100"), staged(2, "100")])
     hold_unlisted(warehouse, read_staged(spark, SCORECARD_FEED, folder))
     entries = [{"unitid": n, "instnm": "A"} for n in (1, 2)]
@@ -85,7 +87,8 @@ def test_a_replay_recovers_rows_in_their_old_places_and_closes_them(spark, table
     assert tuitions(warehouse) == {1: 10, 2: None, 3: 31, 5: 50}
     assert values(warehouse.read(INFO).where("unitid = 5"), "region") == [("withheld",)]
     rejects = rejects_table(warehouse).read()
-    assert values(rejects.where("is_open"), "violations") == [("cdr3:type",)] and rejects.count() == 5
+    assert values(rejects.where("is_open"), "violations") == [("cdr3:type",)]
+    assert rejects.count() == 5
 
 
 def test_rejects_of_files_are_replayed_but_not_for_deleted_institutions(spark, tables, load_file):

@@ -172,8 +172,9 @@ def test_stored_errors_small_classes_and_shared_ids_hide_and_invent_nothing(spar
 
     # Made-up errors: ids 1 to 3 have a tenfold year among three, two and one stored years.
     years = {n: range(2019, 2022) for n in range(50)} | {2: [2019, 2020], 3: [2019]}
+    factors = {(n, 2019): 10 for n in (1, 2, 3)}
     stored = [
-        {"unitid": n, "year": y, "tuitionfee_in": tuition(n, y) * (10 if 0 < n < 4 > y - 2016 else 1)}
+        {"unitid": n, "year": y, "tuitionfee_in": tuition(n, y) * factors.get((n, y), 1)}
         for n in years
         for y in years[n]
     ]

@@ -87,7 +87,9 @@ def test_no_ranking_joins_by_its_group_alone(spark, sample_dir, configure, monke
 
 
 @pytest.mark.parametrize("report", [reports.best_repayment, reports.worst_repayment])
-def test_names_of_a_large_directory_are_fetched_for_the_leaders(spark, sample_dir, configure, report):
+def test_names_of_a_large_directory_are_fetched_for_the_leaders(
+    spark, sample_dir, configure, report
+):
     configure("spark.sql.sources.fileCompressionFactor", 1_000_000)
     result = report(spark, sample_dir)
     assert re.findall(r"\w+Join", physical_plan(result)) == ["BroadcastHashJoin", "SortMergeJoin"]

@@ -31,8 +31,9 @@ def test_a_one_row_batch_writes_one_row(spark, warehouse, tables):
     directory = warehouse.table(DIRECTORY)
     directory.overwrite(spark.range(1_000).selectExpr("id AS unitid", "'Old' AS instnm"))
     before = set(directory.read().inputFiles())
-    folder = tables(directory_feed=[{"file_name": directory_file(2020), "unitid": 7, "instnm": "New"}])
-    load_rows(warehouse, DIRECTORY_FEED, read_staged(spark, DIRECTORY_FEED, folder), in_sequence=True)
+    row = {"file_name": directory_file(2020), "unitid": 7, "instnm": "New"}
+    batch = read_staged(spark, DIRECTORY_FEED, tables(directory_feed=[row]))
+    load_rows(warehouse, DIRECTORY_FEED, batch, in_sequence=True)
     assert before < set(directory.read().inputFiles())
     assert directory.rows_on_storage().count() == 1_001
     assert dict(values(directory.read().groupBy("instnm").count())) == {"Old": 999, "New": 1}
@@ -49,7 +50,9 @@ def test_patches_stay_few_and_are_folded_in_when_large(spark, facts, tmp_path, m
     assert sorted(values(table.read(), "unitid")) == [(n,) for n in range(8)]
 
 
-def test_compaction_keeps_the_retained_states_and_survives_a_stop(warehouse, facts, stop_before_commit):
+def test_compaction_keeps_the_retained_states_and_survives_a_stop(
+    warehouse, facts, stop_before_commit
+):
     table = warehouse.table(FINANCIAL)
     table.overwrite(facts((1, 2019), (2, 2020)))
     table.overwrite_years(facts((3, 2020), (4, 2020)).repartition(2), [2020])
@@ -58,7 +61,8 @@ def test_compaction_keeps_the_retained_states_and_survives_a_stop(warehouse, fac
     with pytest.raises(Stopped):
         compact_tables(warehouse)
     assert compact_tables(warehouse, retain=1) == []
-    assert sorted(values(earlier, "unitid", "year")) == rows and table.rows_on_storage().count() == 6
+    assert sorted(values(earlier, "unitid", "year")) == rows
+    assert table.rows_on_storage().count() == 6
 
     assert compact_tables(warehouse) == []
     assert sorted(values(table.read(), "unitid", "year")) == rows
@@ -74,7 +78,8 @@ def test_files_of_earlier_runs_are_listed_and_not_removed(spark, warehouse, fact
     expired = compact_tables(inherited)
     assert files < files_below(inherited.path)
     assert sorted(Path(path).parent.name for path in expired) == ["data", "versions", "versions"]
-    assert not any(path in file for path in expired for file in inherited.read(FINANCIAL).inputFiles())
+    in_use = inherited.read(FINANCIAL).inputFiles()
+    assert not any(path in file for path in expired for file in in_use)
 
 
 @pytest.mark.parametrize("data_set", ["sample_dir", "empty_dir"])
@@ -82,4 +87,5 @@ def test_after_the_drill_only_present_rows_are_on_storage(spark, request, data_s
     data_dir = request.getfixturevalue(data_set)
     use = compact_warehouse(spark, data_dir)
     assert use.where("rows_on_storage != row_count OR files != 1").isEmpty()
-    assert_matches_sql(use.drop("rows_on_storage", "files"), "rows_after_load_and_removals", data_dir)
+    shown = use.drop("rows_on_storage", "files")
+    assert_matches_sql(shown, "rows_after_load_and_removals", data_dir)
