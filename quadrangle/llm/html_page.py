@@ -47,6 +47,8 @@ STATE_WORDS = {"has", "with", "without", "no", "is", "tag", "category"}
 INHERITED_SHARE = 0.6
 ARTICLE_TAG_BONUS, ARTICLE_WORD_BONUS = 2.0, 1.25
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
+# So many characters, such as a date or an author, may stand between a title and its article.
+BYLINE_CHARS = 120
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -90,7 +92,7 @@ def _kind(tag: str, attribute_text: str) -> Kind:
     return Kind(
         step=".".join([tag, *sorted(names["class"] or names["id"])]),
         furniture=hidden or tag in FURNITURE_TAGS or named_furniture,
-        may_wrap_page=not hidden and (tag == "form" or tag in CONTAINERS and named_article),
+        may_wrap_page=tag in CONTAINERS and not hidden,
         header=tag == "header" or tag in CONTAINERS and not words.isdisjoint(HEADER_WORDS),
         bonus=ARTICLE_TAG_BONUS if semantic else ARTICLE_WORD_BONUS if named_article else 1.0,
     )
@@ -98,12 +100,14 @@ def _kind(tag: str, attribute_text: str) -> Kind:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with figures on the text inside it that is not furniture."""
+    """An element, with figures on its text. Only ``all_prose`` counts that of furniture too."""
 
     tag: str
     kind: Kind
     parent: Element | None
     holds_title: bool = False
+    holds_paragraphs: bool = False
+    all_prose: int = 0
     dropped: bool = False
     in_header: bool = False
     chars: int = 0
@@ -116,6 +120,18 @@ class Element:
     def score(self) -> float:
         return self.weight * self.kind.bonus
 
+    @property
+    def is_menu(self) -> bool:
+        unnamed = self.tag in ("ul", "ol") or self.tag in CONTAINERS and self.kind.bonus == 1
+        linked = self.links >= MENU_LINKS and self.link_chars > MENU_LINK_SHARE * self.chars
+        return unnamed and linked
+
+    @property
+    def is_site_header(self) -> bool:
+        """Whether it is a header, and neither its name nor its place ties it to an article."""
+        of_article = self.parent.holds_paragraphs or self.kind.bonus * self.parent.kind.bonus > 1
+        return self.in_header and not self.parent.in_header and not of_article
+
 
 @dataclass(slots=True)
 class Run:
@@ -135,6 +151,7 @@ class Page:
         self._elements = [Element("", Kind(""), None)]
         self._runs: list[Run] = []
         self._parse(source)
+        self._drop_furniture()
         self._score()
 
     def _parse(self, source: str) -> None:
@@ -182,42 +199,51 @@ class Page:
                     stack.append(Element(tag, _kind(tag, attributes), stack[-1]))
                     self._elements.append(stack[-1])
 
-    def _score(self) -> None:
-        inner = self._elements[1:]
+    def _drop_furniture(self) -> None:
+        """Leave out furniture, and all of a header but its headings.
+
+        A container with a title and most of the prose is the page itself, whatever it is called.
+        """
+        root, *inner = self._elements
+        for run in self._runs:
+            if not run.in_link and not run.in_heading:
+                run.element.all_prose += len(run.text.strip())
         for element in reversed(inner):
-            if element.holds_title or element.tag in ("h1", "main"):
-                element.parent.holds_title = True
+            element.parent.all_prose += element.all_prose
+            element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
         for element in inner:
             kind, parent = element.kind, element.parent
-            wraps_page = kind.may_wrap_page and element.holds_title
-            element.dropped = parent.dropped or kind.furniture and not wraps_page
-            element.in_header = parent.in_header or kind.header and not wraps_page
-
+            holds_most = element.holds_title and 2 * element.all_prose > root.all_prose
+            is_page = kind.may_wrap_page and holds_most
+            element.dropped = parent.dropped or kind.furniture and not is_page
+            element.in_header = parent.in_header or kind.header and not is_page
         self._runs = [
             run
             for run in self._runs
             if not run.element.dropped and (run.in_heading or not run.element.in_header)
         ]
+
+    def _score(self) -> None:
         for run in self._runs:
             element, size = run.element, len(run.text.strip())
             element.chars += size
             element.heading_chars += size * run.in_heading
             element.link_chars += size * run.in_link
             element.weight += size * (not run.in_link and not element.in_header)
-
+        inner = self._elements[1:]
         for element in reversed(inner):
-            parent, is_container = element.parent, element.tag in CONTAINERS
-            linked = element.links >= MENU_LINKS and element.link_chars > MENU_LINK_SHARE * element.chars
-            menu = linked and (element.tag in ("ul", "ol") or is_container and element.kind.bonus == 1)
-            site_header = element.in_header and not parent.in_header and parent.kind.bonus == 1
-            if menu or site_header:
-                element.dropped = True
-            elif element.chars:
+            if not element.chars:
+                continue
+            parent = element.parent
+            element.dropped = element.is_menu or element.is_site_header
+            if not element.dropped:
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
                 parent.heading_chars += element.heading_chars
                 parent.links += element.links + (element.tag == "a")
-                parent.weight += element.weight * (INHERITED_SHARE if is_container else 1)
+                parent.holds_paragraphs |= element.tag == "p" and parent.tag != "body"
+                inherited = INHERITED_SHARE if element.tag in CONTAINERS else 1
+                parent.weight += element.weight * inherited
         for element in inner:
             element.dropped |= element.parent.dropped
 
@@ -231,9 +257,12 @@ class Page:
         best = around = max(reversed(self._containers()), key=lambda element: element.score)
         if not best.weight:
             return None
-        prose = best.chars - best.heading_chars
-        while (around := around.parent) and around.chars - around.heading_chars == prose:
-            if around.chars > best.chars and around.tag in CONTAINERS and not best.holds_title:
+        while not best.holds_title and (around := around.parent):
+            other_prose = around.chars - around.heading_chars - best.chars + best.heading_chars
+            introduces = around.holds_paragraphs or other_prose <= BYLINE_CHARS
+            if other_prose and not (around.holds_title and introduces and around.tag != "body"):
+                break
+            if around.chars > best.chars and around.tag in CONTAINERS:
                 best = around
         steps = []
         while best.parent:

@@ -51,16 +51,21 @@ FURNITURE = f"""
             "<p><a href='a>b'>only a link</a><section><p>more</section>tail</ARTICLE>after",
             ["a &lt; b c", "word é 1 < 2", "x", "y", "only a link", "more", "tail"],
         ),
+        (
+            '<div class="page sidebar-left"><div class="x"><header><h1>Title</h1></header><p>Lead'
+            f'<div class="y"><p>{PROSE * 3}</div></div><div class="sidebar">{PROSE}</div></div>',
+            ["Title", "Lead", PROSE * 3],
+        ),
         ("just text", ["just text"]),
         (f"<title>Title</title>{FURNITURE}", []),
     ],
-    ids=["furniture", "headers", "nameless", "tables", "blocks", "plain", "no article"],
+    ids=["furniture", "headers", "nameless", "tables", "blocks", "wrapper", "plain", "none"],
 )
 def test_a_page_on_its_own(source, blocks):
     assert Page(source).extract([])[0] == "\n\n".join(blocks)
 
 
-@given(st.lists(st.sampled_from("< > / ! - = ' p a td li div h1 h2 form script x &".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>/!-='& xpa", *"td li div h1 h2 form script".split()])))
 def test_any_broken_markup_gives_clean_text(parts):
     text, _ = Page("".join(parts)).extract(["div"])
     assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n"))
@@ -101,8 +106,8 @@ def test_the_query_on_the_sample(spark, sample_dir, sample_table):
         blocks = (" ".join(html.unescape(b).split()) for b in re.split("</?(?:p|h1)>", inner))
         return "\n\n".join(filter(None, blocks))
 
-    found = by_id(queries.html_main_text(spark, sample_dir), "url", "text", "n_chars", key="page_id")
-    assert found == {
+    result = queries.html_main_text(spark, sample_dir)
+    assert by_id(result, "url", "text", "n_chars", key="page_id") == {
         row["page_id"]: (row["url"], text := article(row["html"]), len(text))
         for row in sample_table("pages")
     }
