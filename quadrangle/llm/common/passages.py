@@ -231,7 +231,7 @@ def _deal(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 
 
 def remove_repeats(docs: DataFrame, method: Method, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with the remaining bytes as ``text``, their former size and the ``removed`` spans."""
+    """``docs`` with what is left as ``text``, its former size and the ``removed`` spans."""
     ship_package(docs.sparkSession)
     added = StructType.fromDDL(
         f"{method.size_column} long, removed array<struct<start: long, end: long>>"

@@ -165,7 +165,8 @@ def embedding_components(
     found = scratch.store(compare_in_tiles(in_cells, join, schema, block_rows, scratch))
 
     degrees = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
-    groups = distinct.join(degrees, "id", "left").join(component_roots(found, scratch), "id", "left")
+    roots = component_roots(found, scratch)
+    groups = distinct.join(degrees, "id", "left").join(roots, "id", "left")
     return lookup(members, groups.drop("embedding"), "content", "vec_id", "left").selectExpr(
         "vec_id",
         "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",

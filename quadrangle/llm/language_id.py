@@ -121,7 +121,8 @@ class LanguageModels:
         text = Characters.of(column, MODELLED)
         gram, grams = _distinct(_ngrams(text, self.order))
         lengths = np.diff(text.text_offsets)
-        nats = [segment_sums(-np.log(p)[gram], text.text_offsets) for p in self.probabilities(grams)]
+        surprisals = (-np.log(probability) for probability in self.probabilities(grams))
+        nats = [segment_sums(surprisal[gram], text.text_offsets) for surprisal in surprisals]
         has_letter = segment_sums(character_class(LETTERS)[grams[0]][gram], text.text_offsets) > 0
         return np.column_stack(nats) / np.maximum(lengths, 1)[:, None], lengths * has_letter
 
@@ -136,7 +137,8 @@ def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            text, (language, example) = Characters.of(piece["text"], MODELLED), classify(piece["lang"])
+            text = Characters.of(piece["text"], MODELLED)
+            language, example = classify(piece["lang"])
             row = owners(text.text_offsets)
             number, distinct = _distinct([language.astype(np.uint32)[row], *_ngrams(text, order)])
             early = ~piece["calibrates"].to_numpy(zero_copy_only=False)
@@ -217,14 +219,17 @@ def fit_languages(
     return replace(final, **_calibrate(texts.where("calibrates"), early, rejection_rate))
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, min_score: float = 0.5) -> DataFrame:
-    """Add each ``text``'s ``closest`` language, its ``cross_entropy`` and its ``score`` from 0 to 1.
+def identify_languages(
+    docs: DataFrame, models: LanguageModels, min_score: float = 0.5
+) -> DataFrame:
+    """Add each ``text``'s ``closest`` language, its ``cross_entropy`` and a ``score`` from 0 to 1.
 
     ``language`` is the closest too, but ``und`` if the text is rejected: its cross-entropy is over
-    that language's limit, or its score, the calibrated posterior, is under ``min_score``. A tie goes
-    to the language that sorts first. If a text is null or has no letter, or nothing was learned,
-    both are ``und``, with score 0 and a null cross-entropy. Every row is judged on its own, whatever
-    its id, and other columns pass through.
+    that language's limit, or its score, the calibrated posterior, is under ``min_score``. A tie
+    goes to the language that sorts first.
+
+    If a text is null or has no letter, or nothing was learned, both are ``und``, with score 0 and a
+    null cross-entropy. Every row is judged on its own, whatever its id. Other columns pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     names = np.array([*models.languages, UNDETERMINED], object)

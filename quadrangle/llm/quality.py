@@ -87,7 +87,8 @@ def _repeated_words(words: Words, names: np.ndarray) -> np.ndarray:
     sketch, _ = classify(hash_pairs(text, sums[starts + REPEAT_WINDOW] - sums[starts]))
     likely = np.flatnonzero(np.bincount(sketch)[sketch] > 1)
     starts, ends = starts[likely], starts[likely] + REPEAT_WINDOW
-    window, _ = _repeats_in_text(words.spans(words.starts[starts], words.starts[ends]), text[likely])
+    content = words.spans(words.starts[starts], words.starts[ends])
+    window, _ = _repeats_in_text(content, text[likely])
     twice = np.bincount(window)[window] > 1
     return segment_sums(covered(len(names), starts[twice], ends[twice]), words.offsets)
 
@@ -97,10 +98,11 @@ def _measure(column: pa.Array, weights: np.ndarray) -> list[np.ndarray]:
     words = Words(texts)
     names, n_words = words.names(), np.diff(words.offsets)
     single, paired = _features(names, words.offsets, len(weights))
+    is_symbol = np.frombuffer(texts.data.tobytes().translate(_IS_SYMBOL), bool)
     return [
         n_words,
         segment_sums(starts_character(words.data), words.starts[words.offsets]) - n_words,
-        segment_sums(np.frombuffer(texts.data.tobytes().translate(_IS_SYMBOL), bool), texts.offsets),
+        segment_sums(is_symbol, texts.offsets),
         _duplicate_lines(texts, words),
         _repeated_words(words, names),
         segment_sums(weights[single] + weights[paired], words.offsets) / np.maximum(2 * n_words, 1),
@@ -135,6 +137,7 @@ def judge_quality(
         lambda column: _measure(column, weights.value),
         valid_text(),
     )
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)
     kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
     return measured.withColumns({"base_failed": failed, "kept": kept})

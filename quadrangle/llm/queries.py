@@ -102,7 +102,9 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoding."""
     return tokenize(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("tokens")
 
@@ -122,8 +124,9 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when any 13 words that an earlier one has are removed."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    rest = remove_repeated_words(docs, single_spaced=True)
-    return rest.select("doc_id", "n_words", _total_removed(), F.sha2("text", 256).alias("kept_sha256"))
+    return remove_repeated_words(docs, single_spaced=True).select(
+        "doc_id", "n_words", _total_removed(), F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +147,8 @@ def quality_verdicts(
     labels = read_corpus_table(spark, data_dir, "labels")
     good = sample_ids(labels.where(~is_held_out() & (F.col("quality") == 1)), max_trusted_docs)
     judged = judge_quality(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
-    return judged.select(*(c for c in judged.columns if c not in ("text", "log_ratio")), "log_ratio")
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,8 @@ class Recompression:
         for text, _, core, top in self._windows(Words(texts)):
             new = np.flatnonzero(changes(core) | changes(text))
             in_text, first = classify(hash_pairs(text[new], core[new]))
-            yield Anchors(np.repeat(core[new[first]], 1 + np.bincount(in_text) // REPEATS_PER_COUNT))
+            counts = 1 + np.bincount(in_text) // REPEATS_PER_COUNT
+            yield Anchors(np.repeat(core[new[first]], counts))
             yield Anchors(top[changes(top) | changes(text)], only_if_hot=True)
 
     def passages(self, texts: Texts, frequency: Frequency) -> Iterator[Passages]:
@@ -157,9 +158,9 @@ class Recompression:
             route[single] = words.hashes(*self._bytes(words, start[single], start[single]))
 
             opens = changes(route) | changes(text) | changes(start - np.arange(len(start)))
-            first, last, origin = start[opens], start[np.roll(opens, -1)], words.offsets[text[opens]]
+            first, last = start[opens], start[np.roll(opens, -1)]
             content = words.spans(*self._bytes(words, first, last))
-            end = last + self.width
+            end, origin = last + self.width, words.offsets[text[opens]]
             yield Passages(text[opens], first - origin, end - origin, route[opens], content)
 
     def _bytes(self, words: Words, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -172,7 +173,8 @@ class Recompression:
         window, earliest = classify(words.spans(*self._bytes(words, starts, starts)))
         repeated = doc_ids[passage] > doc_ids[passage[earliest[window]]]
         # One spare position after each passage keeps the spans of neighbours apart.
-        spaced, origins = (starts + passage)[repeated], words.offsets + np.arange(len(words.offsets))
+        spaced = (starts + passage)[repeated]
+        origins = words.offsets + np.arange(len(words.offsets))
         start, end = merge_spans(spaced, spaced + self.width)
         passage = np.searchsorted(origins, start, "right") - 1
         return passage, start - origins[passage], end - origins[passage]

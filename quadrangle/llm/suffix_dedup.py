@@ -105,7 +105,7 @@ class PrefixFreeParse:
         return np.flatnonzero(np.minimum(hashes[:-reach], hashes[reach:]) == lowest)
 
     def parse(self, texts: Texts) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per phrase: its text, its first window, how many windows start in it, its last trigger."""
+        """Per phrase: its text, its first window, its number of windows and its last trigger."""
         for low in range(0, len(texts.data) - self.length + 1, WINDOWS_AT_ONCE):
             high = low + WINDOWS_AT_ONCE
             closing = low + self.triggers(texts.data[low : high + self.length - 1])
@@ -129,10 +129,11 @@ class PrefixFreeParse:
             end = start + np.where(hot, 1, windows)[phrase] + self.length - 1
             route, single, origin = route[phrase], hot[phrase], texts.offsets[text[phrase]]
             route[single] = texts.hashes(start[single], end[single])
-            yield Passages(text[phrase], start - origin, end - origin, route, texts.spans(start, end))
+            content = texts.spans(start, end)
+            yield Passages(text[phrase], start - origin, end - origin, route, content)
 
     def suffix_array(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The starts of all windows in the order of their bytes, and the rank of each one's tail."""
+        """The starts of all windows in the order of their bytes, and the ranks of their tails."""
         _, first, windows, closing = map(np.concatenate, zip(*self.parse(texts)))
         phrase_ends = closing + self.trigger_bytes
         entry, dictionary = classify(texts.spans(first, phrase_ends))

@@ -136,7 +136,8 @@ def _class_factors(docs: np.ndarray, toxic_docs: np.ndarray, usual: float) -> np
 
 def _columns(table: pa.Table, keys: np.ndarray) -> dict[str, np.ndarray]:
     order = np.argsort(keys)
-    return {"key": keys[order]} | {name: table[name].to_numpy()[order] for name in table.schema.names}
+    columns = {name: table[name].to_numpy()[order] for name in table.schema.names}
+    return {"key": keys[order], **columns}
 
 
 def _estimate(token_counts: pa.Table, bigram_counts: pa.Table) -> ToxicityModel:
@@ -218,9 +219,9 @@ def fit_toxicity(
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = scratch.store(_training_sample(docs, labels, max_docs_per_class))
         figures = "n", "docs", "toxic_docs"
-        counted = sample.mapInArrow(_count, "history long, token long, n long, docs long, toxic_docs long")
-        grams = counted.groupBy("history", "token").agg(*(F.sum(name).alias(name) for name in figures))
-        grams = scratch.store(grams)
+        schema = "history long, token long, n long, docs long, toxic_docs long"
+        counted = sample.mapInArrow(_count, schema).groupBy("history", "token")
+        grams = scratch.store(counted.agg(*(F.sum(name).alias(name) for name in figures)))
         own = (F.sum(F.when(F.isnull("history"), F.col(name))).alias(name) for name in figures)
         tokens = grams.groupBy("token").agg(F.count("history").alias("histories"), *own)
         bigrams = grams.where("history IS NOT NULL AND docs > 1")

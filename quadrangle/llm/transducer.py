@@ -62,7 +62,7 @@ class Guesser:
         self._prefixes = {token[:size] for token in ranks for size in range(1, len(token))}
 
     def step(self, state: State, symbol: int) -> tuple[State, tuple[int, ...]]:
-        """The next state and the emitted tokens. A state's last guess is that a token just ended."""
+        """The next state and the output. A state's last guess is that a token has just ended."""
         if symbol == END_OF_PIECE:
             return START, state[-1][0]
         guesses, complete = [], None

@@ -21,7 +21,8 @@ CLASHING_NAMES = """a b before block bucket c0 cell closest component_id content
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     types = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(types.names, r)) for r in rows], types))
+    named = [dict(zip(types.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, types))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

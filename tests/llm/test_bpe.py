@@ -18,6 +18,7 @@ from quadrangle.llm import bpe, queries
 from quadrangle.llm.common.text import flat_bytes
 from quadrangle.llm.transducer import START, Guesser, Transducer, parse_ranks
 from tests.llm.corpora import by_id, cluttered, documents, prose, sha256, table
+from tests.support import values
 
 VOCABULARIES = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -30,7 +31,9 @@ def rank_file(name: str = VOCABULARIES[0]) -> Path:
 @cache
 def library(name: str = VOCABULARIES[0]) -> tiktoken.Encoding:
     ranks = parse_ranks(rank_file(name).read_bytes())
-    return tiktoken.Encoding(name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @cache
@@ -104,19 +107,20 @@ def test_odd_rows_make_the_round_trip(spark):
     rows = [(1, None), (2, ""), (None, "\0é 中"), (3, "x"), (3, "x"), (4, prose(Random(1), 200_000))]
     docs = cluttered(documents(spark, rows))
     result = bpe.decode(bpe.encode(docs, shared), shared)
-    assert [tuple(row) for row in result.select("tokens", "n_tokens", "decoded", "id").collect()] == [
+    assert values(result, "tokens", "n_tokens", "decoded", "id") == [
         (ids := library().encode_ordinary(text or ""), len(ids), text or "", "extra")
         for _, text in rows
     ]
     assert bpe.round_trip(docs.limit(0), shared).collect() == []
 
     broken = table(spark, "tokens array<int>", [(None,), ([64, None, -1, 10**6, 65],)])
-    assert [row.decoded for row in bpe.decode(broken, shared).collect()] == ["", "a\ufffd\ufffd\ufffdb"]
+    assert values(bpe.decode(broken, shared), "decoded") == [("",), ("a\ufffd\ufffd\ufffdb",)]
 
 
 def test_the_query_on_the_sample(spark, sample_dir, sample_corpus):
     result = queries.bpe_round_trip(spark, sample_dir)
     ids = {i: np.array(library().encode_ordinary(text), "<u4") for i, text in sample_corpus.items()}
     assert by_id(result, "n_tokens", "ids_sha256", "decoded_sha256") == {
-        i: (len(ids[i]), sha256(ids[i].tobytes()), sha256(text)) for i, text in sample_corpus.items()
+        i: (len(ids[i]), sha256(ids[i].tobytes()), sha256(text))
+        for i, text in sample_corpus.items()
     }

@@ -73,8 +73,8 @@ def test_the_toxicity_query_on_held_out_labels(spark, sample_dir, sample_table,
     }
     assert all(predicted == (score >= 0.5) for _, score, predicted in found.values())
     held_out = [row for row in sample_table("labels") if found[row["doc_id"]][0]]
-    flagged = [np.mean([found[r["doc_id"]][2] for r in held_out if r["toxic"] == t]) for t in (0, 1)]
-    assert flagged[0] <= 0.02 and flagged[1] >= 0.6
+    clean, toxic = ([found[r["doc_id"]][2] for r in held_out if r["toxic"] == t] for t in (0, 1))
+    assert np.mean(clean) <= 0.02 and np.mean(toxic) >= 0.6
 
 
 def test_log_ratios_by_hand():
@@ -118,7 +118,7 @@ def test_kneser_ney_by_hand():
 
 def test_languages_are_told_apart_and_an_unknown_one_is_rejected(spark):
     random = Random(3)
-    rows = [(prose(random, 40, parts), lang) for lang, parts in LANGUAGES.items() for _ in range(80)]
+    rows = [(prose(random, 40, LANGUAGES[lang]), lang) for lang in LANGUAGES for _ in range(80)]
     rows += [(None, "xa"), ("12 34", "none"), ("unmarked", None), *rows[:3]]
     models = fit_languages(cluttered(table(spark, "text string, lang string", rows)))
     assert models.languages == list(LANGUAGES)
@@ -140,7 +140,8 @@ def test_with_nothing_learned_no_language_is_named(spark):
 
 
 def test_the_language_query_on_held_out_documents(spark, sample_dir, sample_table):
-    found = by_id(queries.language_predictions(spark, sample_dir), "held_out", "lang_pred", "rejected")
+    result = queries.language_predictions(spark, sample_dir)
+    found = by_id(result, "held_out", "lang_pred", "rejected")
     held_out = [row for row in sample_table("documents") if found[row["doc_id"]][0]]
     assert np.mean([found[row["doc_id"]][1] == row["lang"] for row in held_out]) >= 0.99
     assert np.mean([found[row["doc_id"]][2] for row in held_out]) <= 0.03

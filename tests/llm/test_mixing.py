@@ -70,10 +70,10 @@ def test_the_query_on_the_sample(spark, sample_dir, sample_corpus):
     assert first_uses == sorted(first_uses)
 
     sources = plan.groupby("source").agg(
-        target=("target", "first"), taken=("taken", "sum"), size=("size", "sum"), top=("size", "max")
+        target=("target", "max"), taken=("taken", "sum"), size=("size", "sum"), top=("size", "max")
     )
     assert sources.target.sum() == pytest.approx(1.5 * sum(sizes.values()))
     assert ((sources.taken - sources.target).abs() <= sources.top / 2).all()
     weights = np.resize([5, 2, 1], len(sources))
     level = (sources.target / weights).max()
-    assert list(sources.target) == pytest.approx(list(np.minimum(level * weights, 2 * sources["size"])))
+    assert np.allclose(sources.target, np.minimum(level * weights, 2 * sources["size"]), rtol=1e-9)

@@ -74,7 +74,8 @@ def test_the_index_finds_exactly_the_close_fingerprints(
 
 def test_the_simhash_query_on_the_sample(spark, sample_dir, sample_corpus):
     fingerprints = {i: brute_force.simhash(text) for i, text in sample_corpus.items()}
-    assert by_id(queries.simhash_near_duplicates(spark, sample_dir), "fingerprint", "component_id") == {
+    result = queries.simhash_near_duplicates(spark, sample_dir)
+    assert by_id(result, "fingerprint", "component_id") == {
         i: (f"{fingerprints[i]:016x}", root)
         for i, root in brute_force.hamming_components(fingerprints).items()
     }
@@ -86,7 +87,8 @@ def test_links_across_cell_boundaries_are_counted_once(spark, dimensions, noise)
     centres = random.normal(size=(60, dimensions))[random.zipf(1.5, 500) % 60]
     points = (centres + noise * random.normal(size=centres.shape)).tolist()
     vectors = dict(enumerate([*points, *[points[9]] * 100, [3 * x for x in points[0]]]))
-    found = embedding_components(table(spark, VECTORS, vectors.items()), cell_rows=25, block_rows=40)
+    rows = table(spark, VECTORS, vectors.items())
+    found = embedding_components(rows, cell_rows=25, block_rows=40)
     expected = brute_force.cosine_links(vectors, 0.95)
     assert by_id(found, "n_links", "component_id", key="vec_id") == expected
 

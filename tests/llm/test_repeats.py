@@ -44,7 +44,8 @@ def test_dictionary_and_parse_combine_into_the_suffix_array(monkeypatch, length)
 @pytest.mark.parametrize("width", [1, 2, 5, 13, 50])
 def test_equal_windows_get_equal_interior_names_in_any_context(width):
     corpus = repetitive_corpus(width).values()
-    words, tokens = Words(Texts(pa.array(corpus))), [w for t in corpus for w in brute_force.words(t)]
+    words = Words(Texts(pa.array(corpus)))
+    tokens = [word for text in corpus for word in brute_force.words(text)]
     starts, _ = words.windows(width)
     names = zip(*interior_names(Level(words.names(), words.starts), starts, width))
     windows = [" ".join(tokens[at : at + width]) for at in starts]
@@ -74,9 +75,8 @@ def test_words_are_removed_alike_however_the_work_is_divided(spark, width, hot_c
     corpus = repetitive_corpus(hot_count)
     rest = remove_repeated_words(documents(spark, corpus.items()), width, True, 2_000, hot_count)
     expected = brute_force.repeated_words(corpus, width)
-    assert {i: (text, spans(runs)) for i, (text, runs) in by_id(rest, "text", "removed").items()} == {
-        i: (" ".join(kept), runs) for i, (kept, runs) in expected.items()
-    }
+    found = {i: (text, spans(runs)) for i, (text, runs) in by_id(rest, "text", "removed").items()}
+    assert found == {i: (" ".join(kept), runs) for i, (kept, runs) in expected.items()}
 
 
 def test_bytes_go_in_whole_characters_and_odd_rows_are_handled(spark, no_broadcast):
