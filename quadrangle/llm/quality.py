@@ -1,6 +1,7 @@
 """Quality rules, and a verdict by how much a text resembles trusted ones.
 
-Words and word pairs are hashed into buckets. The trusted texts and the raw corpus each give a
+Unigrams and bigrams are hashed into buckets: those of words, and those of word endings, which show
+case and punctuation even where the words are rare. The trusted texts and the raw corpus each give a
 multinomial over the buckets, and a text's score is its mean log-likelihood ratio between the two
 (Xie, Santurkar, Ma and Liang, 2023). A fixed threshold takes the place of their random resampling.
 """
@@ -22,28 +23,35 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
+ENDING_BYTES = 2
 
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def _features(names: np.ndarray, offsets: np.ndarray, buckets: int) -> list[np.ndarray]:
-    """The bucket of each word, and that of each word with its predecessor in the text."""
-    previous = np.append(np.uint64(0), names)
-    previous[offsets] = 0
-    hashes = names, hash_pairs(previous[:-1], names)
+def _features(words: Words, names: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """Per word the buckets of itself and of its ending, alone and with the one before.
+
+    All pairs of two equal parts share a bucket, so that stammering shows even in rare words.
+    """
+    sizes = np.minimum(np.diff(words.starts) - 1, ENDING_BYTES)
+    endings, hashes = hash_pairs(sizes, words.lane(words.starts[1:] - 1 - sizes, sizes)), []
+    for parts in (names, endings):
+        previous = np.append(np.uint64(0), parts)
+        previous[words.offsets] = 0
+        hashes += [parts, hash_pairs(previous[:-1], parts) * (previous[:-1] != parts)]
     return [((hashed >> 32) * np.uint64(buckets) >> 32).view(np.int64) for hashed in hashes]
 
 
 def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
-    """How many words and word pairs of all texts fall in each bucket."""
+    """How many n-grams of all texts fall in each bucket."""
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for piece in pieces(batches):
             words = Words(Texts(piece["text"]))
-            for feature in _features(words.names(), words.offsets, buckets):
+            for feature in _features(words, words.names(), buckets):
                 np.add.at(counts, feature, 1)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
@@ -56,12 +64,14 @@ def log_ratios(trusted: np.ndarray, raw: np.ndarray, prior_count: float) -> np.n
     """Per bucket, the log of its trusted over its raw probability.
 
     The trusted multinomial is the raw one, scaled by how far each bucket's trusted count departs
-    from what the raw one expects. ``prior_count`` is added to both, so thin evidence moves little.
+    from what the raw one expects. ``prior_count`` and the count of an average bucket are added to
+    both, so that neither a text's own rare phrases nor those of its copies count against it.
     """
     if not trusted.any() or not raw.any():
         return np.zeros(len(raw))
     raw_probability = raw / raw.sum()
-    scale = (trusted + prior_count) / (trusted.sum() * raw_probability + prior_count)
+    prior = prior_count + trusted.mean()
+    scale = (trusted + prior) / (trusted.sum() * raw_probability + prior)
     return np.log(scale / (scale @ raw_probability))
 
 
@@ -97,7 +107,7 @@ def _measure(column: pa.Array, weights: np.ndarray) -> list[np.ndarray]:
     texts = Texts(column)
     words = Words(texts)
     names, n_words = words.names(), np.diff(words.offsets)
-    single, paired = _features(names, words.offsets, len(weights))
+    ratios = np.mean([weights[found] for found in _features(words, names, len(weights))], axis=0)
     is_symbol = np.frombuffer(texts.data.tobytes().translate(_IS_SYMBOL), bool)
     return [
         n_words,
@@ -105,16 +115,16 @@ def _measure(column: pa.Array, weights: np.ndarray) -> list[np.ndarray]:
         segment_sums(is_symbol, texts.offsets),
         _duplicate_lines(texts, words),
         _repeated_words(words, names),
-        segment_sums(weights[single] + weights[paired], words.offsets) / np.maximum(2 * n_words, 1),
+        segment_sums(ratios, words.offsets) / np.maximum(n_words, 1),
     ]
 
 
 def judge_quality(
     docs: DataFrame,
     trusted: DataFrame,
-    min_log_ratio: float = -0.2,
+    min_log_ratio: float = -0.35,
     buckets: int = 2**18,
-    prior_count: float = 2.0,
+    prior_count: float = 4.0,
 ) -> DataFrame:
     """Judge each ``text`` of ``docs``, which are the raw corpus, against those of ``trusted``.
 

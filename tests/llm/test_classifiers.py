@@ -79,7 +79,7 @@ def test_the_toxicity_query_on_held_out_labels(spark, sample_dir, sample_table,
 
 def test_log_ratios_by_hand():
     ratios = log_ratios(np.array([6.0, 0, 0]), np.array([30.0, 30, 0]), prior_count=1)
-    assert np.exp(ratios) == pytest.approx([7 / 4, 1 / 4, 1])
+    assert np.exp(ratios) == pytest.approx([9 / 6, 3 / 6, 1])
 
 
 def test_quality_measures_of_odd_texts(spark):
