@@ -244,14 +244,15 @@ def remove_repeats(docs: DataFrame, method: Method, block_bytes: int = BLOCK_BYT
     dealt, groups = _deal(texts, block_bytes)
     blocks = dealt.groupBy("block")
 
+    # Blocks are sorted so that a task which is run again sends every row where it went before.
     def tally(block: pa.Table) -> pa.Table:
-        return _tally_block(block, method, groups)
+        return _tally_block(block.sort_by("doc_id"), method, groups)
 
     def answer(tallies: pa.Table) -> pa.Table:
         return _shared_anchors(tallies, method.hot_count)
 
     def send(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _send_passages(block, answers, method, groups)
+        return _send_passages(block.sort_by("doc_id"), answers, method, groups)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans in _judge_shard(batches, method):
