@@ -1,4 +1,4 @@
-"""Choosing rows by their ids."""
+"""Choosing and ordering rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrangle.sources.chunks import natural_order
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id. Of rows that share one, keep that whose content sorts first.
@@ -26,3 +28,11 @@ def sample_ids(ids: DataFrame, limit: int) -> DataFrame:
     """A repeatable sample of at most ``limit`` distinct ``doc_id``, small enough to broadcast."""
     distinct = ids.select("doc_id").dropna().distinct()
     return distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+
+
+def in_written_order(rows: DataFrame) -> DataFrame:
+    """The rows of a file scan in the order of their files. Spark reads the largest files first."""
+    file, start = F.expr(natural_order("input_file_name()")), F.input_file_block_start()
+    place = f"place_{uuid.uuid4().hex}"
+    placed = rows.withColumn(place, F.struct(file, start, F.monotonically_increasing_id()))
+    return placed.orderBy(place).drop(place)
