@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.llm import queries
+from quadrangle.llm.common.rows import in_written_order
 from quadrangle.llm.mixing import mix_sources
 from quadrangle.llm.simhash_dedup import drop_near_duplicates
 from quadrangle.llm.suffix_dedup import remove_repeated_bytes
@@ -59,9 +60,10 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's packed token ids, with digests of them and of the text that they decode to.
 
-    Repeated rows are encoded each time, and a null text has no tokens.
+    The rows keep their training order. Repeated ones are encoded each time, and a null text has no
+    tokens.
     """
-    return queries.tokenize(docs)
+    return queries.tokenize(in_written_order(docs.select("doc_id", "text")))
 
 
 STAGES = [
