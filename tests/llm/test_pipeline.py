@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from quadrangle.llm.common.rows import in_written_order
 from quadrangle.sources.scratch import Scratch
 from tests.llm.corpora import cluttered, prose, sha256, table
 
@@ -42,7 +43,7 @@ def results(spark, folder) -> list[list]:
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == table(spark, DOCUMENTS, []).dtypes
         docs = Scratch(spark).store(stage(spark, cluttered(docs), folder))
-        found.append(docs.collect())
+        found.append(in_written_order(docs).collect())
     return found
 
 
@@ -55,9 +56,9 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(texts, result
         (n, text, len(text)) for n, text in expected.items()
     }
     assert set(mixed) < set(cut) and set(Counter(mixed).values()) == {1, 2}
-    assert Counter((row.doc_id, row.decoded_sha256) for row in encoded) == Counter(
+    assert [(row.doc_id, row.decoded_sha256) for row in encoded] == [
         (row.doc_id, sha256(row.text)) for row in mixed
-    )
+    ]
 
 
 def test_a_whole_run_gives_the_same_tokens(spark, folder, results):
