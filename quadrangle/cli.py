@@ -77,7 +77,8 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream staged rows from a landing folder into the warehouse."""
     stream = read_landing(spark, _feed(args), args.landing, args.batch_bytes)
     warehouse = Warehouse(spark, args.warehouse)
-    start_load(warehouse, _feed(args), stream, args.checkpoint, args.every).awaitTermination()
+    query = start_load(warehouse, _feed(args), stream, args.checkpoint, args.every, args.retain)
+    query.awaitTermination()
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -153,11 +154,12 @@ def _parser() -> argparse.ArgumentParser:
     command(refresh, "warehouse", "inbox")
     command(stage, "folder", "inbox")
     command(replay, "warehouse").add_argument("markers", nargs="+", metavar="word")
-    retention = {"type": int, "default": 0, "help": "how many earlier states stay readable"}
-    command(compact, "warehouse").add_argument("--retain", **retention)
+    retention = {"type": int, "help": "how many earlier states stay readable"}
+    command(compact, "warehouse").add_argument("--retain", default=0, **retention)
     following = command(follow, "feed", "warehouse", "landing", "checkpoint")
     following.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
     following.add_argument("--batch-bytes", type=int, help="how much to read in one batch")
+    following.add_argument("--retain", **retention)
     command(publish, "warehouse", "output")
     command(export, "warehouse", "output").add_argument("year", type=int)
     command(delete, "warehouse").add_argument("unitids", nargs="+", type=int)

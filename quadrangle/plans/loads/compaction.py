@@ -23,8 +23,6 @@ def compact_tables(warehouse: Warehouse, retain: int = 0) -> list[str]:
     state that is given up stop working. Files that this run wrote are removed. The paths of those
     from earlier runs are returned, and can be deleted at any time.
     """
-    if retain < 0:
-        raise ValueError("cannot retain a negative number of states")
     warehouse.require(*TABLES)
 
     def compact(spec: TableSpec) -> list[str]:

@@ -23,6 +23,8 @@ def session_builder(app_name: str = "quadrangle") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Recording the Python line of every column expression takes several calls to the JVM.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 

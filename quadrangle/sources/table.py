@@ -182,6 +182,8 @@ class Table:
 
     def unused_folders(self, retain: int = 0) -> list[str]:
         """The data folders that neither the present version needs nor the ``retain`` before it."""
+        if retain < 0:
+            raise ValueError("cannot retain a negative number of states")
         files = [self._versions / name for name in self._versions.names()[-retain - 1 :]]
         versions = [Version(**file.read_json()) for file in files]
         needed = {folder for kept in versions for folder in (*kept.folders, *kept.patches)}

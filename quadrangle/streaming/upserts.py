@@ -31,15 +31,20 @@ def start_load(
     stream: DataFrame,
     checkpoint: str,
     interval: str | None = None,
+    retain: int | None = None,
 ) -> StreamingQuery:
     """Judge each batch, upsert it into the feed's tables and append its rejects.
 
     Tables remember each row's place in the load order, so a straggler never overwrites a later
-    row. A batch that is small beside the tables rewrites none of their files.
+    row. A batch that is small beside the tables rewrites none of their files. With ``retain``, the
+    query keeps only so many earlier states of each table, and removes its own older files.
     """
 
     def load(batch: DataFrame, step: Step) -> None:
         load_rows(warehouse, feed, batch, in_sequence=True, step=step)
+        if retain is not None:
+            for spec in feed.tables:
+                warehouse.table(spec).expire(retain)
 
     return start_batches(stream, load, checkpoint, interval)
 

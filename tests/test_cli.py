@@ -29,9 +29,10 @@ def test_a_landing_folder_is_followed_in_batches_of_a_given_size(warehouse, tmp_
         staged = write_tables(tmp_path / str(unitid), directory_feed=[row])
         shutil.copy(f"{staged}/directory_feed.parquet", landing / f"{unitid}.parquet")
     folders = [warehouse.location, str(landing), str(checkpoint)]
-    main(["follow", "directory", *folders, "--batch-bytes", "100"])
+    main(["follow", "directory", *folders, "--batch-bytes", "100", "--retain", "0"])
     assert sorted(values(warehouse.read(DIRECTORY), "unitid")) == [(1,), (2,)]
     assert list(warehouse.table(DIRECTORY).version().progress.values()) == [1]
+    assert warehouse.table(DIRECTORY).rows_on_storage().count() == 2
 
 
 def test_a_job_is_run_by_name_with_options(spark, awkward_dir, tmp_path):
