@@ -8,7 +8,7 @@ reaches the document's place in its source, and its position is the demand of al
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from quadrangle.llm.common.rows import one_row_per_id
 from quadrangle.llm.common.text import WORD_PATTERN
+from quadrangle.operators.joins import lookup
 from quadrangle.operators.ranking import total_before
 from quadrangle.sources.scratch import Scratch
 
-# Bounds the table of sources, which is planned in one place and broadcast.
-MAX_SOURCES = 100_000
 # A source's running total is taken in 8,192 blocks of its shuffled order.
 SHUFFLE_BLOCKS = (2**51,)
+SOURCE_BLOCKS = (2**20,)
 
 
 @dataclass(frozen=True)
@@ -43,57 +43,72 @@ class Share:
             raise ValueError("a share needs two or more rates, not all zero, and nothing negative")
 
 
-Shares = Mapping[str | None, Share]
+Shares = Mapping[str | None, Share] | Sequence[Share]
 
 
-def capped_targets(weights: np.ndarray, caps: np.ndarray, budget: float) -> np.ndarray:
-    """Share ``budget`` by weight. What exceeds a cap is shared again among the others."""
-    targets, open_ = np.zeros(len(caps)), weights > 0
-    while open_.any():
-        targets[open_] = (budget - targets[~open_].sum()) * weights[open_] / weights[open_].sum()
-        over = open_ & (targets > caps)
-        if not over.any():
-            break
-        targets[over], open_ = caps[over], open_ & ~over
-    return targets
-
-
-def _demand_curves(shares: list[Share], targets: np.ndarray) -> np.ndarray:
-    """Integrate the schedules: for each source and stretch of the run, ``(base, slope, bend)``.
-
-    A share ``x`` into the stretch, the source has given ``base + slope * x + bend * x**2`` words.
+def _with_shares(sources: DataFrame, shares: Shares, scratch: Scratch) -> tuple[DataFrame, list]:
+    """Add each source's ``weight`` and the number of its ``schedule``, and list the schedules."""
+    by_name = isinstance(shares, Mapping)
+    chosen, numbers = list(shares.values() if by_name else shares), {}
+    schedules = [numbers.setdefault(tuple(share.schedule), len(numbers)) for share in chosen]
+    columns = {
+        "name": pa.array(shares, pa.string()) if by_name else range(len(chosen)),
+        "weight": pa.array([share.weight for share in chosen], pa.float64()),
+        "schedule": pa.array(schedules, pa.int32()),
+    }
+    if not by_name:
+        in_order = sources.orderBy(F.asc_nulls_last("source"))
+        ordered = in_order.selectExpr("*", "monotonically_increasing_id() AS order", "1L AS one")
+        sources = total_before(scratch.store(ordered), [], "order", "one", SOURCE_BLOCKS)
+    name = "source" if by_name else f"before % {len(chosen)}"
+    table = sources.sparkSession.createDataFrame(pa.table(columns))
+    weighted = sources.join(table, F.expr(f"name <=> {name}"), "left").fillna(0)
+    return weighted.select("source", "source_size", "weight", "schedule"), list(numbers)
+
+
+def words_per_weight(sources: DataFrame, budget: float, max_repeats: int) -> float:
+    """The words that one unit of weight gets, once what exceeds the caps is shared again."""
+    level, cap = 0.0, max_repeats * F.col("source_size")
+    while True:
+        is_capped = F.col("weight") * level > cap
+        left = budget * F.sum("source_size") - F.sum(F.when(is_capped, cap).otherwise(0))
+        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_capped, F.col("weight")))))
+        if (higher := raised.first()[0]) is None or higher <= level:
+            return level
+        level = higher
+
+
+def _demand_curves(schedules: list[tuple]) -> np.ndarray:
+    """Integrate the schedules: for each one and each stretch of the run, ``(base, slope, bend)``.
+
+    A share ``x`` into the stretch, ``base + slope * x + bend * x**2`` of a target has been given.
     """
-    own_moments = [np.linspace(0, 1, len(share.schedule)) for share in shares]
-    moments = np.unique(np.concatenate([[0, 1], *own_moments]).round(12))
-    rates = [np.interp(moments, own, share.schedule) for own, share in zip(own_moments, shares)]
-    rates = np.reshape(rates, (len(shares), len(moments)))
+    own_moments = [np.linspace(0, 1, len(schedule)) for schedule in schedules]
+    moments = np.unique(np.concatenate(own_moments).round(12))
+    rates = np.array([np.interp(moments, *points) for points in zip(own_moments, schedules)])
     slope, bend = rates[:, :-1] * np.diff(moments), np.diff(rates) * np.diff(moments) / 2
     given = np.cumsum(slope + bend, axis=1)
-    curves = np.stack([given - (slope + bend), slope, bend], axis=2)
-    return curves * (targets / given[:, -1])[:, None, None]
+    return np.stack([given - (slope + bend), slope, bend], axis=2) / given[:, -1:, None]
 
 
-def _position(offset: Column, whole_run: np.ndarray) -> Column:
-    """Invert the source's ``demand`` at ``offset``, and read the demand of all sources there."""
-    stretch = F.size(F.filter("demand", lambda curve: curve[0] < offset)) - 1
-    base, slope, bend = (F.col("demand")[stretch][term] for term in range(3))
-    root = F.sqrt(F.greatest(slope * slope + 4 * bend * (offset - base), F.lit(0.0)))
-    x = 2 * (offset - base) / (slope + root)
+def _position(progress: Column, curves: np.ndarray, whole_run: np.ndarray) -> Column:
+    """Find when a source's demand reaches ``progress``, and read that of all sources there."""
+    own = [F.lit(curves[:, :, term].tolist())[F.col("schedule")] for term in range(3)]
+    stretch = F.size(F.filter(own[0], lambda base: base < progress)) - 1
+    base, slope, bend = (terms[stretch] for terms in own)
+    root = F.sqrt(F.greatest(slope * slope + 4 * bend * (progress - base), F.lit(0.0)))
+    x = 2 * (progress - base) / (slope + root)
     base, slope, bend = (F.lit(whole_run[:, term].tolist())[stretch] for term in range(3))
     return base + slope * x + bend * x * x
 
 
 def plan_mix(
-    docs: DataFrame,
-    shares: Shares | Callable[[list[str | None]], Shares],
-    budget: float = 1.5,
-    max_repeats: int = 2,
-    seed: int = 0,
+    docs: DataFrame, shares: Shares, budget: float = 1.5, max_repeats: int = 2, seed: int = 0
 ) -> DataFrame:
     """Decide how often and when each document is trained on. No text is shuffled.
 
-    ``shares`` maps sources to their share, or is a function that does so for the list of sources in
-    code point order, null last. A source that it leaves out gives nothing. The mix has ``budget``
+    ``shares`` maps sources to their share, and one that it leaves out gives nothing. Or it is a
+    list that is dealt round to the sources in code point order, null last. The mix has ``budget``
     times the words of the corpus, and no source gives more than ``max_repeats`` times its own.
     Documents are taken whole in a shuffled order that ``seed`` fixes, pass after pass, so a source
     misses its target by half a document at most.
@@ -104,45 +119,40 @@ def plan_mix(
     A null source is a source, and a null or wordless text has size 0 and is never taken. Rows
     without an id are left out, rows that share one count once, and other columns are ignored.
     """
-    spark = docs.sparkSession
+    if not shares or max_repeats < 1:
+        raise ValueError("a mix needs at least one share, and max_repeats of at least 1")
+    scratch = Scratch(docs.sparkSession, "mix")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     columns = F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size")
-    sizes = Scratch(spark, "mix").store(one_row_per_id(docs).select(*columns))
-
-    totals = sizes.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mix takes at most {MAX_SOURCES} sources; group the small ones")
-    totals = dict(sorted(totals, key=lambda row: (row.source is None, row.source)))
-    chosen = shares(list(totals)) if callable(shares) else shares
-    chosen = [chosen.get(source, Share(0)) for source in totals]
-    words = np.array(list(totals.values()), np.int64)
-    weights = np.array([share.weight for share in chosen], float)
-    targets = capped_targets(weights, max_repeats * words, budget * words.sum())
-    curves = _demand_curves(chosen, targets)
-    sources = {
-        "name": pa.array(totals, pa.string()),
-        "source_size": words,
-        "target": targets,
-        "demand": pa.array(curves.tolist(), pa.list_(pa.list_(pa.float64()))),
-    }
+    sizes = scratch.store(one_row_per_id(docs).select(*columns))
+
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources, schedules = _with_shares(totals, shares, scratch)
+    sources = scratch.store(sources)
+    by_weight = F.col("weight") * words_per_weight(sources, budget, max_repeats)
+    sources = sources.withColumn("target", F.least(by_weight, max_repeats * F.col("source_size")))
+    curves, targets = _demand_curves(schedules), np.zeros(len(schedules))
+    for schedule, target in sources.groupBy("schedule").agg(F.sum(F.round("target"))).collect():
+        targets[schedule] = target
+    whole_run = np.tensordot(targets, curves, 1)
 
     shuffled = sizes.withColumn("order", F.xxhash64(F.lit(seed), "doc_id"))
     queued = total_before(shuffled, ["source"], "order", "size", SHUFFLE_BLOCKS)
-    planned = F.broadcast(spark.createDataFrame(pa.table(sources)))
+    queued, sources = (rows.withColumn("key", F.struct("source")) for rows in (queued, sources))
     middles = F.expr(
         f"""filter(
             transform(sequence(0, {max_repeats} - 1), n -> n * source_size + before + size / 2),
             middle -> size > 0 AND middle <= target)"""
     )
-    positions = F.transform(middles, lambda middle: _position(middle, curves.sum(axis=0)))
+    positions = F.transform(middles, lambda at: _position(at / F.col("target"), curves, whole_run))
     return (
-        queued.join(planned, F.expr("source <=> name"))
+        lookup(queued, sources.drop("source"), "key", "doc_id", "inner")
         .withColumns({"taken": F.col("size") * F.size(middles), "positions": positions})
         .select("doc_id", "source", "size", "source_size", "target", "taken", "positions")
     )
 
 
-def mix_sources(docs: DataFrame, shares: Shares | Callable, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, shares: Shares, **options) -> DataFrame:
     """The training sequence: a row of ``docs`` for each use, range-sorted by its ``position``.
 
     ``plan_mix`` explains the arguments and what happens to odd rows. Ties go by ``doc_id``.

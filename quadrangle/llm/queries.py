@@ -7,7 +7,6 @@ results, such as texts and token ids, are reported by their sizes and SHA-256 di
 from __future__ import annotations
 
 import os
-from itertools import cycle
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +29,7 @@ from quadrangle.sources.storage import StoragePath
 TOXIC_SCORE = 0.5
 MAX_TRUSTED_DOCS = 100_000
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Heavy sources gain ground as training goes on, and light ones come early.
+# Dealt round to the sources. Heavy ones gain ground as training goes on, and light ones come early.
 CURRICULUM = Share(5, (1, 2, 3)), Share(2), Share(1, (3, 2, 1))
 
 
@@ -45,11 +44,6 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
-def rotating_shares(sources: list[str | None]) -> dict[str | None, Share]:
-    """Give the sources, in their order, the weights 5, 2, 1, 5, and so on."""
-    return dict(zip(sources, cycle(CURRICULUM)))
-
-
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model of the folder's documents and those of their labels that are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
@@ -86,7 +80,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, in the order of their first use."""
-    plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), rotating_shares)
+    plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), CURRICULUM)
     ordered = plan.orderBy(F.asc_nulls_last(F.get("positions", 0)), "doc_id")
     return ordered.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 

@@ -5,8 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quadrangle.llm import mixing, queries
-from quadrangle.llm.mixing import Share, capped_targets, mix_sources, plan_mix
+from quadrangle.llm import queries
+from quadrangle.llm.mixing import Share, mix_sources, plan_mix, words_per_weight
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, cluttered, table
 
@@ -17,9 +17,11 @@ DOCS = "doc_id long, text string, source string"
     ("budget", "expected"),
     [(80, [50, 20, 10, 0]), (160, [60, 60, 40, 0]), (999, [60, 60, 100, 0])],
 )
-def test_what_exceeds_a_cap_is_shared_again(budget, expected):
-    targets = capped_targets(np.array([5.0, 2, 1, 0]), np.array([60, 60, 100, 100]), budget)
-    assert targets.tolist() == expected
+def test_what_exceeds_a_cap_is_shared_again(spark, budget, expected):
+    sources = [(5, 30), (2, 30), (1, 50), (0, 50)]
+    rows = table(spark, "weight double, source_size long", sources)
+    level = words_per_weight(rows, budget / 160, max_repeats=2)
+    assert [min(level * weight, 2 * size) for weight, size in sources] == expected
 
 
 def test_positions_invert_the_integrated_schedules(spark):
@@ -46,7 +48,7 @@ def test_the_sequence_follows_the_curriculum_whatever_the_partitioning(spark):
 def test_odd_rows(spark):
     rows = [(1, "a\tb\xa0c", None), (2, None, "é"), (3, " ", "Z"), (4, "x " * 500_000, "a")]
     docs = cluttered(table(spark, DOCS, [*rows, *rows, (None, "x", "b")]))
-    plan = plan_mix(docs, queries.rotating_shares)
+    plan = plan_mix(docs, queries.CURRICULUM)
     assert by_id(plan, "size", "source_size", "target", "taken") == {
         1: (2, 2, 4.0, 4),
         2: (0, 0, 0.0, 0),
@@ -55,10 +57,12 @@ def test_odd_rows(spark):
     }
 
 
-def test_more_sources_than_may_be_broadcast_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
-    with pytest.raises(ValueError, match="at most 1 sources"):
-        plan_mix(table(spark, DOCS, [(1, "x", "a"), (2, "x", "b")]), {})
+def test_more_sources_than_can_be_broadcast(spark, no_broadcast):
+    sources = [*(f"{n:04d}" for n in range(2999)), None]
+    docs = table(spark, DOCS, [(n, "a b c d", source) for n, source in enumerate(sources)])
+    expected = [(8.0, 8), (20 / 3, 8), (10 / 3, 4)] * 1000
+    found = by_id(plan_mix(docs, queries.CURRICULUM), "target", "taken")
+    assert np.allclose([found[n] for n in range(3000)], expected)
 
 
 def test_the_query_on_the_sample(spark, sample_dir, sample_corpus):
