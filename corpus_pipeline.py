@@ -54,7 +54,7 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A null source is a source. Wordless texts and rows without an id are never taken, and rows that
     share an id are one document.
     """
-    return mix_sources(docs.select(DOCUMENT_COLUMNS), queries.rotating_shares).drop("position")
+    return mix_sources(docs.select(DOCUMENT_COLUMNS), queries.CURRICULUM).drop("position")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
