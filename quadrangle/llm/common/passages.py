@@ -28,6 +28,8 @@ from quadrangle.llm.common.text import Texts, binary_column, flat_bytes
 from quadrangle.sources.scratch import Scratch
 
 BLOCK_BYTES = 2**22
+# Comparing a passage takes more memory than finding it, so shards are smaller than blocks.
+SHARDS_PER_BLOCK = 4
 # An anchor that occurs this often would crowd one task. Its windows are dealt out one by one.
 HOT_COUNT = 20_000
 MAX_COUNT = np.iinfo(np.uint16).max
@@ -188,7 +190,8 @@ def _send_passages(block: pa.Table, answers: pa.Table, method: Method, groups: i
         return counts[positions_in(shared, keys[new])][np.cumsum(new) - 1]
 
     def as_table(found: Passages) -> pa.Table:
-        columns = [doc_ids[found.text], found.start, found.end, found.route % groups, found.content]
+        shard = found.route % (SHARDS_PER_BLOCK * groups)
+        columns = [doc_ids[found.text], found.start, found.end, shard, found.content]
         return pa.table(columns, schema=_PASSAGE)
 
     originals = _Originals(method.within_document)
