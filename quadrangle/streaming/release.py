@@ -77,6 +77,8 @@ class OrphanRelease:
             if not self.arrivals.has_done(step):
                 self.arrivals.merge(entries, step)
             new, arrivals = relevant.where(~is_entry).drop("listed_at"), self.arrivals.read()
+            last_seq = new.agg(F.max("load_seq")).first()[0]
+            self._warehouse.load_order(SCORECARD_FEED).note_staged(last_seq)
             if not self.released.has_done(step):
                 freed = keep_listed(self.waiting.read(), entries), keep_listed(new, arrivals)
                 self.released.merge(scratch.store(union_all(freed)), step)

@@ -63,6 +63,7 @@ def start_tuition_report(
     adds the present ones. Only if the tables have changed in another way, or the query was stopped
     between two writes, is everything added up afresh.
     """
+    warehouse.require(DIRECTORY, FINANCIAL)
     report, sums = live_trend(warehouse), warehouse.side_table("live_tuition_sums")
     feed = SCORECARD_FEED.only(FINANCIAL)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quadrangle.plans.loads.core import load_rows
+from quadrangle.plans.loads.maintenance import delete_institutions
 from quadrangle.schema import DIRECTORY_FEED, FEEDS, SCORECARD_FEED
 from quadrangle.sources.staged import read_staged
 from quadrangle.sources.warehouse import Warehouse
@@ -16,7 +18,7 @@ from quadrangle.streaming.landing import read_landing
 from quadrangle.streaming.monitor import intake_counts, start_intake_monitor
 from quadrangle.streaming.release import OrphanRelease
 from quadrangle.streaming.upserts import live_trend, start_load, start_tuition_report
-from tests.support import assert_matches_sql, contents
+from tests.support import assert_matches_sql, contents, scorecard_file, values
 
 
 @pytest.fixture
@@ -65,6 +67,26 @@ def test_the_report_catches_up_after_a_stop_behind_its_table(awkward_dir, clone,
     assert_matches_sql(live_trend(clone).read(), "stream_tuition_report", awkward_dir)
 
 
+def test_the_report_follows_a_correction_and_a_deletion_between_batches(spark, tables, tmp_path):
+    folder = tables(
+        directory=[{"unitid": n, "instnm": "A"} for n in (1, 2)],
+        financial=[{"unitid": n, "year": 2020, "tuitionfee_in": 100 * n} for n in (1, 2)],
+        scorecard_feed=[{"file_name": scorecard_file(2020), "unitid": 1, "tuitionfee_in": "400"}],
+    )
+    warehouse, landing = Warehouse(spark, folder).clone(), tmp_path / "landing"
+    landing.mkdir()
+
+    def report_after_batch(name: str) -> list[tuple]:
+        shutil.copy(f"{folder}/scorecard_feed.parquet", landing / name)
+        stream = read_landing(spark, SCORECARD_FEED, landing)
+        start_tuition_report(warehouse, stream, str(tmp_path / "checkpoint")).awaitTermination()
+        return values(live_trend(warehouse).read(), "institutions", "avg_tuition_in")
+
+    assert report_after_batch("first") == [(2, 300.0)]
+    delete_institutions(warehouse, spark.range(2, 3).toDF("unitid"))
+    assert report_after_batch("second") == [(1, 400.0)]
+
+
 def test_the_monitor_counts_each_row_once(awkward_dir, clone, stream_backwards, tmp_path):
     start = partial(start_intake_monitor, clone)
     streams = stream_backwards([SCORECARD_FEED], start, "intake_counts")
