@@ -107,5 +107,5 @@ def join_facts(*tables: DataFrame) -> DataFrame:
     A chain of full outer joins would shuffle its growing result again for every table. Left joins
     from the set of all keys shuffle each table once.
     """
-    keys = union_all(table.select(*FACT_KEY) for table in tables).repartition("unitid").distinct()
-    return with_figures(keys, *tables)
+    keys = union_all(table.select(*FACT_KEY) for table in tables).distinct()
+    return reduce(lambda joined, table: joined.join(table, FACT_KEY, "left"), tables, keys)

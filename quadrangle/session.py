@@ -23,6 +23,10 @@ def session_builder(app_name: str = "quadrangle") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # A load generates more classes than Spark keeps by default, and a stream needs them again
+        # in every batch. Isolated sessions would each compile their own.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Recording the Python line of every column expression takes several calls to the JVM.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

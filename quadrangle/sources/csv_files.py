@@ -59,11 +59,12 @@ class FileList:
     """Delivered files, all at or below ``roots``.
 
     ``entries`` has the ``FILE_COLUMNS``: the place in load order, the name and full path as in a
-    ``Delivery``, and the name of the feed, which is null if the header is to tell.
+    ``Delivery``, and the name of the feed. Without ``feeds_known``, the header tells a null one.
     """
 
     roots: list[str]
     entries: DataFrame
+    feeds_known: bool = True
 
     @classmethod
     def of(cls, spark: SparkSession, feed: FeedSpec, paths: Iterable[str | Delivery]) -> FileList:
@@ -117,6 +118,8 @@ class FileIndex:
                 break
         self._count, self._is_cut = count, record_cut
         self._index = scratch.store(self._with_whole_headers(index)) if header_cut else index
+        if not files.feeds_known:
+            self._index = self._index.withColumn("feed", F.coalesce("feed", _likeliest_feed()))
 
     def read(self, feed: FeedSpec, optional: Sequence[str] = ()) -> FeedFiles:
         """The files of one feed. The ``optional`` columns are null in files that lack them."""
@@ -145,7 +148,7 @@ class FileIndex:
         )
 
     def _of_feed(self, feed: FeedSpec) -> DataFrame:
-        return self._index.where(F.coalesce("feed", _likeliest_feed()) == feed.name)
+        return self._index.where(f"feed = '{feed.name}'")
 
     def _with_whole_headers(self, index: DataFrame) -> DataFrame:
         """Read the headers again, for the rare case that one straddles chunks."""
