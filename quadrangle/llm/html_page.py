@@ -8,7 +8,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -49,6 +49,8 @@ ARTICLE_TAG_BONUS, ARTICLE_WORD_BONUS = 2.0, 1.25
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
 # So many characters, such as a date or an author, may stand between a title and its article.
 BYLINE_CHARS = 120
+# Longer attributes, such as an image in a style, would fill the cache of start tags.
+MAX_CACHED_ATTRIBUTES = 512
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -59,6 +61,15 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I) for tag in RAW_
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def _unescape(text: str) -> str:
+    """Decode character references, even those with more digits than Python reads as a number.
+
+    Eight digits after the leading zeros are already beyond Unicode, so further ones change nothing.
+    """
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 @dataclass(frozen=True, slots=True)
@@ -72,8 +83,7 @@ class Kind:
     bonus: float = 1.0
 
 
-@lru_cache(maxsize=4_096)
-def _kind(tag: str, attribute_text: str) -> Kind:
+def _read_kind(tag: str, attribute_text: str) -> Kind:
     if tag in ("html", "body"):
         return Kind(tag)
     found = _ATTRIBUTE.findall(attribute_text)
@@ -98,6 +108,14 @@ def _kind(tag: str, attribute_text: str) -> Kind:
     )
 
 
+_cached_kind = lru_cache(maxsize=4_096)(_read_kind)
+
+
+def _kind(tag: str, attribute_text: str) -> Kind:
+    read = _cached_kind if len(attribute_text) <= MAX_CACHED_ATTRIBUTES else _read_kind
+    return read(tag, attribute_text)
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """An element, with figures on its text. Only ``all_prose`` counts that of furniture too."""
@@ -287,10 +305,15 @@ class Page:
             return [max(found, key=lambda element: element.score)]
         return found
 
+    def _paths_to_try(self, paths: Sequence[str]) -> Iterator[str]:
+        yield from paths
+        if (own := self.best_path()) is not None:
+            yield own
+
     def extract(self, paths: Sequence[str]) -> tuple[str, str | None]:
         """The text on the first path that the page has, or else on its own best, and that path."""
-        for path in (*paths, self.best_path()):
-            if path is not None and (chosen := set(self._at(path))):
+        for path in self._paths_to_try(paths):
+            if chosen := set(self._at(path)):
                 break
         else:
             return "", None
@@ -300,6 +323,6 @@ class Page:
         blocks = defaultdict(list)
         for run in self._runs:
             if run.element in chosen:
-                blocks[run.block].append(html.unescape(run.text))
+                blocks[run.block].append(_unescape(run.text))
         texts = (" ".join("".join(runs).split()) for runs in blocks.values())
         return "\n\n".join(filter(None, texts)), path

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given
@@ -76,6 +77,25 @@ def test_huge_and_deep_pages_take_linear_time(unit):
     assert Page(f"<p>{PROSE}</p>{unit * 60_000}").extract([])[0].startswith(PROSE)
 
 
+@pytest.mark.parametrize(
+    ("digits", "character"),
+    [("9" * 5_000, "\ufffd"), ("0" * 5_000 + "233", "é"), ("0" * 5_000, "\ufffd")],
+    ids=["beyond unicode", "padded", "zero"],
+)
+def test_a_character_reference_may_have_any_number_of_digits(digits, character):
+    assert Page(f"<p>a &#{digits}; b").extract([])[0] == f"a {character} b"
+
+
+def test_huge_attributes_are_not_kept_after_their_page():
+    tracemalloc.start()
+    for number in range(50):
+        page = f'<div style="background: url({number}{"x" * 100_000})">{PROSE}'
+        assert Page(page).extract([])[0] == PROSE
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1_000_000
+
+
 @pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
 def test_a_misleading_page_follows_its_host(spark, configure, broadcast_limit):
     def page(number: int, chatter: int) -> str:
