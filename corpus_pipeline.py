@@ -7,6 +7,10 @@ empty input gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from quadrangle.llm.mixing import mix_sources
 from quadrangle.llm.simhash_dedup import drop_near_duplicates
 from quadrangle.llm.suffix_dedup import remove_repeated_bytes
 from quadrangle.llm.toxicity import score_toxicity
-from quadrangle.sources.scratch import Scratch
+from quadrangle.session import session_builder
+from quadrangle.sources.scratch import new_folder
+from quadrangle.sources.storage import StoragePath
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -75,10 +81,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder."""
-    scratch = Scratch(spark, "corpus-pipeline")
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch.store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, passing each result on as Parquet.
+
+    By default the results go to the shared folder, and each is removed once the next is written.
+    In ``output`` they all stay, and ``<stage>.json`` names the table of each finished stage. A run
+    that was stopped then goes on with the first unfinished one, so the corpus must not change in
+    between. An ``output`` that was begun for another folder is refused.
+    """
+    folder = StoragePath(spark, output) if output else new_folder(spark, "corpus-pipeline").claim()
+    corpus = StoragePath(spark, sf_dir).qualified
+    docs, previous = queries.read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        receipt = folder / f"{name}.json"
+        if not receipt.exists():
+            attempt = folder / f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(attempt.uri)
+            receipt.write_json({"corpus": corpus, "table": attempt.name})
+        finished = receipt.read_json()
+        if finished["corpus"] != corpus:
+            raise ValueError(f"{folder} holds the results for {finished['corpus']}, not {corpus}")
+        if previous and not output:
+            previous.remove_if_own()
+        previous = folder / finished["table"]
+        docs = spark.read.parquet(previous.pattern)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the results go; name it again to resume a run")
+    args = parser.parse_args(arguments)
+    encoded = run(session_builder("corpus-pipeline").getOrCreate(), args.corpus, args.output)
+    rows, tokens = encoded.selectExpr("count(*)", "ifnull(sum(n_tokens), 0)").first()
+    print(f"{tokens} tokens in {rows} rows")
+
+
+if __name__ == "__main__":
+    main()

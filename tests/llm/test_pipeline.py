@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from quadrangle.llm.common.rows import in_written_order
@@ -68,3 +71,52 @@ def test_a_whole_run_gives_the_same_tokens(spark, folder, results):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows(spark, folder, name, stage):
     assert stage(spark, table(spark, DOCUMENTS, []), folder).collect() == []
+
+
+@pytest.fixture
+def use_stages(monkeypatch):
+    """Replaces the stages by ones that set ``n_tokens``, and returns the names of those that ran."""
+
+    def use(**expressions: str) -> list[str]:
+        ran = []
+
+        def stage(name: str):
+            def apply(spark, docs, folder):
+                ran.append(name)
+                return docs.where("doc_id IN (20, 21)").selectExpr(
+                    "doc_id", f"{expressions[name]} AS n_tokens"
+                )
+
+            return name, apply
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in expressions])
+        return ran
+
+    return use
+
+
+def test_a_stopped_run_goes_on_with_the_unfinished_stage(spark, folder, tmp_path, use_stages):
+    use_stages(first="doc_id", second="n_tokens + int(raise_error('stopped'))", third="n_tokens")
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    ran = use_stages(first="doc_id", second="n_tokens + 1", third="2 * n_tokens")
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, folder, str(tmp_path))
+        assert sorted(result.collect()) == [(20, 42), (21, 44)] and ran == ["second", "third"]
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 3
+
+
+def test_an_output_belongs_to_one_corpus(spark, folder, sample_dir, tmp_path, use_stages, capsys):
+    use_stages(only="doc_id")
+    corpus_pipeline.main([folder, str(tmp_path)])
+    assert capsys.readouterr().out == "41 tokens in 2 rows\n"
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+
+
+def test_only_the_last_result_stays_in_the_shared_folder(spark, folder, use_stages):
+    use_stages(first="doc_id", second="n_tokens + 1", third="2 * n_tokens")
+    result = corpus_pipeline.run(spark, folder)
+    last = Path(urlparse(result.inputFiles()[0]).path).parent
+    assert [path for path in last.parent.iterdir() if path.is_dir()] == [last]
+    assert sorted(result.collect()) == [(20, 42), (21, 44)]
