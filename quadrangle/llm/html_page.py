@@ -214,7 +214,9 @@ class Page:
                     depths[family].append(len(stack))
                     if is_block:
                         depths[""].append(len(stack))
-                    stack.append(Element(tag, _kind(tag, attributes), stack[-1]))
+                    # In a listing, a class such as "comment" only colours the code.
+                    colours = tag == "span" and (depths["pre"] or depths["code"])
+                    stack.append(Element(tag, _kind(tag, "" if colours else attributes), stack[-1]))
                     self._elements.append(stack[-1])
 
     def _drop_furniture(self) -> None:

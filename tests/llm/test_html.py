@@ -86,6 +86,12 @@ def test_a_character_reference_may_have_any_number_of_digits(digits, character):
     assert Page(f"<p>a &#{digits}; b").extract([])[0] == f"a {character} b"
 
 
+def test_a_comment_in_a_listing_is_no_reader_comment():
+    listing = '<pre><code>x = 1 <span class="token comment"># one</span></code></pre>'
+    page = f'<article><p>{PROSE}{listing}<span class="comment">Me too!</span></article>'
+    assert Page(page).extract([])[0] == f"{PROSE}\n\nx = 1 # one"
+
+
 def test_huge_attributes_are_not_kept_after_their_page():
     tracemalloc.start()
     for number in range(50):
