@@ -3,23 +3,28 @@
 A text belongs to the language whose model gives it the lowest cross-entropy per character. Models
 see lower-cased letters and marks, with one space for anything else. They are kept as sorted arrays
 of n-gram hashes, in which the distinct n-grams of many texts are looked up at once.
+
+Models that are too large to broadcast are estimated in Spark and stay in a table. Each block of
+texts then fetches the entries for its own n-grams by a join, which gives the same results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrangle.llm.common.arrays import classify, hash_pairs, owners, positions_in, segment_sums
 from quadrangle.llm.common.tasks import pieces, ship_package, valid_text, with_computed
 from quadrangle.llm.common.text import SPACE, Characters, binary_column, character_class, flat_bytes
-from quadrangle.operators.joins import lookup
+from quadrangle.operators.reshape import union_all
 from quadrangle.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -30,6 +35,7 @@ CALIBRATION_SHARE = 10
 TEMPERATURES = 2.0 ** np.arange(8)
 # Nats per character: the width of a histogram bin, and the leeway above a language's usual range.
 ENTROPY_STEP, ENTROPY_MARGIN = 0.01, 0.5
+CHARACTER_BYTES = 4
 
 
 def _ngrams(text: Characters, order: int) -> list[np.ndarray]:
@@ -127,6 +133,93 @@ class LanguageModels:
         return np.column_stack(nats) / np.maximum(lengths, 1)[:, None], lengths * has_letter
 
 
+@dataclass(frozen=True)
+class StoredLanguageModels:
+    """Models of any size, as ``entries`` with a ``key`` and ``value`` for one of their arrays.
+
+    ``array`` numbers the arrays by language, then by order, with shares before backoff weights.
+    """
+
+    order: int
+    alphabet_size: int
+    languages: list[str]
+    entries: DataFrame
+    limits: np.ndarray
+    temperature: float = 1.0
+
+
+FittedModels = LanguageModels | StoredLanguageModels
+
+
+def _wanted_keys(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per ``block`` of texts, the keys of its n-grams and histories of all orders."""
+    for batch in batches:
+        block, first = classify(batch["block"])
+        for number, row in enumerate(first):
+            text = Characters.of(batch["text"].filter(block == number), MODELLED)
+            _, grams = _distinct(_ngrams(text, order))
+            keys = [*_keys(grams, grams.shape[1]), *_keys(grams[1:], grams.shape[1])]
+            keys = pc.unique(np.concatenate(keys).view(np.int64))
+            yield pa.record_batch({"block": pa.repeat(batch["block"][row], len(keys)), "key": keys})
+
+
+def _models_of(entries: pa.Table, n_languages: int, order: int) -> list[CharacterModel]:
+    entries = entries.sort_by("array")
+    array, keys, values = (entries[name].to_numpy() for name in ("array", "key", "value"))
+    cuts = np.searchsorted(array, np.arange(1, 2 * order * n_languages))
+    parts = list(zip(np.split(keys.view(np.uint64), cuts), np.split(values, cuts)))
+    tables = [
+        (HashArray.of(*shares, 0.0), HashArray.of(*backoffs, 1.0))
+        for shares, backoffs in zip(parts[::2], parts[1::2])
+    ]
+    return [tables[start : start + order] for start in range(0, len(tables), order)]
+
+
+def _joined_entropies(docs: DataFrame, models: StoredLanguageModels) -> DataFrame:
+    """The SHA-256 ``digest``, ``entropies`` and ``length`` of each distinct text."""
+    empty = LanguageModels(models.order, models.alphabet_size, models.languages, [], models.limits)
+
+    def name_block(column: pa.Array) -> list[list]:
+        return [[uuid.uuid4().bytes] * len(column)]
+
+    def measure(texts: pa.Table, entries: pa.Table) -> pa.Table:
+        excerpt = replace(empty, models=_models_of(entries, len(empty.languages), empty.order))
+        entropies, lengths = excerpt.cross_entropies(texts["text"].combine_chunks())
+        columns = {"digest": texts["digest"], "entropies": list(entropies), "length": lengths}
+        return pa.table(columns)
+
+    texts = docs.select(valid_text().alias("text")).withColumn("digest", F.sha2("text", 256))
+    with Scratch(docs.sparkSession, "blocks") as scratch:
+        blocks = scratch.store(with_computed(texts, "block binary", name_block, "text"))
+        wanted = blocks.mapInArrow(partial(_wanted_keys, models.order), "block binary, key long")
+        fetched = wanted.join(models.entries, "key")
+        paired = blocks.groupBy("block").cogroup(fetched.groupBy("block"))
+        found = paired.applyInArrow(measure, "digest string, entropies array<double>, length long")
+        return Scratch(docs.sparkSession, "entropies").store(found.dropDuplicates(["digest"]))
+
+
+def _with_judgement(
+    docs: DataFrame, models: FittedModels, schema: str, judge: Callable[..., Sequence], *inputs: str
+) -> DataFrame:
+    """Add what ``judge`` makes of each ``text``'s cross-entropies, its length and ``inputs``."""
+    if isinstance(models, LanguageModels):
+        shared = docs.sparkSession.sparkContext.broadcast(models)
+
+        def from_texts(column: pa.Array, *others: pa.Array) -> Sequence:
+            return judge(*shared.value.cross_entropies(column), *others)
+
+        return with_computed(docs, schema, from_texts, valid_text(), *inputs)
+
+    def from_figures(entropies: pa.Array, lengths: pa.Array, *others: pa.Array) -> Sequence:
+        by_language = entropies.flatten().to_numpy().reshape(len(lengths), -1)
+        return judge(by_language, lengths.to_numpy(), *others)
+
+    digest, *figures = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "entropies", "length"))
+    measured = _joined_entropies(docs, models).toDF(digest, *figures)
+    joined = docs.withColumn(digest, F.sha2(valid_text(), 256)).join(measured, digest, "left")
+    return with_computed(joined, schema, from_figures, *figures, *inputs).drop(digest, *figures)
+
+
 def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, temperature: float) -> np.ndarray:
     logits = (entropies.min(axis=1, keepdims=True) - entropies) * lengths[:, None] / temperature
     return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
@@ -166,20 +259,53 @@ def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModels:
     return LanguageModels(order, alphabet_size, languages, models, no_better_than_chance)
 
 
-def _calibrate(texts: DataFrame, early: LanguageModels, rejection_rate: float) -> dict:
+def _hash_grams(length: int, column: pa.Array) -> list[np.ndarray]:
+    grams = flat_bytes(column)[0].view(np.uint32).reshape(len(column), length).T
+    *_, keys = _keys(grams, len(column))
+    return [keys.view(np.int64)]
+
+
+def _estimate_stored(
+    grams: DataFrame, column: str, order: int, scratch: Scratch
+) -> StoredLanguageModels:
+    """``_estimate`` in Spark. A history's window has one row per character at most."""
+    last_character = F.substring("gram", 1, CHARACTER_BYTES)
+    names, n_characters = grams.agg(F.collect_set("lang"), F.count_distinct(last_character)).first()
+    languages, alphabet_size = sorted(names), n_characters + 1
+    language = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("lang")
+    counts = grams.select(language, "gram", F.col(column).alias("n")).where("n > 0")
+    share = (F.col("n") - DISCOUNT) / F.sum("n").over(Window.partitionBy("lang", "history"))
+    backoff = DISCOUNT * F.count("*") / F.sum("n")
+    parts = []
+    for length in range(order, 0, -1):
+        history_bytes = CHARACTER_BYTES * (length - 1)
+        rows = counts.withColumn("history", F.substring("gram", CHARACTER_BYTES + 1, history_bytes))
+        shares = rows.withColumn("value", share)
+        backoffs = rows.groupBy("lang", F.col("history").alias("gram")).agg(backoff.alias("value"))
+        for kind, values in enumerate([shares, backoffs]):
+            keyed = with_computed(values, "key long", partial(_hash_grams, length - kind), "gram")
+            array = 2 * (order * F.col("lang") + length - 1) + kind
+            parts.append(keyed.select(array.cast("int").alias("array"), "key", "value"))
+        shorter = F.substring("gram", 1, history_bytes).alias("gram")
+        counts = counts.groupBy("lang", shorter).agg(F.count("*").alias("n"))
+    entries = scratch.store(union_all(parts))
+    no_better_than_chance = np.full(len(languages), np.log(alphabet_size))
+    return StoredLanguageModels(order, alphabet_size, languages, entries, no_better_than_chance)
+
+
+def _calibrate(texts: DataFrame, early: FittedModels, rejection_rate: float) -> dict:
     """The temperature with the least log loss, and each language's limit of cross-entropy."""
-    shared = texts.sparkSession.sparkContext.broadcast(early)
+    languages = early.languages
 
-    def measure(column: pa.Array, lang: pa.Array) -> list[np.ndarray]:
-        entropies, lengths = shared.value.cross_entropies(column)
-        truth = np.arange(len(lang)), pc.index_in(lang, pa.array(shared.value.languages)).to_numpy()
+    def measure(entropies: np.ndarray, lengths: np.ndarray, lang: pa.Array) -> list[np.ndarray]:
+        truth = np.arange(len(lang)), pc.index_in(lang, pa.array(languages)).to_numpy()
         losses = [-_log_posteriors(entropies, lengths, t)[truth] for t in TEMPERATURES]
         return [lengths, np.ceil(entropies[truth] / ENTROPY_STEP), *losses]
 
     losses = [f"loss_{n}" for n in range(len(TEMPERATURES))]
     schema = ", ".join(["length long", *(f"{name} double" for name in ["bin", *losses])])
     known = texts.where(F.col("lang").isin(early.languages))
-    measured = with_computed(known, schema, measure, "text", "lang").where("length > 0")
+    measured = _with_judgement(known, early, schema, measure, "lang").where("length > 0")
     sums = F.count("*").alias("n"), *(F.sum(name).alias(name) for name in losses)
     histogram = measured.groupBy("lang", "bin").agg(*sums).toArrow().sort_by("bin")
 
@@ -194,12 +320,17 @@ def _calibrate(texts: DataFrame, early: LanguageModels, rejection_rate: float) -
 
 
 def fit_languages(
-    docs: DataFrame, order: int = 4, max_ngrams: int = 1_000_000, rejection_rate: float = 0.005
-) -> LanguageModels:
+    docs: DataFrame,
+    order: int = 4,
+    max_broadcast_ngrams: int = 1_000_000,
+    rejection_rate: float = 0.005,
+) -> FittedModels:
     """Learn a model for each non-null ``lang`` from every ``text`` that is marked with it.
 
-    The ``max_ngrams`` n-grams with the largest shares of their languages are kept, which bounds the
-    models. A tenth of the texts first calibrates models made from the rest, such that at most
+    Every n-gram is kept. If all languages together have more than ``max_broadcast_ngrams``, the
+    models stay in the shared folder, which makes them slower to apply but changes no result.
+
+    A tenth of the texts first calibrates models made from the rest, such that at most
     ``rejection_rate`` of a language's texts are too unlikely for it. A language whose texts are all
     null or without letters is not learned. Repeated rows count as often as they occur.
     """
@@ -208,20 +339,18 @@ def fit_languages(
     texts = texts.withColumn("calibrates", F.xxhash64("text") % CALIBRATION_SHARE == 0)
     with Scratch(docs.sparkSession, "languages") as scratch:
         grams = scratch.store(_count_ngrams(texts, order))
-        totals = scratch.store(grams.groupBy("lang").agg(F.sum("n").alias("total")))
-        ranked = lookup(grams, totals, "lang", "gram", "inner")
-        ranked = ranked.orderBy(F.expr("total / n"), "lang", "gram").limit(max_ngrams)
-        counts = ranked.drop("total").toArrow()
-    final = _estimate(counts, "n", order)
-    if not final.languages:
-        return final
-    early = _estimate(counts, "n_early", order)
-    return replace(final, **_calibrate(texts.where("calibrates"), early, rejection_rate))
-
-
-def identify_languages(
-    docs: DataFrame, models: LanguageModels, min_score: float = 0.5
-) -> DataFrame:
+        if grams.count() <= max_broadcast_ngrams:
+            counts = grams.toArrow()
+            final, early = (_estimate(counts, column, order) for column in ("n", "n_early"))
+        else:
+            final = _estimate_stored(grams, "n", order, Scratch(docs.sparkSession, "models"))
+            early = _estimate_stored(grams, "n_early", order, scratch)
+        if not final.languages:
+            return final
+        return replace(final, **_calibrate(texts.where("calibrates"), early, rejection_rate))
+
+
+def identify_languages(docs: DataFrame, models: FittedModels, min_score: float = 0.5) -> DataFrame:
     """Add each ``text``'s ``closest`` language, its ``cross_entropy`` and a ``score`` from 0 to 1.
 
     ``language`` is the closest too, but ``und`` if the text is rejected: its cross-entropy is over
@@ -231,19 +360,21 @@ def identify_languages(
     If a text is null or has no letter, or nothing was learned, both are ``und``, with score 0 and a
     null cross-entropy. Every row is judged on its own, whatever its id. Other columns pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
     names = np.array([*models.languages, UNDETERMINED], object)
+    limits, temperature = models.limits, models.temperature
+
+    def undetermined(column: pa.Array) -> list:
+        unknown = [UNDETERMINED] * len(column)
+        return [unknown, unknown, [None] * len(column), np.zeros(len(column))]
 
-    def identify(column: pa.Array) -> list:
-        fitted, unknown = shared.value, np.full(len(column), -1)
-        if not fitted.languages:
-            return [names[unknown], names[unknown], [None] * len(column), np.zeros(len(column))]
-        entropies, lengths = fitted.cross_entropies(column)
+    def identify(entropies: np.ndarray, lengths: np.ndarray) -> list:
         closest, lowest = np.where(lengths > 0, entropies.argmin(axis=1), -1), entropies.min(axis=1)
-        score = np.exp(_log_posteriors(entropies, lengths, fitted.temperature).max(axis=1))
-        accepted = np.where((lowest <= fitted.limits[closest]) & (score >= min_score), closest, -1)
+        score = np.exp(_log_posteriors(entropies, lengths, temperature).max(axis=1))
+        accepted = np.where((lowest <= limits[closest]) & (score >= min_score), closest, -1)
         lowest = pa.array(lowest, mask=lengths == 0)
         return [names[accepted], names[closest], lowest, score * (lengths > 0)]
 
     schema = "language string, closest string, cross_entropy double, score double"
-    return with_computed(docs, schema, identify, valid_text())
+    if not models.languages:
+        return with_computed(docs, schema, undetermined, valid_text())
+    return _with_judgement(docs, models, schema, identify)

@@ -132,6 +132,31 @@ def test_languages_are_told_apart_and_an_unknown_one_is_rejected(spark):
     assert min(scores[:4]) > 0.9 and scores[5:] == (0, 0, 0)
 
 
+def test_no_ngram_is_lost_beyond_the_broadcast_bound(spark):
+    # Made-up texts of ideographs. Each is the first in an alphabet of its own, so a model that
+    # keeps all of their more than a million n-grams finds them equally likely.
+    pattern = np.random.default_rng(4).integers(0, 200, 10_500)
+    texts = ["".join(map(chr, 0x4E00 + 200 * n + pattern)) for n in range(100)]
+    models = fit_languages(table(spark, "text string, lang string", [(t, "xa") for t in texts]))
+    found = by_id(identify_languages(documents(spark, enumerate(texts)), models), "cross_entropy")
+    assert list(found.values()) == pytest.approx([found[0]] * len(texts))
+    assert isinstance(models, language_id.StoredLanguageModels) and found[0] < 1
+
+
+def test_stored_language_models_judge_as_broadcast_ones_do(spark, no_broadcast):
+    random = Random(5)
+    rows = [(prose(random, 40, LANGUAGES[lang]), lang) for lang in LANGUAGES for _ in range(40)]
+    marked = table(spark, "text string, lang string", [*rows, (None, "xa"), ("12", "none")])
+    texts = [prose(random, n, parts) for parts in LANGUAGES.values() for n in (1, 8, 70_000)]
+    texts += [texts[1], "quizzically fjord", None, "", "42?"]
+    docs = cluttered(documents(spark, enumerate(texts)))
+    broadcast, stored = fit_languages(marked), fit_languages(marked, max_broadcast_ngrams=10)
+    assert (*stored.limits, stored.temperature) == (*broadcast.limits, broadcast.temperature)
+    expected, found = (identify_languages(docs, models) for models in (broadcast, stored))
+    assert found.columns == expected.columns
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_with_nothing_learned_no_language_is_named(spark):
     models = fit_languages(table(spark, "text string, lang string", []))
     found = identify_languages(documents(spark, [(1, "words")]), models)
