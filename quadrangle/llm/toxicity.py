@@ -204,17 +204,14 @@ def _training_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_docs_per_class: int = 10_000,
-    max_ngrams: int = 500_000,
+    docs: DataFrame, labels: DataFrame, max_docs_per_class: int = 10_000
 ) -> ToxicityModel:
     """Learn from the ``text`` of the ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    At most ``max_docs_per_class`` ids of each class are sampled, and the ``max_ngrams`` most
-    widespread tokens and as many bigrams are stored, which bounds the model. Null ids and labels
-    are ignored, and an id with both labels is toxic. Without examples of both classes, every text
-    gets the same score, which is below one half unless all examples are toxic.
+    At most ``max_docs_per_class`` ids of each class are sampled, which bounds the model: it holds
+    all their tokens, and all bigrams that two or more of them share. Null ids and labels are
+    ignored, and an id with both labels is toxic. Without examples of both classes, every text gets
+    the same score, which is below one half unless all examples are toxic.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = scratch.store(_training_sample(docs, labels, max_docs_per_class))
@@ -225,10 +222,7 @@ def fit_toxicity(
         own = (F.sum(F.when(F.isnull("history"), F.col(name))).alias(name) for name in figures)
         tokens = grams.groupBy("token").agg(F.count("history").alias("histories"), *own)
         bigrams = grams.where("history IS NOT NULL AND docs > 1")
-        model = _estimate(
-            tokens.orderBy(F.desc("docs"), "token").limit(max_ngrams).toArrow(),
-            bigrams.orderBy(F.desc("docs"), "history", "token").limit(max_ngrams).toArrow(),
-        )
+        model = _estimate(tokens.toArrow(), bigrams.toArrow())
         scored = score_toxicity(sample, model).select("log_ratio", "toxic").toArrow()
     scored = scored.sort_by([("log_ratio", "ascending"), ("toxic", "ascending")])
     intercept, slope = _calibrate(scored["log_ratio"].to_numpy(), scored["toxic"].to_numpy())

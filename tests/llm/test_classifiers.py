@@ -66,6 +66,15 @@ def test_toxicity_without_both_classes(spark, labels, toxic):
     assert scores[1] == pytest.approx(scores[2]) and (scores[1] >= 0.5) == toxic
 
 
+def test_the_toxicity_model_keeps_all_tokens_and_shared_bigrams(spark):
+    # Made-up words of one token each, all different.
+    n_words = 510_000
+    text = " ".join(f"{n:05x}" for n in range(n_words))
+    docs, labels = documents(spark, [(1, text), (2, text)]), table(spark, LABELS, [(1, 0), (2, 1)])
+    model = fit_toxicity(docs, labels)
+    assert len(model.token_keys) == len(model.bigram_keys) == n_words
+
+
 def test_the_toxicity_query_on_held_out_labels(spark, sample_dir, sample_table, sample_corpus):
     found = by_id(queries.toxicity_scores(spark, sample_dir), "held_out", "score", "predicted")
     assert {i: row[0] for i, row in found.items()} == {
