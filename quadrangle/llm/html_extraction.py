@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.llm.common.tasks import valid_text, with_computed
-from quadrangle.llm.html_page import Page
+from quadrangle.llm.html_page import Page, path_key
 from quadrangle.operators.joins import lookup
-from quadrangle.operators.ranking import top_k
 from quadrangle.sources.scratch import Scratch
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -27,31 +26,53 @@ def host_of(url: str) -> Column:
     return F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
 
 
-def _vote(sources: pa.Array) -> list[list]:
-    return [[Page(source).best_path() for source in sources.to_pylist()]]
+def _page_digest() -> Column:
+    """Equal for pages with the same host and HTML, which are read alike. Null without a host."""
+    return F.unhex(F.sha2(F.concat(host_of("url"), F.lit("/"), valid_text("html")), 256))
+
+
+def _vote(sources: pa.Array) -> list[tuple]:
+    def ballot(page: Page) -> tuple:
+        path = page.best_path()
+        return path, path_key(path or ""), page.path_keys()
+
+    return list(zip(*(ballot(Page(source)) for source in sources.to_pylist())))
 
 
 def _extract(sources: pa.Array, paths: pa.Array) -> list[tuple]:
-    pages = zip(sources.to_pylist(), paths.to_pylist())
-    return list(zip(*(Page(source).extract(winners or ()) for source, winners in pages)))
+    pages = zip(map(Page, sources.to_pylist()), paths.to_pylist())
+    return list(zip(*(page.extract([] if path is None else [path]) for page, path in pages)))
+
 
+def page_ballots(pages: DataFrame) -> DataFrame:
+    """Per page with a ``host``: its ``digest``, best ``path`` with ``key``, and all ``keys``."""
+    hosted = pages.select(host_of("url").alias("host"), _page_digest().alias("digest"), "html")
+    hosted, schema = hosted.where("host IS NOT NULL"), "path string, key long, keys array<long>"
+    return with_computed(hosted, schema, _vote, valid_text("html")).drop("html")
 
-def winning_paths(
-    pages: DataFrame, max_paths: int = 4, min_votes: int = 2, min_share: float = 0.1
-) -> DataFrame:
-    """Per ``host``, its ``paths`` by falling number of votes, and tied ones in text order.
+
+def winning_paths(ballots: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
+    """One row for every winning ``path`` of a ``host``, with its ``key`` and ``votes``.
 
     A path wins with ``min_votes`` or more, if that is at least ``min_share`` of the leader's.
     """
-    hosted = pages.select(host_of("url").alias("host"), "html").where("host IS NOT NULL")
-    ballots = with_computed(hosted, "path string", _vote, valid_text("html"))
-    votes = ballots.where("path IS NOT NULL").groupBy("host", "path").count()
-    order = [F.desc("count"), F.asc("path")]
-    leaders = top_k(votes.where(F.col("count") >= min_votes), ["host"], order, max_paths)
-    ranked = F.array_sort(F.collect_list(F.struct("rank", "count", "path")))
-    strong = F.filter("ranked", lambda one: one["count"] >= min_share * F.col("ranked")[0]["count"])
-    by_host = leaders.groupBy("host").agg(ranked.alias("ranked"))
-    return by_host.select("host", strong["path"].alias("paths"))
+    cast = ballots.where("path IS NOT NULL").groupBy("host", "path", "key")
+    votes = cast.agg(F.count("*").alias("votes")).where(F.col("votes") >= min_votes)
+    votes = Scratch(ballots.sparkSession, "votes").store(votes)
+    leaders = votes.groupBy("host").agg(F.max("votes").alias("most"))
+    compared = lookup(votes, leaders, "host", "key", "inner")
+    return compared.where(F.col("votes") >= min_share * F.col("most")).drop("most")
+
+
+def _overruled(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per ``digest``, the leading winner among a page's paths, unless that is its own best."""
+    place = F.concat_ws("/", "host", "key").alias("place")
+    offered = ballots.select("digest", "host", F.col("path").alias("own"), "keys")
+    offered = offered.withColumn("key", F.explode("keys")).select("digest", "own", place)
+    matched = lookup(offered, winners.select(place, "path", "votes"), "place", "digest", "inner")
+    leading = F.min(F.struct(-F.col("votes"), "path"))["path"].alias("path")
+    chosen = matched.groupBy("digest", "own").agg(leading)
+    return chosen.where("path IS DISTINCT FROM own").drop("own")
 
 
 def extract_main_text(pages: DataFrame, **voting: float) -> DataFrame:
@@ -59,20 +80,26 @@ def extract_main_text(pages: DataFrame, **voting: float) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left
     out. Character references are decoded, white space in a block becomes one space, and an empty
-    line parts the blocks. ``voting`` goes to ``winning_paths``. The winners are broadcast while
-    Spark finds them small enough; beyond that the pages are shuffled, with large hosts salted.
+    line parts the blocks. ``voting`` goes to ``winning_paths``. Of the winners that a page has, it
+    follows that with the most votes, and of tied ones the first in text order. The paths of pages
+    that are overruled in this way are broadcast while Spark finds them small enough; beyond that
+    the pages are shuffled, with frequent copies salted.
 
     A page whose ``url`` is null or has no host, or that has none of its host's paths, is read along
     its own best path. Null or empty HTML, or a page without prose, gives an empty text and a null
     path. Every row votes and is read on its own, whatever its id, and other columns pass through.
     """
-    host, paths, spread = (f"{name}_{uuid.uuid4().hex}" for name in ("host", "paths", "spread"))
-    winners = Scratch(pages.sparkSession, "hosts").store(winning_paths(pages, **voting))
+    digest, path, spread = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "path", "spread"))
+    with Scratch(pages.sparkSession, "ballots") as scratch:
+        ballots = scratch.store(page_ballots(pages))
+        winners = scratch.store(winning_paths(ballots, **voting))
+        overruled = Scratch(pages.sparkSession, "hosts").store(_overruled(ballots, winners))
     keyed = pages.select(
         F.struct("*").alias("page"),
-        host_of("url").alias(host),
+        _page_digest().alias(digest),
         F.xxhash64("url", "page_id").alias(spread),
     )
-    guided = lookup(keyed, winners.toDF(host, paths), host, spread, "left").select("page.*", paths)
-    read = with_computed(guided, "text string, path string", _extract, valid_text("html"), paths)
-    return read.drop(paths)
+    guided = lookup(keyed, overruled.toDF(digest, path), digest, spread, "left")
+    guided = guided.select("page.*", path)
+    read = with_computed(guided, "text string, path string", _extract, valid_text("html"), path)
+    return read.drop(path)

@@ -10,7 +10,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
+
+import xxhash
 
 # Tags and words by the part that they play, after the HTML standard and common class names.
 RAW_TEXT = "script|style|title|textarea|noscript|iframe|noembed|noframes"
@@ -72,6 +74,15 @@ def _unescape(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _extend_key(key: int, step: str) -> int:
+    return xxhash.xxh64_intdigest(step.encode(), key) >> 1
+
+
+def path_key(path: str) -> int:
+    """A 63-bit hash of a path. It is built step by step, so a deep page's keys take linear time."""
+    return reduce(_extend_key, path.split("/") if path else [], 0)
+
+
 @dataclass(frozen=True, slots=True)
 class Kind:
     """What a start tag says about its element. ``step`` is its part of a generalised path."""
@@ -290,6 +301,16 @@ class Page:
             best = best.parent
         return "/".join(reversed(steps))
 
+    def path_keys(self) -> list[int]:
+        """The ``path_key`` of every path along which the page can be read."""
+        root, *inner = self._elements
+        keys = {root: path_key("")}
+        for element in inner:
+            if element.parent in keys and element.weight and not element.dropped:
+                key, is_step = keys[element.parent], element.tag in CONTAINERS
+                keys[element] = _extend_key(key, element.kind.step) if is_step else key
+        return sorted(set(keys.values()))
+
     def _at(self, path: str) -> list[Element]:
         """The containers on a path. Nameless ones cannot be told apart, so only the best counts."""
         steps, root = path.split("/") if path else [], self._elements[0]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from quadrangle.llm import queries
 from quadrangle.llm.html_extraction import extract_main_text
-from quadrangle.llm.html_page import Page
+from quadrangle.llm.html_page import Page, path_key
 from tests.llm.corpora import by_id, cluttered, table
 
 PAGES = "page_id long, url string, html string"
@@ -120,6 +120,24 @@ def test_a_misleading_page_follows_its_host(spark, configure, broadcast_limit):
     }
 
 
+def test_every_template_of_a_host_keeps_its_vote(spark):
+    def page(template: str, chatter: int) -> str:
+        return f'<div class="{template}"><p>{PROSE}</div><div><p>{"Me too! " * chatter}'
+
+    # Each template gets eight votes, and the comment block that they share gets seven.
+    sources = [page(template, chatter) for template in "abcdefg" for chatter in [1] * 8 + [20]]
+    rows = [(n, f"https://a.example/{n}", source) for n, source in enumerate(sources)]
+    found = by_id(extract_main_text(table(spark, PAGES, rows)), "text", "path", key="page_id")
+    assert found == {n: (PROSE, f"div.{'abcdefg'[n // 9]}") for n in range(len(rows))}
+
+
+@given(st.lists(st.sampled_from("<div> </div> <td> <main> <nav> </nav> <a> </a> <p> x".split())))
+def test_a_page_offers_the_paths_along_which_it_can_be_read(parts):
+    page = Page("".join(parts))
+    for path in ["", "div", "td", "main", "div/div", "div/td", "main/div", "div/div/div"]:
+        assert (path_key(path) in page.path_keys()) == bool(page._at(path))
+
+
 def test_repeated_pages_stay_and_no_pages_give_no_rows(spark):
     for copies in (2, 0):
         pages = table(spark, PAGES, [(1, "https://a.example", "<p>x")] * copies)
