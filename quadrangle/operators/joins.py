@@ -1,7 +1,8 @@
 """Joins to the institution directory and between fact tables.
 
 The directory grows with the data, so nothing here forces a broadcast. Spark broadcasts it while
-it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond that.
+it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond that. Feed rows are also
+shuffled to a directory that is small on disk but has more than ``MAX_BROADCAST_IDS`` ids.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.operators.reshape import union_all
-from quadrangle.operators.sizing import fits_broadcast
+from quadrangle.operators.sizing import fits_broadcast, is_small, without_broadcast
 from quadrangle.schema import FACT_KEY
 
 # Keys with more than this share of the rows are salted. Adaptive execution splits lesser ones.
 HOT_SHARE = 0.002
 MIN_SALTS = 128
+# A hash table of this many ids takes about 70 MB in every process.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def join_dimension(facts: DataFrame, directory: DataFrame, **attributes: str) -> DataFrame:
@@ -45,6 +48,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
+    return _salted_join(rows, table, key, row_id, how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
     hot_hashes = frequent_values(rows.select(F.xxhash64(key).alias("hash")), "hash", HOT_SHARE)
     hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{n}L' for n in [0, *hot_hashes])})")
     hot |= F.col(key).isNull()
@@ -58,11 +65,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def _listed_ids(directory: DataFrame) -> DataFrame:
+    return directory.selectExpr("unitid", "true AS listed")
+
+
+def is_small_directory(directory: DataFrame) -> bool:
+    """Whether ``flag_listed`` broadcasts the directory's ids, and so reads its rows only once."""
+    return is_small(_listed_ids(directory), MAX_BROADCAST_IDS)
+
+
 def _look_up_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Few rows first pick their own ids out of many, which are then scanned but not shuffled."""
-    if fits_broadcast(rows) and not fits_broadcast(ids):
+    if is_small(ids, MAX_BROADCAST_IDS):
+        return rows.join(ids, "unitid", how)
+    if is_small(rows, MAX_BROADCAST_IDS):
         return rows.join(ids.join(rows.select("unitid"), "unitid", "left_semi"), "unitid", how)
-    return lookup(rows, ids, "unitid", "load_seq", how)
+    return _salted_join(rows, without_broadcast(ids), "unitid", "load_seq", how)
 
 
 def keep_listed(rows: DataFrame, directory: DataFrame) -> DataFrame:
@@ -82,8 +100,7 @@ def keep_unlisted(rows: DataFrame, directory: DataFrame) -> DataFrame:
 
 def flag_listed(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """All feed rows, with ``listed`` telling whether their institution is in the directory."""
-    ids = directory.selectExpr("unitid", "true AS listed")
-    return _look_up_ids(rows, ids, "left").fillna(False, "listed")
+    return _look_up_ids(rows, _listed_ids(directory), "left").fillna(False, "listed")
 
 
 def with_figures(rows: DataFrame, *tables: DataFrame) -> DataFrame:

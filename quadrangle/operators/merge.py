@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.operators.reshape import union_all
-from quadrangle.operators.sizing import fits_broadcast
+from quadrangle.operators.sizing import fits_broadcast, is_small
 
 BEFORE_ALL = -(2**63)
 # What a stored row remembers of its delivery. Only rows that came from files have the last two.
 ORDER_COLUMNS = {"load_seq": "bigint", "after_seq": "bigint", "load_no": "bigint"}
+# A change of up to this many keys is broadcast, once for each of the tables written side by side.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def load_rank(rows: DataFrame) -> Column:
@@ -49,13 +51,16 @@ def upsert(
     """
     keys = incoming.select(*key)
     parts = []
-    if fits_broadcast(keys) and not fits_broadcast(stored):
+    if not fits_broadcast(stored) and is_small(keys, MAX_BROADCAST_KEYS):
         parts.append(stored.join(keys, list(key), "left_anti"))
         contested = stored.join(keys, list(key), "left_semi")
         stored = contested if in_sequence else stored.where("false")
     old, new = [load_rank(stored)] * 2 if in_sequence else (F.lit(BEFORE_ALL), F.col("load_seq"))
     rivals = stored.withColumn("_rank", old).unionByName(incoming.withColumn("_rank", new))
-    return union_all([*parts, keep_last(rivals, key, "_rank").drop("_rank")])
+    # Packed into one value, a row is ranked once, and not with a copy of its rank for each column.
+    row = F.struct(*(name for name in stored.columns if name not in key)).alias("_row")
+    winners = keep_last(rivals.select(*key, row, "_rank"), key, "_rank")
+    return union_all([*parts, winners.select(*key, "_row.*")])
 
 
 def beside_stored(

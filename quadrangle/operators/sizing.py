@@ -1,4 +1,4 @@
-"""Choices that depend on how large a frame is, by the planner's own estimate."""
+"""Choices that depend on how large a frame is, by the planner's estimate or by its rows."""
 
 from __future__ import annotations
 
@@ -24,6 +24,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
+def is_small(table: DataFrame, max_rows: int) -> bool:
+    """Whether Spark will broadcast the table, and it has at most ``max_rows`` rows.
+
+    Spark takes a few columns of a file for a like share of its compressed size. That can be two
+    bytes for a key which needs seventy in a hash table, so only a count bounds the memory.
+    """
+    return fits_broadcast(table) and table.count() <= max_rows
+
+
+def without_broadcast(table: DataFrame) -> DataFrame:
+    """Have joins shuffle a table that Spark would broadcast on its estimate alone."""
+    return table.hint("merge") if fits_broadcast(table) else table
+
+
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
     """Before costly work on each row, share out a file scan that would leave most cores idle.
 

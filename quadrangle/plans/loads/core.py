@@ -15,9 +15,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quadrangle.operators.joins import flag_listed
+from quadrangle.operators.joins import flag_listed, is_small_directory
 from quadrangle.operators.merge import ORDER_COLUMNS, keep_last, upsert
-from quadrangle.operators.sizing import fits_broadcast
 from quadrangle.operators.validation import is_valid, judge, rejected_rows, violations
 from quadrangle.schema import DIRECTORY, FeedSpec, TableSpec
 from quadrangle.session import run_together
@@ -154,12 +153,13 @@ def judge_and_look_up(
     judged = judge(rows.selectExpr(*origin, "unitid", "year", *feed.cells), feed)
     if not feed.needs_listing:
         return scratch.store(judged.selectExpr("*", "true AS kept"))
-    ids = warehouse.read(DIRECTORY).select("unitid")
+    directory = warehouse.read(DIRECTORY)
     # A lookup in a large directory reads the rows twice, and they must be parsed only once.
-    if not fits_broadcast(ids.selectExpr("*", "true")):
+    if not is_small_directory(directory):
         judged = scratch.store(judged)
     kept = "listed OR defect IS NOT NULL" if "defect" in origin else "listed"
-    return scratch.store(flag_listed(judged, ids).selectExpr(*judged.columns, f"{kept} AS kept"))
+    flagged = flag_listed(judged, directory)
+    return scratch.store(flagged.selectExpr(*judged.columns, f"{kept} AS kept"))
 
 
 @contextmanager
