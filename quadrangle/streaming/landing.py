@@ -54,13 +54,18 @@ def start_batches(
 
 
 def _write_drops(rows: DataFrame, folder: StoragePath, drops: int) -> None:
-    """Write the rows, unchanged, as ``drops`` folders that cover equal spans of arrival time."""
+    """Write the rows, unchanged, as ``drops`` folders that cover equal spans of arrival time.
+
+    Each is written straight from a scan. ``partitionBy`` would have every task sort its rows first,
+    and as text cells they need some twenty times the room that they take on disk.
+    """
     arrival = F.unix_micros(F.col("received_at").cast("timestamp"))
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     span = ((last or 0) - (first or 0)) // drops + 1
     drop = F.least(F.floor((arrival - (first or 0)) / span), F.lit(drops - 1))
     landed = spread(rows.drop("year"), "load_seq")
-    landed.withColumn("drop", drop).write.partitionBy("drop").parquet(folder.uri)
+    for number in rows.agg(F.collect_set(drop)).first()[0]:
+        landed.where(drop == number).write.parquet((folder / f"drop={number}").uri)
 
 
 def replay(

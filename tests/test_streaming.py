@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quadrangle.operators.merge import ORDER_COLUMNS
+from quadrangle.operators.sizing import estimated_bytes
 from quadrangle.plans.loads.core import load_rows
 from quadrangle.plans.loads.maintenance import delete_institutions
-from quadrangle.schema import DIRECTORY_FEED, FEEDS, SCORECARD_FEED
+from quadrangle.schema import DIRECTORY_FEED, FEEDS, FINANCIAL, SCORECARD_FEED
 from quadrangle.sources.staged import read_staged
 from quadrangle.sources.warehouse import Warehouse
-from quadrangle.streaming.landing import read_landing
+from quadrangle.streaming.landing import read_landing, replay, start_batches
 from quadrangle.streaming.monitor import intake_counts, start_intake_monitor
 from quadrangle.streaming.release import OrphanRelease
 from quadrangle.streaming.upserts import live_trend, start_load, start_tuition_report
-from tests.support import assert_matches_sql, contents, scorecard_file, values
+from tests.support import assert_matches_sql, contents, physical_plan, scorecard_file, values
 
 
 @pytest.fixture
@@ -62,6 +65,36 @@ def test_stragglers_never_overwrite_later_rows(spark, awkward_dir, clone, stream
     assert contents(clone) == contents(at_once)
 
 
+def test_large_batches_are_merged_in_order_without_a_broadcast(spark, warehouse, configure):
+    def facts(first: int, end: int, load_seq: int):
+        given = {"unitid": "id", "year": 2020, "tuitfte": load_seq, "load_seq": load_seq}
+        given["cdr3"] = "rand(1)"
+        columns = {**FINANCIAL.types, **ORDER_COLUMNS}.items()
+        casts = (f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns)
+        return spark.range(first, end).selectExpr(*casts)
+
+    table = warehouse.table(FINANCIAL)
+    table.overwrite(facts(0, 300_000, load_seq=1))
+    configure("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(table.read()) // 2)
+    table.merge(facts(200_000, 350_000, load_seq=3))
+    table.merge(facts(190_000, 210_000, load_seq=2))
+    assert "Broadcast" not in physical_plan(table.read())
+    written_by = dict(values(table.read().groupBy("tuitfte").count()))
+    assert written_by == {1: 190_000, 2: 10_000, 3: 150_000}
+
+
+def test_every_row_lands_once_without_being_sorted(spark, awkward_dir, monkeypatch):
+    def start(stream, checkpoint):
+        return start_batches(stream, lambda batch, _: batches.append(values(batch)), checkpoint)
+
+    batches, staged = [], read_staged(spark, SCORECARD_FEED, awkward_dir)
+    # A partitioned write sorts the rows of each task in memory.
+    monkeypatch.delattr(type(staged.write), "partitionBy")
+    replay(spark, awkward_dir, [SCORECARD_FEED], start)
+    assert len(batches) > 1 and all(batches)
+    assert Counter(row for batch in batches for row in batch) == Counter(values(staged))
+
+
 def test_the_report_catches_up_after_a_stop_behind_its_table(awkward_dir, clone, stream_backwards):
     stream_backwards([SCORECARD_FEED], partial(start_tuition_report, clone), "live_tuition_trend")
     assert_matches_sql(live_trend(clone).read(), "stream_tuition_report", awkward_dir)
