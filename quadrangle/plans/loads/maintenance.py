@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import join_dimension
-from quadrangle.operators.merge import ORDER_COLUMNS
+from quadrangle.operators.merge import MAX_BROADCAST_KEYS, ORDER_COLUMNS
 from quadrangle.operators.reshape import union_all
+from quadrangle.operators.sizing import is_small, without_broadcast
 from quadrangle.plans.loads.core import load_rows
 from quadrangle.schema import DIRECTORY, FACTS, FEEDS, TABLES, TableSpec
 from quadrangle.session import run_together
@@ -84,6 +85,7 @@ def delete_institutions(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     warehouse.require(*TABLES)
     # Outer joins, because under a semi or anti join Spark drops the step that removes repeats.
     ids = ids.select("unitid").dropna().distinct().withColumn("removed", F.lit(True))
+    ids = ids if is_small(ids, MAX_BROADCAST_KEYS) else without_broadcast(ids)
     before = _all_keys(warehouse)
     hits = before.join(ids, "unitid").groupBy("table_name")
     years = dict(hits.agg(F.collect_set("year")).collect())

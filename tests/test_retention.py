@@ -9,13 +9,14 @@ import pytest
 
 from quadrangle.plans.loads.compaction import compact_tables, compact_warehouse
 from quadrangle.plans.loads.core import load_rows
+from quadrangle.plans.loads.maintenance import delete_institutions
 from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FINANCIAL
 from quadrangle.sources import table as table_module
 from quadrangle.sources.staged import read_staged
 from quadrangle.sources.storage import StoragePath
 from quadrangle.sources.table import Table
 from quadrangle.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_matches_sql, directory_file, frame, values
+from tests.support import Stopped, assert_matches_sql, directory_file, frame, physical_plan, values
 
 
 @pytest.fixture
@@ -50,6 +51,21 @@ def test_patches_stay_few_and_are_folded_in_when_large(spark, facts, tmp_path, m
     assert sorted(values(table.read(), "unitid")) == [(n,) for n in range(8)]
 
 
+def test_a_long_list_of_removals_is_not_broadcast(spark, warehouse, facts, monkeypatch):
+    def write_and_note(table, rows):
+        plans.append(physical_plan(rows))
+        return write(table, rows)
+
+    plans, write = [], Table._write
+    for spec in (DIRECTORY, FINANCIAL):
+        warehouse.table(spec).overwrite(facts((1, 2020), (200_000, 2020)))
+    monkeypatch.setattr(Table, "_write", write_and_note)
+    delete_institutions(warehouse, spark.range(150_000).toDF("unitid"))
+    assert len(plans) == 2 and "Broadcast" not in "".join(plans)
+    for spec in (DIRECTORY, FINANCIAL):
+        assert values(warehouse.read(spec), "unitid") == [(200_000,)]
+
+
 def test_compaction_keeps_the_retained_states_and_survives_a_stop(
     warehouse, facts, stop_before_commit
 ):
