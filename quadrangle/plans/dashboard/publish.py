@@ -74,6 +74,7 @@ def publish_dashboard(spark: SparkSession, location: str, output: str) -> dict[s
 
     with (
         _cached(reports.financial_sums(spark, location, year=None)),
+        _cached(reports.repayment_leaders(spark, location, year=None)),
         _cached(reports.score_means(spark, location, year=None)),
     ):
         return dict(run_together(spark, [partial(publish, report) for report in REPORTS]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quadrangle.functions.measures import institution_type, mean_measure, repayment_rate, to_cents
 from quadrangle.operators.joins import join_dimension
 from quadrangle.operators.ranking import top_k
-from quadrangle.operators.reshape import in_year, sort_report
+from quadrangle.operators.reshape import in_year, sort_report, union_all
 from quadrangle.operators.sizing import broadcast_limit, fits_broadcast
 from quadrangle.schema import ADMISSIONS, COMPLETION, DIRECTORY, FINANCIAL, INFO, TableSpec
 from quadrangle.sources.warehouse import read_table
@@ -128,20 +128,36 @@ def tuition_by_state_and_class(
     return sort_report(means, "state", "carnegie_class", "year")
 
 
-def _repayment_list(
-    spark: SparkSession, location: str, year: int | None, by_default_rate: Column, k: int
+def repayment_leaders(
+    spark: SparkSession, location: str, year: int | None, k: int = TOP_INSTITUTIONS
 ) -> DataFrame:
+    """Each year's ``k`` institutions at either ``end`` of the default rates: best or worst.
+
+    The ends share what their join shuffles or broadcasts. Spark computes only the ends in use.
+    """
+
+    def both_ends(facts: DataFrame) -> DataFrame:
+        return union_all(
+            top_k(facts, ["year"], [by_rate, F.asc("unitid")], k).withColumn("end", F.lit(end))
+            for end, by_rate in (("best", F.asc("cdr3")), ("worst", F.desc("cdr3")))
+        )
+
     rated = in_year(read_table(spark, FINANCIAL, location), year).where("cdr3 IS NOT NULL")
+    rated = rated.select("unitid", "year", "cdr3")
     named = read_table(spark, DIRECTORY, location).select("unitid", "instnm").dropna()
-    order = [by_default_rate, F.asc("unitid")]
     if fits_broadcast(named) or broadcast_limit(spark) < k * LEADER_BYTES:
-        leaders = top_k(join_dimension(rated, named, instnm="instnm"), ["year"], order, k)
-    else:
-        # The names stay out of the shuffle. Only the leaders, at most k a year, fetch theirs.
-        leaders = top_k(join_dimension(rated, named), ["year"], order, k)
-        leaders = join_dimension(F.broadcast(leaders), named, instnm="instnm")
-    name, rate = F.col("instnm").alias("institution_name"), repayment_rate("cdr3")
-    listed = leaders.select("year", "rank", "unitid", name, rate.alias("repayment_rate"))
+        return both_ends(join_dimension(rated, named, institution_name="instnm"))
+    # The names stay out of the shuffle. Only the leaders, at most k a year and end, fetch theirs.
+    leaders = both_ends(join_dimension(rated, named))
+    return join_dimension(F.broadcast(leaders), named, institution_name="instnm")
+
+
+def _repayment_list(
+    spark: SparkSession, location: str, year: int | None, end: str, k: int
+) -> DataFrame:
+    leaders = repayment_leaders(spark, location, year, k).where(F.col("end") == end)
+    rate = repayment_rate("cdr3").alias("repayment_rate")
+    listed = leaders.select("year", "rank", "unitid", "institution_name", rate)
     return sort_report(listed, "year", "rank")
 
 
@@ -149,14 +165,14 @@ def best_repayment(
     spark: SparkSession, location: str, year: int | None = None, k: int = TOP_INSTITUTIONS
 ) -> DataFrame:
     """Each year's ``k`` institutions with the lowest three-year default rate; ties by id."""
-    return _repayment_list(spark, location, year, F.asc("cdr3"), k)
+    return _repayment_list(spark, location, year, "best", k)
 
 
 def worst_repayment(
     spark: SparkSession, location: str, year: int | None = None, k: int = TOP_INSTITUTIONS
 ) -> DataFrame:
     """Each year's ``k`` institutions with the highest three-year default rate; ties by id."""
-    return _repayment_list(spark, location, year, F.desc("cdr3"), k)
+    return _repayment_list(spark, location, year, "worst", k)
 
 
 def trend_of_sums(sums: DataFrame) -> DataFrame:
