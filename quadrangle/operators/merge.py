@@ -38,7 +38,11 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: str = "load_seq") -> D
 
 
 def upsert(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], in_sequence: bool = False
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    in_sequence: bool = False,
+    incoming_count: int | None = None,
 ) -> DataFrame:
     """Insert new keys and replace the whole row of known ones, also with nulls.
 
@@ -47,11 +51,12 @@ def upsert(
 
     A small correction to a large table is broadcast, and the stored rows that it leaves alone are
     not shuffled. Otherwise all rows meet in one aggregation: an anti join would send every row of
-    a flooding key to one task, because Spark drops a ``distinct`` on its right side.
+    a flooding key to one task, because Spark drops a ``distinct`` on its right side. Give the
+    ``incoming_count`` of rows if it is known, and they are not read just to make this choice.
     """
     keys = incoming.select(*key)
     parts = []
-    if not fits_broadcast(stored) and is_small(keys, MAX_BROADCAST_KEYS):
+    if not fits_broadcast(stored) and is_small(keys, MAX_BROADCAST_KEYS, incoming_count):
         parts.append(stored.join(keys, list(key), "left_anti"))
         contested = stored.join(keys, list(key), "left_semi")
         stored = contested if in_sequence else stored.where("false")

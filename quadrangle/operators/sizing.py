@@ -24,13 +24,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def is_small(table: DataFrame, max_rows: int) -> bool:
+def is_small(table: DataFrame, max_rows: int, count: int | None = None) -> bool:
     """Whether Spark will broadcast the table, and it has at most ``max_rows`` rows.
 
     Spark takes a few columns of a file for a like share of its compressed size. That can be two
-    bytes for a key which needs seventy in a hash table, so only a count bounds the memory.
+    bytes for a key which needs seventy in a hash table, so only a count bounds the memory. A
+    caller that knows the ``count`` spares the table a scan.
     """
-    return fits_broadcast(table) and table.count() <= max_rows
+    return fits_broadcast(table) and (table.count() if count is None else count) <= max_rows
 
 
 def without_broadcast(table: DataFrame) -> DataFrame:

@@ -47,6 +47,10 @@ class LoadSummary:
     years: dict[str, list[int]]
     refused: Sequence[Refusal] = ()
 
+    def rows_accepted(self, spec: TableSpec) -> int:
+        """How many listed rows are valid for a table. Its ``rejected`` include the overlong."""
+        return self.rows_read - self.rows_dropped - self.rejected[spec.name]
+
 
 class Load:
     """Judged rows on their way into a warehouse. Made by ``prepare_load``.
@@ -94,7 +98,7 @@ class Load:
         stored = table.read(**ORDER_COLUMNS)
         if spec.by_year:
             stored = stored.where(stored.year.isin(years))
-        merged = upsert(stored, incoming, spec.key)
+        merged = upsert(stored, incoming, spec.key, incoming_count=self.summary.rows_accepted(spec))
         if spec.by_year:
             table.overwrite_years(merged, years, step)
         else:

@@ -6,10 +6,18 @@ import re
 
 import pytest
 
+from quadrangle.operators.merge import MAX_BROADCAST_KEYS, upsert
+from quadrangle.operators.sizing import estimated_bytes, fits_broadcast
 from quadrangle.plans.dashboard import reports
 from quadrangle.plans.dashboard.publish import publish_dashboard
+from quadrangle.plans.loads.core import prepare_load
+from quadrangle.schema import DIRECTORY, DIRECTORY_FEED, FACTS, SCORECARD_FEED
+from quadrangle.sources.csv_files import read_feed
+from quadrangle.sources.scratch import Scratch
+from quadrangle.sources.staged import read_staged
 from quadrangle.sources.table import Table
-from tests.support import physical_plan, values
+from quadrangle.sources.warehouse import Warehouse
+from tests.support import frame, physical_plan, scorecard_file, values, write_csv
 
 
 def test_published_repayment_lists_do_not_read_the_tables_themselves(
@@ -63,3 +71,39 @@ def test_published_repayment_lists_of_odd_rows(spark, tables, tmp_path, configur
         (2020, 4, 3, "C", 0.75),
         (None, 1, 3, "C", 0.25),
     ]
+
+
+def test_a_load_does_not_count_its_rows_again(spark, awkward_dir, configure, monkeypatch):
+    warehouse = Warehouse(spark, awkward_dir).clone(DIRECTORY)
+    staged = read_staged(spark, DIRECTORY_FEED, awkward_dir)
+    with prepare_load(warehouse, DIRECTORY_FEED, staged) as load:
+        stored = warehouse.read(DIRECTORY)
+        configure("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(stored) // 2)
+        assert fits_broadcast(load.accepted(DIRECTORY).select("unitid"))
+        monkeypatch.setattr(type(staged), "count", lambda rows: pytest.fail("counted again"))
+        load.write_table(DIRECTORY)
+        winners = set(values(load.winners(DIRECTORY), *DIRECTORY.names))
+    assert winners and winners <= set(values(warehouse.read(DIRECTORY)))
+
+
+def test_the_summary_tells_how_many_odd_rows_each_table_accepts(spark, tables, tmp_path):
+    # Made up for the test: repeated, null and unlisted ids, a bad rate and an overlong record.
+    rows = [{"unitid": 1}, {"unitid": 1}, {"control": 1}, {"unitid": 9}, {"unitid": 1, "cdr3": 7}]
+    file = write_csv(tmp_path / scorecard_file(2020), SCORECARD_FEED, [*rows, "9" + ",1" * 99])
+    warehouse = Warehouse(spark, tables(directory=[{"unitid": 1, "instnm": "A"}])).clone()
+    with Scratch(spark) as scratch:
+        delivered = read_feed(spark, SCORECARD_FEED, [file], scratch).rows
+        with prepare_load(warehouse, SCORECARD_FEED, delivered) as load:
+            assert load.summary.rows_overlong == 1
+            assert [load.accepted(spec).count() for spec in FACTS] == [3, 2, 3, 3]
+            assert [load.summary.rows_accepted(spec) for spec in FACTS] == [3, 2, 3, 3]
+
+
+@pytest.mark.parametrize(("count", "broadcast"), [(1, True), (MAX_BROADCAST_KEYS + 1, False)])
+def test_a_known_count_still_bounds_the_broadcast_keys(spark, configure, count, broadcast):
+    stored = frame(spark, "unitid bigint, load_seq bigint", [(1, 1), (2, 2)])
+    incoming = frame(spark, "unitid bigint, load_seq bigint", [(1, 3)])
+    configure("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(incoming.select("unitid")))
+    merged = upsert(stored, incoming, ["unitid"], incoming_count=count)
+    assert ("Broadcast" in physical_plan(merged)) == broadcast
+    assert sorted(values(merged)) == [(1, 3), (2, 2)]
