repayment_peer_ranks: join the ranks straight to the rows

Symptom: Ranking 13 MB of input wrote 123 MB of shuffle and read 130 MB.
Evidence: Ranks went through a table of year, state, class and rate that was nearly as long as the facts (310,573 rows for 418,670), and was tripled, joined, regrouped and joined back. Facts and directory were joined three times.
Fix: The facts are joined once and fetch their ranks from one table for states and one for classes, which also carries the overall figures. Large ties are still salted, and are now found from the counts. A table of more than 100,000 ranks is never broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 338 -> 260 s, shuffle 0.64 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 1017 -> 114 MB; at 6 GB of input CPU 695 -> 513 s, shuffle 3.12 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.42 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 352 -> 336 MB; with hot keys, at 1 GB of input CPU 361 -> 224 s, shuffle 0.64 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 1017 -> 114 MB.

@@ -39,20 +39,41 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> list:
     return rows.select(column).dropna().freqItems([column], share).first()[0]
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_id: str,
+    how: str,
+    hot_keys: DataFrame | None = None,
+    may_broadcast: bool = True,
+) -> DataFrame:
     """Join ``rows``, in which a few values of ``key`` may dominate, to a table of unique keys.
 
     If the table is too large to broadcast, one pass over the key column finds the hot values.
     Their rows, and those without a key, are spread over all tasks by a hash of ``row_id``,
     and only the table's rows for these values are repeated to meet them.
+
+    A caller that has counted the keys spares that pass by giving the ``hot_keys``: those with more
+    than ``HOT_SHARE`` of the rows. Without ``may_broadcast``, both sides are always shuffled.
     """
-    if fits_broadcast(table):
+    if not may_broadcast:
+        table = table.hint("merge")
+    elif fits_broadcast(table):
         return rows.join(table, key, how)
-    return _salted_join(rows, table, key, row_id, how)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
-    hot_hashes = frequent_values(rows.select(F.xxhash64(key).alias("hash")), "hash", HOT_SHARE)
+    return _salted_join(rows, table, key, row_id, how, hot_keys)
+
+
+def _salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_id: str,
+    how: str,
+    hot_keys: DataFrame | None = None,
+) -> DataFrame:
+    keys = rows if hot_keys is None else hot_keys
+    hot_hashes = frequent_values(keys.select(F.xxhash64(key).alias("hash")), "hash", HOT_SHARE)
     hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{n}L' for n in [0, *hot_hashes])})")
     hot |= F.col(key).isNull()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

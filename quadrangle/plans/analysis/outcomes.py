@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.functions.measures import mean_money, repayment_rate
-from quadrangle.operators.joins import lookup, with_figures
+from quadrangle.operators.joins import HOT_SHARE, lookup, with_figures
 from quadrangle.operators.ranking import RATE_BLOCKS, value_ranks
 from quadrangle.plans.dashboard.reports import located_facts
 from quadrangle.schema import (
@@ -23,8 +23,34 @@ from quadrangle.sources.warehouse import read_table
 
 PROPRIETARY = 3
 SELECTIVITY_BANDS = 10
-# The peers of an institution within a year, and what they have in common.
-PEER_SCOPES = {"overall": "string(NULL)", "state": "state", "class": "carnegie_class"}
+# The peers of an institution, and what they have in common.
+PEER_SCOPES = {"overall": ["year"], "state": ["year", "state"], "class": ["year", "carnegie_class"]}
+# A table of ranks grows with the distinct rates, and is far larger in memory than on disk.
+MAX_BROADCAST_RANKS = 100_000
+
+
+def _rate_ranks(counts: DataFrame, scope: str) -> DataFrame:
+    """Per group of peers and default rate: its ``count``, its rank and the number of peers."""
+    grouped = counts.withColumn("peers", F.struct(*PEER_SCOPES[scope]))
+    return value_ranks(grouped, "peers", "cdr3", RATE_BLOCKS).selectExpr(
+        "peers.*", "cdr3", "count", f"before + 1 AS {scope}_rank", f"total AS {scope}_peers"
+    )
+
+
+def _keyed(rows: DataFrame, scope: str) -> DataFrame:
+    """Move the group of peers and the rate into the struct ``key``, in which nulls match."""
+    names = *PEER_SCOPES[scope], "cdr3"
+    return rows.withColumn("key", F.struct(*names)).drop(*names)
+
+
+def _with_ranks(rows: DataFrame, ranks: DataFrame, scope: str) -> DataFrame:
+    """Give each row the figures of its peers and rate. The counts tell which ties are hot."""
+    size, total = ranks.selectExpr("count(*)", "ifnull(sum(count), 0)").first()
+    rows, ranks = _keyed(rows, scope), _keyed(ranks, scope)
+    hot_keys = ranks.where(F.col("count") > HOT_SHARE * total)
+    may_broadcast = size <= MAX_BROADCAST_RANKS
+    ranked = lookup(rows, ranks.drop("count"), "key", "unitid", "inner", hot_keys, may_broadcast)
+    return ranked.select("*", "key.*").drop("key")
 
 
 def repayment_peer_ranks(spark: SparkSession, location: str) -> DataFrame:
@@ -33,29 +59,20 @@ def repayment_peer_ranks(spark: SparkSession, location: str) -> DataFrame:
     Rank 1 has the lowest default rate, and ties share a rank. Ranks are worked out on the counts
     per distinct rate and then handed to the rows, so no year is ever sorted in one task.
     """
-    cell = ["year", "state", "carnegie_class", "cdr3"]
     rated = located_facts(spark, FINANCIAL, location).where("cdr3 IS NOT NULL")
     scratch = Scratch(spark, "ranks")
-    cells = scratch.store(rated.groupBy(*cell).count())
-    groups = ", ".join(
-        f"struct(year, '{scope}' AS scope, {shared} AS shared)"
-        for scope, shared in PEER_SCOPES.items()
-    )
-    scoped = cells.selectExpr("*", f"explode(array({groups})) AS peers")
-    figures = {
-        f"{scope}_{name}": f"max(IF(peers.scope = '{scope}', {figure}, NULL))"
-        for scope in PEER_SCOPES
-        for name, figure in (("rank", "before + 1"), ("peers", "total"))
-    }
-    ranks = (
-        scoped.drop("count")
-        .join(value_ranks(scoped, "peers", "cdr3", RATE_BLOCKS), ["peers", "cdr3"])
-        .groupBy(F.struct(*cell).alias("cell"))
-        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
-    )
+    rows = scratch.store(rated.select(*FACT_KEY, "state", "carnegie_class", "cdr3"))
+    counts = rows.withColumn("count", F.lit(1))
+    in_state = scratch.store(_rate_ranks(counts, "state"))
+    # The states' counts add up to the year's. Its figures go with those of the classes, so that
+    # the rows need no third join.
+    overall = _keyed(_rate_ranks(in_state, "overall"), "overall").drop("count")
+    in_class = _keyed(_rate_ranks(counts, "class"), "overall").join(overall.hint("merge"), "key")
+    in_class = scratch.store(in_class.select("*", "key.*").drop("key"))
+
+    ranked = _with_ranks(_with_ranks(rows, in_state, "state"), in_class, "class")
     rate = repayment_rate("cdr3").alias("repayment_rate")
-    in_cells = rated.withColumn("cell", F.struct(*cell))
-    ranked = lookup(in_cells, scratch.store(ranks), "cell", "unitid", "inner")
+    figures = [f"{scope}_{name}" for scope in PEER_SCOPES for name in ("rank", "peers")]
     return ranked.select(*FACT_KEY, "state", "carnegie_class", rate, *figures)
 
 
